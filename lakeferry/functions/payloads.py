@@ -18,30 +18,25 @@ _MEMBER = rf"{_STRING}{_SPACE}:{_SPACE}(?:{_STRING}|null){_SPACE}"
 FLAT_OBJECT = rf"\A{_SPACE}\{{{_SPACE}(?:{_MEMBER}(?:,{_SPACE}{_MEMBER})*+)?+\}}{_SPACE}\z"
 
 
-def evaluated_once(costly: Column) -> Column:
-    """The same column, shielded from being copied into every later filter that mentions it.
+def decoded(result: str = "fields") -> Column:
+    """A column with ``result``, an expression over the ``payload`` decoded into the map ``fields``.
 
-    The optimizer pushes filters below projections by inlining them, but never below a generator.
-    """
-    return F.explode(F.array(costly))
+    It is null for a broken payload. ``from_json`` also takes numbers, nested values, repeated keys
+    and trailing text, so its map is checked. Most payloads pass by encoding back to the same text;
+    only the others meet the slower pattern.
 
+    Going through an array of one element keeps the decoding to once per row: the lambda gives the
+    map a name, and the optimizer never copies a generator into the filters that follow it.
+    """
+    parsed = "from_json(payload, 'map<string,string>', map('allowSingleQuotes', 'false'))"
+    is_whole = f"""(to_json(fields) = payload OR payload RLIKE r'{FLAT_OBJECT}')
+                   AND array_size(array_distinct(map_keys(fields))) = array_size(map_keys(fields))"""
+    return F.expr(f"explode(transform(array({parsed}), fields -> if({is_whole}, {result}, NULL)))")
 
-def with_fields(rows: DataFrame) -> DataFrame:
-    """Add ``fields``: the decoded ``payload`` as a map, or null if it is broken.
 
-    ``from_json`` also takes numbers, nested values, repeated keys and trailing text, so its result
-    is checked. Most payloads pass by encoding back to the same text; only the others meet the
-    slower pattern.
-    """
-    payload, decoded = F.col("payload"), F.col("_decoded")
-    is_flat = (F.to_json(decoded) == payload) | payload.rlike(FLAT_OBJECT)
-    keys_differ = F.size(F.array_distinct(F.map_keys(decoded))) == F.size(decoded)
-    strictly = {"allowSingleQuotes": "false"}
-    return (
-        rows.withColumn("_decoded", F.from_json(payload, "map<string,string>", strictly))
-        .withColumn("fields", evaluated_once(F.when(is_flat & keys_differ, decoded)))
-        .drop("_decoded")
-    )
+def with_texts(rows: DataFrame, names: str = "names") -> DataFrame:
+    """Add ``texts``: the payload's values under each of ``names``, or null if it is broken."""
+    return rows.withColumn("texts", decoded(f"transform({names}, name -> fields[name])"))
 
 
 def cells(rows: DataFrame, keep: Sequence[str], mark_rows: bool = False) -> DataFrame:
@@ -50,11 +45,11 @@ def cells(rows: DataFrame, keep: Sequence[str], mark_rows: bool = False) -> Data
     With ``mark_rows`` each such payload also gives a cell with a null key, so that one pass can
     count a table's rows along with its values.
     """
-    decoded = with_fields(rows)
-    if not mark_rows:
-        return decoded.select(*keep, F.explode("fields"))
-    marker = "struct(string(NULL) AS key, string(NULL) AS value)"
-    return decoded.select(*keep, F.expr(f"inline(concat(map_entries(fields), array({marker})))"))
+    entries = "map_entries(fields)"
+    if mark_rows:
+        entries += " || array(struct(string(NULL) AS key, string(NULL) AS value))"
+    unpacked = f"inline({entries})" if mark_rows else "explode(fields)"
+    return rows.select(*keep, decoded().alias("fields")).selectExpr(*keep, unpacked)
 
 
 def under_target_names(fields: Column) -> Column:

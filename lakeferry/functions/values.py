@@ -1,20 +1,16 @@
 """Check exported text values against their column, and turn them into typed values.
 
-A *rule* is the struct that :data:`RULE` makes of a described catalog column. Since rules are data,
-one expression checks the columns of any number of tables. The functions here take and return Spark
-SQL text, so they fit into a projection and into a lambda over an array alike.
+A *check* is the small struct that :data:`CHECK` makes of a described catalog column. Since checks
+are data, one expression serves the columns of any number of tables. The functions here take and
+return Spark SQL text, so they fit into a projection and into a lambda over an array alike.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from lakeferry.functions.types import FAMILIES
-
 # The text forms that an export writes.
-INTEGER_FORM = r"-?[0-9]+"
-DECIMAL_FORM = r"-?[0-9]+(?:\.[0-9]+)?"
-FLOAT_FORM = DECIMAL_FORM + r"(?:[eE][+-]?[0-9]+)?"
+INTEGER_FORM = r"-?[0-9]++"
+DECIMAL_FORM = r"-?[0-9]++(?:\.[0-9]++)?"
+FLOAT_FORM = DECIMAL_FORM + r"(?:[eE][+-]?[0-9]++)?"
 DATE_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 SECOND_FORM = DATE_FORM + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
 DATETIME_FORM = SECOND_FORM + r"\.[0-9]{3}"
@@ -24,55 +20,60 @@ HEX_FORM = r"(?:[0-9a-fA-F]{2})*+"
 FAULTS = ("null_required", "malformed", "overflow")
 """What can be wrong with one value, gravest first."""
 
-RULE = r"""struct(
-    ordinal_position, column_name, target_name, data_type, family, target_type, is_required,
-    int(nullif(regexp_extract(target_type, r'\((\d+),'), '')) AS precision,
-    int(nullif(regexp_extract(target_type, r',(\d+)\)'), '')) AS scale)"""
-"""All that is needed to check and convert a column's values. Rules sort in column order."""
-
 
 def has_form(value: str, form: str) -> str:
     """Whether all of ``value``, to its last character, has the form."""
-    return rf"{value} RLIKE r'\A(?:{form})\z'"
+    return rf"{value} RLIKE r'\A{form}\z'"
 
 
-def is_well_formed(value: str, rule: str, families: Iterable[str] = FAMILIES) -> str:
-    """Whether a non-null value belongs to its rule's source type, which is in one of ``families``.
+def _tests(value: str, check: str) -> dict[str, str]:
+    """Conditions on a described column, each with the test that its non-null values must pass.
 
-    Spark's casts forgive spaces, signs, extra digits and partial dates, so the form is checked
-    first and a cast only settles ranges and calendars.
+    Spark's casts forgive spaces, signs, extra digits and partial dates, so the form is tested first
+    and a cast only settles ranges and calendars.
     """
-    whole_part = f"substring_index({value}, '.', 1)"
-    checks = {
-        "text": "true",
-        "bit": f"{value} IN ('0', '1')",
-        "integer": f"""{has_form(value, INTEGER_FORM)} AND CASE {rule}.data_type
-            WHEN 'bigint' THEN try_cast({value} AS bigint) IS NOT NULL
-            WHEN 'int' THEN try_cast({value} AS int) IS NOT NULL
-            WHEN 'smallint' THEN try_cast({value} AS smallint) IS NOT NULL
-            WHEN 'tinyint' THEN coalesce(try_cast({value} AS int), -1) BETWEEN 0 AND 255 END""",
-        "decimal": f"""{has_form(value, DECIMAL_FORM)}
-            AND octet_length(trim(LEADING '-0' FROM {whole_part})) <= {rule}.precision - {rule}.scale
-            AND octet_length({value}) - octet_length({whole_part}) - 1 <= {rule}.scale""",
-        "float": f"""{has_form(value, FLOAT_FORM)}
-            AND abs(try_cast({value} AS double)) < double('Infinity')""",
-        "date": f"{has_form(value, DATE_FORM)} AND try_cast({value} AS date) IS NOT NULL",
-        "datetime": f"""if({rule}.data_type = 'datetime',
-                {has_form(value, DATETIME_FORM)}, {has_form(value, OTHER_TIME_FORM)})
-            AND try_cast({value} AS timestamp_ntz) IS NOT NULL""",
-        "varbinary": has_form(value, HEX_FORM),
+
+    def formed(form: str, spark_type: str, test: str = "IS NOT NULL") -> str:
+        return f"{has_form(value, form)} AND (try_cast({value} AS {spark_type}) {test}) <=> true"
+
+    whole = f"substring_index({value}, '.', 1)"
+    return {
+        "data_type = 'bigint'": formed(INTEGER_FORM, "bigint"),
+        "family = 'text'": "true",
+        "family = 'decimal'": f"""{has_form(value, DECIMAL_FORM)}
+            AND octet_length(trim(LEADING '-0' FROM {whole})) <= {check}.digits - {check}.scale
+            AND octet_length({value}) - octet_length({whole}) - 1 <= {check}.scale""",
+        "data_type = 'smallint'": formed(INTEGER_FORM, "smallint"),
+        "data_type = 'int'": formed(INTEGER_FORM, "int"),
+        "data_type = 'tinyint'": formed(INTEGER_FORM, "int", "BETWEEN 0 AND 255"),
+        "family = 'bit'": f"{value} IN ('0', '1')",
+        "family = 'date'": formed(DATE_FORM, "date"),
+        "data_type = 'datetime'": formed(DATETIME_FORM, "timestamp_ntz"),
+        "family = 'datetime'": formed(OTHER_TIME_FORM, "timestamp_ntz"),
+        "family = 'float'": formed(FLOAT_FORM, "double", "NOT IN (double('inf'), double('-inf'))"),
+        "family = 'varbinary'": has_form(value, HEX_FORM),
     }
-    cases = " ".join(f"WHEN '{family}' THEN {checks[family]}" for family in families)
-    return f"CASE {rule}.family {cases} END"
 
 
-def fault(value: str, rule: str, families: Iterable[str] = FAMILIES) -> str:
+_TEST_NUMBERS = " ".join(f"WHEN {kind} THEN {number}" for number, kind in enumerate(_tests("", "")))
+
+CHECK = f"""struct(
+    column_name AS name, CASE {_TEST_NUMBERS} END AS test, is_required AS required,
+    target_type = 'tinyint' AS narrow, target_precision AS digits, target_scale AS scale)"""
+"""What a value of a described plain column is checked against."""
+
+
+def is_well_formed(value: str, check: str) -> str:
+    """Whether a non-null value belongs to its column's source type."""
+    tests = enumerate(_tests(value, check).values())
+    return f"CASE {check}.test {' '.join(f'WHEN {n} THEN {test}' for n, test in tests)} END"
+
+
+def fault(value: str, check: str) -> str:
     """Which of :data:`FAULTS` keeps a value out of its target column; null if none does."""
-    return f"""CASE
-        WHEN {value} IS NULL THEN if({rule}.is_required, 'null_required', NULL)
-        WHEN NOT {is_well_formed(value, rule, families)} THEN 'malformed'
-        WHEN {rule}.target_type = 'tinyint' AND try_cast({value} AS int) > 127 THEN 'overflow'
-    END"""
+    return f"""CASE WHEN {value} IS NULL THEN if({check}.required, 'null_required', NULL)
+                    WHEN NOT {is_well_formed(value, check)} THEN 'malformed'
+                    WHEN {check}.narrow AND try_cast({value} AS int) > 127 THEN 'overflow' END"""
 
 
 def typed(value: str, target_type: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from lakeferry.keys import TABLE
 from lakeferry.operators.validation import screen
-from lakeferry.plans.columns import table_rules
+from lakeferry.plans.columns import describe, table_checks
 from lakeferry.plans.settings import STANDARD_RULES, Rules
 from lakeferry.plans.tables import Plan
 from lakeferry.runtime.joins import Lookup
@@ -23,7 +23,7 @@ def replicate_packed(export: Export, plan: Plan, store: PackedStore) -> DataFram
     """
     layouts = Lookup(store.lay_out(export.with_source_count(plan.to_copy())), TABLE)
     rows = plan.selection.of_tables(export.spread_table("source_rows"))
-    store.overwrite(layouts.facts, screen(layouts.join(rows)))
+    store.overwrite(layouts.facts, screen(layouts.join(rows), keep_texts=True))
     figures = store.figures()
     if_copied = [
         f"if(status = 'copied', coalesce({name}, 0), NULL) AS {name}"
@@ -34,6 +34,6 @@ def replicate_packed(export: Export, plan: Plan, store: PackedStore) -> DataFram
 
 def quarantine_rejects(export: Export, quarantine: Quarantine, rules: Rules = STANDARD_RULES) -> None:
     """Check every exported row, of known tables or not, and set aside those that a load refuses."""
-    known = Lookup(table_rules(export.catalog.columns, rules), TABLE)
+    known = Lookup(table_checks(describe(export.catalog.columns, rules)), TABLE)
     screened = screen(known.join(export.spread_table("source_rows"), "left"))
     quarantine.add(screened.where("reason IS NOT NULL"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import quote, with_folder
-from lakeferry.functions.payloads import under_target_names, with_fields
+from lakeferry.functions.payloads import decoded, under_target_names
 from lakeferry.keys import FOLDER, TABLE
 from lakeferry.operators import counts
 from lakeferry.operators.diff import compare_groups, key_verdicts
@@ -117,7 +117,8 @@ def recopy_mismatched(target: VersionedTable, export: Export) -> DataFrame:
         .selectExpr("*", "if(source_count = count_before, 'kept', 'recopied') AS action")
     )
     mismatched = Lookup(decisions.where("action = 'recopied'").select(*TABLE, *FOLDER), TABLE)
-    fresh = with_fields(mismatched.join(export.spread_table("source_rows"))).select(
+    exported = mismatched.join(export.spread_table("source_rows"))
+    fresh = exported.withColumn("fields", decoded()).select(
         "row_key",
         *FOLDER,
         F.lit(f"recopy-{target.latest().number + 1}").alias("file_name"),

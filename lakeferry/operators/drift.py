@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import with_folder
-from lakeferry.functions.payloads import cells, with_fields
+from lakeferry.functions.payloads import cells, decoded
 from lakeferry.keys import FOLDER, ROW, TABLE
 from lakeferry.operators.sides import PLACE, on_both_sides, stack_sides
 from lakeferry.plans.columns import describe
@@ -115,9 +115,11 @@ def _drifted_values(changes: DataFrame, source_rows: DataFrame, lake_rows: DataF
     filled = """transform(filter(names, name -> fields[name] IS NOT NULL),
                           name -> named_struct('name', name, 'value', xxhash64(fields[name])))"""
     return materialize(
-        with_fields(Lookup(wanted, PLACE).join(rows))
-        .where("fields IS NOT NULL")
-        .selectExpr(*ROW, "in_source", f"struct(modified_at, {filled} AS cells) AS version")
+        Lookup(wanted, PLACE)
+        .join(rows)
+        .withColumn("cells", decoded(filled))
+        .where("cells IS NOT NULL")
+        .selectExpr(*ROW, "in_source", "struct(modified_at, cells) AS version")
         .groupBy(*ROW)
         .agg(
             F.expr("min(if(in_source, version, NULL)).cells AS added"),

@@ -1,15 +1,11 @@
-"""What the source's columns really hold.
-
-Cells are aggregated under their payload keys first and meet the catalog only afterwards, so the
-large side is never joined.
-"""
+"""What the source's columns really hold."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.payloads import cells
+from lakeferry.functions.payloads import cells, with_texts
 from lakeferry.keys import COLUMN, TABLE
 from lakeferry.plans.columns import describe
 from lakeferry.plans.settings import STANDARD_RULES, Rules
@@ -20,7 +16,10 @@ LONGEST_SHUFFLED_VALUE = 64
 
 
 def profile_columns(columns: DataFrame, source_rows: DataFrame) -> DataFrame:
-    """Each column's rows, nulls, empty texts, distinct values and longest value, all exact."""
+    """Each column's rows, nulls, empty texts, distinct values and longest value, all exact.
+
+    Cells are aggregated under their payload keys and meet the catalog only afterwards.
+    """
     # A long value is told from others by its length and the SHA-256 of all of it.
     identity = f"if(octet_length(value) > {LONGEST_SHUFFLED_VALUE}, sha2(value, 256), value)"
     figures = materialize(
@@ -65,9 +64,10 @@ def opaque_type_impact(
     opaque = describe(columns, rules).where("target_type IS NULL")
     names = Lookup(opaque.groupBy(*TABLE).agg(F.expr("collect_list(column_name) AS names")), TABLE)
     usage = (
-        cells(names.join(source_rows), [*TABLE, "names"])
-        .where("value IS NOT NULL AND array_contains(names, key)")
-        .groupBy(*TABLE, F.expr("key AS column_name"))
+        with_texts(names.join(source_rows))
+        .selectExpr(*TABLE, "inline(arrays_zip(names, texts)) AS (column_name, value)")
+        .where("value IS NOT NULL")
+        .groupBy(*COLUMN)
         .agg(F.expr("count(*) AS filled"), F.expr("sum(octet_length(value)) AS bytes"))
     )
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.digests import DIGEST, row_digest
 from lakeferry.functions.names import target_name
-from lakeferry.functions.payloads import with_fields
+from lakeferry.functions.payloads import decoded, with_texts
 from lakeferry.keys import ROW, TABLE
 from lakeferry.operators.sides import PLACE, on_both_sides, stack_sides
 from lakeferry.plans.columns import plain
@@ -57,14 +57,9 @@ def compare_content(
     own_names = "coalesce(if(in_source, names.column_name, names.target_name), array())"
     wanted = Lookup(sided.withColumn("names", F.expr(own_names)), PLACE)
     figures = (
-        with_fields(wanted.join(stack_sides(source_rows, lake_rows, "row_key", "payload")))
-        .selectExpr(
-            *ROW,
-            "in_source",
-            "fields IS NOT NULL AS is_whole",
-            "transform(names, name -> coalesce('=' || fields[name], '')) AS texts",
-        )
-        .select(*ROW, "in_source", "is_whole", *row_digest(["texts"]))
+        wanted.join(stack_sides(source_rows, lake_rows, "row_key", "payload"))
+        .withColumn("texts", decoded("transform(names, name -> coalesce('=' || fields[name], ''))"))
+        .select(*ROW, "in_source", F.expr("texts IS NOT NULL AS is_whole"), *row_digest(["texts"]))
         .groupBy(*ROW, "is_whole", *DIGEST)
         .agg(*_side_counts())
         .groupBy(*TABLE)
@@ -107,11 +102,12 @@ def dangling_foreign_keys(
         .groupBy(*PLACE)
         .agg(F.collect_list(F.struct(key.alias("key"), "target_no", "link_no")).alias("roles"))
     )
+    rows = Lookup(roles, PLACE).join(stack_sides(source_rows, lake_rows, "payload"))
     same_value = Window.partitionBy("in_source", "target_no", "value")
     figures = (
-        with_fields(Lookup(roles, PLACE).join(stack_sides(source_rows, lake_rows, "payload")))
-        .selectExpr("in_source", "fields", "inline(roles)")
-        .selectExpr("in_source", "target_no", "link_no", "fields[key] AS value")
+        with_texts(rows, "roles.key")
+        .selectExpr("in_source", "texts", "posexplode(roles) AS (place, role)")
+        .selectExpr("in_source", "role.target_no", "role.link_no", "texts[place] AS value")
         .where("value IS NOT NULL")
         .groupBy("in_source", "target_no", "value", "link_no")
         .agg(F.expr("count(*) AS times"))

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import with_folder
-from lakeferry.functions.payloads import with_fields
+from lakeferry.functions.payloads import with_texts
 from lakeferry.keys import COLUMN, FOLDER, ROW, TABLE
 from lakeferry.operators.sides import PLACE, on_both_sides, stack_sides
 from lakeferry.plans.columns import plain
 from lakeferry.plans.settings import STANDARD_RULES, Rules
 from lakeferry.runtime.joins import Lookup
+from lakeferry.runtime.scratch import materialize
 
 HLL_BUCKET_BITS = 14
 """16,384 buckets give distinct counts with a standard error of 0.8 percent."""
@@ -30,24 +31,21 @@ def distinct_on_both_sides(
     published = with_folder(plain(columns, rules)).join(
         lake_rows.select(*FOLDER).distinct(), FOLDER, "left_semi"
     )
-    named = "struct(column_name, if(in_source, column_name, target_name) AS key)"
-    wanted = Lookup(
-        on_both_sides(published).groupBy(*PLACE, *TABLE).agg(F.expr(f"collect_list({named}) AS names")),
-        PLACE,
+    keyed = on_both_sides(published).selectExpr(
+        *PLACE, *COLUMN, "if(in_source, column_name, target_name) AS key"
     )
-    # Values are hashed first because the sketch would ignore empty text.
-    estimate = f"hll_sketch_estimate(hll_sketch_agg(xxhash64(value), {HLL_BUCKET_BITS}))"
+    numbered, values = _numbered_values(keyed, PLACE, stack_sides(source_rows, lake_rows, "payload"))
+    estimate = f"hll_sketch_estimate(hll_sketch_agg(hash, {HLL_BUCKET_BITS}))"
     figures = (
-        with_fields(wanted.join(stack_sides(source_rows, lake_rows, "payload")))
-        .selectExpr(*TABLE, "in_source", "fields", "inline(names)")
-        .selectExpr(*COLUMN, "in_source", "fields[key] AS value")
-        .where("value IS NOT NULL")
-        .groupBy(*COLUMN, "in_source")
+        values.where("value IS NOT NULL")
+        # Values are hashed first because the sketch would ignore empty text.
+        .selectExpr("column_no", "xxhash64(value) AS hash")
+        .groupBy("column_no")
         .agg(F.expr("count(*) AS filled"), F.expr(f"{estimate} AS different"))
     )
-    every_column = wanted.facts.selectExpr(*TABLE, "explode(names.column_name)", "in_source", "0", "0")
     return (
-        figures.union(every_column)
+        numbered.join(figures, "column_no", "left")
+        .fillna(0)
         .groupBy(*COLUMN)
         .agg(
             F.expr("sum(if(in_source, filled, 0)) AS source_values"),
@@ -74,23 +72,21 @@ def hot_values(
     """
     large = source_rows.groupBy(*TABLE).count().where(F.col("count") >= least_rows)
     candidates = plain(columns, rules).join(large, TABLE, "left_semi")
-    names = Lookup(candidates.groupBy(*TABLE).agg(F.expr("collect_list(column_name) AS names")), TABLE)
+    keyed = candidates.selectExpr(*COLUMN, "column_name AS key")
+    numbered, values = _numbered_values(keyed, TABLE, source_rows)
     cutoff = least_share - tolerance / 2
     most_above_cutoff = math.ceil(1 / (least_share - tolerance)) + 1
     tracked = max(math.ceil(8 / tolerance), most_above_cutoff)
     return (
-        with_fields(names.join(source_rows))
-        .where("fields IS NOT NULL")
-        .selectExpr(*TABLE, "fields", "explode(names) AS column_name")
-        .selectExpr(*COLUMN, "fields[column_name] AS value")
-        .groupBy(*COLUMN)
+        values.groupBy("column_no")
         .agg(
             F.expr("count(*) AS row_count"),
             F.expr(f"approx_top_k(value, {most_above_cutoff}, {tracked}) AS frequent"),
         )
         .where(F.col("row_count") >= least_rows)
-        .selectExpr(*COLUMN, "row_count", "inline(frequent) AS (hot_value, estimated_count)")
+        .selectExpr("*", "inline(frequent) AS (hot_value, estimated_count)")
         .where(f"hot_value IS NOT NULL AND estimated_count >= {cutoff}D * row_count")
+        .join(numbered, "column_no")
         .select(*COLUMN, "hot_value", "row_count", "estimated_count")
     )
 
@@ -123,3 +119,22 @@ def missing_keys(source_rows: DataFrame, lake_rows: DataFrame) -> DataFrame:
         .groupBy(*ROW)
         .agg(F.expr("count(*) AS source_count"))
     )
+
+
+def _numbered_values(
+    columns: DataFrame, table_keys: list[str], rows: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """``columns`` with a ``column_no``, and that number with each unbroken row's ``value`` of ``key``.
+
+    With many groups Spark feeds sketches from a sort, and one number sorts several times faster
+    than three names.
+    """
+    numbered = materialize(columns.withColumn("column_no", F.monotonically_increasing_id()))
+    listed = numbered.groupBy(*table_keys).agg(F.expr("collect_list(struct(key, column_no)) AS held"))
+    wanted = listed.selectExpr(*table_keys, "held.key AS names", "held.column_no AS numbers")
+    values = (
+        with_texts(Lookup(wanted, table_keys).join(rows))
+        .selectExpr("numbers", "posexplode(texts) AS (place, value)")
+        .selectExpr("numbers[place] AS column_no", "value")
+    )
+    return numbered, values

@@ -7,38 +7,38 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.names import quote
-from lakeferry.functions.payloads import evaluated_once, with_fields
-from lakeferry.functions.values import FAULTS, fault, is_well_formed, typed
+from lakeferry.functions.payloads import decoded
+from lakeferry.functions.values import FAULTS, fault, is_well_formed
 from lakeferry.keys import COLUMN, TABLE
-from lakeferry.plans.columns import plain, rule_list
+from lakeferry.plans.columns import plain, table_checks, table_spec
 from lakeferry.plans.settings import STANDARD_RULES, Rules
-from lakeferry.plans.specs import ColumnSpec, TableSpec
 from lakeferry.runtime.joins import Lookup
+from lakeferry.runtime.scratch import materialize
 
+_TEXTS = "transform(checks, one -> fields[one.name])"
 
-def screen(rows: DataFrame) -> DataFrame:
-    """Judge exported rows that carry their table's rules in ``columns``, null for unknown tables.
 
-    Adds ``texts`` (the values in column order), ``faults`` (those found, in column order) and
+def screen(rows: DataFrame, keep_texts: bool = False) -> DataFrame:
+    """Judge exported rows that carry their table's ``checks``, which are null for unknown tables.
+
+    Adds ``faults``, a ``(name, value, fault)`` for each faulty column in column order, and their
     ``fault_count``. ``reason`` is null for an accepted row; otherwise it is ``'unknown_table'``,
     ``'broken_payload'`` or the first fault, whose ``column_name`` and ``bad_value`` are added too.
+    ``keep_texts`` also adds ``texts``, all values in column order.
     """
-    verdicts = f"""if(fields IS NULL, NULL,
-                      zip_with(texts, columns, (text, rule) -> {fault("text", "rule")}))"""
+    cell = f"named_struct('name', one.name, 'value', text, 'fault', {fault('text', 'one')})"
+    faults = f"filter(zip_with(texts, checks, (text, one) -> {cell}), c -> c.fault IS NOT NULL)"
+    findings = f"struct({faults} AS faults{', texts AS texts' if keep_texts else ''})"
     return (
-        with_fields(rows)
-        .selectExpr("*", "transform(columns, rule -> fields[rule.column_name]) AS texts")
-        .withColumn("verdicts", evaluated_once(F.expr(verdicts)))
-        .selectExpr("*", "array_compact(verdicts) AS faults")
-        .selectExpr("*", "int(array_position(verdicts, get(faults, 0))) - 1 AS first_fault")
+        rows.withColumn("found", decoded(f"transform(array({_TEXTS}), texts -> {findings})[0]"))
+        .select("*", "found.*")
         .selectExpr(
-            "* EXCEPT (columns, fields, verdicts, first_fault)",
-            """CASE WHEN columns IS NULL THEN 'unknown_table'
-                    WHEN fields IS NULL THEN 'broken_payload'
-                    ELSE get(faults, 0) END AS reason""",
-            "get(columns, first_fault).column_name AS column_name",
-            "get(texts, first_fault) AS bad_value",
+            "* EXCEPT (found)",
+            """CASE WHEN checks IS NULL THEN 'unknown_table'
+                    WHEN faults IS NULL THEN 'broken_payload'
+                    ELSE get(faults, 0).fault END AS reason""",
+            "get(faults, 0).name AS column_name",
+            "get(faults, 0).value AS bad_value",
             "coalesce(array_size(faults), 0) AS fault_count",
         )
     )
@@ -46,7 +46,7 @@ def screen(rows: DataFrame) -> DataFrame:
 
 def with_outcome(screened: DataFrame) -> DataFrame:
     """Add ``outcome``: ``'accepted'``, or the row's gravest fault wherever that stands in it."""
-    gravest = " ".join(f"WHEN array_contains(faults, '{name}') THEN '{name}'" for name in FAULTS)
+    gravest = " ".join(f"WHEN array_contains(faults.fault, '{name}') THEN '{name}'" for name in FAULTS)
     return screened.selectExpr(
         "*", f"CASE {gravest} ELSE coalesce(reason, 'accepted') END AS outcome"
     )
@@ -55,36 +55,45 @@ def with_outcome(screened: DataFrame) -> DataFrame:
 def contract_violations(
     columns: DataFrame, source_rows: DataFrame, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
-    """For each plain column, how many values its target type or not-null constraint would refuse."""
-    checked = plain(columns, rules)
-    figures = (
-        _column_values(checked, source_rows)
-        .selectExpr(*COLUMN, f"{fault('value', 'rule')} AS fault")
+    """For each plain column, how many values its target type or not-null constraint would refuse.
+
+    Only faulty cells and one mark per row are aggregated, not every cell.
+    """
+    checked = Lookup(table_checks(plain(columns, rules)), TABLE)
+    mark = "struct(string(NULL) AS name, string(NULL) AS value, string(NULL) AS fault)"
+    figures = materialize(
+        screen(checked.join(source_rows))
+        .selectExpr(*TABLE, f"inline(faults || array({mark})) AS (column_name, value, fault)")
         .groupBy(*COLUMN)
         .agg(
-            F.expr("count(*) AS checked_count"),
+            F.expr("count(*) AS marks"),
             F.expr("count_if(fault = 'null_required') AS null_violations"),
             F.expr("count_if(fault = 'malformed') AS malformed_count"),
             F.expr("count_if(fault = 'overflow') AS overflow_count"),
         )
     )
+    sizes = figures.where("column_name IS NULL").selectExpr(*TABLE, "marks AS checked_count")
     return (
-        checked.select(*COLUMN)
+        checked.facts.selectExpr(*TABLE, "explode(checks.name) AS column_name")
+        .join(sizes, TABLE, "left")
         .join(figures, COLUMN, "left")
+        .selectExpr("* EXCEPT (marks)", "marks IS NULL AS is_clean")
         .fillna(0)
-        .selectExpr("*", "null_violations + malformed_count + overflow_count = 0 AS is_clean")
     )
 
 
 def narrowing_losses(columns: DataFrame, source_rows: DataFrame) -> DataFrame:
     """For each tinyint and float column, the valid values that the standard type map would damage."""
     narrowed = plain(columns.where("data_type IN ('tinyint', 'float')"))
-    is_valid = is_well_formed("value", "rule", ["integer", "float"])
-    is_lost = "if(rule.data_type = 'tinyint', size > 127, double(float(size)) <> size)"
+    size = f"if({is_well_formed('text', 'one')}, abs(double(text)), NULL)"
+    sizes = f"zip_with({_TEXTS}, checks, (text, one) -> struct(one.name, one.narrow, {size}))"
+    is_lost = "if(is_tinyint, size > 127, double(float(size)) <> size)"
     figures = (
-        _column_values(narrowed, source_rows)
-        .selectExpr("*", f"if({is_valid}, abs(try_cast(value AS double)), NULL) AS size")
-        .selectExpr(*COLUMN, "size", f"if({is_lost}, size, NULL) AS lost")
+        Lookup(table_checks(narrowed), TABLE)
+        .join(source_rows)
+        .select(*TABLE, decoded(sizes).alias("sizes"))
+        .selectExpr(*TABLE, "inline(sizes) AS (column_name, is_tinyint, size)")
+        .selectExpr("*", f"if({is_lost}, size, NULL) AS lost")
         .groupBy(*COLUMN)
         .agg(
             F.expr("count(size) AS value_count"),
@@ -96,43 +105,28 @@ def narrowing_losses(columns: DataFrame, source_rows: DataFrame) -> DataFrame:
     return audited.fillna(0, ["value_count", "lost_count"])
 
 
-def conform(source_rows: DataFrame, table: TableSpec, keep: Iterable[str] = ()) -> DataFrame:
+def conform(
+    columns: DataFrame,
+    source_rows: DataFrame,
+    schema: str,
+    table: str,
+    keep: Iterable[str] = (),
+    rules: Rules = STANDARD_RULES,
+) -> DataFrame:
     """One table's unbroken rows as typed columns under their target names, after ``keep``.
 
-    No row is rejected: a value that doesn't fit becomes null and is counted in ``lost_values``.
+    No row is rejected: a value that doesn't fit becomes null and is counted in ``lost_values``. A
+    table whose columns collide is refused.
     """
-    is_own = (F.col("table_schema") == table.schema) & (F.col("table_name") == table.name)
-    fields, places = F.col("fields"), range(len(table.columns))
-    texts = [fields[column.column_name] for column in table.columns]
-    unpacked = with_fields(source_rows.where(is_own)).where("fields IS NOT NULL")
-    unpacked = unpacked.select(*keep, *texts, *[F.expr(_literal(c)) for c in table.columns]).toDF(
-        *keep, *[f"_text{place}" for place in places], *[f"_rule{place}" for place in places]
-    )
-    losses, results = [], []
-    for place, column in enumerate(table.columns):
-        text = f"_text{place}"
-        verdict = fault(text, f"_rule{place}", [column.family])
-        losses.append(f"{verdict} IS NOT NULL AS _lost{place}")
-        value = typed(f"if(_lost{place}, NULL, {text})", column.target_type)
-        results.append(f"{value} AS {quote(column.target_name)}")
-    lost = f"size(array_remove(array({', '.join(f'_lost{place}' for place in places)}), false))"
-    return unpacked.selectExpr("*", *losses).selectExpr(*keep, *results, f"{lost} AS lost_values")
-
-
-def _literal(column: ColumnSpec) -> str:
-    """A column's rule as a constant that lets nulls pass."""
-    return f"""named_struct(
-        'data_type', '{column.data_type}', 'family', '{column.family}',
-        'target_type', '{column.target_type}', 'is_required', false,
-        'precision', {column.precision or 0}, 'scale', {column.scale or 0})"""
-
-
-def _column_values(described: DataFrame, source_rows: DataFrame) -> DataFrame:
-    """One row per given column and unbroken row of its table, with its ``rule`` and ``value``."""
-    rules = Lookup(described.groupBy(*TABLE).agg(rule_list()), TABLE)
+    is_own = (F.col("table_schema") == schema) & (F.col("table_name") == table)
+    spec = table_spec(columns, schema, table, rules)
+    checks = table_checks(plain(columns.where(is_own), rules)).select("checks").scalar()
+    fitting = f"zip_with(raw, checks, (text, one) -> if({fault('text', 'one')} IS NULL, text, NULL))"
+    findings = f"struct(size(array_compact(raw)) AS filled, {fitting} AS texts)"
     return (
-        with_fields(rules.join(source_rows))
-        .where("fields IS NOT NULL")
-        .selectExpr(*TABLE, "fields", "explode(columns) AS rule")
-        .selectExpr(*TABLE, "rule.column_name", "rule", "fields[rule.column_name] AS value")
+        source_rows.where(is_own)
+        .withColumn("checks", checks)
+        .select(*keep, decoded(f"transform(array({_TEXTS}), raw -> {findings})").alias("found"))
+        .selectExpr(*keep, "inline(found)")
+        .selectExpr(*keep, *spec.typed_columns(), "filled - size(array_compact(texts)) AS lost_values")
     )

@@ -9,23 +9,31 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions import types
 from lakeferry.functions.names import target_name
-from lakeferry.functions.values import RULE
+from lakeferry.functions.values import CHECK
 from lakeferry.keys import COLUMN, TABLE
 from lakeferry.plans.settings import STANDARD_RULES, Rules
-from lakeferry.plans.specs import ColumnSpec, TableSpec, refuse_collisions
+from lakeferry.plans.specs import SPEC_FIELDS, ColumnSpec, TableSpec, refuse_collisions
 
 COLUMN_ORDER = ["ordinal_position", "column_name"]
 
 
 def describe(columns: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Add ``target_name``, ``target_type`` (null if opaque), ``family`` and ``is_required``."""
-    return columns.withColumns(
-        {
-            "target_name": target_name("column_name", rules.replacements),
-            "target_type": types.target_type(rules.type_map),
-            "family": types.family(),
-            "is_required": F.expr("is_nullable = 'NO'"),
-        }
+    """Add each column's target name and type, its ``family`` and ``is_required``.
+
+    ``target_type`` is null for an opaque column. Only decimals have a target precision and scale.
+    """
+    mapped = columns.select(
+        "*",
+        target_name("column_name", rules.replacements).alias("target_name"),
+        types.target_type(rules.type_map).alias("target_type"),
+        types.family().alias("family"),
+    )
+    number = "if(family = 'decimal', int(split_part(btrim(target_type, 'decimal()'), ',', {})), NULL)"
+    return mapped.selectExpr(
+        "*",
+        f"{number.format(1)} AS target_precision",
+        f"{number.format(2)} AS target_scale",
+        "is_nullable = 'NO' AS is_required",
     )
 
 
@@ -34,17 +42,18 @@ def plain(columns: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     return describe(columns, rules).where("target_type IS NOT NULL")
 
 
-def rule_list() -> Column:
-    """An aggregate over one table's described columns: ``columns``, its plain ones' rules in order.
+def plain_list(item: str, name: str) -> Column:
+    """An aggregate over one table's described columns: ``item`` of each plain one, in their order.
 
     The list is as long as the table is wide, which the source database limits.
     """
-    return F.expr(f"sort_array(collect_list(if(target_type IS NULL, NULL, {RULE}))) AS columns")
+    entry = f"if(target_type IS NULL, NULL, struct({', '.join(COLUMN_ORDER)}, {item} AS item))"
+    return F.expr(f"sort_array(collect_list({entry})).item AS {name}")
 
 
-def table_rules(columns: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """One row per table that has columns, with :func:`rule_list`."""
-    return describe(columns, rules).groupBy(*TABLE).agg(rule_list())
+def table_checks(described: DataFrame) -> DataFrame:
+    """One row per table that has described columns, with the ``checks`` of its plain ones."""
+    return described.groupBy(*TABLE).agg(plain_list(CHECK, "checks"))
 
 
 def table_spec(
@@ -52,7 +61,7 @@ def table_spec(
 ) -> TableSpec:
     """One table's plain columns. Colliding columns are refused by name."""
     own = columns.where((F.col("table_schema") == schema) & (F.col("table_name") == table))
-    found = sorted(plain(own, rules).selectExpr(f"inline(array({RULE}))").collect())
+    found = sorted(plain(own, rules).select(*SPEC_FIELDS).collect())
     if not found:
         raise ValueError(f"the catalog has no usable column for {schema}.{table}")
     return TableSpec(schema, table, tuple(ColumnSpec(**row.asDict()) for row in found))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.payloads import with_fields
+from lakeferry.functions.payloads import decoded
 from lakeferry.keys import TABLE
-from lakeferry.plans.columns import table_rules
+from lakeferry.plans.columns import describe, plain_list
 from lakeferry.plans.settings import STANDARD_RULES, Rules
 from lakeferry.runtime.joins import Lookup
 from lakeferry.sources.catalog import Catalog
@@ -18,9 +18,7 @@ _PIECES = "transform(split(partition_columns, ','), piece -> trim(piece)) AS pie
 def validate_specs(specs: DataFrame, catalog: Catalog, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Each setting's ``verdict``, and the ``bad_piece`` that is unknown or repeated."""
     known = catalog.tables.selectExpr(*TABLE, "true AS is_known")
-    described = specs.join(known, TABLE, "left").join(
-        table_rules(catalog.columns, rules), TABLE, "left"
-    )
+    described = _with_columns(specs, catalog.columns, rules).join(known, TABLE, "left")
     return _judged(described).selectExpr(
         *TABLE,
         "if(is_known, verdict, 'unknown_table') AS verdict",
@@ -29,7 +27,7 @@ def validate_specs(specs: DataFrame, catalog: Catalog, rules: Rules = STANDARD_R
 
 
 def with_partitioning(tables: DataFrame, specs: DataFrame | None) -> DataFrame:
-    """Add ``partition_by`` to tables with rules; it is empty unless their setting is usable."""
+    """Add ``partition_by`` to tables with ``columns``; it is empty unless their setting is usable."""
     none = "CAST(array() AS array<string>)"
     if specs is None:
         return tables.selectExpr("*", f"{none} AS partition_by")
@@ -44,9 +42,9 @@ def preview_skew(
 
     Null and empty text are one value, as they are one folder in a partitioned table.
     """
-    named = "transform(pieces, piece -> filter(columns, rule -> rule.target_name = piece)) AS named"
+    named = "transform(pieces, piece -> filter(columns, one -> one.target_name = piece)) AS named"
     settings = Lookup(
-        specs.join(table_rules(columns, rules), TABLE)
+        _with_columns(specs, columns, rules)
         .selectExpr(*TABLE, "columns", _PIECES)
         .selectExpr(*TABLE, "pieces", named)
         .where("array_distinct(pieces) = pieces AND forall(named, found -> size(found) = 1)")
@@ -54,9 +52,10 @@ def preview_skew(
         TABLE,
     )
     partitions = (
-        with_fields(settings.join(source_rows))
-        .where("fields IS NOT NULL")
-        .groupBy(*TABLE, F.expr("transform(names, name -> coalesce(fields[name], '')) AS part"))
+        settings.join(source_rows)
+        .withColumn("part", decoded("transform(names, name -> coalesce(fields[name], ''))"))
+        .where("part IS NOT NULL")
+        .groupBy(*TABLE, "part")
         .agg(F.expr("count(*) AS size"))
     )
     figures = partitions.groupBy(*TABLE).agg(
@@ -69,8 +68,15 @@ def preview_skew(
     return settings.facts.select(*TABLE).join(figures, TABLE, "left").fillna(0)
 
 
+def _with_columns(specs: DataFrame, columns: DataFrame, rules: Rules) -> DataFrame:
+    """Add ``columns``: both names of each plain column of the setting's table."""
+    own = describe(columns.join(specs, TABLE, "left_semi"), rules)
+    names = own.groupBy(*TABLE).agg(plain_list("struct(column_name, target_name)", "columns"))
+    return specs.join(names, TABLE, "left")
+
+
 def _judged(specs: DataFrame) -> DataFrame:
-    """Add ``pieces``, ``verdict`` and ``bad_piece`` to settings that carry their table's rules."""
+    """Add ``pieces``, ``verdict`` and ``bad_piece`` to settings that carry their table's ``columns``."""
     return (
         specs.selectExpr("*", _PIECES, "coalesce(columns.target_name, array()) AS names")
         .selectExpr(

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, Row
 
 from lakeferry.functions.names import quote
+from lakeferry.functions.values import typed
 
 
 class NameCollisionError(ValueError):
@@ -16,17 +17,16 @@ class NameCollisionError(ValueError):
 
 @dataclass(frozen=True)
 class ColumnSpec:
-    """One column, with the fields of :data:`lakeferry.functions.values.RULE`."""
+    """One column under both its names, with its target type."""
 
     ordinal_position: int
     column_name: str
     target_name: str
-    data_type: str
     target_type: str
-    family: str | None = None
     is_required: bool = False
-    precision: int | None = None
-    scale: int | None = None
+
+
+SPEC_FIELDS = [field.name for field in fields(ColumnSpec)]
 
 
 @dataclass(frozen=True)
@@ -55,11 +55,18 @@ class TableSpec:
     ) -> TableSpec:
         """A table with the same column names and types as ``rows``."""
         columns = tuple(
-            ColumnSpec(place, column, column, spark_type, spark_type)
+            ColumnSpec(place, column, column, spark_type)
             for place, (column, spark_type) in enumerate(rows.dtypes, start=1)
         )
         return cls(schema, name, columns, tuple(partition_by))
 
+    def typed_columns(self) -> list[str]:
+        """Expressions that turn ``texts``, an array of faultless values, into the target columns."""
+        return [
+            f"{typed(f'texts[{place}]', column.target_type)} AS {quote(column.target_name)}"
+            for place, column in enumerate(self.columns)
+        ]
+
     def in_order(self, rows: DataFrame) -> DataFrame:
         """The target columns of ``rows`` in source order; storage puts partition columns last."""
         return rows.selectExpr(*[quote(column.target_name) for column in self.columns])

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.names import quoted
 from lakeferry.functions.types import definition
+from lakeferry.functions.values import CHECK
 from lakeferry.keys import TABLE
 from lakeferry.plans import discovery
-from lakeferry.plans.columns import COLUMN_ORDER, describe, plain, rule_list
+from lakeferry.plans.columns import COLUMN_ORDER, describe, plain, plain_list
 from lakeferry.plans.partitioning import with_partitioning
 from lakeferry.plans.settings import EVERYTHING, STANDARD_RULES, Rules, Selection
-from lakeferry.plans.specs import TableSpec
+from lakeferry.plans.specs import SPEC_FIELDS, TableSpec
 from lakeferry.runtime.scratch import materialize
 from lakeferry.sources.catalog import Catalog
 
@@ -30,7 +31,7 @@ class Plan:
     """One row per selected table, stored so that every step of a run works from the same plan.
 
     ``status`` is ``'empty'``, ``'blocked'`` or ``'copied'``, and ``obstacle`` says what blocks a
-    table. ``columns``, ``partition_by`` and ``table_no`` describe its target.
+    table. ``columns``, ``checks``, ``partition_by`` and ``table_no`` describe its target.
     """
 
     tables: DataFrame
@@ -61,16 +62,19 @@ def plan_tables(
     opaque one, two with one target name, or a folder that another table also maps to. That other
     table need not be selected, since a later run could publish it over this one.
     """
+    column = f"struct(struct({', '.join(SPEC_FIELDS)}) AS spec, {CHECK} AS checked_by)"
     layouts = (
         describe(selection.of_columns(catalog.columns), rules)
         .groupBy(*TABLE)
-        .agg(rule_list(), F.expr("bool_or(target_type IS NULL) AS has_opaque"))
+        .agg(plain_list(column, "kept"), F.expr("bool_or(target_type IS NULL) AS has_opaque"))
+        .selectExpr(*TABLE, "kept.spec AS columns", "kept.checked_by AS checks", "has_opaque")
     )
     entries = selection.of_schemas(catalog.tables).selectExpr("*", SHARES_FOLDER)
     chosen = discovery.with_skipped(discovery.choose(entries, selection, rules), catalog, rules)
     judged = chosen.join(layouts, TABLE, "left").selectExpr(
         *TABLE,
         "columns",
+        "checks",
         "is_skipped",
         f"""CASE WHEN is_skipped THEN NULL
                  WHEN has_opaque AND NOT {rules.drop_opaque} THEN 'opaque_column'

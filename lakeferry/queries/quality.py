@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeferry.jobs.bulk import quarantine_rejects
 from lakeferry.operators import counts, inference, profiling, sketches, validation
 from lakeferry.plans import partitioning, workload
-from lakeferry.plans.columns import table_spec
 from lakeferry.sinks.quarantine import Quarantine
 from lakeferry.sources.export import Export
 
@@ -15,8 +14,8 @@ from lakeferry.sources.export import Export
 def conform_table(spark: SparkSession, folder: str) -> DataFrame:
     """The largest table, ``Ventas.Movimientos``, with the names and types that the catalog gives."""
     export = Export(spark, folder)
-    table = table_spec(export.catalog.columns, "Ventas", "Movimientos")
-    return validation.conform(export.spread_table("source_rows"), table, keep=["row_key"])
+    rows = export.spread_table("source_rows")
+    return validation.conform(export.catalog.columns, rows, "Ventas", "Movimientos", ["row_key"])
 
 
 def contract_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ def stream_validate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Route every arriving row to the target or the quarantine, and count them by outcome."""
     export = Export(spark, folder)
     job = RowRouter(spark, new_folder(spark, "routing"), export.catalog.columns)
-    return job.catch_up(export.stream("source_rows"))
+    return job.catch_up(export.spread_stream("source_rows"))
 
 
 def stream_copy_progress(spark: SparkSession, folder: str) -> DataFrame:

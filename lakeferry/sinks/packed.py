@@ -61,9 +61,9 @@ class PackedStore:
         return tables.withColumn("shared", shared.scalar()).selectExpr(
             *TABLE,
             "columns",
+            "checks",
             f"if({is_small}, pmod(xxhash64(table_no), shared), shared + table_no) AS shelf",
             f"struct({places}) AS places",
-            "columns.scale AS scales",
         )
 
     def overwrite(self, layouts: DataFrame, screened: DataFrame) -> None:
@@ -121,7 +121,7 @@ def _packed(array: str) -> str:
     if array != "decimals":
         return typed("texts[place]", ARRAYS[array][0])
     whole, fraction = (f"split_part(texts[place], '.', {part})" for part in (1, 2))
-    return f"CAST({whole} || rpad({fraction}, scales[place], '0') AS decimal(38,0))"
+    return f"CAST({whole} || rpad({fraction}, checks[place].scale, '0') AS decimal(38,0))"
 
 
 def _unpacked(column: Row) -> str:
@@ -136,6 +136,6 @@ def _column_index(layouts: DataFrame) -> DataFrame:
     return (
         layouts.selectExpr("*", f"explode(map({by_array})) AS (array, held)")
         .selectExpr("*", "posexplode(held) AS (element, place)")
-        .selectExpr(*TABLE, "shelf", "array", "element", "place", "columns[place] AS rule")
-        .selectExpr("* EXCEPT (rule)", "rule.*")
+        .selectExpr("*", "columns[place] AS spec", "checks[place].scale AS scale")
+        .select(*TABLE, "spec.*", "scale", "place", "shelf", "array", "element")
     )

@@ -9,8 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.names import quote
-from lakeferry.functions.values import typed
 from lakeferry.keys import TABLE
 from lakeferry.operators import counts
 from lakeferry.operators.validation import screen
@@ -47,6 +45,7 @@ SCHEMAS = {
 
 DEFAULT_MOUNT = "/mnt/lake/"
 SCAN_TASK_BYTES = 128 * 1024 * 1024
+STAGED_ROW_GROUP_BYTES = 8 * 1024 * 1024
 _REJECTED = -1
 
 
@@ -90,22 +89,22 @@ class Export:
         A table too small to give most cores a split of their own is dealt out by row position
         first. A large one is never shuffled.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        file_count, size = files.footprint(self.spark, self.path(name))
-        if 2 * max(file_count, size // SCAN_TASK_BYTES) > cores:
-            return self.table(name)
-        return self.table(name).repartition(cores, "_metadata.row_index")
+        return self._spread(self.table(name), name)
 
     def stream(self, name: str) -> DataFrame:
         """Read a table as a stream of its files, in batches sized to keep all cores busy."""
-        path = self.path(name)
         batch_bytes = 4 * self.spark.sparkContext.defaultParallelism * SCAN_TASK_BYTES
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-        if files.is_folder(self.spark, path):
-            return reader.parquet(path)
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        if files.is_folder(self.spark, self.path(name)):
+            return reader.parquet(self.path(name))
         # A file stream can't watch a single file, but it can watch a pattern that matches one.
         return reader.parquet(files.join(self.folder, f"{{{name}}}.parquet"))
 
+    def spread_stream(self, name: str) -> DataFrame:
+        """:meth:`stream` for work that is costly per row, dealt out like :meth:`spread_table`."""
+        return self._spread(self.stream(name), name)
+
     def listing(self, mount: str = DEFAULT_MOUNT) -> Listing:
         """The exported listing of the target directory ``mount``."""
         return Listing(self.table("mount_files"), mount)
@@ -126,16 +125,17 @@ class Export:
         it. Rebalancing splits a huge table over many tasks and packs small ones together, which
         also gives the loads that follow files of a good size.
         """
-        rules = Lookup(plan.to_copy().select(*TABLE, "table_no", "columns"), TABLE)
+        planned = Lookup(plan.to_copy().select(*TABLE, "table_no", "checks"), TABLE)
         rows = plan.selection.of_tables(self.spread_table("source_rows"))
-        staged = screen(rules.join(rows)).selectExpr(
+        staged = screen(planned.join(rows), keep_texts=True).selectExpr(
             f"if(reason IS NULL, table_no, {_REJECTED}) AS table_no",
             "if(reason IS NULL, texts, NULL) AS texts",
             f"if(reason IS NULL, NULL, struct({', '.join(REJECTED_COLUMNS)})) AS rejected",
         )
         schema = staged.drop("table_no").schema.toDDL()
         with temporary_folder(self.spark, "extract") as folder:
-            staged.hint("rebalance", "table_no").write.partitionBy("table_no").parquet(folder)
+            writer = staged.hint("rebalance", "table_no").write.partitionBy("table_no")
+            writer.option("parquet.block.size", STAGED_ROW_GROUP_BYTES).parquet(folder)
 
             def part(table_no: int) -> DataFrame:
                 path = files.join(folder, f"table_no={table_no}")
@@ -144,13 +144,11 @@ class Export:
                 return to_frame(self.spark, [], schema)
 
             quarantine.add(part(_REJECTED).select("rejected.*"))
-            yield lambda table: _with_types(part(table.number), table)
+            yield lambda table: part(table.number).selectExpr(*table.typed_columns())
 
-
-def _with_types(staged: DataFrame, table: TableSpec) -> DataFrame:
-    return staged.selectExpr(
-        *[
-            f"{typed(f'texts[{place}]', column.target_type)} AS {quote(column.target_name)}"
-            for place, column in enumerate(table.columns)
-        ]
-    )
+    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        file_count, size = files.footprint(self.spark, self.path(name))
+        if 2 * max(file_count, size // SCAN_TASK_BYTES) > cores:
+            return rows
+        return rows.repartition(cores, "_metadata.row_index")

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from lakeferry.functions.names import quote
 from lakeferry.keys import ROW, TABLE
 from lakeferry.operators.validation import screen, with_outcome
-from lakeferry.plans.columns import table_rules
+from lakeferry.plans.columns import describe, table_checks
 from lakeferry.plans.settings import STANDARD_RULES, Rules
 from lakeferry.runtime.joins import Lookup
 from lakeferry.sinks.versioned import VersionedTable
@@ -57,7 +57,7 @@ class RowRouter(StreamJob):
         self, spark: SparkSession, folder: str, columns: DataFrame, rules: Rules = STANDARD_RULES
     ):
         super().__init__(spark, folder)
-        self._known = Lookup(table_rules(columns, rules), TABLE)
+        self._known = Lookup(table_checks(describe(columns, rules)), TABLE)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Route each batch."""
