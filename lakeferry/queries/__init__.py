@@ -4,3 +4,29 @@ A query only chooses inputs and settings; the work is in the other packages. Tho
 in a new folder below ``spark.checkpoint.dir`` and never touch their input. The ``*_sql`` modules
 state the same results as DuckDB SQL, which the tests compare the queries with.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakeferry.queries import catalog, integrity, ledger, migration, quality, streams
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (migration, catalog, quality, ledger, integrity, streams)
+
+
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that ``modules`` define, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+    }
