@@ -16,6 +16,9 @@ PLAIN_LETTERS = "aeiouaeioun"
 INTEGER_LITERAL = r"\A *[+-]?[0-9]++(?:_[0-9]++)*+ *\z"
 NUMBER_PREFIX = "C_"
 
+NAMELESS_FOLDER = "%--"
+"""The folder of an empty name. No other name gets it, since it is no valid percent-encoding."""
+
 _UNSAFE_IN_PATHS = re.compile(r"[\x00-\x1f%/\\:*?\[\]{}]|\A\.(?=\.?\Z)")
 
 
@@ -32,9 +35,11 @@ def target_name(name: Column | str, replacements: Mapping[str, str] | None = Non
         for old, new in replacements.items():
             replaced = F.replace(replaced, F.lit(old), F.lit(new))
     else:
-        replaced = F.translate(lowered, ACCENTED_LETTERS, PLAIN_LETTERS)
-    prefixed = F.concat(F.lit(NUMBER_PREFIX), lowered)
-    return F.when(lowered.rlike(INTEGER_LITERAL), prefixed).otherwise(replaced)
+        is_ascii = F.octet_length(name) == F.length(name)
+        unaccented = F.translate(lowered, ACCENTED_LETTERS, PLAIN_LETTERS)
+        replaced = F.when(is_ascii, lowered).otherwise(unaccented)
+    is_number = F.regexp_like(name, F.lit(INTEGER_LITERAL))
+    return F.when(is_number, F.concat(F.lit(NUMBER_PREFIX), name)).otherwise(replaced)
 
 
 def quote(name: str) -> str:
@@ -58,9 +63,7 @@ def folder_name(name: str) -> str:
     Spaces and accents stay. What could lead out of the parent folder or act as a wildcard is
     percent-encoded, so no name in a source can direct a write to another place.
     """
-    if not name:
-        raise ValueError("an empty name can't be a folder")
-    return _UNSAFE_IN_PATHS.sub(lambda found: f"%{ord(found[0]):02X}", name)
+    return _UNSAFE_IN_PATHS.sub(lambda found: f"%{ord(found[0]):02X}", name) or NAMELESS_FOLDER
 
 
 def with_folder(tables: DataFrame) -> DataFrame:

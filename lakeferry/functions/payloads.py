@@ -18,8 +18,13 @@ _MEMBER = rf"{_STRING}{_SPACE}:{_SPACE}(?:{_STRING}|null){_SPACE}"
 FLAT_OBJECT = rf"\A{_SPACE}\{{{_SPACE}(?:{_MEMBER}(?:,{_SPACE}{_MEMBER})*+)?+\}}{_SPACE}\z"
 
 
+def let(name: str, value: str, result: str) -> str:
+    """The SQL expression ``result``, in which ``name`` stands for ``value``, computed once."""
+    return f"transform(array({value}), {name} -> {result})[0]"
+
+
 def decoded(result: str = "fields") -> Column:
-    """A column with ``result``, an expression over the ``payload`` decoded into the map ``fields``.
+    """A column with ``result``, an expression over ``fields``, the ``payload`` as a map.
 
     It is null for a broken payload. ``from_json`` also takes numbers, nested values, repeated keys
     and trailing text, so its map is checked. Most payloads pass by encoding back to the same text;
@@ -30,13 +35,23 @@ def decoded(result: str = "fields") -> Column:
     """
     parsed = "from_json(payload, 'map<string,string>', map('allowSingleQuotes', 'false'))"
     is_whole = f"""(to_json(fields) = payload OR payload RLIKE r'{FLAT_OBJECT}')
-                   AND array_size(array_distinct(map_keys(fields))) = array_size(map_keys(fields))"""
+        AND array_size(array_distinct(map_keys(fields))) = array_size(map_keys(fields))"""
     return F.expr(f"explode(transform(array({parsed}), fields -> if({is_whole}, {result}, NULL)))")
 
 
+def values_under(names: str) -> str:
+    """An expression over ``fields``: its value under each of the array ``names``.
+
+    A map is searched from its start for every name, so the usual payload, which has just these keys
+    in just this order, skips the searches.
+    """
+    searched = f"transform({names}, name -> fields[name])"
+    return f"if(map_keys(fields) = {names}, map_values(fields), {searched})"
+
+
 def with_texts(rows: DataFrame, names: str = "names") -> DataFrame:
     """Add ``texts``: the payload's values under each of ``names``, or null if it is broken."""
-    return rows.withColumn("texts", decoded(f"transform({names}, name -> fields[name])"))
+    return rows.withColumn("texts", decoded(values_under(names)))
 
 
 def cells(rows: DataFrame, keep: Sequence[str], mark_rows: bool = False) -> DataFrame:
@@ -45,10 +60,8 @@ def cells(rows: DataFrame, keep: Sequence[str], mark_rows: bool = False) -> Data
     With ``mark_rows`` each such payload also gives a cell with a null key, so that one pass can
     count a table's rows along with its values.
     """
-    entries = "map_entries(fields)"
-    if mark_rows:
-        entries += " || array(struct(string(NULL) AS key, string(NULL) AS value))"
-    unpacked = f"inline({entries})" if mark_rows else "explode(fields)"
+    mark = "array(struct(string(NULL) AS key, string(NULL) AS value))"
+    unpacked = f"inline(map_entries(fields) || {mark})" if mark_rows else "explode(fields)"
     return rows.select(*keep, decoded().alias("fields")).selectExpr(*keep, unpacked)
 
 

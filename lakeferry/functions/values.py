@@ -1,8 +1,8 @@
 """Check exported text values against their column, and turn them into typed values.
 
 A *check* is the small struct that :data:`CHECK` makes of a described catalog column. Since checks
-are data, one expression serves the columns of any number of tables. The functions here take and
-return Spark SQL text, so they fit into a projection and into a lambda over an array alike.
+are data, one expression serves the columns of any number of tables. The expressions are Spark SQL
+text, so they fit into a projection and into a lambda over an array alike.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ INTEGER_FORM = r"-?[0-9]++"
 DECIMAL_FORM = r"-?[0-9]++(?:\.[0-9]++)?"
 FLOAT_FORM = DECIMAL_FORM + r"(?:[eE][+-]?[0-9]++)?"
 DATE_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-SECOND_FORM = DATE_FORM + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
+SECOND_FORM = DATE_FORM + r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 DATETIME_FORM = SECOND_FORM + r"\.[0-9]{3}"
 OTHER_TIME_FORM = SECOND_FORM + r"(?:\.[0-9]{1,7})?"
 HEX_FORM = r"(?:[0-9a-fA-F]{2})*+"
@@ -20,62 +20,15 @@ HEX_FORM = r"(?:[0-9a-fA-F]{2})*+"
 FAULTS = ("null_required", "malformed", "overflow")
 """What can be wrong with one value, gravest first."""
 
+_VALUE = "texts[place]"
+_CHECK = "checks[place]"
+
 
 def has_form(value: str, form: str) -> str:
     """Whether all of ``value``, to its last character, has the form."""
     return rf"{value} RLIKE r'\A{form}\z'"
 
 
-def _tests(value: str, check: str) -> dict[str, str]:
-    """Conditions on a described column, each with the test that its non-null values must pass.
-
-    Spark's casts forgive spaces, signs, extra digits and partial dates, so the form is tested first
-    and a cast only settles ranges and calendars.
-    """
-
-    def formed(form: str, spark_type: str, test: str = "IS NOT NULL") -> str:
-        return f"{has_form(value, form)} AND (try_cast({value} AS {spark_type}) {test}) <=> true"
-
-    whole = f"substring_index({value}, '.', 1)"
-    return {
-        "data_type = 'bigint'": formed(INTEGER_FORM, "bigint"),
-        "family = 'text'": "true",
-        "family = 'decimal'": f"""{has_form(value, DECIMAL_FORM)}
-            AND octet_length(trim(LEADING '-0' FROM {whole})) <= {check}.digits - {check}.scale
-            AND octet_length({value}) - octet_length({whole}) - 1 <= {check}.scale""",
-        "data_type = 'smallint'": formed(INTEGER_FORM, "smallint"),
-        "data_type = 'int'": formed(INTEGER_FORM, "int"),
-        "data_type = 'tinyint'": formed(INTEGER_FORM, "int", "BETWEEN 0 AND 255"),
-        "family = 'bit'": f"{value} IN ('0', '1')",
-        "family = 'date'": formed(DATE_FORM, "date"),
-        "data_type = 'datetime'": formed(DATETIME_FORM, "timestamp_ntz"),
-        "family = 'datetime'": formed(OTHER_TIME_FORM, "timestamp_ntz"),
-        "family = 'float'": formed(FLOAT_FORM, "double", "NOT IN (double('inf'), double('-inf'))"),
-        "family = 'varbinary'": has_form(value, HEX_FORM),
-    }
-
-
-_TEST_NUMBERS = " ".join(f"WHEN {kind} THEN {number}" for number, kind in enumerate(_tests("", "")))
-
-CHECK = f"""struct(
-    column_name AS name, CASE {_TEST_NUMBERS} END AS test, is_required AS required,
-    target_type = 'tinyint' AS narrow, target_precision AS digits, target_scale AS scale)"""
-"""What a value of a described plain column is checked against."""
-
-
-def is_well_formed(value: str, check: str) -> str:
-    """Whether a non-null value belongs to its column's source type."""
-    tests = enumerate(_tests(value, check).values())
-    return f"CASE {check}.test {' '.join(f'WHEN {n} THEN {test}' for n, test in tests)} END"
-
-
-def fault(value: str, check: str) -> str:
-    """Which of :data:`FAULTS` keeps a value out of its target column; null if none does."""
-    return f"""CASE WHEN {value} IS NULL THEN if({check}.required, 'null_required', NULL)
-                    WHEN NOT {is_well_formed(value, check)} THEN 'malformed'
-                    WHEN {check}.narrow AND try_cast({value} AS int) > 127 THEN 'overflow' END"""
-
-
 def typed(value: str, target_type: str) -> str:
     """A faultless text value as ``target_type``. Times are UTC, whatever the session's zone."""
     if target_type == "binary":
@@ -83,3 +36,49 @@ def typed(value: str, target_type: str) -> str:
     if target_type == "timestamp":
         return f"CAST(concat({value}, 'Z') AS timestamp)"
     return f"CAST({value} AS {target_type})"
+
+
+def _reads_as(form: str, spark_type: str, test: str = "IS NOT NULL") -> str:
+    """Casts forgive spaces, signs and partial dates, so they only settle ranges and calendars."""
+    return f"{has_form(_VALUE, form)} AND (try_cast({_VALUE} AS {spark_type}) {test}) <=> true"
+
+
+def _fits_decimal() -> str:
+    whole = f"substring_index({_VALUE}, '.', 1)"
+    # Trimming is slow, and only matters to a number that is too long with its sign and zeros.
+    return f"""{has_form(_VALUE, DECIMAL_FORM)}
+        AND octet_length({_VALUE}) - octet_length({whole}) - 1 <= {_CHECK}.scale
+        AND (octet_length({_VALUE}) <= {_CHECK}.whole_digits
+             OR octet_length(trim(LEADING '-0' FROM {whole})) <= {_CHECK}.whole_digits)"""
+
+
+# Conditions on a described column, the commonest first, and the test that its values must pass.
+_TESTS = {
+    "data_type = 'bigint'": _reads_as(INTEGER_FORM, "bigint"),
+    "family = 'text'": "true",
+    "family = 'decimal'": _fits_decimal(),
+    "data_type = 'smallint'": _reads_as(INTEGER_FORM, "smallint"),
+    "data_type = 'int'": _reads_as(INTEGER_FORM, "int"),
+    "data_type = 'tinyint'": _reads_as(INTEGER_FORM, "int", "BETWEEN 0 AND 255"),
+    "family = 'bit'": f"{_VALUE} IN ('0', '1')",
+    "family = 'date'": _reads_as(DATE_FORM, "date"),
+    "data_type = 'datetime'": _reads_as(DATETIME_FORM, "date"),
+    "family = 'float'": _reads_as(FLOAT_FORM, "double", "NOT IN (double('inf'), double('-inf'))"),
+    "family = 'varbinary'": has_form(_VALUE, HEX_FORM),
+    "family = 'datetime'": _reads_as(OTHER_TIME_FORM, "date"),
+}
+_TINYINT_TEST = list(_TESTS).index("data_type = 'tinyint'")
+_TEST_OF_COLUMN = " ".join(f"WHEN {kind} THEN {number}" for number, kind in enumerate(_TESTS))
+_PASSES = " ".join(f"WHEN {number} THEN {test}" for number, test in enumerate(_TESTS.values()))
+
+CHECK = f"""struct(
+    column_name AS name, CASE {_TEST_OF_COLUMN} END AS test, is_required AS required,
+    target_type = 'tinyint' AS narrow, target_precision - target_scale AS whole_digits,
+    target_scale AS scale)"""
+"""What a value of a described plain column is checked against."""
+
+VERDICTS = f"""transform(checks.test, (test, place) -> CASE
+    WHEN {_VALUE} IS NULL THEN if({_CHECK}.required, 'null_required', NULL)
+    WHEN NOT CASE test {_PASSES} END THEN 'malformed'
+    WHEN test = {_TINYINT_TEST} AND {_CHECK}.narrow AND int({_VALUE}) > 127 THEN 'overflow' END)"""
+"""For a row's ``texts`` and its table's ``checks``: which of :data:`FAULTS` each has, or null."""

@@ -183,13 +183,13 @@ def replicate(source: Source, plan: Plan, warehouse: Warehouse, quarantine: Quar
 def publish(warehouse: Warehouse, schemas: Iterable[str], mount: Mount) -> None:
     """Publish every table of the given warehouse schemas, keeping its partitions."""
 
-    def publish_table(table: TableSpec) -> TableSpec:
-        mount.publish(table, warehouse.read(table.schema, table.name))
-        return table
+    def publish_table(name: tuple[str, str]) -> tuple[str, str]:
+        mount.publish(warehouse.spec(*name), warehouse.read(*name))
+        return name
 
-    tables = (table for schema in schemas for table in warehouse.tables(schema))
-    for table in run_concurrently(mount.spark, publish_table, tables):
-        logger.info("Published %s.%s", table.schema, table.name)
+    names = ((schema, table) for schema in schemas for table in warehouse.table_names(schema))
+    for name in run_concurrently(mount.spark, publish_table, names):
+        logger.info("Published %s.%s", *name)
 
 
 def published_nulls(mount: Mount, tables: DataFrame) -> DataFrame:

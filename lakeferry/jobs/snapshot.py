@@ -7,7 +7,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.keys import ROW, TABLE
+from lakeferry.keys import TABLE
+from lakeferry.operators.versions import newest_versions
 from lakeferry.sinks.versioned import VersionedTable
 from lakeferry.sources.export import Export
 
@@ -38,12 +39,7 @@ def snapshot_as_of(
         instant = newest and newest - settling_time
     cut = F.lit(instant and instant.isoformat()).cast("timestamp_ntz")
     is_later = (F.col("modified_at") > cut).eqNullSafe(True)
-    target.overwrite(
-        rows.where(~is_later)
-        .groupBy(*ROW)
-        .agg(F.expr("max(struct(modified_at, payload)) AS newest"))
-        .select(*ROW, "newest.*")
-    )
+    target.overwrite(newest_versions(rows.where(~is_later)))
     seen = rows.groupBy(*TABLE).agg(
         F.count_if(~is_later).alias("versions"), F.count_if(is_later).alias("deferred_count")
     )

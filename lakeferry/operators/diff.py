@@ -15,6 +15,8 @@ from lakeferry.functions.digests import DIGEST, digest_sums, row_digest
 from lakeferry.functions.names import quote
 from lakeferry.runtime.joins import salted_join
 
+_ANY_LENGTH = ("string", "binary")
+
 
 def compare_groups(
     source: DataFrame, copy: DataFrame, groups: Sequence[Column | str]
@@ -170,7 +172,14 @@ def mismatch_ranges(
 
 
 def _paired(source: DataFrame, copy: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Each row of the copy as the struct ``copied``, next to its source row ``original``."""
-    whole = F.struct(*map(quote, source.columns))
+    """Each row of the copy as the struct ``copied``, next to its source row ``original``.
+
+    Texts and bytes may be of any length, so the join shuffles their hashes instead.
+    """
+    compact = [
+        f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" if kind in _ANY_LENGTH else name
+        for name, kind in ((quote(name), kind) for name, kind in source.dtypes)
+    ]
+    whole = F.expr(f"struct({', '.join(compact)})")
     copies = copy.select(*key, whole.alias("copied"))
     return salted_join(copies, source.select(*key, whole.alias("original")), key, how)

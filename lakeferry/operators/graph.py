@@ -2,7 +2,9 @@
 
 Edges lead from a ``tail`` to a ``head``, both bigint. Every pass is stored in the shared folder, so
 plans stay flat and a lost executor costs at most one pass. No algorithm lists the pairs that reach
-each other: all keep a fixed amount of state per node, and all run until nothing changes.
+each other: all keep a fixed amount of state per node, and all run until nothing changes. A hub's
+edges are never gathered: aggregates reduce them before the shuffle, and joins have one row per key
+on one side, so adaptive execution can split the other.
 
 Nodes are ranked by ``xxhash64``, which permutes the 64-bit integers. Ranks therefore never tie, and
 are unrelated to the order in which tables were created.
@@ -27,11 +29,10 @@ def simple(edges: DataFrame) -> DataFrame:
     return edges.where("tail <> head").distinct()
 
 
-def contract(edges: DataFrame, components: DataFrame) -> DataFrame:
-    """The edges between components. A node without a component stands for itself."""
-    lookup = Lookup(components, ["node"])
+def contract(edges: DataFrame, components: Lookup) -> DataFrame:
+    """The edges between components. A node without a ``component`` stands for itself."""
     for end, other in (("tail", "head"), ("head", "tail")):
-        labelled = lookup.join(edges.withColumnRenamed(end, "node"), "left")
+        labelled = components.join(edges.withColumnRenamed(end, "node"), "left")
         edges = labelled.selectExpr(other, f"coalesce(component, node) AS {end}")
     return simple(edges)
 
@@ -47,8 +48,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, remaining = _stored(edges)
     while remaining or not merges:
         best = F.expr("least(xxhash64(tail), min(xxhash64(head))) AS component")
-        merged = _both_ways(edges).groupBy("tail").agg(best).withColumnRenamed("tail", "node")
-        merges.append(merged)
+        chosen = _both_ways(edges).groupBy("tail").agg(best).withColumnRenamed("tail", "node")
+        merged = Lookup(chosen, ["node"])
+        merges.append(merged.facts)
         edges, remaining = _stored(contract(edges, merged))
     labels = None
     for number, merged in reversed(list(enumerate(merges))):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import array_to_vector
@@ -17,20 +18,19 @@ from lakeferry.runtime.scratch import materialize_observed
 
 logger = logging.getLogger(__name__)
 
-# What a value can look like; it has the first shape that fits. Which shapes speak for which type
-# is learned, not stated here.
+# What a value can look like: the first form that it has, and within that the first trait. Which
+# shapes speak for which type is learned, not stated here.
 SHAPES = {
-    "flag": r"[01]",
-    "short number": r"-?[1-9][0-9]{0,3}",
-    "long number": r"-?[1-9][0-9]*",
-    "padded number": r"[0-9]+",
-    "fraction ending in zero": r"-?[0-9]+\.[0-9]*0",
-    "fraction of even length": r"-?[0-9]+\.(?:[0-9]{2})++",
-    "other fraction": values.FLOAT_FORM,
-    "day": values.DATE_FORM,
-    "time": values.OTHER_TIME_FORM,
-    "empty": "",
-    "hex": values.HEX_FORM,
+    values.FLOAT_FORM: (
+        "value IN ('0', '1')",
+        "contains(value, '.') AND endswith(value, '0')",
+        "contains(value, '.') AND octet_length(substring_index(value, '.', -1)) % 2 = 0",
+        "contains(value, '.') OR contains(lower(value), 'e')",
+        "startswith(value, '0')",
+        "octet_length(value) <= 4",
+    ),
+    f"(?:{values.DATE_FORM}|{values.OTHER_TIME_FORM})": ("contains(value, ':')",),
+    values.HEX_FORM: ("value = ''",),
 }
 
 
@@ -60,15 +60,12 @@ def infer_families(columns: DataFrame, source_rows: DataFrame) -> DataFrame:
 
 
 def _examples(columns: DataFrame, source_rows: DataFrame) -> DataFrame:
-    cases = " ".join(
-        f"WHEN {values.has_form('value', form)} THEN {shape}"
-        for shape, form in enumerate(SHAPES.values())
-    )
-    shares = ", ".join(f"count_if(shape = {shape}) / count(*)" for shape in range(len(SHAPES) + 1))
+    shape, shape_count = _numbered_shapes()
+    shares = ", ".join(f"count_if(shape = {number}) / count(*)" for number in range(shape_count))
     mixes = (
         cells(source_rows, TABLE)
         .where("value IS NOT NULL")
-        .selectExpr(*TABLE, "key AS column_name", f"CASE {cases} ELSE {len(SHAPES)} END AS shape")
+        .selectExpr(*TABLE, "key AS column_name", f"{shape} AS shape")
         .groupBy(*COLUMN)
         .agg(F.expr(f"array({shares}) AS shares"))
     )
@@ -86,6 +83,16 @@ def _examples(columns: DataFrame, source_rows: DataFrame) -> DataFrame:
     )
 
 
+def _numbered_shapes() -> tuple[str, int]:
+    """An expression for the number of a ``value``'s shape, and how many shapes there are."""
+    numbers, cases = count(), []
+    for form, traits in SHAPES.items():
+        by_trait = " ".join(f"WHEN {trait} THEN {next(numbers)}" for trait in traits)
+        has_form = values.has_form("value", form)
+        cases.append(f"WHEN {has_form} THEN CASE {by_trait} ELSE {next(numbers)} END")
+    return f"CASE {' '.join(cases)} ELSE {next(numbers)} END", next(numbers)
+
+
 def _predicted(examples: DataFrame, families: list[str]) -> DataFrame:
     # Each column counts as the same number of draws: enough for its values to outweigh how common a
     # family is, and whole numbers, so that the model doesn't depend on the order of summing.

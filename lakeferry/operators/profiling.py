@@ -5,45 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.payloads import cells, with_texts
+from lakeferry.functions.payloads import with_texts
 from lakeferry.keys import COLUMN, TABLE
+from lakeferry.operators.unpivot import numbered_values
 from lakeferry.plans.columns import describe
 from lakeferry.plans.settings import STANDARD_RULES, Rules
 from lakeferry.runtime.joins import Lookup
-from lakeferry.runtime.scratch import materialize
 
 LONGEST_SHUFFLED_VALUE = 64
 
 
 def profile_columns(columns: DataFrame, source_rows: DataFrame) -> DataFrame:
-    """Each column's rows, nulls, empty texts, distinct values and longest value, all exact.
-
-    Cells are aggregated under their payload keys and meet the catalog only afterwards.
-    """
+    """Each column's rows, nulls, empty texts, distinct values and longest value, all exact."""
+    keyed = columns.selectExpr(*TABLE, "column_name AS key")
+    numbered, values = numbered_values(keyed, TABLE, source_rows)
     # A long value is told from others by its length and the SHA-256 of all of it.
     identity = f"if(octet_length(value) > {LONGEST_SHUFFLED_VALUE}, sha2(value, 256), value)"
-    figures = materialize(
-        cells(source_rows, TABLE, mark_rows=True)
-        .groupBy(
-            *TABLE,
-            F.expr("key AS column_name"),
-            F.expr("length(value) AS length"),
-            F.expr(f"{identity} AS identity"),
-        )
+    figures = (
+        values.selectExpr("column_no", "length(value) AS length", f"{identity} AS identity")
+        .groupBy("column_no", "length", "identity")
         .agg(F.expr("count(*) AS times"))
-        .groupBy(*COLUMN)
+        .groupBy("column_no")
         .agg(
-            F.expr("sum(times) AS cell_count"),
+            F.expr("sum(times) AS row_count"),
             F.expr("sum(if(length IS NULL, 0, times)) AS value_count"),
             F.expr("sum(if(length = 0, times, 0)) AS empty_count"),
             F.expr("count(identity) AS distinct_count"),
             F.expr("max(length) AS max_length"),
         )
     )
-    sizes = figures.where("column_name IS NULL").selectExpr(*TABLE, "cell_count AS row_count")
     return (
-        columns.join(figures, COLUMN, "left")
-        .join(sizes, TABLE, "left")
+        numbered.withColumnRenamed("key", "column_name")
+        .join(figures, "column_no", "left")
         .fillna(0, ["row_count", "value_count", "empty_count", "distinct_count"])
         .selectExpr(
             *COLUMN,

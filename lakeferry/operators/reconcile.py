@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.digests import DIGEST, row_digest
 from lakeferry.functions.names import target_name
-from lakeferry.functions.payloads import decoded, with_texts
+from lakeferry.functions.payloads import decoded, values_under, with_texts
 from lakeferry.keys import ROW, TABLE
 from lakeferry.operators.sides import PLACE, on_both_sides, stack_sides
-from lakeferry.plans.columns import plain
+from lakeferry.plans.columns import describe, plain_list
 from lakeferry.plans.settings import STANDARD_RULES, Rules
 from lakeferry.runtime.joins import Lookup
 from lakeferry.runtime.scratch import materialize
@@ -50,28 +50,32 @@ def compare_content(
 
     Only plain columns are compared, as decoded text, and a broken payload equals nothing.
     """
-    names = plain(columns, rules).groupBy(*TABLE).agg(
-        F.expr("sort_array(collect_list(struct(column_name, target_name))) AS names")
-    )
-    sided = on_both_sides(tables.select(*TABLE).join(names, TABLE, "left"))
+    both_names = plain_list("struct(column_name, target_name)", "names")
+    names = describe(columns, rules).groupBy(*TABLE).agg(both_names)
+    named = tables.select(*TABLE).join(names, TABLE, "left")
+    sided = on_both_sides(named.withColumn("table_no", F.monotonically_increasing_id()))
     own_names = "coalesce(if(in_source, names.column_name, names.target_name), array())"
     wanted = Lookup(sided.withColumn("names", F.expr(own_names)), PLACE)
+    # Hashes skip the nulls in an array, so these are spelled out.
+    spelled = f"transform({values_under('names')}, text -> coalesce('=' || text, ''))"
     figures = (
         wanted.join(stack_sides(source_rows, lake_rows, "row_key", "payload"))
-        .withColumn("texts", decoded("transform(names, name -> coalesce('=' || fields[name], ''))"))
-        .select(*ROW, "in_source", F.expr("texts IS NOT NULL AS is_whole"), *row_digest(["texts"]))
-        .groupBy(*ROW, "is_whole", *DIGEST)
+        .withColumn("texts", decoded(spelled))
+        .select("*", F.expr("texts IS NOT NULL AS is_whole"), *row_digest(["row_key", "texts"]))
+        .groupBy(*DIGEST, "table_no", "is_whole")
         .agg(*_side_counts())
-        .groupBy(*TABLE)
+        .groupBy("table_no")
         .agg(
             F.expr("sum(source_count) AS source_count"),
             F.expr("sum(destination_count) AS destination_count"),
-            F.expr("sum(if(is_whole, least(source_count, destination_count), 0)) AS matched_count"),
+            F.expr("sum(least(source_count, destination_count) * int(is_whole)) AS matched_count"),
         )
     )
     return (
-        tables.select(*TABLE)
-        .join(figures, TABLE, "left")
+        wanted.facts.where("in_source")
+        .select(*TABLE, "table_no")
+        .join(figures, "table_no", "left")
+        .drop("table_no")
         .fillna(0)
         .selectExpr(
             "*",

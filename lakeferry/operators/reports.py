@@ -58,32 +58,47 @@ def write_report(lines: DataFrame, path: str) -> None:
 def schema_documents(counted: DataFrame) -> DataFrame:
     """One JSON ``document`` per schema with both sides' counts by lower-cased table name."""
     parts = [_counts_by_schema(count).alias(section) for section, count in SECTIONS.items()]
-    return _by_schema(counted).select("table_schema", F.to_json(F.struct(*parts)).alias("document"))
+    folder = f"struct(table_dir, {', '.join(SECTIONS.values())})"
+    return (
+        _by_folder(counted)
+        .groupBy("table_schema")
+        .agg(F.expr(f"sort_array(collect_list({folder})) AS folders"))
+        .select("table_schema", F.to_json(F.struct(*parts)).alias("document"))
+    )
 
 
 def write_document(counted: DataFrame, path: str) -> None:
     """Write the counts of all schemas as one JSON document.
 
-    Each schema is a line of its section, so the document is written in parallel, to files that
-    give it when read in the order of their names.
+    Each table is a line of each section, and the first and last of a schema carry its brackets. So
+    the document is written in parallel, to files that give it when read in the order of their names.
     """
-    first_schema = counted.selectExpr("min(table_schema)").scalar()
-    objects = F.array(*[F.to_json(_counts_by_schema(count)) for count in SECTIONS.values()])
+    folders = _by_folder(counted)
+    ends = folders.groupBy("table_schema").agg(
+        F.expr("min(table_dir) AS first_dir"), F.expr("max(table_dir) AS last_dir")
+    )
+    numbers = ", ".join(SECTIONS.values())
+    opening = f"if(table_schema = first_schema, '', ',') || {_json_text('table_schema')} || ':{{'"
     members = (
-        _by_schema(counted)
-        .withColumn("comma", F.when(F.col("table_schema") == first_schema, "").otherwise(","))
-        .select("table_schema", "comma", F.posexplode(objects).alias("section", "object"))
+        folders.join(ends, "table_schema")
+        .withColumn("first_schema", counted.selectExpr("min(table_schema)").scalar())
+        .selectExpr("*", f"posexplode(array({numbers})) AS (section, number)")
         .selectExpr(
             "2 * section + 1 AS part",
             "table_schema",
-            "comma || substring(object, 2, length(object) - 2) AS line",
+            "table_dir",
+            f"""concat(if(table_dir = first_dir, {opening}, ','), {_json_text("table_dir")}, ':',
+                       coalesce(string(number), 'null'), if(table_dir = last_dir, '}}', ''))
+                AS line""",
         )
     )
     first, second = SECTIONS
     brackets = counted.sparkSession.sql(
-        f"""VALUES (0, '', '{{"{first}":{{'), (2, '', '}},"{second}":{{'), (4, '', '}}}}')"""
+        f"""VALUES (0, '', '', '{{"{first}":{{'), (2, '', '', '}},"{second}":{{'),
+                   (4, '', '', '}}}}')"""
     )
-    members.union(brackets).orderBy("part", "table_schema").select("line").write.text(path)
+    lines = members.union(brackets).orderBy("part", "table_schema", "table_dir")
+    lines.select("line").write.text(path)
 
 
 def read_written(spark: SparkSession, path: str) -> str:
@@ -93,8 +108,8 @@ def read_written(spark: SparkSession, path: str) -> str:
     return "".join(files.read_text(spark, files.join(path, name)) for name in parts)
 
 
-def _by_schema(counted: DataFrame) -> DataFrame:
-    """Each schema's ``folders`` in name order. Tables that share a folder are counted together."""
+def _by_folder(counted: DataFrame) -> DataFrame:
+    """The counts per folder. Tables that share one are counted together."""
     return (
         with_folder(counted)
         .groupBy("table_schema", "table_dir")
@@ -102,11 +117,12 @@ def _by_schema(counted: DataFrame) -> DataFrame:
             F.expr("sum(source_count) AS source_count"),
             F.expr("max(destination_count) AS destination_count"),
         )
-        .selectExpr("table_schema", "struct(table_dir, source_count, destination_count) AS folder")
-        .groupBy("table_schema")
-        .agg(F.expr("sort_array(collect_list(folder)) AS folders"))
     )
 
 
+def _json_text(text: str) -> str:
+    return f"btrim(to_json(array({text})), '[]')"
+
+
 def _counts_by_schema(count: str) -> Column:
     return F.expr(f"map(table_schema, map_from_arrays(folders.table_dir, folders.{count}))")

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import with_folder
-from lakeferry.functions.payloads import with_texts
 from lakeferry.keys import COLUMN, FOLDER, ROW, TABLE
 from lakeferry.operators.sides import PLACE, on_both_sides, stack_sides
+from lakeferry.operators.unpivot import numbered_values
 from lakeferry.plans.columns import plain
 from lakeferry.plans.settings import STANDARD_RULES, Rules
 from lakeferry.runtime.joins import Lookup
-from lakeferry.runtime.scratch import materialize
 
 HLL_BUCKET_BITS = 14
 """16,384 buckets give distinct counts with a standard error of 0.8 percent."""
@@ -34,7 +33,8 @@ def distinct_on_both_sides(
     keyed = on_both_sides(published).selectExpr(
         *PLACE, *COLUMN, "if(in_source, column_name, target_name) AS key"
     )
-    numbered, values = _numbered_values(keyed, PLACE, stack_sides(source_rows, lake_rows, "payload"))
+    rows = stack_sides(source_rows, lake_rows, "payload")
+    numbered, values = numbered_values(keyed, PLACE, rows)
     estimate = f"hll_sketch_estimate(hll_sketch_agg(hash, {HLL_BUCKET_BITS}))"
     figures = (
         values.where("value IS NOT NULL")
@@ -73,7 +73,7 @@ def hot_values(
     large = source_rows.groupBy(*TABLE).count().where(F.col("count") >= least_rows)
     candidates = plain(columns, rules).join(large, TABLE, "left_semi")
     keyed = candidates.selectExpr(*COLUMN, "column_name AS key")
-    numbered, values = _numbered_values(keyed, TABLE, source_rows)
+    numbered, values = numbered_values(keyed, TABLE, source_rows)
     cutoff = least_share - tolerance / 2
     most_above_cutoff = math.ceil(1 / (least_share - tolerance)) + 1
     tracked = max(math.ceil(8 / tolerance), most_above_cutoff)
@@ -119,22 +119,3 @@ def missing_keys(source_rows: DataFrame, lake_rows: DataFrame) -> DataFrame:
         .groupBy(*ROW)
         .agg(F.expr("count(*) AS source_count"))
     )
-
-
-def _numbered_values(
-    columns: DataFrame, table_keys: list[str], rows: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """``columns`` with a ``column_no``, and that number with each unbroken row's ``value`` of ``key``.
-
-    With many groups Spark feeds sketches from a sort, and one number sorts several times faster
-    than three names.
-    """
-    numbered = materialize(columns.withColumn("column_no", F.monotonically_increasing_id()))
-    listed = numbered.groupBy(*table_keys).agg(F.expr("collect_list(struct(key, column_no)) AS held"))
-    wanted = listed.selectExpr(*table_keys, "held.key AS names", "held.column_no AS numbers")
-    values = (
-        with_texts(Lookup(wanted, table_keys).join(rows))
-        .selectExpr("numbers", "posexplode(texts) AS (place, value)")
-        .selectExpr("numbers[place] AS column_no", "value")
-    )
-    return numbered, values

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.payloads import decoded
-from lakeferry.functions.values import FAULTS, fault, is_well_formed
+from lakeferry.functions.payloads import decoded, let, values_under
+from lakeferry.functions.values import FAULTS, VERDICTS
 from lakeferry.keys import COLUMN, TABLE
 from lakeferry.plans.columns import plain, table_checks, table_spec
 from lakeferry.plans.settings import STANDARD_RULES, Rules
 from lakeferry.runtime.joins import Lookup
 from lakeferry.runtime.scratch import materialize
 
-_TEXTS = "transform(checks, one -> fields[one.name])"
-
 
 def screen(rows: DataFrame, keep_texts: bool = False) -> DataFrame:
     """Judge exported rows that carry their table's ``checks``, which are null for unknown tables.
@@ -26,11 +24,12 @@ def screen(rows: DataFrame, keep_texts: bool = False) -> DataFrame:
     ``'broken_payload'`` or the first fault, whose ``column_name`` and ``bad_value`` are added too.
     ``keep_texts`` also adds ``texts``, all values in column order.
     """
-    cell = f"named_struct('name', one.name, 'value', text, 'fault', {fault('text', 'one')})"
-    faults = f"filter(zip_with(texts, checks, (text, one) -> {cell}), c -> c.fault IS NOT NULL)"
-    findings = f"struct({faults} AS faults{', texts AS texts' if keep_texts else ''})"
+    cell = "struct(checks[place].name AS name, texts[place] AS value, fault AS fault)"
+    faulty = f"filter(transform(verdicts, (fault, place) -> {cell}), one -> one.fault IS NOT NULL)"
+    faults = f"if(array_max(verdicts) IS NULL, array(), {faulty}) AS faults"
+    findings = f"struct({faults}, texts AS texts)" if keep_texts else f"struct({faults})"
     return (
-        rows.withColumn("found", decoded(f"transform(array({_TEXTS}), texts -> {findings})[0]"))
+        rows.withColumn("found", _checked(findings))
         .select("*", "found.*")
         .selectExpr(
             "* EXCEPT (found)",
@@ -85,14 +84,14 @@ def contract_violations(
 def narrowing_losses(columns: DataFrame, source_rows: DataFrame) -> DataFrame:
     """For each tinyint and float column, the valid values that the standard type map would damage."""
     narrowed = plain(columns.where("data_type IN ('tinyint', 'float')"))
-    size = f"if({is_well_formed('text', 'one')}, abs(double(text)), NULL)"
-    sizes = f"zip_with({_TEXTS}, checks, (text, one) -> struct(one.name, one.narrow, {size}))"
+    judged = _checked("arrays_zip(checks.name, checks.narrow, texts, verdicts)")
     is_lost = "if(is_tinyint, size > 127, double(float(size)) <> size)"
     figures = (
         Lookup(table_checks(narrowed), TABLE)
         .join(source_rows)
-        .select(*TABLE, decoded(sizes).alias("sizes"))
-        .selectExpr(*TABLE, "inline(sizes) AS (column_name, is_tinyint, size)")
+        .select(*TABLE, judged.alias("judged"))
+        .selectExpr(*TABLE, "inline(judged) AS (column_name, is_tinyint, text, fault)")
+        .selectExpr("*", "if(fault <=> 'malformed', NULL, abs(double(text))) AS size")
         .selectExpr("*", f"if({is_lost}, size, NULL) AS lost")
         .groupBy(*COLUMN)
         .agg(
@@ -110,7 +109,7 @@ def conform(
     source_rows: DataFrame,
     schema: str,
     table: str,
-    keep: Iterable[str] = (),
+    keep: Sequence[str] = (),
     rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """One table's unbroken rows as typed columns under their target names, after ``keep``.
@@ -121,12 +120,17 @@ def conform(
     is_own = (F.col("table_schema") == schema) & (F.col("table_name") == table)
     spec = table_spec(columns, schema, table, rules)
     checks = table_checks(plain(columns.where(is_own), rules)).select("checks").scalar()
-    fitting = f"zip_with(raw, checks, (text, one) -> if({fault('text', 'one')} IS NULL, text, NULL))"
-    findings = f"struct(size(array_compact(raw)) AS filled, {fitting} AS texts)"
+    fitting = "zip_with(texts, verdicts, (text, fault) -> if(fault IS NULL, text, NULL))"
+    lost = "size(filter(verdicts, fault -> fault <> 'null_required'))"
     return (
         source_rows.where(is_own)
         .withColumn("checks", checks)
-        .select(*keep, decoded(f"transform(array({_TEXTS}), raw -> {findings})").alias("found"))
-        .selectExpr(*keep, "inline(found)")
-        .selectExpr(*keep, *spec.typed_columns(), "filled - size(array_compact(texts)) AS lost_values")
+        .select(*keep, _checked(f"array(struct({fitting}, {lost}))").alias("found"))
+        .selectExpr(*keep, "inline(found) AS (texts, lost_values)")
+        .selectExpr(*keep, *spec.typed_columns(), "lost_values")
     )
+
+
+def _checked(result: str) -> Column:
+    """``result`` over a payload's ``texts`` and their ``verdicts``; null if it is broken."""
+    return decoded(let("texts", values_under("checks.name"), let("verdicts", VERDICTS, result)))

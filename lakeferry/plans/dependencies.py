@@ -17,9 +17,9 @@ def load_waves(catalog: Catalog) -> DataFrame:
     keys don't constrain the order.
     """
     edges = _edges(catalog, catalog.foreign_keys.where("NOT is_disabled"))
-    cycles = graph.strong_components(edges)
+    cycles = Lookup(graph.strong_components(edges), ["node"])
     depths = graph.longest_paths(graph.contract(edges, cycles))
-    members = _with_component(catalog.objects, cycles)
+    members = _with_component(catalog.objects, cycles.facts)
     groups = (
         members.groupBy("group_id")
         .agg(F.expr("count(*) AS group_size"))

@@ -34,5 +34,6 @@ def stream_verify_finished_tables(spark: SparkSession, folder: str) -> DataFrame
     """Follow the lake's listing, and check each table when its completion marker appears."""
     export = Export(spark, folder)
     lake = ExportedLake(export.table("lake_rows"))
-    job = FinishedTableChecks(new_folder(spark, "checks"), export, lake, DEFAULT_MOUNT)
+    log = new_folder(spark, "checks")
+    job = FinishedTableChecks(log, export, lake, DEFAULT_MOUNT, count_once=True)
     return job.catch_up(export.stream("mount_files"))

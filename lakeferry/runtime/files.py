@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+"""Writer options under which Spark leaves no ``_SUCCESS`` file."""
+
 
 def join(root: str, *parts: str) -> str:
     """Append ``parts`` to ``root``, whether or not it ends with a slash."""
@@ -14,7 +18,7 @@ def join(root: str, *parts: str) -> str:
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as that system's object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -44,31 +48,39 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def footprint(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number of files at or below ``path``, and their total bytes."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file."""
     system, location = locate(spark, path)
-    summary = system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
+    return system.getFileStatus(location).getLen()
+
+
+def row_groups(spark: SparkSession, path: str) -> int:
+    """The row groups of a Parquet file, which limit how many tasks can share in reading it."""
+    _, location = locate(spark, path)
+    input_file = _java_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(
+        input_file.fromPath(location, spark._jsc.hadoopConfiguration())
+    )
+    with closing(reader):
+        return len(reader.getRowGroups())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = locate(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all; refuse to replace one."""
     system, location = locate(spark, path)
     _, draft = locate(spark, join(path.rpartition("/")[0], f".draft-{uuid.uuid4().hex}"))
-    stream = system.create(draft, False)
-    try:
+    with closing(system.create(draft, False)) as stream:
         stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.runtime.scratch import materialize_observed
+from lakeferry.runtime.scratch import checkpoint_observed
 
 BROADCAST_LIMIT_SETTING = "spark.lakeferry.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -30,7 +30,7 @@ class Lookup:
         size = F.sum(F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES)
         limit = facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         self.keys = list(keys)
-        self.facts, measured = materialize_observed(facts, size=size)
+        self.facts, measured = checkpoint_observed(facts, size=size)
         self.is_empty = measured["size"] is None
         self.fits_broadcast = self.is_empty or measured["size"] <= int(limit)
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from lakeferry.runtime import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCOPE = "spark.lakeferry.scratchScope"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,7 +34,8 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return files.join(shared_root(spark), "lakeferry", f"{label}-{uuid.uuid4().hex}")
+    parent = spark.conf.get(_SCOPE, None) or files.join(shared_root(spark), "lakeferry")
+    return files.join(parent, f"{label}-{uuid.uuid4().hex}")
 
 
 @contextmanager
@@ -47,16 +49,46 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results that the session makes in a block, when the block ends.
+
+    DataFrames that the library returns may read from them, so use or save those inside the block.
+    """
+    outer = spark.conf.get(_SCOPE, "")
+    with temporary_folder(spark, "run") as folder:
+        spark.conf.set(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SCOPE, outer)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, now, and return it as read from shared storage."""
     spark = frame.sparkSession
     path = new_folder(spark, "step")
-    frame.write.parquet(path)
+    frame.write.options(**files.NO_MARKER).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
 def materialize_observed(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``frame`` and take whole-table aggregates in the same pass."""
+    observed, observation = _observed(frame, metrics)
+    return materialize(observed), observation.get
+
+
+def checkpoint_observed(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize_observed` and quicker, but the optimizer learns no real size."""
+    spark = frame.sparkSession
+    root = shared_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    observed, observation = _observed(frame, metrics)
+    return observed.checkpoint(), observation.get
+
+
+def _observed(frame: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(frame.observe(observation, *named)), observation.get
+    return frame.observe(observation, *named), observation

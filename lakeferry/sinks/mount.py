@@ -16,7 +16,6 @@ from lakeferry.sinks.formats import DEFAULT_FORMAT, resolve_format
 from lakeferry.sources.listing import FINISHED_MARKER, Listing, list_directory
 
 SCHEMA_FILE = "_schema.json"
-_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class Mount:
@@ -43,7 +42,7 @@ class Mount:
         ordered = table.in_order(rows)
         # A partitioned write of no rows leaves no file, and so nothing to tell the columns from.
         partition_by = () if table.partition_by and rows.isEmpty() else table.partition_by
-        self.format.writer(ordered, partition_by).options(**_NO_MARKER).save(folder)
+        self.format.writer(ordered, partition_by).options(**files.NO_MARKER).save(folder)
         for name, text in ((SCHEMA_FILE, ordered.schema.json()), (FINISHED_MARKER, "")):
             if not files.exists(self.spark, files.join(folder, name)):
                 files.create_text(self.spark, files.join(folder, name), text)

@@ -120,7 +120,8 @@ def _packed(array: str) -> str:
     """The text at ``place`` as an element of ``array``. Decimals are stored without their point."""
     if array != "decimals":
         return typed("texts[place]", ARRAYS[array][0])
-    whole, fraction = (f"split_part(texts[place], '.', {part})" for part in (1, 2))
+    whole = "substring_index(texts[place], '.', 1)"
+    fraction = f"substring(texts[place], octet_length({whole}) + 2)"
     return f"CAST({whole} || rpad({fraction}, checks[place].scale, '0') AS decimal(38,0))"
 
 

@@ -6,7 +6,7 @@ import hashlib
 import logging
 import re
 import threading
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -115,16 +115,23 @@ class Warehouse:
         """A table as it is stored, with its partition columns last."""
         return self.spark.table(self.identifier(schema, table))
 
-    def tables(self, schema: str) -> list[TableSpec]:
+    def table_names(self, schema: str) -> Iterator[str]:
         """The tables of a schema, under the names they were created with."""
-        found = []
-        for entry in self.spark.catalog.listTables(quote(self._existing_schema(schema))):
+        stored = quote(self._existing_schema(schema))
+        for entry in self.spark.sql(f"SHOW TABLES IN {stored}").collect():
             if not entry.isTemporary:
-                name = entry.description or entry.name
-                columns = self.spark.catalog.listColumns(self.identifier(schema, name))
-                partition_by = [column.name for column in columns if column.isPartition]
-                found.append(TableSpec.like(self.read(schema, name), schema, name, partition_by))
-        return found
+                described = self.spark.catalog.getTable(f"{stored}.{quote(entry.tableName)}")
+                own_name = described.description or ""
+                is_own = _catalog_name(own_name.lower()) == entry.tableName
+                yield own_name if is_own else entry.tableName
+
+    def spec(self, schema: str, table: str) -> TableSpec:
+        """A stored table's columns and partitioning."""
+        lines = self.spark.sql(f"DESCRIBE TABLE {self.identifier(schema, table)}").collect()
+        rows = self.read(schema, table)
+        # The description lists all columns, and then the partition columns once more.
+        again = [line.col_name for line in lines[len(rows.columns) :]]
+        return TableSpec.like(rows, schema, table, [name for name in again if name in rows.columns])
 
     def reset(self, schemas: Iterable[str], confirmed: bool = False) -> None:
         """Drop schemas with all their tables, but only if ``confirmed``. Missing ones are ignored."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,7 @@ SCHEMAS = {
 """The tables of an export. Any other Parquet table in the folder is read with its own schema."""
 
 DEFAULT_MOUNT = "/mnt/lake/"
+LEAST_SPLIT_BYTES = 4 * 1024 * 1024
 SCAN_TASK_BYTES = 128 * 1024 * 1024
 STAGED_ROW_GROUP_BYTES = 8 * 1024 * 1024
 _REJECTED = -1
@@ -86,8 +88,8 @@ class Export:
     def spread_table(self, name: str) -> DataFrame:
         """Read a table for work that is costly per row, such as decoding payloads.
 
-        A table too small to give most cores a split of their own is dealt out by row position
-        first. A large one is never shuffled.
+        A table with too few row groups to keep most cores busy is dealt out by row position first.
+        A large one is never shuffled.
         """
         return self._spread(self.table(name), name)
 
@@ -148,7 +150,15 @@ class Export:
 
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
-        file_count, size = files.footprint(self.spark, self.path(name))
-        if 2 * max(file_count, size // SCAN_TASK_BYTES) > cores:
+        paths = self.table(name).inputFiles()
+        if not paths or len(paths) >= cores:
+            return rows
+        # Splits are cut by bytes, so a few row groups fall unevenly on them.
+        if len(paths) * self._splits(unquote(paths[0])) >= 2 * cores:
             return rows
         return rows.repartition(cores, "_metadata.row_index")
+
+    def _splits(self, path: str) -> int:
+        """How many tasks can share in reading one file."""
+        by_size = files.size(self.spark, path) // LEAST_SPLIT_BYTES + 1
+        return min(by_size, files.row_groups(self.spark, path) or 1)

@@ -9,6 +9,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.functions.names import NAMELESS_FOLDER
 from lakeferry.runtime import files
 from lakeferry.runtime.scratch import materialize
 
@@ -85,7 +86,8 @@ def list_directory(spark: SparkSession, mount: str) -> Listing:
         level = materialize(_list_each(folders, root, recursive))
         entries = level if entries is None else entries.unionByName(level)
         folders = level.where("endswith(below, '/')").select("below").repartition(cores, "below")
-    spelled = F.expr("coalesce(try_url_decode(replace(below, '+', '%2B')), below)")
+    encoded = f"replace(replace(below, '{NAMELESS_FOLDER}', ''), '+', '%2B')"
+    spelled = F.expr(f"coalesce(try_url_decode({encoded}), below)")
     listed = entries.select(
         F.concat(F.lit(root), spelled).alias("entry_path"),
         F.regexp_extract(spelled, r"[^/]*/?\z", 0).alias("entry_name"),

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from lakeferry.functions.names import quote
 from lakeferry.keys import ROW, TABLE
 from lakeferry.operators.validation import screen, with_outcome
+from lakeferry.operators.versions import newest_versions
 from lakeferry.plans.columns import describe, table_checks
 from lakeferry.plans.settings import STANDARD_RULES, Rules
 from lakeferry.runtime.joins import Lookup
@@ -111,17 +112,10 @@ class LatestVersions(StreamJob):
         arrived = batch.selectExpr(*ROW, "modified_at", "payload", "1L AS version_count")
 
         def newest(stored: DataFrame) -> DataFrame:
-            return (
-                stored.unionByName(arrived)
-                .groupBy(*ROW)
-                .agg(
-                    F.expr("max(struct(modified_at, payload)) AS winner"),
-                    F.expr("sum(version_count) AS version_count"),
-                )
-                .select(*ROW, "winner.*", "version_count")
-            )
-
-        self._table.merge(arrived.select(*ROW), newest, batch_id)
+            received = F.expr("sum(version_count) AS version_count")
+            return newest_versions(stored.unionByName(arrived), received)
+
+        self._table.merge(arrived.select("row_key", *TABLE), newest, batch_id)
 
     def result(self) -> DataFrame:
         """The table, with the ``version_count`` of rows received for each key."""

@@ -108,18 +108,29 @@ class LoadThroughput(StreamJob):
 class FinishedTableChecks(StreamJob):
     """Count a table on both sides as soon as its completion marker shows up in a listing stream.
 
-    A batch logs its verdicts in a folder of its own, which a replay overwrites.
+    A batch logs its verdicts in a folder of its own, which a replay overwrites. Counting one table
+    of an export means scanning all of them, so if neither side changes any more, ``count_once``
+    takes all counts at the start.
     """
 
     _LOG = """
         table_schema string, table_name string, finished_at timestamp_ntz, source_count bigint,
         destination_count bigint, is_match boolean, batch bigint"""
 
-    def __init__(self, folder: str, source: Source, destination: Destination, mount: str):
+    def __init__(
+        self,
+        folder: str,
+        source: Source,
+        destination: Destination,
+        mount: str,
+        count_once: bool = False,
+    ):
         super().__init__(source.spark, folder)
         self._source = source
         self._destination = destination
         self._mount = mount
+        self._tables = source.catalog.tables.select(*TABLE)
+        self._counts = materialize(self._counted(self._tables)) if count_once else None
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Check the tables that each batch marks as finished."""
@@ -129,7 +140,7 @@ class FinishedTableChecks(StreamJob):
         """Check the tables whose markers are in one batch of paths, unless an earlier one did."""
         logged = self.stored("log", self._LOG).where(F.col("batch") < batch_id)
         finished, seen = materialize_observed(
-            self._source.catalog.tables.withColumn("entry_path", Listing(batch, self._mount).marker())
+            self._tables.withColumn("entry_path", Listing(batch, self._mount).marker())
             .join(batch, "entry_path")
             .groupBy(*TABLE)
             .agg(F.expr("max(modified_at) AS finished_at"))
@@ -138,10 +149,16 @@ class FinishedTableChecks(StreamJob):
         )
         if not seen["tables"]:
             return
-        counted = self._destination.with_destination_count(self._source.with_source_count(finished))
+        if self._counts is None:
+            counted = self._counted(finished)
+        else:
+            counted = finished.join(self._counts, TABLE)
         verdicts = counted.selectExpr("*", "source_count <=> destination_count AS is_match")
         verdicts.write.mode("overwrite").parquet(self.path("log", f"batch={batch_id}"))
 
     def result(self) -> DataFrame:
         """One verdict per checked table."""
         return self.stored("log", self._LOG).drop("batch")
+
+    def _counted(self, tables: DataFrame) -> DataFrame:
+        return self._destination.with_destination_count(self._source.with_source_count(tables))
