@@ -5,6 +5,7 @@ from lakeferry.functions.types import LOSSLESS_TYPES, SPARK_TYPES, STANDARD_TYPE
 from lakeferry.jobs.migration import Migration, publish, replicate
 from lakeferry.jobs.verification import reconcile, verify
 from lakeferry.plans.settings import Rules, Selection
+from lakeferry.runtime.scratch import scratch_scope
 from lakeferry.session import build_session
 from lakeferry.sinks.mount import Mount
 from lakeferry.sinks.warehouse import Warehouse
@@ -30,5 +31,6 @@ __all__ = [
     "publish",
     "reconcile",
     "replicate",
+    "scratch_scope",
     "verify",
 ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeferry.keys import TABLE
 from lakeferry.operators.validation import screen
@@ -21,9 +22,10 @@ def replicate_packed(export: Export, plan: Plan, store: PackedStore) -> DataFram
     Returns each table's ``status`` and, unless it is left out, its ``written_count``,
     ``value_count`` and ``rejected_count`` as read back.
     """
-    layouts = Lookup(store.lay_out(export.with_source_count(plan.to_copy())), TABLE)
-    rows = plan.selection.of_tables(export.spread_table("source_rows"))
-    store.overwrite(layouts.facts, screen(layouts.join(rows), keep_texts=True))
+    counted = export.with_source_count(plan.to_copy())
+    layouts = Lookup(store.lay_out(counted), TABLE, rows=F.sum("source_count"))
+    rows = layouts.join(plan.selection.of_tables(export.spread_table("source_rows")))
+    store.overwrite(layouts.facts, screen(rows, keep_texts=True), layouts.totals["rows"] or 0)
     figures = store.figures()
     if_copied = [
         f"if(status = 'copied', coalesce({name}, 0), NULL) AS {name}"

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from lakeferry.keys import TABLE
 from lakeferry.operators import counts, reports
 from lakeferry.plans.sampling import sample_tables
-from lakeferry.plans.settings import EVERYTHING, Selection
 from lakeferry.runtime import files
 from lakeferry.runtime.scratch import materialize, new_folder
 from lakeferry.sources.base import Destination, Source
@@ -47,14 +46,15 @@ def verify(
     destination: Destination,
     percent: int = 100,
     seed: int = 0,
-    selection: Selection = EVERYTHING,
+    tables: DataFrame | None = None,
     output: str | None = None,
 ) -> Verification:
-    """Reconcile ``percent`` of the selected schemas and of the tables in each.
+    """Reconcile ``percent`` of the schemas, and of the tables in each, among ``tables`` or all.
 
     The report and the JSON document are written below ``output``, which must not hold any yet.
     """
-    sample = sample_tables(selection.of_tables(source.catalog.tables), [percent], seed)
+    candidates = source.catalog.tables if tables is None else tables
+    sample = candidates if percent >= 100 else sample_tables(candidates, [percent], seed)
     compared = materialize(reconcile(source, destination, sample))
     output = output or new_folder(source.spark, "verification")
     result = Verification(compared, files.join(output, "report"), files.join(output, "counts"))

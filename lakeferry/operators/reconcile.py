@@ -1,4 +1,4 @@
-"""Compare the exported rows of all tables with their lake rows: keys, values and foreign keys.
+"""Compare the exported rows of all tables with their lake rows, by key and by value.
 
 The two sides are stacked and aggregated instead of joined. That takes one shuffle of narrow rows,
 and repeats of a key collapse before it, however many there are.
@@ -6,19 +6,16 @@ and repeats of a key collapse before it, however many there are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.digests import DIGEST, row_digest
-from lakeferry.functions.names import target_name
-from lakeferry.functions.payloads import decoded, values_under, with_texts
+from lakeferry.functions.payloads import decoded, values_under
 from lakeferry.keys import ROW, TABLE
 from lakeferry.operators.sides import PLACE, on_both_sides, stack_sides
 from lakeferry.plans.columns import describe, plain_list
 from lakeferry.plans.settings import STANDARD_RULES, Rules
 from lakeferry.runtime.joins import Lookup
-from lakeferry.runtime.scratch import materialize
-from lakeferry.sources.catalog import Catalog
 
 
 def differing_keys(tables: DataFrame, source_rows: DataFrame, lake_rows: DataFrame) -> DataFrame:
@@ -86,69 +83,8 @@ def compare_content(
     )
 
 
-def dangling_foreign_keys(
-    catalog: Catalog, source_rows: DataFrame, lake_rows: DataFrame, rules: Rules = STANDARD_RULES
-) -> DataFrame:
-    """For each foreign key, the values checked and those that point to no row, on both sides.
-
-    Every payload is decoded once. Its referenced columns *offer* their values and its referring
-    columns *ask* for theirs; both are counted per value before they meet, so a value that most
-    rows refer to is one row by then.
-    """
-    constraints = _numbered_constraints(catalog)
-    asks = constraints.selectExpr("referring.*", "target_no", "link_no")
-    offers = constraints.selectExpr("referenced.*", "target_no", "NULL AS link_no")
-    key = F.when(F.col("in_source"), F.col("column_name")).otherwise(
-        target_name("column_name", rules.replacements)
-    )
-    roles = (
-        on_both_sides(asks.unionByName(offers).distinct())
-        .groupBy(*PLACE)
-        .agg(F.collect_list(F.struct(key.alias("key"), "target_no", "link_no")).alias("roles"))
-    )
-    rows = Lookup(roles, PLACE).join(stack_sides(source_rows, lake_rows, "payload"))
-    same_value = Window.partitionBy("in_source", "target_no", "value")
-    figures = (
-        with_texts(rows, "roles.key")
-        .selectExpr("in_source", "texts", "posexplode(roles) AS (place, role)")
-        .selectExpr("in_source", "role.target_no", "role.link_no", "texts[place] AS value")
-        .where("value IS NOT NULL")
-        .groupBy("in_source", "target_no", "value", "link_no")
-        .agg(F.expr("count(*) AS times"))
-        .withColumn("is_offered", F.bool_or(F.col("link_no").isNull()).over(same_value))
-        .groupBy("link_no")
-        .agg(
-            F.expr("sum(if(in_source, times, 0)) AS source_checked"),
-            F.expr("sum(if(in_source AND NOT is_offered, times, 0)) AS source_orphans"),
-            F.expr("sum(if(in_source, 0, times)) AS lake_checked"),
-            F.expr("sum(if(in_source OR is_offered, 0, times)) AS lake_orphans"),
-        )
-    )
-    checked = constraints.select("constraint_id", "link_no").join(figures, "link_no", "left")
-    return checked.drop("link_no").fillna(0)
-
-
 def _side_counts() -> list[Column]:
     return [
         F.expr("count_if(in_source) AS source_count"),
         F.expr("count_if(NOT in_source) AS destination_count"),
     ]
-
-
-def _numbered_constraints(catalog: Catalog) -> DataFrame:
-    """Foreign keys with their ``referring`` and ``referenced`` columns by name.
-
-    Those that point to one column share a ``target_no``, and those declared twice a ``link_no``.
-    """
-    named = keys = catalog.foreign_keys
-    target = ["referenced_object_id", "referenced_column"]
-    link = ["referring_object_id", "referring_column", *target]
-    for number, group in (("target_no", target), ("link_no", link)):
-        named = named.join(keys.groupBy(*group).agg(F.min("constraint_id").alias(number)), group)
-    for end in ("referring", "referenced"):
-        tables = catalog.named_objects.selectExpr(f"object_id AS {end}_object_id", *TABLE)
-        named = named.join(tables, f"{end}_object_id").selectExpr(
-            "* EXCEPT (table_schema, table_name)",
-            f"struct(table_schema, table_name, {end}_column AS column_name) AS {end}",
-        )
-    return materialize(named.select("constraint_id", "target_no", "link_no", "referring", "referenced"))

@@ -16,6 +16,11 @@ from lakeferry.runtime.joins import Lookup
 from lakeferry.runtime.scratch import materialize
 
 
+def checked(result: str) -> Column:
+    """For rows with ``checks``: ``result`` over ``texts`` and ``verdicts``; null if broken."""
+    return decoded(let("texts", values_under("checks.name"), let("verdicts", VERDICTS, result)))
+
+
 def screen(rows: DataFrame, keep_texts: bool = False) -> DataFrame:
     """Judge exported rows that carry their table's ``checks``, which are null for unknown tables.
 
@@ -29,7 +34,7 @@ def screen(rows: DataFrame, keep_texts: bool = False) -> DataFrame:
     faults = f"if(array_max(verdicts) IS NULL, array(), {faulty}) AS faults"
     findings = f"struct({faults}, texts AS texts)" if keep_texts else f"struct({faults})"
     return (
-        rows.withColumn("found", _checked(findings))
+        rows.withColumn("found", checked(findings))
         .select("*", "found.*")
         .selectExpr(
             "* EXCEPT (found)",
@@ -58,10 +63,10 @@ def contract_violations(
 
     Only faulty cells and one mark per row are aggregated, not every cell.
     """
-    checked = Lookup(table_checks(plain(columns, rules)), TABLE)
+    known = Lookup(table_checks(plain(columns, rules)), TABLE)
     mark = "struct(string(NULL) AS name, string(NULL) AS value, string(NULL) AS fault)"
     figures = materialize(
-        screen(checked.join(source_rows))
+        screen(known.join(source_rows))
         .selectExpr(*TABLE, f"inline(faults || array({mark})) AS (column_name, value, fault)")
         .groupBy(*COLUMN)
         .agg(
@@ -73,7 +78,7 @@ def contract_violations(
     )
     sizes = figures.where("column_name IS NULL").selectExpr(*TABLE, "marks AS checked_count")
     return (
-        checked.facts.selectExpr(*TABLE, "explode(checks.name) AS column_name")
+        known.facts.selectExpr(*TABLE, "explode(checks.name) AS column_name")
         .join(sizes, TABLE, "left")
         .join(figures, COLUMN, "left")
         .selectExpr("* EXCEPT (marks)", "marks IS NULL AS is_clean")
@@ -84,7 +89,7 @@ def contract_violations(
 def narrowing_losses(columns: DataFrame, source_rows: DataFrame) -> DataFrame:
     """For each tinyint and float column, the valid values that the standard type map would damage."""
     narrowed = plain(columns.where("data_type IN ('tinyint', 'float')"))
-    judged = _checked("arrays_zip(checks.name, checks.narrow, texts, verdicts)")
+    judged = checked("arrays_zip(checks.name, checks.narrow, texts, verdicts)")
     is_lost = "if(is_tinyint, size > 127, double(float(size)) <> size)"
     figures = (
         Lookup(table_checks(narrowed), TABLE)
@@ -125,12 +130,7 @@ def conform(
     return (
         source_rows.where(is_own)
         .withColumn("checks", checks)
-        .select(*keep, _checked(f"array(struct({fitting}, {lost}))").alias("found"))
+        .select(*keep, checked(f"array(struct({fitting}, {lost}))").alias("found"))
         .selectExpr(*keep, "inline(found) AS (texts, lost_values)")
         .selectExpr(*keep, *spec.typed_columns(), "lost_values")
     )
-
-
-def _checked(result: str) -> Column:
-    """``result`` over a payload's ``texts`` and their ``verdicts``; null if it is broken."""
-    return decoded(let("texts", values_under("checks.name"), let("verdicts", VERDICTS, result)))

@@ -1,4 +1,4 @@
-"""Hand-written partition settings: read them, check them, and preview what they would do."""
+"""Partition settings: check hand-written ones, preview what they would do, and suggest some."""
 
 from __future__ import annotations
 
@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.payloads import decoded
 from lakeferry.keys import TABLE
-from lakeferry.plans.columns import describe, plain_list
+from lakeferry.operators.unpivot import numbered_values
+from lakeferry.plans.columns import describe, plain, plain_list
 from lakeferry.plans.settings import STANDARD_RULES, Rules
 from lakeferry.runtime.joins import Lookup
 from lakeferry.sources.catalog import Catalog
 
+PARTITION_FAMILIES = ["text", "bit", "integer", "date"]
+LONGEST_PARTITION_VALUE = 64
+
 _PIECES = "transform(split(partition_columns, ','), piece -> trim(piece)) AS pieces"
 
 
@@ -68,6 +72,45 @@ def preview_skew(
     return settings.facts.select(*TABLE).join(figures, TABLE, "left").fillna(0)
 
 
+def suggest_specs(
+    columns: DataFrame, source_rows: DataFrame, least_rows: int, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """For each table that has one, the column that partitions it best, as ``partition_columns``.
+
+    A candidate gives at least two partitions of ``least_rows`` on average, and only values short
+    enough for a folder name. The one with the smallest ``largest_count`` wins, then the leftmost.
+    """
+    sizes = source_rows.groupBy(*TABLE).count()
+    candidates = (
+        plain(columns, rules)
+        .where(F.col("family").isin(PARTITION_FAMILIES))
+        .join(sizes.where(F.col("count") >= 2 * least_rows), TABLE, "left_semi")
+        .selectExpr(*TABLE, "column_name AS key", "ordinal_position", "target_name")
+    )
+    numbered, values = numbered_values(candidates, TABLE, source_rows)
+    figures = (
+        values.groupBy("column_no", F.expr("coalesce(value, '') AS value"))
+        .agg(F.expr("count(*) AS size"))
+        .groupBy("column_no")
+        .agg(
+            F.expr("sum(size) AS row_count"),
+            F.expr("count(*) AS partition_count"),
+            F.expr("max(size) AS largest_count"),
+            F.expr(f"max(octet_length(value)) <= {LONGEST_PARTITION_VALUE} AS is_short"),
+        )
+        .where(f"is_short AND partition_count BETWEEN 2 AND row_count div {least_rows}")
+    )
+    ranked = "largest_count, ordinal_position, key, target_name, row_count, partition_count"
+    best = numbered.join(figures, "column_no").groupBy(*TABLE)
+    return best.agg(F.expr(f"min(struct({ranked})) AS best")).selectExpr(
+        *TABLE,
+        "best.target_name AS partition_columns",
+        "best.row_count",
+        "best.partition_count",
+        "best.largest_count",
+    )
+
+
 def _with_columns(specs: DataFrame, columns: DataFrame, rules: Rules) -> DataFrame:
     """Add ``columns``: both names of each plain column of the setting's table."""
     own = describe(columns.join(specs, TABLE, "left_semi"), rules)

@@ -8,7 +8,8 @@ from lakeferry.jobs.refresh import recopy_mismatched
 from lakeferry.jobs.verification import reconcile, verify
 from lakeferry.keys import TABLE
 from lakeferry.operators import counts, drift, forecast, inventory, reports, sketches
-from lakeferry.operators.reconcile import compare_content, dangling_foreign_keys, differing_keys
+from lakeferry.operators.reconcile import compare_content, differing_keys
+from lakeferry.operators.references import dangling_foreign_keys
 from lakeferry.runtime.scratch import new_folder
 from lakeferry.sinks.versioned import VersionedTable
 from lakeferry.sources.export import Export

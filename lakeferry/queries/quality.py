@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.jobs.bulk import quarantine_rejects
-from lakeferry.operators import counts, inference, profiling, sketches, validation
+from lakeferry.operators import (
+    counts,
+    inference,
+    profiling,
+    references,
+    sketches,
+    validation,
+    versions,
+)
 from lakeferry.plans import partitioning, workload
 from lakeferry.sinks.quarantine import Quarantine
 from lakeferry.sources.export import Export
@@ -31,6 +39,17 @@ def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine.read().drop("modified_at", "payload")
 
 
+def quarantine_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """For every foreign key, the sound rows whose parents would end up in the quarantine."""
+    export = Export(spark, folder)
+    return references.orphaned_by_rejects(export.catalog, export.spread_table("source_rows"))
+
+
+def key_version_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """For every table, the keys that are repeated, changed or ambiguous, before an upsert."""
+    return versions.key_conflicts(Export(spark, folder).table("source_rows"))
+
+
 def unsupported_type_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How much data each type without a standard mapping holds."""
     export = Export(spark, folder)
@@ -63,6 +82,13 @@ def partition_skew_preview(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def suggest_partition_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The column that cuts each table most evenly into partitions of fifty rows or more."""
+    export = Export(spark, folder)
+    rows = export.spread_table("source_rows")
+    return partitioning.suggest_specs(export.catalog.columns, rows, least_rows=50)
+
+
 def read_range_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Eight equally wide key ranges for each table of a hundred rows or more, and their rows."""
     rows = Export(spark, folder).table("source_rows")

@@ -125,3 +125,58 @@ SELECT table_schema, table_name, place::INT AS range_no, (lo + place * width)::B
        least(lo + place * width + width - 1, hi)::BIGINT AS upper_bound, count(*) AS row_count
 FROM placed GROUP BY ALL
 """
+
+QUARANTINE_ORPHANS_SQL = f"""{TERMS},
+known_rows AS (
+    SELECT object_id, fields, is_rejected
+    FROM checked_rows JOIN objects USING (table_schema, table_name)
+    SEMI JOIN info_columns USING (table_schema, table_name)
+),
+parents AS (
+    SELECT constraint_id, fields[referenced_column] AS v, bool_and(is_rejected) AS is_lost
+    FROM sys_foreign_keys JOIN known_rows ON object_id = referenced_object_id GROUP BY ALL
+),
+children AS (
+    SELECT constraint_id, fields[referring_column] AS v
+    FROM sys_foreign_keys JOIN known_rows ON object_id = referring_object_id WHERE NOT is_rejected
+)
+SELECT constraint_id, count(v) AS accepted_count, count(*) FILTER (is_lost) AS orphaned_count,
+       count(DISTINCT v) FILTER (is_lost) AS parents_to_mend
+FROM sys_foreign_keys LEFT JOIN children USING (constraint_id)
+LEFT JOIN parents USING (constraint_id, v)
+WHERE referring_object_id IN (SELECT object_id FROM objects)
+  AND referenced_object_id IN (SELECT object_id FROM objects)
+GROUP BY constraint_id
+"""
+
+KEY_VERSION_CONFLICTS_SQL = """
+WITH versions AS (
+    SELECT *, rank() OVER (PARTITION BY table_schema, table_name, row_key
+                           ORDER BY modified_at DESC NULLS LAST) = 1 AS is_newest
+    FROM source_rows
+),
+keys AS (
+    SELECT table_schema, table_name, row_key, count(*) AS n, count(DISTINCT [payload]) AS payloads,
+           count(DISTINCT [payload]) FILTER (is_newest) AS newest_payloads
+    FROM versions GROUP BY ALL
+)
+SELECT table_schema, table_name, sum(n)::BIGINT AS row_count, count(*) AS key_count,
+       count(*) FILTER (n > 1) AS repeated_keys, count(*) FILTER (payloads > 1) AS changed_keys,
+       count(*) FILTER (newest_payloads > 1) AS ambiguous_keys, max(n) AS most_versions
+FROM keys GROUP BY table_schema, table_name
+"""
+
+SUGGEST_PARTITION_COLUMNS_SQL = f"""{TERMS},
+parts AS (
+    SELECT table_schema, table_name, ordinal_position, column_name, target_name,
+           coalesce(v, '') AS part, count(*) AS n
+    FROM cells WHERE spelled_type IN ('string', 'boolean', 'date') OR spelled_type LIKE '%int'
+    GROUP BY ALL
+)
+SELECT table_schema, table_name, target_name AS partition_columns, sum(n)::BIGINT AS row_count,
+       count(*) AS partition_count, max(n) AS largest_count
+FROM parts GROUP BY table_schema, table_name, ordinal_position, column_name, target_name
+HAVING count(*) >= 2 AND sum(n) >= 50 * count(*) AND max(strlen(part)) <= 64
+QUALIFY row_number() OVER (PARTITION BY table_schema, table_name
+                           ORDER BY max(n), ordinal_position, column_name) = 1
+"""

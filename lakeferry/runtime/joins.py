@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.runtime.scratch import checkpoint_observed
@@ -23,16 +23,15 @@ class Lookup:
 
     Even the catalog grows with the database, so the facts are measured as they are stored. They
     are broadcast if they fit the limit, which leaves the large side unshuffled, and are joined
-    with salted keys if they don't.
+    with salted keys if they don't. Any ``totals`` over the facts are taken in the same pass.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str]):
+    def __init__(self, facts: DataFrame, keys: Sequence[str], **totals: Column):
         size = F.sum(F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES)
         limit = facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         self.keys = list(keys)
-        self.facts, measured = checkpoint_observed(facts, size=size)
-        self.is_empty = measured["size"] is None
-        self.fits_broadcast = self.is_empty or measured["size"] <= int(limit)
+        self.facts, self.totals = checkpoint_observed(facts, bytes=size, **totals)
+        self.fits_broadcast = (self.totals["bytes"] or 0) <= int(limit)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, as the left side, to the facts."""

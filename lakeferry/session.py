@@ -11,6 +11,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates small-table jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

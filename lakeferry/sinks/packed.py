@@ -14,6 +14,7 @@ from lakeferry.functions.names import quote
 from lakeferry.functions.values import typed
 from lakeferry.keys import TABLE
 from lakeferry.runtime import files
+from lakeferry.runtime.slicing import gathered
 from lakeferry.sinks.quarantine import REJECTED_COLUMNS
 
 # Each array, the type of its elements, and a pattern for the target types that it stores.
@@ -50,9 +51,8 @@ class PackedStore:
     def lay_out(tables: DataFrame) -> DataFrame:
         """Add ``shelf`` and each array's column ``places`` to planned, counted tables."""
         is_small = f"source_count < {ROWS_PER_SHELF}"
-        shared = tables.selectExpr(
-            f"greatest(sum(if({is_small}, source_count, 0)) div {ROWS_PER_SHELF}, {LEAST_SHARED_SHELVES})"
-        )
+        filled = f"sum(if({is_small}, source_count, 0)) div {ROWS_PER_SHELF}"
+        shared = tables.selectExpr(f"greatest({filled}, {LEAST_SHARED_SHELVES})")
         places = ", ".join(
             f"""filter(sequence(0, size(columns) - 1),
                        place -> columns[place].target_type LIKE '{pattern}') AS {name}"""
@@ -62,11 +62,12 @@ class PackedStore:
             *TABLE,
             "columns",
             "checks",
+            "source_count",
             f"if({is_small}, pmod(xxhash64(table_no), shared), shared + table_no) AS shelf",
             f"struct({places}) AS places",
         )
 
-    def overwrite(self, layouts: DataFrame, screened: DataFrame) -> None:
+    def overwrite(self, layouts: DataFrame, screened: DataFrame, total_rows: int) -> None:
         """Replace the store with screened rows that carry their table's ``shelf`` and ``places``.
 
         Rejected rows go to a shelf of their own in the same pass, with their payload and reason.
@@ -76,12 +77,17 @@ class PackedStore:
             for name in ARRAYS
         ]
         rows = screened.selectExpr(
-            f"if(reason IS NULL, shelf, {_REJECTED_SHELF}) AS shelf",
+            "shelf",
+            "source_count",
             *TABLE,
             *arrays,
             f"if(reason IS NULL, NULL, struct({', '.join(REJECTED_COLUMNS)})) AS rejected",
         )
-        arranged = rows.hint("rebalance", "shelf").sortWithinPartitions("shelf", *TABLE)
+        arranged = (
+            gathered(rows, "shelf", "source_count", total_rows)
+            .withColumn("shelf", F.expr(f"nvl2(rejected, {_REJECTED_SHELF}, shelf)"))
+            .sortWithinPartitions("shelf", *TABLE)
+        )
         writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy("shelf").parquet(self._rows_path)
         _column_index(layouts).write.mode("overwrite").parquet(self._index_path)

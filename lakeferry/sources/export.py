@@ -19,6 +19,7 @@ from lakeferry.runtime import files
 from lakeferry.runtime.fanout import to_frame
 from lakeferry.runtime.joins import Lookup
 from lakeferry.runtime.scratch import temporary_folder
+from lakeferry.runtime.slicing import gathered
 from lakeferry.sinks.quarantine import REJECTED_COLUMNS, Quarantine
 from lakeferry.sources.base import TableReader
 from lakeferry.sources.catalog import VIEW_SCHEMAS, Catalog
@@ -124,20 +125,24 @@ class Export:
         """Check the rows of all planned tables in one pass and stage them table by table.
 
         The export interleaves all tables, so without staging every table's load would scan all of
-        it. Rebalancing splits a huge table over many tasks and packs small ones together, which
-        also gives the loads that follow files of a good size.
+        it. A huge table is staged by many tasks and a small one by a single task, which also gives
+        the loads that follow files of a good size.
         """
-        planned = Lookup(plan.to_copy().select(*TABLE, "table_no", "checks"), TABLE)
+        counted = self.with_source_count(plan.to_copy().select(*TABLE, "table_no", "checks"))
+        planned = Lookup(counted, TABLE, rows=F.sum("source_count"))
         rows = plan.selection.of_tables(self.spread_table("source_rows"))
-        staged = screen(planned.join(rows), keep_texts=True).selectExpr(
-            f"if(reason IS NULL, table_no, {_REJECTED}) AS table_no",
+        screened = screen(planned.join(rows), keep_texts=True).selectExpr(
+            "table_no",
+            "source_count",
             "if(reason IS NULL, texts, NULL) AS texts",
             f"if(reason IS NULL, NULL, struct({', '.join(REJECTED_COLUMNS)})) AS rejected",
         )
+        arranged = gathered(screened, "table_no", "source_count", planned.totals["rows"] or 0)
+        staged = arranged.withColumn("table_no", F.expr(f"nvl2(rejected, {_REJECTED}, table_no)"))
         schema = staged.drop("table_no").schema.toDDL()
         with temporary_folder(self.spark, "extract") as folder:
-            writer = staged.hint("rebalance", "table_no").write.partitionBy("table_no")
-            writer.option("parquet.block.size", STAGED_ROW_GROUP_BYTES).parquet(folder)
+            writer = staged.write.option("parquet.block.size", STAGED_ROW_GROUP_BYTES)
+            writer.partitionBy("table_no").parquet(folder)
 
             def part(table_no: int) -> DataFrame:
                 path = files.join(folder, f"table_no={table_no}")
