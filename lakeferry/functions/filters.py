@@ -5,25 +5,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_, or_
+from operator import and_, ge, gt, le, lt, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Name = str | tuple[str, str]
 
-CONDITIONS = ("in", "not in", "=", "<>", "!=", "like", "not like")
+_ORDERINGS = {"<": lt, "<=": le, ">": gt, ">=": ge}
 _NEGATED = ("not in", "<>", "!=", "not like")
-_ON_ONE_NAME = ("=", "<>", "!=")
+_ON_ONE_NAME = ("=", "<>", "!=", *_ORDERINGS)
+CONDITIONS = ("in", "not in", "like", "not like", *_ON_ONE_NAME)
 
 
 @dataclass(frozen=True)
 class NameFilter:
     """A condition with one name or a list of names. An empty list lets everything pass.
 
-    Names compare exactly. In a ``like`` pattern, ``%`` is any run of characters, ``_`` is exactly
-    one, and there is no escape character. A list for tables may hold ``(schema, table)`` pairs,
-    which apply in that schema only.
+    Names compare exactly and sort by code point. In a ``like`` pattern, ``%`` is any run of
+    characters, ``_`` is exactly one, and there is no escape character. A list for tables may hold
+    ``(schema, table)`` pairs, which apply in exactly that schema.
     """
 
     condition: str = "in"
@@ -51,7 +52,7 @@ class NameFilter:
             by_scope.setdefault(scope, []).append(name)
         alternatives = []
         for scope, names in by_scope.items():
-            in_scope = [] if scope is None else [self._matches(within, [scope])]
+            in_scope = [] if scope is None else [F.col(within) == scope]
             alternatives.append(reduce(and_, [*in_scope, self._matches(column, names)]))
         matches = reduce(or_, alternatives)
         return ~matches if self.condition in _NEGATED else matches
@@ -59,4 +60,6 @@ class NameFilter:
     def _matches(self, column: str, names: list[str]) -> Column:
         if self.condition.endswith("like"):
             return reduce(or_, [F.col(column).like(name.replace("\\", "\\\\")) for name in names])
+        if self.condition in _ORDERINGS:
+            return _ORDERINGS[self.condition](F.col(column), names[0])
         return F.col(column).isin(names)

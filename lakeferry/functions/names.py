@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +67,11 @@ def folder_name(name: str) -> str:
     return _UNSAFE_IN_PATHS.sub(lambda found: f"%{ord(found[0]):02X}", name) or NAMELESS_FOLDER
 
 
+def name_of_folder(folder: str) -> str:
+    """The name that :func:`folder_name` turned into ``folder``."""
+    return "" if folder == NAMELESS_FOLDER else unquote(folder)
+
+
 def with_folder(tables: DataFrame) -> DataFrame:
     """Add ``schema_dir`` and ``table_dir``, the two levels of each source table's folder."""
     return tables.selectExpr("*", "table_schema AS schema_dir", "lower(table_name) AS table_dir")

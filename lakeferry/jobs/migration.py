@@ -125,11 +125,11 @@ class Migration:
 
             def copy(table: TableSpec) -> TableSpec:
                 self.warehouse.load(table, rows_of(table))
-                self.mount.publish(table, self.warehouse.read(table.schema, table.name))
+                self.mount.publish(table, self.warehouse.read(*table.key))
                 return table
 
             for table in run_concurrently(self.spark, copy, plan.specs()):
-                logger.info("Published %s.%s", table.schema, table.name)
+                logger.info("Published %s.%s", *table.key)
 
     def _execute(self, plan: Plan) -> DataFrame:
         quarantine = Quarantine(self.spark, self.quarantine_root)
@@ -174,8 +174,8 @@ def replicate(source: Source, plan: Plan, warehouse: Warehouse, quarantine: Quar
 
         def load(table: TableSpec) -> list[tuple]:
             warehouse.load(table, rows_of(table))
-            stored = warehouse.read(table.schema, table.name)
-            return [(table.schema, table.name, *column) for column in _filled_columns(stored)]
+            stored = warehouse.read(*table.key)
+            return [(*table.key, *column) for column in _filled_columns(stored)]
 
         return gather(source.spark, load, plan.specs(), schema)
 

@@ -84,7 +84,7 @@ def repair_partitions(warehouse: Warehouse, table: TableSpec, source: DataFrame)
     # Structs are equal when their nulls are, which plain join keys aren't.
     partition = F.struct(*columns).alias("_partition")
     decisions = materialize(
-        compare_groups(source, warehouse.read(table.schema, table.name), [partition]).selectExpr(
+        compare_groups(source, warehouse.read(*table.key), [partition]).selectExpr(
             "_partition",
             "source_count",
             "copy_count AS count_before",
@@ -97,7 +97,7 @@ def repair_partitions(warehouse: Warehouse, table: TableSpec, source: DataFrame)
     warehouse.overwrite_partitions(table, rows)
     for removed in decisions.where("action = 'removed'").select("_partition.*").toLocalIterator():
         warehouse.drop_partition(table, removed)
-    after = warehouse.read(table.schema, table.name).groupBy(*columns).count()
+    after = warehouse.read(*table.key).groupBy(*columns).count()
     return decisions.join(after.select(partition, "count"), "_partition", "left").selectExpr(
         "_partition.*", "source_count", "count_before", "action", "coalesce(count, 0) AS count_after"
     )

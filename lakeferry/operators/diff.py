@@ -106,8 +106,8 @@ def column_mismatches(source: DataFrame, copy: DataFrame, key: str, by: str) ->
         for name in map(quote, names)
     ]
     patterns = (
-        _paired(source, copy, [key], "inner")
-        .groupBy(F.col("original")[by].alias(by), F.expr(f"concat({', '.join(digits)}) AS pattern"))
+        _paired(source, copy, [key], "inner", by)
+        .groupBy(by, F.expr(f"concat({', '.join(digits)}) AS pattern"))
         .agg(F.expr("count(*) AS pairs"), F.min(key).alias("first_key"))
     )
     return (
@@ -171,10 +171,13 @@ def mismatch_ranges(
     )
 
 
-def _paired(source: DataFrame, copy: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def _paired(
+    source: DataFrame, copy: DataFrame, key: Sequence[str], how: str, *keep: str
+) -> DataFrame:
     """Each row of the copy as the struct ``copied``, next to its source row ``original``.
 
-    Texts and bytes may be of any length, so the join shuffles their hashes instead.
+    Texts and bytes may be of any length, so the join shuffles their hashes instead. The source's
+    columns ``keep`` come along as they are.
     """
     compact = [
         f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" if kind in _ANY_LENGTH else name
@@ -182,4 +185,4 @@ def _paired(source: DataFrame, copy: DataFrame, key: Sequence[str], how: str) ->
     ]
     whole = F.expr(f"struct({', '.join(compact)})")
     copies = copy.select(*key, whole.alias("copied"))
-    return salted_join(copies, source.select(*key, whole.alias("original")), key, how)
+    return salted_join(copies, source.select(*key, *keep, whole.alias("original")), key, how)

@@ -43,6 +43,11 @@ class TableSpec:
         pairs = [(column.column_name, column.target_name) for column in self.columns]
         refuse_collisions(f"{self.schema}.{self.name}", pairs)
 
+    @property
+    def key(self) -> tuple[str, str]:
+        """The table's schema and name."""
+        return self.schema, self.name
+
     @classmethod
     def planned(cls, row: Row) -> TableSpec:
         """The table that a row of a plan describes."""

@@ -91,3 +91,13 @@ SELECT level, entry_id & (-(1::BIGINT << (36 - 8 * level))) AS range_start,
        count(*) FILTER (in_source) AS source_count, count(*) FILTER (NOT in_source) AS copy_count
 FROM ids GROUP BY ALL HAVING bool_or(differs)
 """
+
+CONTROL_TOTALS = f"""
+SELECT side, fiscal_year, count(*) AS row_count, count(DISTINCT entry_id) AS id_count,
+       sum(amount) AS amount_sum, min(modified_at) AS first_modified,
+       max(modified_at) AS last_modified,
+       {" + ".join(f"count(*) - count({name})" for name in _VALUE_COLUMNS)} AS null_values
+FROM (SELECT *, 'source' AS side FROM ledger_source UNION ALL SELECT *, 'copy' FROM ledger_copy)
+GROUP BY side, fiscal_year
+"""
+"""A fingerprint without its digest, which depends on Spark's hash function."""

@@ -78,14 +78,18 @@ def materialize_observed(frame: DataFrame, **metrics: Column) -> tuple[DataFrame
     return materialize(observed), observation.get
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize` and quicker, but the optimizer doesn't learn the real size."""
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_root(frame.sparkSession))
+    return frame.checkpoint()
+
+
 def checkpoint_observed(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize_observed` and quicker, but the optimizer learns no real size."""
-    spark = frame.sparkSession
-    root = shared_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    """Checkpoint ``frame`` and take whole-table aggregates in the same pass."""
     observed, observation = _observed(frame, metrics)
-    return observed.checkpoint(), observation.get
+    return checkpoint(observed), observation.get
 
 
 def _observed(frame: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:

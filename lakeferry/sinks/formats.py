@@ -13,11 +13,14 @@ from lakeferry.functions.names import quote
 
 logger = logging.getLogger(__name__)
 
+# Times in folder names and text files would otherwise be in each session's own zone.
+_UTC = {"timeZone": "UTC"}
+
 # By default text formats cut times to milliseconds.
 _MICROSECONDS = {
+    **_UTC,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timeZone": "UTC",
 }
 
 # Null is an empty field and empty text a quoted one. Spark's reader tells the two apart only if
@@ -69,8 +72,8 @@ class FileFormat:
 
 FORMATS = {
     "delta": FileFormat("delta"),
-    "parquet": FileFormat("parquet"),
-    "orc": FileFormat("orc"),
+    "parquet": FileFormat("parquet", _UTC),
+    "orc": FileFormat("orc", _UTC),
     "json": FileFormat("json", _MICROSECONDS),
     "csv": FileFormat("csv", _CSV, refused_types=("binary",)),
 }

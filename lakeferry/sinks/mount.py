@@ -7,7 +7,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-from lakeferry.functions.names import folder_name
+from lakeferry.functions.names import folder_name, name_of_folder
 from lakeferry.keys import FOLDER, TABLE
 from lakeferry.plans.specs import TableSpec
 from lakeferry.runtime import files
@@ -38,7 +38,7 @@ class Mount:
         The columns' order and types are stored next to the data, since folder names and text files
         don't keep them. The completion marker comes last.
         """
-        folder = self.folder(table.schema, table.name)
+        folder = self.folder(*table.key)
         ordered = table.in_order(rows)
         # A partitioned write of no rows leaves no file, and so nothing to tell the columns from.
         partition_by = () if table.partition_by and rows.isEmpty() else table.partition_by
@@ -89,11 +89,12 @@ class Mount:
     def contents(self) -> DataFrame:
         """Each finished ``folder`` below the mount, with the rows and columns read from it alone."""
 
-        def measure(schema: str, table: str) -> list[tuple]:
+        def measure(*folders: str) -> list[tuple]:
+            schema, table = map(name_of_folder, folders)
             rows = self.read(schema, table)
             return [(f"{schema}/{table}", rows.count(), len(rows.columns))]
 
-        markers = self.listing().within_table_folders().where(f"rest = '{FINISHED_MARKER}'")
-        tables = markers.select(*FOLDER).toDF(*TABLE)
-        measured = per_table(tables, measure, "folder string", "row_count bigint", "column_count int")
-        return measured.drop(*TABLE)
+        entries = list_directory(self.spark, self.root, as_stored=True).within_table_folders()
+        finished = entries.where(f"rest = '{FINISHED_MARKER}'").select(*FOLDER).toDF(*TABLE)
+        figures = ["folder string", "row_count bigint", "column_count int"]
+        return per_table(finished, measure, *figures).drop(*TABLE)

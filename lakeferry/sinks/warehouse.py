@@ -6,7 +6,7 @@ import hashlib
 import logging
 import re
 import threading
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,48 +55,46 @@ class Warehouse:
             self._known_schemas[schema] = name
 
     def create_table(self, table: TableSpec) -> None:
-        """Create a table, and its schema, unless they exist."""
+        """Create a table, and its schema, unless they exist.
+
+        A catalog without a metastore forgets its tables with the session. The folder that such a
+        table left behind is taken over.
+        """
         self.create_schema(table.schema)
         columns = ", ".join(
             f"{quote(column.target_name)} {column.target_type}{' NOT NULL' * column.is_required}"
             for column in table.columns
         )
-        options = {**self.format.options, "partitionOverwriteMode": "static"}
-        listed = ", ".join(f"{name} {sql_text(value)}" for name, value in options.items())
-        partitions = ", ".join(map(quote, table.partition_by))
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.identifier(table.schema, table.name)} ({columns})
-                USING {self.format.name} OPTIONS ({listed}) COMMENT {sql_text(table.name)}
-                {f"PARTITIONED BY ({partitions})" if partitions else ""}"""
-        )
+        clauses = [f"USING {self.format.name}", f"COMMENT {sql_text(table.name)}"]
+        # The catalog reads partition values in the session's zone, whatever a table's options say.
+        options = {name: text for name, text in self.format.options.items() if name != "timeZone"}
+        if options:
+            listed = ", ".join(f"{name} {sql_text(text)}" for name, text in options.items())
+            clauses.append(f"OPTIONS ({listed})")
+        if table.partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(map(quote, table.partition_by))})")
+        folder = files.join(self._schema_folder(table.schema), _catalog_name(table.name.lower()))
+        if files.exists(self.spark, folder):
+            clauses.append(f"LOCATION {sql_text(folder)}")
+        name = self.identifier(*table.key)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) {' '.join(clauses)}")
 
     def overwrite(self, table: TableSpec, rows: DataFrame) -> None:
         """Replace all of a table's content. Columns are matched by name, never by position."""
-        self.format.check(rows)
-        name = self.identifier(table.schema, table.name)
-        stored = self.spark.table(name).columns
-        if sorted(stored) != sorted(rows.columns):
-            raise ValueError(f"{name} has the columns {stored}, not {rows.columns}; reset it first")
-        arranged = clustered(rows.selectExpr(*map(quote, stored)), table.partition_by)
-        arranged.write.insertInto(name, overwrite=True)
+        self._insert(table, rows, "static")
+
+    def overwrite_partitions(self, table: TableSpec, rows: DataFrame) -> None:
+        """Replace or add the partitions that occur in ``rows``, and leave all others untouched."""
+        self._insert(table, rows, "dynamic")
 
     def load(self, table: TableSpec, rows: DataFrame) -> None:
         """Create a table if it is missing and overwrite it with ``rows``."""
         self.create_table(table)
         self.overwrite(table, rows)
 
-    def overwrite_partitions(self, table: TableSpec, rows: DataFrame) -> None:
-        """Replace or add the partitions that occur in ``rows``, and leave all others untouched."""
-        name = self.identifier(table.schema, table.name)
-        writer = self.format.writer(clustered(rows, table.partition_by), table.partition_by)
-        folder = files.join(self._schema_folder(table.schema), _catalog_name(table.name.lower()))
-        writer.option("partitionOverwriteMode", "dynamic").save(folder)
-        if self.format.name != "delta":
-            self.spark.catalog.recoverPartitions(name)
-
-    def drop_partition(self, table: TableSpec, values: Iterable) -> None:
+    def drop_partition(self, table: TableSpec, values: Sequence) -> None:
         """Drop the partition whose columns have ``values``, which may be null."""
-        name = self.identifier(table.schema, table.name)
+        name = self.identifier(*table.key)
         columns = [quote(column) for column in table.partition_by]
         if self.format.name == "delta":
             statement = f"DELETE FROM {name} WHERE {' AND '.join(f'{c} <=> ?' for c in columns)}"
@@ -148,6 +146,18 @@ class Warehouse:
         """The name under which Spark SQL knows a table of an existing schema."""
         return f"{quote(self._existing_schema(schema))}.{quote(_catalog_name(table.lower()))}"
 
+    def _insert(self, table: TableSpec, rows: DataFrame, overwrite_mode: str) -> None:
+        self.format.check(rows)
+        name = self.identifier(*table.key)
+        stored, given = dict(self.spark.table(name).dtypes), dict(rows.dtypes)
+        if stored != given:
+            raise ValueError(f"{name} has the columns {stored}, not {given}; reset it first")
+        self.spark.sql(
+            f"""INSERT OVERWRITE {name} WITH (partitionOverwriteMode = '{overwrite_mode}')
+                SELECT * FROM {{rows}}""",
+            rows=clustered(rows.selectExpr(*map(quote, stored)), table.partition_by),
+        )
+
     def _schema_folder(self, schema: str) -> str:
         return files.join(self.root, f"{folder_name(schema)}.db")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.names import NAMELESS_FOLDER
 from lakeferry.runtime import files
-from lakeferry.runtime.scratch import materialize
+from lakeferry.runtime.scratch import checkpoint
 
 LISTING_SCHEMA = "entry_path string, entry_name string, size_bytes bigint, modified_at timestamp_ntz"
 FINISHED_MARKER = "_SUCCESS"
@@ -72,22 +72,22 @@ class Listing:
         )
 
 
-def list_directory(spark: SparkSession, mount: str) -> Listing:
+def list_directory(spark: SparkSession, mount: str, as_stored: bool = False) -> Listing:
     """List a real directory on the executors: schemas first, then tables, then their files.
 
-    Each level is dealt out anew, so a schema with most of the tables is no bottleneck. Names are
-    given as the source spells them, without the escapes that publishing adds.
+    Each level is dealt out anew, so a schema with most of the tables is no bottleneck. Unless
+    ``as_stored``, names are as the source spells them, without the escapes that publishing adds.
     """
     root = files.join(files.qualified(spark, mount), "")
     cores = spark.sparkContext.defaultParallelism
     folders = spark.range(0, 1, 1, 1).select(F.lit("").alias("below"))
     entries = None
     for recursive in (False, False, True):
-        level = materialize(_list_each(folders, root, recursive))
+        level = checkpoint(_list_each(folders, root, recursive))
         entries = level if entries is None else entries.unionByName(level)
         folders = level.where("endswith(below, '/')").select("below").repartition(cores, "below")
     encoded = f"replace(replace(below, '{NAMELESS_FOLDER}', ''), '+', '%2B')"
-    spelled = F.expr(f"coalesce(try_url_decode({encoded}), below)")
+    spelled = F.expr("below" if as_stored else f"coalesce(try_url_decode({encoded}), below)")
     listed = entries.select(
         F.concat(F.lit(root), spelled).alias("entry_path"),
         F.regexp_extract(spelled, r"[^/]*/?\z", 0).alias("entry_name"),

@@ -43,7 +43,7 @@ TABLES = {
     ("Ventas", "../up*{a,b}%41"): {"Id": BIG, " -1_0 ": INT, "x=1;(y)": BIT, "a\\b": TIME},
     ("Ventas", "Cobros"): {"Id": BIG, "Año": SMALL, "ANO": INT},
     ("Contabilidad", "Asientos"): {"Id": BIG, "Lugar": GEOGRAPHY, "Grande": TOO_PRECISE},
-    ("Contabilidad", "_oculta"): {"Id": BIG, "é": TEXT, "ÀB": TINY},
+    ("Contabilidad", "_oculta"): {"Id": BIG, "e\u0301": TEXT, "ÀB": TINY},
     ("Contabilidad", ".punto"): {"Id": BIG, "table_no": INT, "texts": TEXT, "_metadata": BIT},
     ("almacen", "Pedidos"): SIMPLE,
     ("almacen", "PEDIDOS"): SIMPLE,

@@ -75,4 +75,4 @@ UNUSUAL_PAYLOADS = {
 }
 
 AWKWARD_TEXTS = [None, "", " ", " a ", "NULL", "\\N", '"', '""', "a,b", "\\", '\\"', "#1", "007"]
-AWKWARD_TEXTS += ["\n", "\r", "a\r\nb", " ", "\x85", "﻿a", "a\x00b", "😀", "long " * 9_000]
+AWKWARD_TEXTS += ["\n", "\r", "a\r\nb", "\u2028", "\x85", "\ufeffa", "a\x00b", "😀", "long " * 9_000]

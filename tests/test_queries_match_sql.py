@@ -6,21 +6,50 @@ import importlib
 
 import pytest
 
-from lakeferry.queries import TOPICS
-from tests.support import assert_matches_sql
+from lakeferry.queries import TOPICS, queries_in
+from lakeferry.runtime.joins import BROADCAST_LIMIT_SETTING
+from tests.support import assert_matches_sql, configured, write_export
 
+QUERIES = queries_in(*TOPICS)
+ABOUT_NAMED_TABLES = ("conform_table", "migrate_typed_database")
 
-def stated_queries() -> list:
-    """Each ``NAME_SQL`` constant with the query ``name`` of the module beside it."""
-    found = []
-    for topic in TOPICS:
-        for constant, sql in vars(importlib.import_module(f"{topic.__name__}_sql")).items():
-            if constant.endswith("_SQL"):
-                name = constant.removesuffix("_SQL").lower()
-                found.append(pytest.param(getattr(topic, name), sql, id=name))
-    return found
+STATED_RESULTS = {
+    constant.removesuffix("_SQL").lower(): sql
+    for topic in TOPICS
+    for constant, sql in vars(importlib.import_module(f"{topic.__name__}_sql")).items()
+    if constant.endswith("_SQL")
+}
 
+# Nothing is small enough to broadcast or to fit one task, and no default can be relied on.
+OTHER_CLUSTER = {
+    BROADCAST_LIMIT_SETTING: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 3,
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.sql.ansi.enabled": False,
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
 
-@pytest.mark.parametrize(("query", "sql"), stated_queries())
-def test_query_matches_its_sql(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), sql, folder)
+
+@pytest.fixture(scope="module")
+def empty_folder(spark, tmp_path_factory) -> str:
+    return write_export(tmp_path_factory.mktemp("empty_export"))
+
+
+@pytest.mark.parametrize("name", STATED_RESULTS)
+def test_on_a_realistic_export(spark, sample_folder, name):
+    assert_matches_sql(QUERIES[name](spark, sample_folder), STATED_RESULTS[name], sample_folder)
+
+
+@pytest.mark.parametrize("settings", [{}, OTHER_CLUSTER], ids=["defaults", "other_cluster"])
+@pytest.mark.parametrize("name", STATED_RESULTS)
+def test_on_an_awkward_export(spark, odd_folder, name, settings):
+    with configured(spark, settings):
+        assert_matches_sql(QUERIES[name](spark, odd_folder), STATED_RESULTS[name], odd_folder)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in ABOUT_NAMED_TABLES])
+def test_on_an_empty_export_only_grand_totals_remain(spark, empty_folder, name):
+    has_grand_total = name in ("reconcile_totals", "integrity_report")
+    assert len(QUERIES[name](spark, empty_folder).collect()) == has_grand_total
