@@ -34,7 +34,9 @@ def replicate_packed(export: Export, plan: Plan, store: PackedStore) -> DataFram
     return plan.tables.join(figures, TABLE, "left").selectExpr(*TABLE, "status", *if_copied)
 
 
-def quarantine_rejects(export: Export, quarantine: Quarantine, rules: Rules = STANDARD_RULES) -> None:
+def quarantine_rejects(
+    export: Export, quarantine: Quarantine, rules: Rules = STANDARD_RULES
+) -> None:
     """Check every exported row, of known tables or not, and set aside those that a load refuses."""
     known = Lookup(table_checks(describe(export.catalog.columns, rules)), TABLE)
     screened = screen(known.join(export.spread_table("source_rows"), "left"))

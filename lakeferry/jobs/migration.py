@@ -40,7 +40,7 @@ class Migration:
         warehouse: Where the typed tables are created. By default, a new private one.
         quarantine_root: Where each run keeps its rejected rows. By default, in the scratch folder.
 
-    The ``run`` methods return one row per table with its ``status``, the ``obstacle`` that blocks it,
+    The ``run`` methods return one row per table with its ``status``, any ``obstacle`` to it,
     ``source_count``, ``published_count``, ``rejected_count`` and ``is_match``.
     """
 
@@ -85,7 +85,8 @@ class Migration:
     def run_new_tables(self, listing: Listing | None = None) -> DataFrame:
         """Migrate only the selected tables that have no folder in a schema that has one."""
         plan = self.plan()
-        flagged = (listing or self.mount.listing()).flag(plan.tables, "schema_is_stored", "is_listed")
+        listing = listing or self.mount.listing()
+        flagged = listing.flag(plan.tables, "schema_is_stored", "is_listed")
         new = materialize(flagged.where("schema_is_stored AND NOT is_listed"))
         for schema, tables in new.groupBy("table_schema").count().toLocalIterator():
             logger.info("New tables in schema %s: %d", schema, tables)
@@ -162,7 +163,9 @@ class Migration:
         return outcome
 
 
-def replicate(source: Source, plan: Plan, warehouse: Warehouse, quarantine: Quarantine) -> DataFrame:
+def replicate(
+    source: Source, plan: Plan, warehouse: Warehouse, quarantine: Quarantine
+) -> DataFrame:
     """Create and overwrite the planned warehouse tables, without publishing them.
 
     Returns each stored column as read back, with its table's ``row_count`` and its own

@@ -42,7 +42,8 @@ def upsert_changes(
     before = target.read()
     mark = before.agg(F.max(changed_at).cast("string")).first()[0]
     if mark is not None:
-        source = source.where(F.col(changed_at) >= F.lit(mark).cast(source.schema[changed_at].dataType))
+        time_type = source.schema[changed_at].dataType
+        source = source.where(F.col(changed_at) >= F.lit(mark).cast(time_type))
     taken = materialize(source)
     target.merge(taken.select(*key), lambda _: taken)
     keys = Lookup(taken.selectExpr(*map(quote, key), "true AS _taken"), key)
@@ -63,7 +64,7 @@ def sync(target: VersionedTable, source: DataFrame, key: Sequence[str]) -> DataF
     differing = verdicts.where("verdict <> 'equal'").select(*key)
     target.merge(differing, lambda _: source.join(differing, list(key), "left_semi"))
     after = target.read().groupBy(*key).count()
-    actions = " ".join(f"WHEN '{verdict}' THEN '{action}'" for verdict, action in SYNC_ACTIONS.items())
+    actions = " ".join(f"WHEN '{found}' THEN '{done}'" for found, done in SYNC_ACTIONS.items())
     return verdicts.join(after, list(key), "left").selectExpr(
         *map(quote, key),
         f"CASE verdict {actions} END AS action",
@@ -79,7 +80,7 @@ def repair_partitions(warehouse: Warehouse, table: TableSpec, source: DataFrame)
     """
     columns = [quote(name) for name in table.partition_by]
     # A partition folder can't tell empty text from null.
-    texts = [name for name, kind in source.dtypes if name in table.partition_by and kind == "string"]
+    texts = [name for name in table.partition_by if (name, "string") in source.dtypes]
     source = source.withColumns({name: F.expr(f"nullif({quote(name)}, '')") for name in texts})
     # Structs are equal when their nulls are, which plain join keys aren't.
     partition = F.struct(*columns).alias("_partition")
@@ -99,7 +100,11 @@ def repair_partitions(warehouse: Warehouse, table: TableSpec, source: DataFrame)
         warehouse.drop_partition(table, removed)
     after = warehouse.read(*table.key).groupBy(*columns).count()
     return decisions.join(after.select(partition, "count"), "_partition", "left").selectExpr(
-        "_partition.*", "source_count", "count_before", "action", "coalesce(count, 0) AS count_after"
+        "_partition.*",
+        "source_count",
+        "count_before",
+        "action",
+        "coalesce(count, 0) AS count_after",
     )
 
 

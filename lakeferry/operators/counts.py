@@ -61,7 +61,7 @@ def totals(compared: DataFrame) -> DataFrame:
 
 
 def stale_statistics(statistics: DataFrame, source_rows: DataFrame) -> DataFrame:
-    """The tables whose stated rows aren't their real rows; a ``false_empty`` one would be skipped."""
+    """The tables whose stated rows are wrong. A migration would skip a ``false_empty`` one."""
     counted = with_source_count(statistics, source_rows).where("source_count <> stated_rows")
     return counted.selectExpr(
         *TABLE,

@@ -77,7 +77,7 @@ def audit_sample(
 
 
 def row_differences(source: DataFrame, copy: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per ``'missing'``, ``'extra'`` or ``'changed'`` row, naming its ``changed_columns``."""
+    """Each ``'missing'``, ``'extra'`` or ``'changed'`` row, naming its ``changed_columns``."""
     changed = [
         F.when(~F.expr(f"original.{quote(name)} <=> copied.{quote(name)}"), name)
         for name in source.columns
@@ -89,7 +89,7 @@ def row_differences(source: DataFrame, copy: DataFrame, key: Sequence[str]) -> D
         .select(
             *key,
             F.expr("if(original IS NULL, 'extra', 'changed') AS kind"),
-            F.when(F.col("original").isNotNull(), F.concat_ws(",", *changed)).alias("changed_columns"),
+            F.nvl2("original", F.concat_ws(",", *changed), F.lit(None)).alias("changed_columns"),
         )
     )
     missing = source.select(*key).join(copy.select(*key).distinct(), list(key), "left_anti")
@@ -125,7 +125,7 @@ def column_mismatches(source: DataFrame, copy: DataFrame, key: str, by: str) ->
 
 
 def fingerprint(rows: DataFrame, by: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
-    """Per group of one table: ``row_count``, the named ``totals``, ``null_values`` and a ``digest``.
+    """Per group: ``row_count``, the named ``totals``, ``null_values`` and a ``digest``.
 
     Two sites can each run this on their own table and compare just the results.
     """

@@ -106,11 +106,12 @@ def _drifted_values(changes: DataFrame, source_rows: DataFrame, lake_rows: DataF
         changes.groupBy(*TABLE)
         .agg(
             F.expr("sort_array(collect_list(column_name)) AS added"),
-            F.expr("sort_array(collect_list(if(change = 'dropped', target_name, NULL))) AS dropped"),
+            F.expr("sort_array(collect_list(if(change = 'added', NULL, target_name))) AS dropped"),
         )
         .where("size(added) > 0 AND size(dropped) > 0")
     )
-    wanted = on_both_sides(names).selectExpr(*PLACE, *TABLE, "if(in_source, added, dropped) AS names")
+    own_names = "if(in_source, added, dropped) AS names"
+    wanted = on_both_sides(names).selectExpr(*PLACE, *TABLE, own_names)
     rows = stack_sides(source_rows, lake_rows, "row_key", "modified_at", "payload")
     filled = """transform(filter(names, name -> fields[name] IS NOT NULL),
                           name -> named_struct('name', name, 'value', xxhash64(fields[name])))"""

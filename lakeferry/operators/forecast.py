@@ -52,7 +52,8 @@ def forecast_sizes(catalog: Catalog, listing: Listing) -> DataFrame:
 def held_out_error(forecast: DataFrame) -> tuple[float | None, int]:
     """The mean of ``|ln(predicted / actual)|`` over the test tables, and their number."""
     tested = forecast.where("role = 'test'")
-    return tuple(tested.selectExpr("avg(abs(ln(predicted_bytes / actual_bytes)))", "count(*)").first())
+    error = "avg(abs(ln(predicted_bytes / actual_bytes)))"
+    return tuple(tested.selectExpr(error, "count(*)").first())
 
 
 def _examples(catalog: Catalog, listing: Listing) -> DataFrame:
@@ -91,5 +92,6 @@ def _fitted_correction(training: DataFrame) -> Column:
     )
     model = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(labelled)
     # Six decimals hide the last bits, which depend on the order in which tasks finish.
-    terms = [f"{weight:.6f}D * features[{place}]" for place, weight in enumerate(model.coefficients)]
+    weights = enumerate(model.coefficients)
+    terms = [f"{weight:.6f}D * features[{place}]" for place, weight in weights]
     return F.expr(" + ".join([f"{model.intercept:.6f}D", *terms]))

@@ -118,7 +118,7 @@ def longest_paths(edges: DataFrame) -> DataFrame:
 
 
 def nearest_starts(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each ``node`` reached from ``starts``, its fewest ``hops`` and the least ``start`` that near."""
+    """Each reachable ``node``, its fewest ``hops``, and the least ``start`` that is so near."""
     edges = materialize(edges)
     reached = starts.selectExpr("node", "0 AS hops", "node AS start")
     hops = 0
@@ -172,7 +172,8 @@ def _best_reachable(edges: DataFrame) -> DataFrame:
 
     A node asks its neighbours and also the best node it knows of, which shortcuts long cycles.
     """
-    neighbours = _both_ways(edges).selectExpr("is_forward", "tail AS node", "xxhash64(head) AS best")
+    directed = _both_ways(edges)
+    neighbours = directed.selectExpr("is_forward", "tail AS node", "xxhash64(head) AS best")
 
     def ask(state: DataFrame) -> DataFrame:
         answers = state.selectExpr("is_forward", "xxhash64(node) AS best", "best AS answer")

@@ -13,7 +13,7 @@ from lakeferry.sources.listing import FINISHED_MARKER, Listing
 
 
 def table_folders(listing: Listing) -> DataFrame:
-    """Each listed table folder's data files and bytes, its leftovers, and whether it is finished."""
+    """Each listed table folder's data files, bytes and leftovers, and whether it is finished."""
     entries = listing.within_table_folders().selectExpr(
         "*",
         r"rest RLIKE r'\A[^._/][^/]*\.parquet\z' AS is_data",

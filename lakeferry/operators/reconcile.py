@@ -19,7 +19,7 @@ from lakeferry.runtime.joins import Lookup
 
 
 def differing_keys(tables: DataFrame, source_rows: DataFrame, lake_rows: DataFrame) -> DataFrame:
-    """The keys of ``tables`` that the two sides don't hold equally often, and the ``kind`` of fault."""
+    """The keys of ``tables`` that the sides don't hold equally often, and the ``kind`` of fault."""
     wanted = Lookup(on_both_sides(tables.select(*TABLE)), PLACE)
     return (
         wanted.join(stack_sides(source_rows, lake_rows, "row_key"))

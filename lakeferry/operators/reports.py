@@ -30,8 +30,9 @@ def report_lines(compared: DataFrame) -> DataFrame:
         *TABLE,
         "source_count",
         "destination_count",
-        f"""CASE WHEN kind = 'table' THEN concat({name}, ': ', source_count, ' rows in the source, ',
-                                                 coalesce(destination_count, 0), ' published')
+        f"""CASE WHEN kind = 'table'
+                 THEN concat({name}, ': ', source_count, ' rows in the source, ',
+                             coalesce(destination_count, 0), ' published')
                  WHEN status = 'absent' THEN concat('WARNING: ', {name}, ' has no published folder')
                  ELSE concat('WARNING: ', {name}, ' has ', missing_count, ' rows too ',
                              if(status = 'short', 'few', 'many'))
@@ -71,7 +72,7 @@ def write_document(counted: DataFrame, path: str) -> None:
     """Write the counts of all schemas as one JSON document.
 
     Each table is a line of each section, and the first and last of a schema carry its brackets. So
-    the document is written in parallel, to files that give it when read in the order of their names.
+    the document is written in parallel, to files that give it when read in name order.
     """
     folders = _by_folder(counted)
     ends = folders.groupBy("table_schema").agg(

@@ -26,7 +26,7 @@ FILTER_KEYS_PER_BLOCK = 32
 def distinct_on_both_sides(
     columns: DataFrame, source_rows: DataFrame, lake_rows: DataFrame, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
-    """For each plain column of a published table, its exact values and estimated distinct values."""
+    """For each plain column of a published table, its values and estimated distinct values."""
     published = with_folder(plain(columns, rules)).join(
         lake_rows.select(*FOLDER).distinct(), FOLDER, "left_semi"
     )

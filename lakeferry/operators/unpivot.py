@@ -16,14 +16,13 @@ def numbered_values(
 ) -> tuple[DataFrame, DataFrame]:
     """``columns`` with a ``column_no``, and that number with each unbroken row's ``value``.
 
-    ``columns`` names the payload ``key`` of each, and shares ``table_keys`` with ``rows``. One number
+    ``columns`` has the payload ``key`` of each, and shares ``table_keys`` with ``rows``. One number
     is hashed, sorted and shuffled several times faster than the three names of a column.
     """
     details = [name for name in columns.columns if name not in table_keys]
     # Numbering comes after the only shuffle, so a task that runs again can't repeat a number.
-    numbered = columns.repartition(*table_keys).select(
-        *table_keys, F.struct(*details, F.monotonically_increasing_id().alias("column_no")).alias("one")
-    )
+    one = F.struct(*details, F.monotonically_increasing_id().alias("column_no")).alias("one")
+    numbered = columns.repartition(*table_keys).select(*table_keys, one)
     listed = numbered.groupBy(*table_keys).agg(F.expr("collect_list(one) AS held"))
     wanted = Lookup(
         listed.selectExpr("*", "held.key AS names", "held.column_no AS numbers"), table_keys

@@ -50,7 +50,9 @@ def screen(rows: DataFrame, keep_texts: bool = False) -> DataFrame:
 
 def with_outcome(screened: DataFrame) -> DataFrame:
     """Add ``outcome``: ``'accepted'``, or the row's gravest fault wherever that stands in it."""
-    gravest = " ".join(f"WHEN array_contains(faults.fault, '{name}') THEN '{name}'" for name in FAULTS)
+    gravest = " ".join(
+        f"WHEN array_contains(faults.fault, '{name}') THEN '{name}'" for name in FAULTS
+    )
     return screened.selectExpr(
         "*", f"CASE {gravest} ELSE coalesce(reason, 'accepted') END AS outcome"
     )
@@ -87,7 +89,7 @@ def contract_violations(
 
 
 def narrowing_losses(columns: DataFrame, source_rows: DataFrame) -> DataFrame:
-    """For each tinyint and float column, the valid values that the standard type map would damage."""
+    """For each tinyint and float column, the valid values that the standard map would damage."""
     narrowed = plain(columns.where("data_type IN ('tinyint', 'float')"))
     judged = checked("arrays_zip(checks.name, checks.narrow, texts, verdicts)")
     is_lost = "if(is_tinyint, size > 127, double(float(size)) <> size)"

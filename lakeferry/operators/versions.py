@@ -25,7 +25,7 @@ def key_conflicts(source_rows: DataFrame) -> DataFrame:
     """Per table, how far its keys can be trusted by a load that keeps one row for each.
 
     ``repeated_keys`` come more than once. Of these, ``changed_keys`` have different payloads, and
-    ``ambiguous_keys`` have different ones even at their newest time, so no rule picks the right one.
+    ``ambiguous_keys`` have different ones even at their newest time, so any choice is a guess.
     """
     versions = source_rows.selectExpr("*", "xxhash64(isnull(payload), payload) AS digest")
     # Flipping a digest's bits reverses its order, so these are the extremes at the newest time.

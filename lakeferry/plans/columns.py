@@ -28,7 +28,8 @@ def describe(columns: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
         types.target_type(rules.type_map).alias("target_type"),
         types.family().alias("family"),
     )
-    number = "if(family = 'decimal', int(split_part(btrim(target_type, 'decimal()'), ',', {})), NULL)"
+    piece = "split_part(btrim(target_type, 'decimal()'), ',', {})"
+    number = f"if(family = 'decimal', int({piece}), NULL)"
     return mapped.selectExpr(
         "*",
         f"{number.format(1)} AS target_precision",

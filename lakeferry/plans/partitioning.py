@@ -31,7 +31,7 @@ def validate_specs(specs: DataFrame, catalog: Catalog, rules: Rules = STANDARD_R
 
 
 def with_partitioning(tables: DataFrame, specs: DataFrame | None) -> DataFrame:
-    """Add ``partition_by`` to tables with ``columns``; it is empty unless their setting is usable."""
+    """Add ``partition_by`` to tables with ``columns``; it is empty without a usable setting."""
     none = "CAST(array() AS array<string>)"
     if specs is None:
         return tables.selectExpr("*", f"{none} AS partition_by")
@@ -119,7 +119,7 @@ def _with_columns(specs: DataFrame, columns: DataFrame, rules: Rules) -> DataFra
 
 
 def _judged(specs: DataFrame) -> DataFrame:
-    """Add ``pieces``, ``verdict`` and ``bad_piece`` to settings that carry their table's ``columns``."""
+    """Add ``pieces``, ``verdict`` and ``bad_piece`` to settings with their table's ``columns``."""
     return (
         specs.selectExpr("*", _PIECES, "coalesce(columns.target_name, array()) AS names")
         .selectExpr(

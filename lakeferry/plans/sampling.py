@@ -25,7 +25,7 @@ def sample_size(candidates: str, percent: str) -> Column:
 
 
 def sample_schemas(tables: DataFrame, percents: Sequence[int], seed: int) -> DataFrame:
-    """For each ``pct`` of ``percents`` the sampled schemas, with ``schema_rank`` and ``table_count``."""
+    """For each ``pct`` of ``percents`` the sampled schemas, with their rank and ``table_count``."""
     sampled = _at_each(_ranked_schemas(tables, seed), percents)
     return sampled.select("pct", "table_schema", "schema_rank", "table_count")
 

@@ -66,7 +66,7 @@ class TableSpec:
         return cls(schema, name, columns, tuple(partition_by))
 
     def typed_columns(self) -> list[str]:
-        """Expressions that turn ``texts``, an array of faultless values, into the target columns."""
+        """Expressions that turn ``texts``, an array of faultless values, into target columns."""
         return [
             f"{typed(f'texts[{place}]', column.target_type)} AS {quote(column.target_name)}"
             for place, column in enumerate(self.columns)

@@ -61,7 +61,7 @@ def split_points(
         F.struct(
             F.lit(name).alias("column_name"),
             F.expr(f"count({quote(name)}) AS value_count"),
-            F.expr(f"percentile_approx(bigint({quote(name)}), array({shares}), {accuracy}) AS cuts"),
+            F.expr(f"percentile_approx(bigint({quote(name)}), array({shares}), {accuracy}) cuts"),
         )
         for name in columns
     ]
@@ -98,7 +98,7 @@ def balanced_batches(catalog: Catalog, batches: int, opening_cost: int = 100) ->
         *TABLE,
         "weight",
         f"""coalesce(
-                get(array({", ".join(map(str, heavy_batches))}), int(least(place - 1, {len(heaviest)}))),
+                get(array({", ".join(map(str, heavy_batches))}), try_cast(place - 1 AS int)),
                 size(filter(array({", ".join(map(str, ends))}), cut -> cut <= reach - weight)) - 1
             ) AS batch_no""",
     )

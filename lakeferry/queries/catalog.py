@@ -8,8 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.filters import NameFilter
-from lakeferry.plans import columns, dependencies, discovery, increments, partitioning
-from lakeferry.plans import sampling, tables, workload
+from lakeferry.plans import (
+    columns,
+    dependencies,
+    discovery,
+    increments,
+    partitioning,
+    sampling,
+    tables,
+    workload,
+)
 from lakeferry.plans.settings import Selection
 from lakeferry.sources.export import Export
 
@@ -52,16 +60,17 @@ def discover_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_schemas(spark: SparkSession, folder: str) -> DataFrame:
-    """The schemas that each of :data:`SCHEMA_FILTERS` selects, to compare them before a run."""
+    """The schemas that each of eight filters selects, to compare them before a run."""
     schemas = discovery.schemas(Export(spark, folder).catalog)
-    return _passing(schemas, {name: rule.on("table_schema") for name, rule in SCHEMA_FILTERS.items()})
+    tests = {name: rule.on("table_schema") for name, rule in SCHEMA_FILTERS.items()}
+    return _passing(schemas, tests)
 
 
 def filter_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The tables outside ``dbo`` that each of :data:`TABLE_FILTERS` selects."""
+    """The tables outside dbo that each of five filters selects, by name, pattern or pair."""
     selection = Selection(schemas=NameFilter("<>", "dbo"))
-    predicates = {name: rule.on("table_name", "table_schema") for name, rule in TABLE_FILTERS.items()}
-    return _passing(selection.of_tables(Export(spark, folder).catalog.tables), predicates)
+    tests = {name: rule.on("table_name", "table_schema") for name, rule in TABLE_FILTERS.items()}
+    return _passing(selection.of_tables(Export(spark, folder).catalog.tables), tests)
 
 
 def catalog_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,8 +108,9 @@ def catalog_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_column_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Each column name under the default rule and under :data:`SNAKE_CASE_REPLACEMENTS`."""
-    return columns.compare_name_rules(Export(spark, folder).catalog.columns, SNAKE_CASE_REPLACEMENTS)
+    """Each column name under the default rule and under replacements that give snake case."""
+    catalog = Export(spark, folder).catalog
+    return columns.compare_name_rules(catalog.columns, SNAKE_CASE_REPLACEMENTS)
 
 
 def column_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,12 +141,13 @@ def validate_partition_specs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_schemas(spark: SparkSession, folder: str) -> DataFrame:
-    """The schemas that an integrity check would visit at each of :data:`SAMPLE_PERCENTS`."""
-    return sampling.sample_schemas(Export(spark, folder).catalog.tables, SAMPLE_PERCENTS, SAMPLE_SEED)
+    """The schemas that an integrity check would visit, at each of five percentages."""
+    entries = Export(spark, folder).catalog.tables
+    return sampling.sample_schemas(entries, SAMPLE_PERCENTS, SAMPLE_SEED)
 
 
 def sample_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The tables that an integrity check would count at each of :data:`SAMPLE_PERCENTS`."""
+    """The tables that an integrity check would count, at each of five percentages."""
     entries = Export(spark, folder).catalog.tables
     sample = sampling.sample_tables(entries, SAMPLE_PERCENTS, SAMPLE_SEED)
     return sample.withColumn("table_dir", F.lower("table_name"))
@@ -153,9 +164,10 @@ def load_order_waves(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dependency_closure(spark: SparkSession, folder: str) -> DataFrame:
-    """:data:`FIRST_TABLES_TO_MOVE` and all tables that they need in order to be usable."""
+    """The first tables to move, and all tables that they need in order to be usable."""
     catalog = Export(spark, folder).catalog
-    return dependencies.closure(catalog, catalog.objects.where(FIRST_TABLES_TO_MOVE.on("table_name")))
+    chosen = catalog.objects.where(FIRST_TABLES_TO_MOVE.on("table_name"))
+    return dependencies.closure(catalog, chosen)
 
 
 def migration_groups(spark: SparkSession, folder: str) -> DataFrame:

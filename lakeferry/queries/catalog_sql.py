@@ -127,7 +127,8 @@ SELECT table_schema, table_name,
            || CASE WHEN list_unique(pieces) = len(pieces) AND list_has_all(names, pieces)
                     AND len(pieces) < len(names)
                    THEN ' partitioned by ('
-                        || array_to_string(['`' || replace(p, '`', '``') || '`' FOR p IN pieces], ', ')
+                        || array_to_string(['`' || replace(p, '`', '``') || '`' FOR p IN pieces],
+                                           ', ')
                         || ')'
                    ELSE '' END
        END AS statement

@@ -60,7 +60,8 @@ def integrity_payload(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that were lost, left over or doubled in any published table."""
     export = Export(spark, folder)
-    return differing_keys(_published(export), export.table("source_rows"), export.table("lake_rows"))
+    sides = export.table("source_rows"), export.table("lake_rows")
+    return differing_keys(_published(export), *sides)
 
 
 def reconcile_content(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +102,8 @@ def mount_inventory(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_folders(spark: SparkSession, folder: str) -> DataFrame:
     """The published tables that the source no longer has. Nothing is deleted."""
     export = Export(spark, folder)
-    return inventory.orphan_folders(export.listing(), export.catalog.tables, export.table("lake_rows"))
+    lake_rows = export.table("lake_rows")
+    return inventory.orphan_folders(export.listing(), export.catalog.tables, lake_rows)
 
 
 def outdated_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,7 +71,9 @@ FROM schemas
 """
 
 RECONCILE_KEYS_SQL = f"""{TERMS},
-in_source AS (SELECT table_schema, table_name, row_key, count(*) AS s FROM source_rows GROUP BY ALL),
+in_source AS (
+    SELECT table_schema, table_name, row_key, count(*) AS s FROM source_rows GROUP BY ALL
+),
 in_lake AS (
     SELECT table_schema, table_name, row_key, count(*) AS d
     FROM lake_rows JOIN entries USING (schema_dir, table_dir) GROUP BY ALL
@@ -173,7 +175,8 @@ FROM contents GROUP BY schema_dir, table_dir
 
 ORPHAN_FOLDERS_SQL = f"""{TERMS}, {_FOLDER_CONTENTS}
 SELECT schema_dir, table_dir,
-       if(schema_dir IN (SELECT table_schema FROM info_tables), 'table_gone', 'schema_gone') AS reason,
+       if(schema_dir IN (SELECT table_schema FROM info_tables), 'table_gone', 'schema_gone')
+           AS reason,
        sum(size_bytes)::BIGINT AS total_bytes,
        (SELECT count(*) FROM lake_rows l
         WHERE l.schema_dir = c.schema_dir AND l.table_dir = c.table_dir) AS row_count

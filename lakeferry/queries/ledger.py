@@ -38,7 +38,7 @@ def snapshot_copy_partitioned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_copy_formats(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the ledger without its vouchers in each of :data:`PORTABLE_FORMATS`, and read it back."""
+    """Publish the ledger without its vouchers in four file formats, and read each copy back."""
     rows = Export(spark, folder).table("ledger_source").drop("voucher")
     table = TableSpec.like(rows, *_NAME)
 

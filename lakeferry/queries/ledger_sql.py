@@ -61,7 +61,8 @@ FROM distinct_rows GROUP BY fiscal_year, branch_code
 
 ROW_DIFF_SQL = f"""{_PAIRS}
 SELECT entry_id,
-       CASE WHEN NOT in_copy THEN 'missing' WHEN NOT in_source THEN 'extra' ELSE 'changed' END AS kind,
+       CASE WHEN NOT in_copy THEN 'missing' WHEN NOT in_source THEN 'extra'
+            ELSE 'changed' END AS kind,
        CASE WHEN kind = 'changed' THEN differing END AS changed_columns
 FROM pairs WHERE NOT (in_source AND in_copy AND differing = '')
 """
@@ -83,7 +84,8 @@ WITH unequal AS (
     UNION ALL (FROM ledger_copy EXCEPT ALL FROM ledger_source)
 ),
 ids AS (
-    SELECT *, entry_id IN (SELECT entry_id FROM unequal) AS differs, unnest([0, 1, 2, 3, 4]) AS level
+    SELECT *, entry_id IN (SELECT entry_id FROM unequal) AS differs,
+           unnest([0, 1, 2, 3, 4]) AS level
     FROM (SELECT entry_id, true AS in_source FROM ledger_source
           UNION ALL SELECT entry_id, false FROM ledger_copy)
 )

@@ -42,7 +42,7 @@ def migrate_database(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def migrate_lossless_database(spark: SparkSession, folder: str) -> DataFrame:
-    """Migrate the head-office schemas with all columns, the lossless types and no trust in statistics."""
+    """Migrate the head-office schemas whole: all columns, lossless types, and empty tables too."""
     export = Export(spark, folder)
     return Migration(
         export,
@@ -87,9 +87,11 @@ def replicate_all_schemas(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def migrate_typed_database(spark: SparkSession, folder: str) -> DataFrame:
-    """Migrate :data:`TYPED_DATABASE`, and report on each column. Nested ones are left out."""
+    """Migrate a database of typed files, and report on each column. Nested ones are left out."""
     path = Export(spark, folder).path
-    paths = {schema: {name: path(name) for name in names} for schema, names in TYPED_DATABASE.items()}
+    paths = {
+        schema: {name: path(name) for name in names} for schema, names in TYPED_DATABASE.items()
+    }
     source = FileTables(spark, paths)
     rules = Rules(type_map=SPARK_TYPES, skip_empty=False, drop_opaque=True)
     migration = Migration(source, new_folder(spark, "mount"), rules=rules)

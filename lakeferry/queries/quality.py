@@ -20,7 +20,7 @@ from lakeferry.sources.export import Export
 
 
 def conform_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The largest table, ``Ventas.Movimientos``, with the names and types that the catalog gives."""
+    """The largest table, Ventas.Movimientos, with the names and types that the catalog gives."""
     export = Export(spark, folder)
     rows = export.spread_table("source_rows")
     return validation.conform(export.catalog.columns, rows, "Ventas", "Movimientos", ["row_key"])
@@ -29,7 +29,8 @@ def conform_table(spark: SparkSession, folder: str) -> DataFrame:
 def contract_violations(spark: SparkSession, folder: str) -> DataFrame:
     """For every column, the values that its target type or not-null constraint would refuse."""
     export = Export(spark, folder)
-    return validation.contract_violations(export.catalog.columns, export.spread_table("source_rows"))
+    rows = export.spread_table("source_rows")
+    return validation.contract_violations(export.catalog.columns, rows)
 
 
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,7 +86,8 @@ GROUP BY table_schema, table_name, stated_rows HAVING count(row_key) <> stated_r
 
 PARTITION_SKEW_PREVIEW_SQL = f"""{TERMS},
 pieces AS (
-    SELECT table_schema, table_name, trim(unnest(string_split(partition_columns, ',')), ' ') AS piece
+    SELECT table_schema, table_name,
+           trim(unnest(string_split(partition_columns, ',')), ' ') AS piece
     FROM partition_specs
 ),
 unambiguous AS (
@@ -121,7 +122,8 @@ placed AS (
     SELECT *, (row_key - lo) // width AS place
     FROM source_rows JOIN extents USING (table_schema, table_name)
 )
-SELECT table_schema, table_name, place::INT AS range_no, (lo + place * width)::BIGINT AS lower_bound,
+SELECT table_schema, table_name, place::INT AS range_no,
+       (lo + place * width)::BIGINT AS lower_bound,
        least(lo + place * width + width - 1, hi)::BIGINT AS upper_bound, count(*) AS row_count
 FROM placed GROUP BY ALL
 """

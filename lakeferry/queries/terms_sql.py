@@ -20,7 +20,8 @@ def _decoded(table: str) -> str:
                  AND list_unique(json_keys(document)) = len(json_keys(document))
                  AND list_has_all(['VARCHAR', 'NULL'], json_type(document, '$.*'))
                 THEN CAST(document AS MAP(VARCHAR, VARCHAR)) END AS fields
-    FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS document FROM {table})"""
+    FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS document
+          FROM {table})"""
 
 
 HEAD_OFFICE = "table_schema IN ('Ventas', 'Contabilidad', 'almacen', 'RRHH', 'dbo')"

@@ -62,7 +62,7 @@ class FileFormat:
         return writer.partitionBy(*partition_by) if partition_by else writer
 
     def read(self, spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-        """Read a table. A ``schema`` restores the column order and keeps ``'007'`` from becoming 7."""
+        """Read a table. A ``schema`` restores the column order and keeps ``'007'`` as text."""
         reader = spark.read.format(self.name).options(**self.options)
         if schema is None:
             return reader.load(path)
@@ -91,7 +91,7 @@ def resolve_format(spark: SparkSession, name: str = DEFAULT_FORMAT) -> FileForma
 
 
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Arrange rows for a partitioned write: few files per folder, and a huge folder in many tasks."""
+    """Arrange rows for a partitioned write: few files per folder, many tasks for a huge one."""
     if not partition_by:
         return rows
     return rows.hint("rebalance", *map(quote, partition_by))

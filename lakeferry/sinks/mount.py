@@ -87,7 +87,7 @@ class Mount:
         return list_directory(self.spark, self.root)
 
     def contents(self) -> DataFrame:
-        """Each finished ``folder`` below the mount, with the rows and columns read from it alone."""
+        """Each finished ``folder`` of the mount, with the rows and columns read from it alone."""
 
         def measure(*folders: str) -> list[tuple]:
             schema, table = map(name_of_folder, folders)

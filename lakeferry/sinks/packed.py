@@ -73,7 +73,7 @@ class PackedStore:
         Rejected rows go to a shelf of their own in the same pass, with their payload and reason.
         """
         arrays = [
-            f"if(reason IS NULL, transform(places.{name}, place -> {_packed(name)}), NULL) AS {name}"
+            f"nvl2(reason, NULL, transform(places.{name}, place -> {_packed(name)})) AS {name}"
             for name in ARRAYS
         ]
         rows = screened.selectExpr(
@@ -106,7 +106,7 @@ class PackedStore:
         return self._rows().where(F.col("shelf") == _REJECTED_SHELF).select("rejected.*")
 
     def figures(self) -> DataFrame:
-        """Each filled table's ``written_count``, non-null ``value_count`` and ``rejected_count``."""
+        """Each table's ``written_count``, non-null ``value_count`` and ``rejected_count``."""
         filled = " + ".join(f"array_size(array_compact({name}))" for name in ARRAYS)
         return self._rows().groupBy(*TABLE).agg(
             F.expr(f"count_if(shelf <> {_REJECTED_SHELF}) AS written_count"),
@@ -118,7 +118,8 @@ class PackedStore:
         arrays = ", ".join(f"{name} array<{element}>" for name, (element, _) in ARRAYS.items())
         rejected = ", ".join(f"{name}: {kind}" for name, kind in REJECTED_COLUMNS.items())
         return self.spark.read.schema(
-            f"table_schema string, table_name string, {arrays}, rejected struct<{rejected}>, shelf bigint"
+            f"""table_schema string, table_name string, {arrays}, rejected struct<{rejected}>,
+                shelf bigint"""
         ).parquet(self._rows_path)
 
 

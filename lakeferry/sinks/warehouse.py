@@ -132,7 +132,7 @@ class Warehouse:
         return TableSpec.like(rows, schema, table, [name for name in again if name in rows.columns])
 
     def reset(self, schemas: Iterable[str], confirmed: bool = False) -> None:
-        """Drop schemas with all their tables, but only if ``confirmed``. Missing ones are ignored."""
+        """Drop those ``schemas`` that exist, with all their tables, but only if ``confirmed``."""
         if not confirmed:
             logger.warning("Reset isn't confirmed; nothing was dropped")
             return
@@ -168,13 +168,16 @@ class Warehouse:
     def _find_schema(self, schema: str) -> str | None:
         with self._schema_lock:
             if schema not in self._known_schemas:
-                catalog = self.spark.catalog
                 for name in self._schema_names(schema):
-                    if catalog.databaseExists(quote(name)):
-                        if catalog.getDatabase(quote(name)).description == self._schema_folder(schema):
-                            self._known_schemas[schema] = name
+                    if self._recorded_folder(name) == self._schema_folder(schema):
+                        self._known_schemas[schema] = name
             return self._known_schemas.get(schema)
 
+    def _recorded_folder(self, name: str) -> str | None:
+        if not self.spark.catalog.databaseExists(quote(name)):
+            return None
+        return self.spark.catalog.getDatabase(quote(name)).description
+
     def _existing_schema(self, schema: str) -> str:
         if name := self._find_schema(schema):
             return name

@@ -1 +1 @@
-"""Where catalogs and rows come from: a JDBC database, a text export, typed files, a lake listing."""
+"""Where catalogs and rows come from: a JDBC database, an export, typed files, a lake listing."""

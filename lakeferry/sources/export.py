@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from lakeferry.keys import TABLE
 from lakeferry.operators import counts
 from lakeferry.operators.validation import screen
-from lakeferry.plans.specs import TableSpec
 from lakeferry.plans.tables import Plan
 from lakeferry.runtime import files
 from lakeferry.runtime.fanout import to_frame
@@ -54,13 +53,13 @@ _REJECTED = -1
 
 @dataclass(frozen=True)
 class ExportedLake:
-    """A destination known from a dump of its rows and, if there is one, a listing of its folders."""
+    """A destination known from a dump of its rows and, optionally, a listing of its folders."""
 
     rows: DataFrame
     listing: Listing | None = None
 
     def with_destination_count(self, tables: DataFrame) -> DataFrame:
-        """Add ``destination_count``: each table's lake rows, or null if the listing lacks its folder."""
+        """Add ``destination_count``: each table's lake rows, or null if its folder isn't listed."""
         counted = counts.with_lake_count(tables, self.rows)
         if self.listing is None:
             return counted

@@ -13,7 +13,8 @@ from lakeferry.functions.names import NAMELESS_FOLDER
 from lakeferry.runtime import files
 from lakeferry.runtime.scratch import checkpoint
 
-LISTING_SCHEMA = "entry_path string, entry_name string, size_bytes bigint, modified_at timestamp_ntz"
+LISTING_SCHEMA = """
+    entry_path string, entry_name string, size_bytes bigint, modified_at timestamp_ntz"""
 FINISHED_MARKER = "_SUCCESS"
 
 
@@ -30,7 +31,7 @@ class Listing:
 
     def table_folder(self) -> Column:
         """The folder of each row's table: ``<mount>/<schema>/<lower-cased table>/``."""
-        return F.concat(F.lit(self.mount), F.expr("table_schema || '/' || lower(table_name) || '/'"))
+        return F.concat(self.schema_folder(), F.expr("lower(table_name) || '/'"))
 
     def marker(self) -> Column:
         """The file that says that each row's table is completely written."""

@@ -45,7 +45,7 @@ class AppendCopy(StreamJob):
 
     def result(self) -> DataFrame:
         """The table, with its columns in the stream's order."""
-        return self.stored("table", self._schema.toDDL()).selectExpr(*map(quote, self._schema.names))
+        return self.stored("table", self._schema.toDDL()).select(*map(quote, self._schema.names))
 
 
 class RowRouter(StreamJob):

@@ -17,13 +17,14 @@ from lakeferry.streaming.base import StreamJob
 
 
 class CopyProgress(StreamJob):
-    """Count the lake rows of each table as they land, against the rows that the source announces."""
+    """Count each table's lake rows as they land, against the rows that the source announces."""
+
+    _LOADED = "schema_dir string, table_dir string, loaded_count bigint, last_loaded timestamp_ntz"
 
     def __init__(self, spark: SparkSession, folder: str, catalog: Catalog):
         super().__init__(spark, folder)
-        schema = "schema_dir string, table_dir string, loaded_count bigint, last_loaded timestamp_ntz"
         self._catalog = catalog
-        self._loaded = VersionedTable(spark, self.path("loaded"), schema)
+        self._loaded = VersionedTable(spark, self.path("loaded"), self._LOADED)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Keep the running counts in stream state, and store those that a batch changed."""
@@ -69,9 +70,11 @@ class LoadThroughput(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "schema_dir string, hour_start timestamp_ntz, row_count bigint, {}, payload_bytes bigint"
-        self._by_table = VersionedTable(spark, self.path("by_table"), schema.format("table_dir string"))
-        self._by_hour = VersionedTable(spark, self.path("by_hour"), schema.format("table_count bigint"))
+        rows = "schema_dir string, hour_start timestamp_ntz, row_count bigint"
+        by_table = f"{rows}, table_dir string, payload_bytes bigint"
+        by_hour = f"{rows}, table_count bigint, payload_bytes bigint"
+        self._by_table = VersionedTable(spark, self.path("by_table"), by_table)
+        self._by_hour = VersionedTable(spark, self.path("by_hour"), by_hour)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Add each batch to the figures."""

@@ -74,7 +74,9 @@ PARTITION_SPECS = [
     ("Nadie", "Nada", None),
     *[
         (f"suc_a_{n % 4}", f"Tabla{n}", text)
-        for n, text in enumerate([None, "", "  ", ",", "id,", "Id", "id,id", "nota,id", "\tid", "nota"])
+        for n, text in enumerate(
+            [None, "", "  ", ",", "id,", "Id", "id,id", "nota,id", "\tid", "nota"]
+        )
     ],
 ]
 

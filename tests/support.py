@@ -56,7 +56,7 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert result.columns == columns
     surplus = connection.execute("FROM found EXCEPT ALL FROM stated_result").fetchall()
     lacking = connection.execute("FROM stated_result EXCEPT ALL FROM found").fetchall()
-    assert not surplus and not lacking, f"surplus {surplus[:3]!s:.900}, lacking {lacking[:3]!s:.900}"
+    assert not surplus + lacking, f"surplus {surplus[:3]!s:.900}, lacking {lacking[:3]!s:.900}"
 
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:

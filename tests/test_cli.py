@@ -35,7 +35,7 @@ password_variable = "MADE_UP_PASSWORD"
 
 
 def job_file(folder: Path, source: str, rest: str = "") -> str:
-    places = "".join(f'{name} = "{folder / name}"\n' for name in ("mount", "warehouse", "quarantine"))
+    places = "".join(f'{key} = "{folder / key}"\n' for key in ("mount", "warehouse", "quarantine"))
     (folder / "job.toml").write_text(f"{places}[source]\n{source}\n{rest}")
     return str(folder / "job.toml")
 

@@ -69,9 +69,11 @@ def test_missing_keys_are_all_true_and_nearly_complete(spark, folder):
         SELECT table_schema, table_name, s.row_key, count(*) FROM source_rows s
         SEMI JOIN lake_rows t ON t.schema_dir = table_schema AND t.table_dir = lower(table_name)
         ANTI JOIN lake_rows l
-          ON l.schema_dir = table_schema AND l.table_dir = lower(table_name) AND l.row_key = s.row_key
+          ON l.schema_dir = table_schema AND l.table_dir = lower(table_name)
+         AND l.row_key = s.row_key
         GROUP BY ALL"""
-    found, expected = bag(integrity.approx_missing_keys(spark, folder)), bag(sql_rows(folder, exact))
+    found = bag(integrity.approx_missing_keys(spark, folder))
+    expected = bag(sql_rows(folder, exact))
     assert found <= expected
     assert len(found) >= 0.97 * len(expected) > 0
 
@@ -104,7 +106,8 @@ def test_the_row_audit_is_an_exact_and_fair_tenth(spark, folder):
 
 def test_copy_batches_are_balanced(spark, folder):
     found = catalog.balanced_copy_batches(spark, folder).collect()
-    weights = f"{TERMS} SELECT table_schema, table_name, 100 + coalesce(stated_rows, 0) FROM entries"
+    weights = f"""{TERMS}
+        SELECT table_schema, table_name, 100 + coalesce(stated_rows, 0) FROM entries"""
     assert bag(row[:3] for row in found) == bag(sql_rows(folder, weights))
     assert_balanced(found, 16)
 
@@ -166,7 +169,8 @@ def test_renames_are_told_from_new_columns_by_their_values(spark, tmp_path):
         source = {"Precio": price, "Costo": cost, "Fax2": phone, "Activo": chance.choice("01")}
         lake = {"costo_2": price, "precio_2": cost, "fax": fax, "borrado": chance.choice("01")}
         source_rows.append((key, "s", "T", None, json.dumps(source)))
-        lake_rows += [(key, "s", "t", "f", None, datetime(2024, 1, 1), json.dumps(lake))] * (key % 3)
+        published = (key, "s", "t", "f", None, datetime(2024, 1, 1), json.dumps(lake))
+        lake_rows += [published] * (key % 3)
     folder = write_export(
         tmp_path,
         info_columns=[("s", "T", name, 1, "int", "YES", None, None, None) for name in source],

@@ -38,17 +38,18 @@ def empty_folder(spark, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", STATED_RESULTS)
-def test_on_a_realistic_export(spark, sample_folder, name):
-    assert_matches_sql(QUERIES[name](spark, sample_folder), STATED_RESULTS[name], sample_folder)
+def test_under_default_settings(spark, folder, name):
+    assert_matches_sql(QUERIES[name](spark, folder), STATED_RESULTS[name], folder)
 
 
-@pytest.mark.parametrize("settings", [{}, OTHER_CLUSTER], ids=["defaults", "other_cluster"])
+@pytest.mark.thorough
 @pytest.mark.parametrize("name", STATED_RESULTS)
-def test_on_an_awkward_export(spark, odd_folder, name, settings):
-    with configured(spark, settings):
+def test_under_other_settings(spark, odd_folder, name):
+    with configured(spark, OTHER_CLUSTER):
         assert_matches_sql(QUERIES[name](spark, odd_folder), STATED_RESULTS[name], odd_folder)
 
 
+@pytest.mark.thorough
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in ABOUT_NAMED_TABLES])
 def test_on_an_empty_export_only_grand_totals_remain(spark, empty_folder, name):
     has_grand_total = name in ("reconcile_totals", "integrity_report")

@@ -130,7 +130,8 @@ def test_control_totals(spark, folder):
 
 
 def test_mismatches_can_be_grouped_by_a_text_column(spark):
-    source = to_frame(spark, [(1, "north", "a"), (2, "south", "b")], "id int, area string, v string")
+    rows = [(1, "north", "a"), (2, "south", "b")]
+    source = to_frame(spark, rows, "id int, area string, v string")
     copy = source.replace("b", "b ")
     found = diff.column_mismatches(source, copy, "id", by="area").where("column_name = 'v'")
     assert by_key(found, "area", "changed_count") == {"north": 0, "south": 1}

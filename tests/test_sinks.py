@@ -76,7 +76,7 @@ def test_tables_outlive_a_catalog_that_forgets_them(spark, warehouse, rows):
     assert bag(table.in_order(later.read("kept", "t"))) == bag([(1, 7, 2)] * 2)
 
 
-def test_publishing_keeps_names_and_partitions_and_doubles_nothing(spark, warehouse, rows, tmp_path):
+def test_publishing_twice_keeps_names_partitions_and_rows(spark, warehouse, rows, tmp_path):
     for name in [("A/b", "Guías 1", ["p"]), ("A/b", "Plain"), ("other", "t")]:
         warehouse.load(TableSpec.like(rows, *name), rows)
     for root in (f"{tmp_path}/lake/", f"{tmp_path}/lake"):
