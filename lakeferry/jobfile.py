@@ -55,12 +55,14 @@ def _source(spark: SparkSession, section: Section) -> Source:
     if "tables" in section:
         _expect(section, "[source]", "tables", "format")
         return FileTables(spark, section["tables"], section.get("format", "parquet"))
-    _expect(section, "[source]", "host port database user password_variable", "options")
+    login, tuning = "host port database user password_variable", "rows_per_range max_ranges"
+    _expect(section, "[source]", login, f"options {tuning}")
     settings = dict(section)
+    limits = {name: settings.pop(name) for name in tuning.split() if name in settings}
     variable = settings.pop("password_variable")
     if variable not in os.environ:
         raise JobFileError(f"the environment variable {variable} must hold the password")
-    return JdbcDatabase(spark, Connection(password=os.environ[variable], **settings))
+    return JdbcDatabase(spark, Connection(password=os.environ[variable], **settings), **limits)
 
 
 def _selection(section: Section) -> Selection:

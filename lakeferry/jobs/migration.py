@@ -16,7 +16,7 @@ from lakeferry.plans.specs import TableSpec
 from lakeferry.plans.tables import Plan, plan_tables
 from lakeferry.runtime.fanout import gather, per_table, run_concurrently
 from lakeferry.runtime.scratch import materialize, materialize_observed
-from lakeferry.sinks.formats import DEFAULT_FORMAT
+from lakeferry.sinks.formats import DEFAULT_FORMAT, fits_folders
 from lakeferry.sinks.mount import Mount
 from lakeferry.sinks.quarantine import Quarantine
 from lakeferry.sinks.warehouse import Warehouse
@@ -125,8 +125,8 @@ class Migration:
         with self.source.extract(plan, quarantine) as rows_of:
 
             def copy(table: TableSpec) -> TableSpec:
-                self.warehouse.load(table, rows_of(table))
-                self.mount.publish(table, self.warehouse.read(*table.key))
+                stored = _load(self.warehouse, table, rows_of(table))
+                self.mount.publish(stored, self.warehouse.read(*table.key))
                 return table
 
             for table in run_concurrently(self.spark, copy, plan.specs()):
@@ -176,7 +176,7 @@ def replicate(
     with source.extract(plan, quarantine) as rows_of:
 
         def load(table: TableSpec) -> list[tuple]:
-            warehouse.load(table, rows_of(table))
+            _load(warehouse, table, rows_of(table))
             stored = warehouse.read(*table.key)
             return [(*table.key, *column) for column in _filled_columns(stored)]
 
@@ -206,6 +206,15 @@ def published_nulls(mount: Mount, tables: DataFrame) -> DataFrame:
     return per_table(tables, count_nulls, "target_name string", "null_count bigint")
 
 
+def _load(warehouse: Warehouse, table: TableSpec, rows: DataFrame) -> TableSpec:
+    """Load a table, unpartitioned if its values can't name folders, and return it as stored."""
+    if not fits_folders(rows, table.partition_by):
+        logger.warning("%s.%s can't be partitioned by %s", *table.key, table.partition_by)
+        table = replace(table, partition_by=())
+    warehouse.load(table, rows)
+    return table
+
+
 def _filled_columns(rows: DataFrame) -> list[tuple[str, str, int, int]]:
     filled = [
         f"count_if(octet_length({quote(name)}) > 0)"

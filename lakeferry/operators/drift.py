@@ -14,6 +14,7 @@ from lakeferry.plans.settings import STANDARD_RULES, Rules
 from lakeferry.runtime.joins import Lookup
 from lakeferry.runtime.scratch import materialize
 
+NAME_START = 3
 NAME_WEIGHT = 0.3
 LEAST_RENAME_SCORE = 0.55
 
@@ -69,11 +70,7 @@ def match_renames(
     scored = (
         _agreeing_pairs(_drifted_values(changes, source_rows, lake_rows))
         .join(added, [*TABLE, "column_name"])
-        .selectExpr(
-            "*",
-            """1 - levenshtein(lower(target_name), lower(published_name))
-                 / greatest(length(target_name), length(published_name)) AS name_likeness""",
-        )
+        .withColumn("name_likeness", _likeness("lower(target_name)", "lower(published_name)"))
         .selectExpr(
             "*",
             f"{1 - NAME_WEIGHT}D * value_agreement + {NAME_WEIGHT}D * name_likeness AS score",
@@ -97,6 +94,13 @@ def match_renames(
     )
 
 
+def _likeness(one: str, other: str) -> Column:
+    """From 0 to 1, by edit distance. A shared start halves that, as names get abbreviated."""
+    distance = f"levenshtein({one}, {other}) / greatest(length({one}), length({other}))"
+    shares_start = f"left({one}, {NAME_START}) = left({other}, {NAME_START})"
+    return F.expr(f"1 - {distance} / if({shares_start}, 2, 1)")
+
+
 def _drifted_values(changes: DataFrame, source_rows: DataFrame, lake_rows: DataFrame) -> DataFrame:
     """Per key that both sides have, the ``added`` source values and ``dropped`` lake values.
 

@@ -23,6 +23,8 @@ logger = logging.getLogger(__name__)
 HELD_OUT_EVERY = 5
 LEAST_TRAINING_TABLES = 5
 RIDGE_PENALTY = 0.01
+REWEIGHTED_FITS = 2
+ORDINARY_LOG_ERROR = 0.05
 
 # First guesses, which the model corrects: the bytes of a value by family, and of an empty file.
 VALUE_BYTES = dict.fromkeys(FAMILIES, 8) | {"text": 16, "varbinary": 16, "date": 4, "bit": 1}
@@ -33,14 +35,18 @@ def forecast_sizes(catalog: Catalog, listing: Listing) -> DataFrame:
     """Each table with stated rows, its ``role``, ``actual_bytes`` if known and ``predicted_bytes``.
 
     Finished folders teach the model, except for a fifth of them on which its error is logged. The
-    fit is linear in logarithms, so a table of ten rows weighs as much as one of ten billion, and a
-    stale row count can't drag it far.
+    fit is linear in logarithms, so a table of ten rows weighs as much as one of ten billion. It is
+    repeated with less weight on the tables that it missed, whose stated rows are mostly stale.
     """
     examples, seen = materialize_observed(
         _examples(catalog, listing), training=F.expr("count_if(role = 'train')")
     )
     if seen["training"] >= LEAST_TRAINING_TABLES:
-        correction = _fitted_correction(examples.where("role = 'train'"))
+        training = examples.where("role = 'train'")
+        correction = _fitted_correction(training, F.lit(1.0))
+        for _ in range(REWEIGHTED_FITS):
+            miss = F.greatest(F.abs(F.col("label") - correction), F.lit(ORDINARY_LOG_ERROR))
+            correction = _fitted_correction(training, ORDINARY_LOG_ERROR / miss)
     else:
         correction = F.lit(0.0)
     predicted = (F.col("guess") * F.exp(correction)).alias("predicted_bytes")
@@ -59,14 +65,16 @@ def held_out_error(forecast: DataFrame) -> tuple[float | None, int]:
 def _examples(catalog: Catalog, listing: Listing) -> DataFrame:
     width = " ".join(f"WHEN '{family}' THEN {size}" for family, size in VALUE_BYTES.items())
     layouts = plain(catalog.columns).groupBy(*TABLE).agg(
+        F.expr("count(*) AS column_count"),
         F.expr(f"sum(CASE family {width} END) AS row_bytes"),
         *[F.expr(f"avg(int(family = '{family}')) AS {family}_share") for family in FAMILIES],
     )
     sizes = table_folders(listing).where("is_finished AND data_bytes > 0")
     stated = catalog.statistics.where("stated_rows > 0").join(catalog.tables, TABLE, "left_semi")
     small, large = FILE_OVERHEADS
-    # Column types matter as far as the data outweighs the file's fixed overhead.
-    features = [f"ln(guess / ({large} + data))", "data / guess"]
+    features = [f"ln(guess / ({large} + data))", "data / guess", f"data / ({large} + data)"]
+    # The number of columns matters while the file's overhead outweighs its data; then their types.
+    features.append(f"ln(1 + column_count) * {large} / ({large} + data)")
     features += [f"{family}_share * data / ({large} + data)" for family in FAMILIES]
     return (
         with_folder(stated.join(layouts, TABLE, "left").fillna(0))
@@ -80,17 +88,19 @@ def _examples(catalog: Catalog, listing: Listing) -> DataFrame:
                      ELSE 'train' END AS role""",
             "actual_bytes",
             "guess",
+            "ln(actual_bytes / guess) AS label",
             f"array({', '.join(features)}) AS features",
         )
     )
 
 
-def _fitted_correction(training: DataFrame) -> Column:
+def _fitted_correction(training: DataFrame, importance: Column) -> Column:
     """The learned logarithm of ``actual_bytes / guess``, as an expression over ``features``."""
     labelled = training.select(
-        array_to_vector("features").alias("features"), F.expr("ln(actual_bytes / guess) AS label")
+        array_to_vector("features").alias("features"), "label", importance.alias("importance")
     )
-    model = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(labelled)
+    regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, weightCol="importance")
+    model = regression.fit(labelled)
     # Six decimals hide the last bits, which depend on the order in which tasks finish.
     weights = enumerate(model.coefficients)
     terms = [f"{weight:.6f}D * features[{place}]" for place, weight in weights]

@@ -40,28 +40,30 @@ def contract(edges: DataFrame, components: Lookup) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each linked ``node`` with the least node of its ``component``, ignoring directions.
 
-    In each pass every node merges into its best-ranked neighbour, so the graph shrinks by a
-    constant share however long its chains are (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", ICDE 2020).
+    A node takes the least component known to its neighbours or to the node that it points to, and
+    hands that on to the node that it pointed to before. These two shortcuts, after Shiloach and
+    Vishkin (1982), settle a chain of a million nodes in about forty passes.
     """
-    merges = []
-    edges, remaining = _stored(edges)
-    while remaining or not merges:
-        best = F.expr("least(xxhash64(tail), min(xxhash64(head))) AS component")
-        chosen = _both_ways(edges).groupBy("tail").agg(best).withColumnRenamed("tail", "node")
-        merged = Lookup(chosen, ["node"])
-        merges.append(merged.facts)
-        edges, remaining = _stored(contract(edges, merged))
-    labels = None
-    for number, merged in reversed(list(enumerate(merges))):
-        own = f"struct({number} AS last_pass, component)"
-        if labels is None:
-            labels = merged.selectExpr("node", f"{own} AS label")
-        else:
-            later = labels.withColumnRenamed("node", "component")
-            joined = merged.join(later, "component", "left")
-            labels = joined.selectExpr("node", f"coalesce(label, {own}) AS label")
-    return _named_by_least(labels)
+    neighbours = _both_ways(materialize(edges)).selectExpr("tail AS node", "head AS component")
+
+    def ask(state: DataFrame) -> DataFrame:
+        answers = state.selectExpr("node AS component", "component AS answer")
+        heard = neighbours.union(state.select("node", "component")).join(answers, "component")
+        return (
+            heard.selectExpr("node", "answer", "NULL AS before")
+            .union(state.selectExpr("former", "component", "NULL"))
+            .union(state.select("node", "component", "component"))
+            .groupBy("node")
+            .agg(
+                F.expr("min(answer) AS component"),
+                F.expr("min(before) AS former"),
+                F.expr("min(answer) < min(before) AS changed"),
+            )
+        )
+
+    nearest = F.expr("least(node, min(component)) AS component")
+    first = neighbours.groupBy("node").agg(nearest, F.expr("node AS former"))
+    return _until_settled(first, ask).drop("former")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:

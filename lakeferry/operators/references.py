@@ -21,6 +21,7 @@ from lakeferry.runtime.joins import Lookup
 from lakeferry.runtime.scratch import materialize
 from lakeferry.sources.catalog import Catalog
 
+# As long as a table has columns and foreign keys of its own, which the source database limits.
 _ROLES = "collect_list(struct(key, target_no, link_no)) AS roles"
 
 

@@ -267,3 +267,8 @@ SELECT object_id, group_id, count(*) OVER whole AS group_tables,
 FROM members JOIN sys_tables USING (object_id) LEFT JOIN stated USING (object_id)
 WINDOW whole AS (PARTITION BY group_id)
 """
+
+TABLE_WEIGHTS = f"""{TERMS}
+SELECT table_schema, table_name, 100 + coalesce(stated_rows, 0) AS weight FROM entries
+"""
+"""What ``balanced_copy_batches`` spreads over its batches."""

@@ -217,3 +217,40 @@ UNION ALL
 SELECT table_schema, table_name, target_name, 'dropped', count(v)
 FROM published ANTI JOIN described USING (table_schema, table_name, target_name) GROUP BY ALL
 """
+
+EXACT_DISTINCT_COUNTS = f"""{TERMS},
+in_source AS (
+    SELECT table_schema, table_name, column_name, count(v) AS n, count(DISTINCT v) AS d
+    FROM cells GROUP BY ALL
+)
+SELECT table_schema, table_name, column_name, coalesce(n, 0), count(fields[target_name]),
+       coalesce(d, 0), count(DISTINCT fields[target_name])
+FROM described LEFT JOIN in_source USING (table_schema, table_name, column_name)
+JOIN lake_decoded ON schema_dir = table_schema AND table_dir = lower(table_name)
+WHERE is_plain GROUP BY ALL
+"""
+"""What ``approx_distinct_reconcile`` estimates."""
+
+TRULY_MISSING_KEYS = """
+SELECT table_schema, table_name, s.row_key, count(*) FROM source_rows s
+SEMI JOIN lake_rows t ON t.schema_dir = table_schema AND t.table_dir = lower(table_name)
+ANTI JOIN lake_rows l
+  ON l.schema_dir = table_schema AND l.table_dir = lower(table_name) AND l.row_key = s.row_key
+GROUP BY ALL
+"""
+"""What ``approx_missing_keys`` finds nearly all of."""
+
+KNOWN_SIZES = f"""{TERMS}, {_FOLDER_CONTENTS},
+sizes AS (
+    SELECT table_schema, table_name, object_id,
+           nullif(sum(size_bytes) FILTER (is_data AND is_marked), 0) AS actual_bytes
+    FROM entries JOIN objects USING (table_schema, table_name)
+    LEFT JOIN contents USING (schema_dir, table_dir) WHERE stated_rows > 0 GROUP BY ALL
+)
+SELECT table_schema, table_name,
+       CASE WHEN actual_bytes IS NULL THEN 'predict' WHEN object_id % 5 = 0 THEN 'test'
+            ELSE 'train' END AS role,
+       actual_bytes
+FROM sizes
+"""
+"""The result of ``forecast_published_size`` without its predictions."""

@@ -81,16 +81,20 @@ def column_mismatch_summary(spark: SparkSession, folder: str) -> DataFrame:
 def table_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     """Control totals and a content digest per year, for each side on its own."""
     totals = {
-        "id_count": F.count_distinct(KEY),
         "amount_sum": F.expr("sum(CAST(amount AS decimal(38,2)))"),
         "first_modified": F.min("modified_at"),
         "last_modified": F.max("modified_at"),
     }
-    source, copy = (
-        diff.fingerprint(rows, ["fiscal_year"], totals).select(F.lit(side).alias("side"), "*")
-        for side, rows in zip(("source", "copy"), _sides(spark, folder), strict=True)
-    )
-    return source.unionByName(copy)
+
+    def of_side(side: str, rows: DataFrame) -> DataFrame:
+        # Counted apart, or every id would carry all the other totals through its shuffle.
+        ids = rows.groupBy("fiscal_year").agg(F.count_distinct(KEY).alias("id_count"))
+        figures = diff.fingerprint(rows, ["fiscal_year"], totals).join(ids, "fiscal_year")
+        columns = ["fiscal_year", "row_count", "id_count", *totals, "null_values", "digest"]
+        return figures.select(F.lit(side).alias("side"), *columns)
+
+    source, copy = _sides(spark, folder)
+    return of_side("source", source).unionByName(of_side("copy", copy))
 
 
 def locate_mismatch_ranges(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.functions.filters import NameFilter
@@ -113,9 +115,9 @@ def migrate_typed_database(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consistent_live_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Copy all tables as of the newest change that the export holds when the run starts."""
+    """Copy all tables as they were a day before the newest change, when writes had settled."""
     target = VersionedTable(spark, new_folder(spark, "snapshot"), SNAPSHOT_SCHEMA)
-    return snapshot_as_of(Export(spark, folder), target)
+    return snapshot_as_of(Export(spark, folder), target, settling_time=timedelta(days=1))
 
 
 def _head_office_migration(export: Export) -> Migration:

@@ -95,9 +95,12 @@ MIGRATE_TYPED_DATABASE_SQL = "UNION ALL".join(
 )
 
 CONSISTENT_LIVE_SNAPSHOT_SQL = """
-SELECT table_schema, table_name, (SELECT max(modified_at) FROM source_rows) AS snapshot_at,
-       count(DISTINCT row_key) AS row_count, count(row_key) - row_count AS superseded_count,
-       0::BIGINT AS deferred_count
-FROM info_tables LEFT JOIN source_rows USING (table_schema, table_name)
+WITH cut AS (SELECT max(modified_at) - INTERVAL 1 DAY FROM source_rows),
+timed AS (SELECT *, coalesce(modified_at > (FROM cut), false) AS is_later FROM source_rows)
+SELECT table_schema, table_name, (FROM cut) AS snapshot_at,
+       count(DISTINCT row_key) FILTER (NOT is_later) AS row_count,
+       count(*) FILTER (NOT is_later) - row_count AS superseded_count,
+       count(*) FILTER (is_later) AS deferred_count
+FROM info_tables LEFT JOIN timed USING (table_schema, table_name)
 GROUP BY table_schema, table_name
 """

@@ -182,3 +182,28 @@ HAVING count(*) >= 2 AND sum(n) >= 50 * count(*) AND max(strlen(part)) <= 64
 QUALIFY row_number() OVER (PARTITION BY table_schema, table_name
                            ORDER BY max(n), ordinal_position, column_name) = 1
 """
+
+FREQUENT_VALUES = f"""{TERMS}
+SELECT table_schema, table_name, column_name, v, count(*) AS n,
+       sum(count(*)) OVER (PARTITION BY table_schema, table_name, column_name) AS total
+FROM cells WHERE is_plain GROUP BY table_schema, table_name, column_name, v
+QUALIFY v IS NOT NULL AND total >= 100 AND 100 * n >= 8 * total
+"""
+"""Every value that ``approx_hot_values`` may report, with its exact rows and its table's."""
+
+KNOWN_FAMILIES = f"""{TERMS},
+exported AS (
+    SELECT table_schema, table_name, unnest(map_keys(fields)) AS column_name,
+           unnest(map_values(fields)) AS v
+    FROM source_decoded
+)
+SELECT DISTINCT table_schema, table_name, column_name,
+       CASE WHEN data_type IS NULL THEN 'predict'
+            WHEN md5(table_schema || '|' || table_name)[1] IN ('0', '1', '2', '3') THEN 'test'
+            ELSE 'train' END AS role,
+       CASE WHEN spelled_type = 'string' THEN 'text' WHEN data_type LIKE '%int' THEN 'integer'
+            WHEN data_type = 'numeric' THEN 'decimal' ELSE data_type END AS known_family
+FROM exported LEFT JOIN described USING (table_schema, table_name, column_name)
+WHERE v IS NOT NULL AND is_plain IS NOT FALSE
+"""
+"""The result of ``infer_column_types`` without its predictions."""

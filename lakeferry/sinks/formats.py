@@ -5,8 +5,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeferry.functions.names import quote
@@ -36,6 +39,13 @@ _CSV = {
     "nullValue": "\ufdd0null\ufdd0",
 }
 
+_REPLACE_ALL = {"partitionOverwriteMode": "static", "overwriteSchema": "true"}
+
+# The characters that Delta allows in a column name only if the table maps its columns.
+_UNMAPPED_DELTA_REFUSES = set(" ,;{}()\n\t=")
+
+LONGEST_FOLDER_NAME = 255
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -51,10 +61,15 @@ class FileFormat:
         if refused:
             raise ValueError(f"{self.name} files can't hold the columns {refused}")
 
+    def table_properties(self, columns: Sequence[str]) -> dict[str, str]:
+        """What a table needs in order to have columns with these names."""
+        needs_mapping = self.name == "delta" and set("".join(columns)) & _UNMAPPED_DELTA_REFUSES
+        return {"delta.columnMapping.mode": "name"} if needs_mapping else {}
+
     def writer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
         """A writer that replaces a whole table with ``rows``."""
         self.check(rows)
-        options = {**self.options, "partitionOverwriteMode": "static"}
+        options = {**self.options, **self.table_properties(rows.columns), **_REPLACE_ALL}
         # A row of just one empty field would be a blank line, which readers skip.
         if self.name == "csv" and len(rows.columns) - len(partition_by) > 1:
             options["nullValue"] = ""
@@ -97,6 +112,17 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *map(quote, partition_by))
 
 
+def fits_folders(rows: DataFrame, partition_by: Sequence[str]) -> bool:
+    """Whether every partition of ``rows`` gets a visible folder whose name can hold its value."""
+    types = dict(rows.dtypes)
+    if any(name.startswith(".") or types[name] == "binary" for name in partition_by):
+        return False
+    texts = [name for name in partition_by if types[name] == "string"]
+    folders = [F.url_encode(F.concat(F.lit(f"{name}="), quote(name))) for name in texts]
+    unfit = [(F.length(name) > LONGEST_FOLDER_NAME) | name.contains("%00") for name in folders]
+    return not unfit or rows.where(reduce(or_, unfit)).isEmpty()
+
+
 def _has_delta(spark: SparkSession) -> bool:
     return (
         "DeltaSparkSessionExtension" in (spark.conf.get("spark.sql.extensions", None) or "")

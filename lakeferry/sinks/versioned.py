@@ -3,15 +3,18 @@
 Spark can't overwrite files that it is reading, and a job that stops while overwriting leaves
 neither the old rows nor the new. So data files are never changed: a merge writes new ones for just
 the files that hold a changed key, and then commits a new list of the table's files. Until that
-list appears, readers see the old version. One writer at a time is supported.
+list appears, readers see the old version. One writer at a time is supported, and the files of old
+versions are never removed.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -49,11 +52,16 @@ class VersionedTable:
 
     def latest(self) -> Version:
         """The newest committed version."""
-        folder = files.join(self.root, "versions")
-        names = [name for name in files.child_names(self.spark, folder) if name.endswith(".json")]
-        if not names:
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._version_path(number))
+
+        # Versions are numbered without gaps, and a stream leaves too many of them to list.
+        free = next(2**power for power in count() if is_free(2**power))
+        number = bisect_left(range(1, free), True, key=is_free)
+        if not number:
             return Version()
-        return Version(**json.loads(files.read_text(self.spark, files.join(folder, names[-1]))))
+        return Version(**json.loads(files.read_text(self.spark, self._version_path(number))))
 
     def read(self) -> DataFrame:
         """The rows of the newest version. Later merges don't change what this DataFrame gives."""
@@ -104,9 +112,12 @@ class VersionedTable:
         return [f"{folder}/{_file_name(path)}" for path in self._read([folder]).inputFiles()]
 
     def _commit(self, version: Version) -> None:
-        path = files.join(self.root, "versions", f"{version.number:012}.json")
+        path = self._version_path(version.number)
         files.create_text(self.spark, path, json.dumps(asdict(version)))
 
+    def _version_path(self, number: int) -> str:
+        return files.join(self.root, "versions", f"{number:012}.json")
+
 
 def _file_name(path: str) -> str:
     """The last piece of a path. Spark puts a unique id into the name of every file it writes."""

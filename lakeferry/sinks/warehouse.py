@@ -68,9 +68,11 @@ class Warehouse:
         clauses = [f"USING {self.format.name}", f"COMMENT {sql_text(table.name)}"]
         # The catalog reads partition values in the session's zone, whatever a table's options say.
         options = {name: text for name, text in self.format.options.items() if name != "timeZone"}
-        if options:
-            listed = ", ".join(f"{name} {sql_text(text)}" for name, text in options.items())
-            clauses.append(f"OPTIONS ({listed})")
+        properties = self.format.table_properties([column.target_name for column in table.columns])
+        for keyword, settings in (("OPTIONS", options), ("TBLPROPERTIES", properties)):
+            if settings:
+                listed = ", ".join(f"'{name}' = {sql_text(settings[name])}" for name in settings)
+                clauses.append(f"{keyword} ({listed})")
         if table.partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quote, table.partition_by))})")
         folder = files.join(self._schema_folder(table.schema), _catalog_name(table.name.lower()))

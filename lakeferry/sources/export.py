@@ -154,15 +154,12 @@ class Export:
 
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
-        paths = self.table(name).inputFiles()
-        if not paths or len(paths) >= cores:
-            return rows
-        # Splits are cut by bytes, so a few row groups fall unevenly on them.
-        if len(paths) * self._splits(unquote(paths[0])) >= 2 * cores:
+        file_count, size = files.footprint(self.spark, self.path(name))
+        if file_count >= cores:
             return rows
+        # Splits are cut by bytes, so it takes a few row groups per core for them to fall evenly.
+        if size >= cores * LEAST_SPLIT_BYTES:
+            first_file = unquote(self.table(name).inputFiles()[0])
+            if file_count * files.row_groups(self.spark, first_file) >= 2 * cores:
+                return rows
         return rows.repartition(cores, "_metadata.row_index")
-
-    def _splits(self, path: str) -> int:
-        """How many tasks can share in reading one file."""
-        by_size = files.size(self.spark, path) // LEAST_SPLIT_BYTES + 1
-        return min(by_size, files.row_groups(self.spark, path) or 1)

@@ -15,8 +15,10 @@ import pytest
 from lakeferry import Export
 from lakeferry.plans.workload import balanced_batches
 from lakeferry.queries import catalog, integrity, ledger, quality
+from lakeferry.queries.catalog_sql import TABLE_WEIGHTS
+from lakeferry.queries.integrity_sql import EXACT_DISTINCT_COUNTS, KNOWN_SIZES, TRULY_MISSING_KEYS
 from lakeferry.queries.ledger_sql import SYNC_COPY_SQL
-from lakeferry.queries.terms_sql import TERMS
+from lakeferry.queries.quality_sql import FREQUENT_VALUES, KNOWN_FAMILIES
 from tests.support import bag, sql_rows, write_export
 
 
@@ -49,15 +51,7 @@ def test_split_points_are_near_their_ranks(spark, folder):
 
 
 def test_distinct_counts_are_close(spark, folder):
-    exact = f"""{TERMS},
-        in_source AS (SELECT table_schema, table_name, column_name, count(v) AS n,
-                             count(DISTINCT v) AS d FROM cells GROUP BY ALL)
-        SELECT table_schema, table_name, column_name, coalesce(n, 0), count(fields[target_name]),
-               coalesce(d, 0), count(DISTINCT fields[target_name])
-        FROM described LEFT JOIN in_source USING (table_schema, table_name, column_name)
-        JOIN lake_decoded ON schema_dir = table_schema AND table_dir = lower(table_name)
-        WHERE is_plain GROUP BY ALL"""
-    expected = sorted(sql_rows(folder, exact))
+    expected = sorted(sql_rows(folder, EXACT_DISTINCT_COUNTS))
     found = sorted(integrity.approx_distinct_reconcile(spark, folder).collect())
     assert [row[:5] for row in found] == [row[:5] for row in expected]
     for estimated, counted in zip(found, expected, strict=True):
@@ -65,26 +59,14 @@ def test_distinct_counts_are_close(spark, folder):
 
 
 def test_missing_keys_are_all_true_and_nearly_complete(spark, folder):
-    exact = """
-        SELECT table_schema, table_name, s.row_key, count(*) FROM source_rows s
-        SEMI JOIN lake_rows t ON t.schema_dir = table_schema AND t.table_dir = lower(table_name)
-        ANTI JOIN lake_rows l
-          ON l.schema_dir = table_schema AND l.table_dir = lower(table_name)
-         AND l.row_key = s.row_key
-        GROUP BY ALL"""
     found = bag(integrity.approx_missing_keys(spark, folder))
-    expected = bag(sql_rows(folder, exact))
+    expected = bag(sql_rows(folder, TRULY_MISSING_KEYS))
     assert found <= expected
     assert len(found) >= 0.97 * len(expected) > 0
 
 
 def test_hot_values_are_found_and_cold_ones_are_not(spark, folder):
-    exact = f"""{TERMS}
-        SELECT table_schema, table_name, column_name, v, count(*) AS n,
-               sum(count(*)) OVER (PARTITION BY table_schema, table_name, column_name) AS total
-        FROM cells WHERE is_plain GROUP BY table_schema, table_name, column_name, v
-        QUALIFY v IS NOT NULL AND total >= 100 AND 100 * n >= 8 * total"""
-    allowed = {row[:4]: row[4:] for row in sql_rows(folder, exact)}
+    allowed = {row[:4]: row[4:] for row in sql_rows(folder, FREQUENT_VALUES)}
     found = {row[:4]: row for row in quality.approx_hot_values(spark, folder).collect()}
     required = {value for value, (times, total) in allowed.items() if 10 * times >= total}
     assert required and required <= found.keys() <= allowed.keys()
@@ -106,9 +88,7 @@ def test_the_row_audit_is_an_exact_and_fair_tenth(spark, folder):
 
 def test_copy_batches_are_balanced(spark, folder):
     found = catalog.balanced_copy_batches(spark, folder).collect()
-    weights = f"""{TERMS}
-        SELECT table_schema, table_name, 100 + coalesce(stated_rows, 0) FROM entries"""
-    assert bag(row[:3] for row in found) == bag(sql_rows(folder, weights))
+    assert bag(row[:3] for row in found) == bag(sql_rows(folder, TABLE_WEIGHTS))
     assert_balanced(found, 16)
 
 
@@ -142,8 +122,7 @@ def test_every_forecast_is_a_size_and_reruns_agree(spark, folder):
     first, second = (integrity.forecast_published_size(spark, folder).collect() for _ in range(2))
     assert bag(first) == bag(second)
     assert all(0 < row.predicted_bytes < math.inf for row in first)
-    stated = f"{TERMS} SELECT table_schema, table_name FROM entries WHERE stated_rows > 0"
-    assert bag(row[:2] for row in first) == bag(sql_rows(folder, stated))
+    assert bag(row[:4] for row in first) == bag(sql_rows(folder, KNOWN_SIZES))
 
 
 def test_type_families_are_recognised_in_held_out_tables(spark, large_folder):
@@ -158,7 +137,7 @@ def test_undescribed_columns_get_a_family_and_opaque_ones_are_left_out(spark, od
     learned = {row.known_family for row in rows if row.role == "train"}
     assert {row.predicted_family for row in rows} <= learned
     assert {row.role for row in rows if row.column_name == "Sobra"} == {"predict"}
-    assert "Ficha" not in {row.column_name for row in rows}
+    assert bag(row[:5] for row in rows) == bag(sql_rows(odd_folder, KNOWN_FAMILIES))
 
 
 def test_renames_are_told_from_new_columns_by_their_values(spark, tmp_path):

@@ -6,6 +6,7 @@ import json
 import logging
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,8 +18,9 @@ from lakeferry.plans.tables import plan_tables
 from lakeferry.queries.migration import ALL_THAT_FITS, migrate_database, migrate_lossless_database
 from lakeferry.runtime.files import NO_MARKER
 from lakeferry.sinks.packed import PackedStore
+from lakeferry.sources.export import SCHEMAS
 from tests.samples import BROKEN_PAYLOADS
-from tests.support import bag, by_key, configured, data_files, write_export
+from tests.support import bag, by_key, configured, data_files, write_export, write_table
 
 SHOP_TABLES = [("Shop", "Orders"), ("Shop", "Año 1"), ("Shop", "Void"), ("hr", "Staff")]
 
@@ -131,6 +133,15 @@ def test_other_formats(shop, tmp_path, file_format):
     assert bag(job.mount.read("Shop", "Orders")) == bag([("007", 1), ("7", 2), ("7", 2)])
 
 
+@pytest.mark.parametrize("code", ["x" * 300, "a\x00b"], ids=["too long", "zero byte"])
+def test_a_value_that_cannot_name_a_folder_costs_the_partitioning_not_the_row(shop, tmp_path, code):
+    row = (1, "Shop", "Orders", None, json.dumps({"Código": code, "N": "1"}))
+    write_table(Path(shop.path("source_rows")), [row], SCHEMAS["source_rows"])
+    job = migration(shop, tmp_path, selection=Selection(tables=NameFilter("=", "Orders")))
+    job.run()
+    assert job.mount.read("Shop", "Orders").collect() == [(code, 1)]
+
+
 @pytest.mark.parametrize("mount", ["", "  "])
 def test_an_empty_mount_is_refused(shop, mount):
     with pytest.raises(ValueError, match="mount is empty"):

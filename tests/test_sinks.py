@@ -10,6 +10,7 @@ from lakeferry import Mount, Warehouse, publish
 from lakeferry.operators.inventory import table_folders
 from lakeferry.plans.specs import TableSpec
 from lakeferry.runtime.fanout import to_frame
+from lakeferry.sinks.formats import FORMATS
 from lakeferry.sinks.versioned import VersionedTable
 from tests.samples import AWKWARD_TEXTS
 from tests.support import bag, data_files
@@ -114,6 +115,12 @@ def test_formats_that_would_lose_data_are_refused(spark, tmp_path):
         Mount(spark, str(tmp_path), "xls")
 
 
+def test_delta_tables_map_their_columns_only_when_a_name_needs_it():
+    assert FORMATS["delta"].table_properties(["unit price"]) == {"delta.columnMapping.mode": "name"}
+    assert not FORMATS["delta"].table_properties(["unit_price"])
+    assert not FORMATS["parquet"].table_properties(["unit price"])
+
+
 def test_a_merge_rewrites_only_the_files_with_a_changed_key(spark, tmp_path):
     numbers = spark.range(0, 40, 1, 4).selectExpr("id", "0 AS version")
     table = VersionedTable.holding(numbers, str(tmp_path / "a table"))
