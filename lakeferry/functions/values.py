@@ -12,9 +12,9 @@ INTEGER_FORM = r"-?[0-9]++"
 DECIMAL_FORM = r"-?[0-9]++(?:\.[0-9]++)?"
 FLOAT_FORM = DECIMAL_FORM + r"(?:[eE][+-]?[0-9]++)?"
 DATE_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-SECOND_FORM = DATE_FORM + r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-DATETIME_FORM = SECOND_FORM + r"\.[0-9]{3}"
-OTHER_TIME_FORM = SECOND_FORM + r"(?:\.[0-9]{1,7})?"
+TIME_OF_DAY_FORM = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+DATETIME_FORM = rf"{DATE_FORM} {TIME_OF_DAY_FORM}\.[0-9]{{3}}"
+OTHER_TIME_FORM = rf"{DATE_FORM} {TIME_OF_DAY_FORM}(?:\.[0-9]{{1,7}})?"
 HEX_FORM = r"(?:[0-9a-fA-F]{2})*+"
 
 FAULTS = ("null_required", "malformed", "overflow")

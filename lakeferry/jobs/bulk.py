@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.keys import TABLE
-from lakeferry.operators.validation import screen
+from lakeferry.operators.validation import screen, screen_with_texts
 from lakeferry.plans.columns import describe, table_checks
 from lakeferry.plans.settings import STANDARD_RULES, Rules
 from lakeferry.plans.tables import Plan
@@ -25,7 +25,7 @@ def replicate_packed(export: Export, plan: Plan, store: PackedStore) -> DataFram
     counted = export.with_source_count(plan.to_copy())
     layouts = Lookup(store.lay_out(counted), TABLE, rows=F.sum("source_count"))
     rows = layouts.join(plan.selection.of_tables(export.spread_table("source_rows")))
-    store.overwrite(layouts.facts, screen(rows, keep_texts=True), layouts.totals["rows"] or 0)
+    store.overwrite(layouts.facts, screen_with_texts(rows), layouts.totals["rows"] or 0)
     figures = store.figures()
     if_copied = [
         f"if(status = 'copied', coalesce({name}, 0), NULL) AS {name}"
@@ -39,5 +39,5 @@ def quarantine_rejects(
 ) -> None:
     """Check every exported row, of known tables or not, and set aside those that a load refuses."""
     known = Lookup(table_checks(describe(export.catalog.columns, rules)), TABLE)
-    screened = screen(known.join(export.spread_table("source_rows"), "left"))
+    screened = screen(known.join(export.spread_table("source_rows"), "left"), export.sound(rules))
     quarantine.add(screened.where("reason IS NOT NULL"))

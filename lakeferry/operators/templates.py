@@ -1,0 +1,103 @@
+"""Recognise the sound rows of the largest tables without decoding them.
+
+A few tables hold most rows, and nearly all of those are faultless and have their keys in column
+order. A table's *template* is one pattern for such a payload, and matching it takes half the time
+of decoding and checking each value. It never decides against a row: whatever it doesn't match,
+such as a 29th of February, gets the full check.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+from collections.abc import Iterable
+from itertools import groupby
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from lakeferry.functions.names import sql_text
+from lakeferry.functions.values import HEX_FORM, TIME_OF_DAY_FORM, has_form
+from lakeferry.keys import TABLE
+from lakeferry.plans.columns import describe
+from lakeferry.plans.settings import STANDARD_RULES, Rules
+
+LEAST_ROWS_SETTING = "spark.lakeferry.templateLeastRows"
+DEFAULT_LEAST_ROWS = 30_000
+MOST_TEMPLATES = 32
+NO_TEMPLATES = "false"
+
+_CHARACTERS = r'[^"\\\x00-\x1f]*+'
+_ANY_TEXT = rf'{_CHARACTERS}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_CHARACTERS})*+'
+_DAY = (
+    r"(?!0000)[0-9]{4}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])"
+    r"|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+)
+
+# Values that are certain to be well-formed and to fit, by source type or else by family.
+_SAFE_VALUES = {
+    "bigint": r"-?[0-9]{1,18}+",
+    "int": r"-?[0-9]{1,9}+",
+    "smallint": r"-?[12]?[0-9]{1,4}+",
+    "tinyint": r"[0-9]{1,2}+|1[01][0-9]|12[0-7]",
+    "text": _ANY_TEXT,
+    "bit": "[01]",
+    "float": r"-?[0-9]{1,99}+(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]{1,2}+)?+",
+    "date": _DAY,
+    "datetime": rf"{_DAY} {TIME_OF_DAY_FORM}\.[0-9]{{3}}",
+    "varbinary": HEX_FORM,
+}
+
+
+def sound_rows(columns: DataFrame, source_rows: DataFrame, rules: Rules = STANDARD_RULES) -> str:
+    """An SQL condition that holds for most sound rows of the largest tables, and no faulty one."""
+    sizes = source_rows.groupBy(*TABLE).agg(F.expr("count(*) AS source_count"))
+    return sound_rows_of(sizes, columns, rules)
+
+
+def sound_rows_of(counted: DataFrame, columns: DataFrame, rules: Rules = STANDARD_RULES) -> str:
+    """:func:`sound_rows` for tables whose ``source_count`` is already known."""
+    least_rows = counted.sparkSession.conf.get(LEAST_ROWS_SETTING, str(DEFAULT_LEAST_ROWS))
+    large = counted.where(f"source_count >= {int(least_rows)}").select(*TABLE, "source_count")
+    largest = large.orderBy(F.desc("source_count")).limit(MOST_TEMPLATES).toArrow()
+    if not len(largest):
+        return NO_TEMPLATES
+    own = columns.join(columns.sparkSession.createDataFrame(largest), TABLE)
+    described = sorted(
+        describe(own, rules).collect(),
+        key=lambda column: (-column.source_count, _table(column), column.ordinal_position),
+    )
+    cases = [
+        f"""WHEN table_name = {sql_text(name)} AND table_schema = {sql_text(schema)}
+            THEN {has_form("payload", template(held))}"""
+        for (schema, name), held in groupby(described, _table)
+    ]
+    return f"CASE {' '.join(cases)} END" if cases else NO_TEMPLATES
+
+
+def template(columns: Iterable[Row]) -> str:
+    """The pattern of a compact, faultless payload with these described columns, in their order."""
+    return rf"\{{{''.join(map(_member, columns))}\}}"
+
+
+def _table(column: Row) -> tuple[str, str]:
+    return column.table_schema, column.table_name
+
+
+def _member(column: Row) -> str:
+    key = json.dumps(column.column_name, ensure_ascii=False)
+    spelled = re.sub("[^A-Za-z0-9]", lambda found: rf"\x{{{ord(found[0]):x}}}", key)
+    value, ending = f'"(?:{_safe_value(column)})"', r'(?:,(?=")|(?=\x7d))'
+    if column.is_required and column.target_type:
+        return f"(?>{spelled}:{value}{ending})"
+    return f"(?:{spelled}:(?:{value}|null){ending})?+"
+
+
+def _safe_value(column: Row) -> str:
+    if column.target_type is None:
+        return _ANY_TEXT
+    if column.family != "decimal":
+        return _SAFE_VALUES.get(column.data_type) or _SAFE_VALUES[column.family]
+    whole_digits, scale = column.target_precision - column.target_scale, column.target_scale
+    whole = f"-?[0-9]{{1,{whole_digits}}}+" if whole_digits else "-?0"
+    return rf"{whole}(?:\.[0-9]{{1,{scale}}}+)?+" if scale else whole

@@ -7,45 +7,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.payloads import decoded, let, values_under
+from lakeferry.functions.payloads import NO_SHORTCUT, decoded, let, values_under
 from lakeferry.functions.values import FAULTS, VERDICTS
 from lakeferry.keys import COLUMN, TABLE
+from lakeferry.operators.templates import NO_TEMPLATES
 from lakeferry.plans.columns import plain, table_checks, table_spec
 from lakeferry.plans.settings import STANDARD_RULES, Rules
 from lakeferry.runtime.joins import Lookup
 from lakeferry.runtime.scratch import materialize
 
+_CELL = "struct(checks[place].name AS name, texts[place] AS value, fault AS fault)"
+_FAULTY_CELLS = f"""if(array_max(verdicts) IS NULL, array(),
+    filter(transform(verdicts, (fault, place) -> {_CELL}), one -> one.fault IS NOT NULL))"""
 
-def checked(result: str) -> Column:
-    """For rows with ``checks``: ``result`` over ``texts`` and ``verdicts``; null if broken."""
-    return decoded(let("texts", values_under("checks.name"), let("verdicts", VERDICTS, result)))
 
+def checked(result: str, shortcut: tuple[str, str] = NO_SHORTCUT) -> Column:
+    """:func:`decoded` for rows with ``checks``: ``result`` may use ``texts`` and ``verdicts``."""
+    texts = values_under("checks.name")
+    return decoded(let("texts", texts, let("verdicts", VERDICTS, result)), shortcut)
 
-def screen(rows: DataFrame, keep_texts: bool = False) -> DataFrame:
+
+def screen(rows: DataFrame, sound: str = NO_TEMPLATES) -> DataFrame:
     """Judge exported rows that carry their table's ``checks``, which are null for unknown tables.
 
     Adds ``faults``, a ``(name, value, fault)`` for each faulty column in column order, and their
     ``fault_count``. ``reason`` is null for an accepted row; otherwise it is ``'unknown_table'``,
     ``'broken_payload'`` or the first fault, whose ``column_name`` and ``bad_value`` are added too.
-    ``keep_texts`` also adds ``texts``, all values in column order.
+    Rows that meet ``sound``, a condition from ``templates.sound_rows``, pass without decoding.
     """
-    cell = "struct(checks[place].name AS name, texts[place] AS value, fault AS fault)"
-    faulty = f"filter(transform(verdicts, (fault, place) -> {cell}), one -> one.fault IS NOT NULL)"
-    faults = f"if(array_max(verdicts) IS NULL, array(), {faulty}) AS faults"
-    findings = f"struct({faults}, texts AS texts)" if keep_texts else f"struct({faults})"
-    return (
-        rows.withColumn("found", checked(findings))
-        .select("*", "found.*")
-        .selectExpr(
-            "* EXCEPT (found)",
-            """CASE WHEN checks IS NULL THEN 'unknown_table'
-                    WHEN faults IS NULL THEN 'broken_payload'
-                    ELSE get(faults, 0).fault END AS reason""",
-            "get(faults, 0).name AS column_name",
-            "get(faults, 0).value AS bad_value",
-            "coalesce(array_size(faults), 0) AS fault_count",
-        )
-    )
+    flagged = rows.selectExpr("*", f"{sound} AS is_sound")
+    judged = flagged.withColumn("faults", checked(_FAULTY_CELLS, ("is_sound", "array()")))
+    return _with_reason(judged.drop("is_sound"))
+
+
+def screen_with_texts(rows: DataFrame) -> DataFrame:
+    """:func:`screen`, also adding ``texts``: all values in column order."""
+    found = checked(f"struct({_FAULTY_CELLS} AS faults, texts AS texts)")
+    return _with_reason(rows.withColumn("found", found).selectExpr("* EXCEPT (found)", "found.*"))
 
 
 def with_outcome(screened: DataFrame) -> DataFrame:
@@ -59,16 +57,20 @@ def with_outcome(screened: DataFrame) -> DataFrame:
 
 
 def contract_violations(
-    columns: DataFrame, source_rows: DataFrame, rules: Rules = STANDARD_RULES
+    columns: DataFrame,
+    source_rows: DataFrame,
+    rules: Rules = STANDARD_RULES,
+    sound: str = NO_TEMPLATES,
 ) -> DataFrame:
     """For each plain column, how many values its target type or not-null constraint would refuse.
 
-    Only faulty cells and one mark per row are aggregated, not every cell.
+    Only faulty cells and one mark per row are aggregated, not every cell. ``sound`` is as for
+    :func:`screen`.
     """
     known = Lookup(table_checks(plain(columns, rules)), TABLE)
     mark = "struct(string(NULL) AS name, string(NULL) AS value, string(NULL) AS fault)"
     figures = materialize(
-        screen(known.join(source_rows))
+        screen(known.join(source_rows), sound)
         .selectExpr(*TABLE, f"inline(faults || array({mark})) AS (column_name, value, fault)")
         .groupBy(*COLUMN)
         .agg(
@@ -118,21 +120,30 @@ def conform(
     table: str,
     keep: Sequence[str] = (),
     rules: Rules = STANDARD_RULES,
+    sound: str = NO_TEMPLATES,
 ) -> DataFrame:
     """One table's unbroken rows as typed columns under their target names, after ``keep``.
 
     No row is rejected: a value that doesn't fit becomes null and is counted in ``lost_values``. A
-    table whose columns collide is refused.
+    table whose columns collide is refused. ``sound`` is as for :func:`screen`.
     """
     is_own = (F.col("table_schema") == schema) & (F.col("table_name") == table)
     spec = table_spec(columns, schema, table, rules)
     checks = table_checks(plain(columns.where(is_own), rules)).select("checks").scalar()
-    fitting = "zip_with(texts, verdicts, (text, fault) -> if(fault IS NULL, text, NULL))"
-    lost = "size(filter(verdicts, fault -> fault <> 'null_required'))"
-    return (
-        source_rows.where(is_own)
-        .withColumn("checks", checks)
-        .select(*keep, checked(f"array(struct({fitting}, {lost}))").alias("found"))
-        .selectExpr(*keep, "inline(found) AS (texts, lost_values)")
-        .selectExpr(*keep, *spec.typed_columns(), "lost_values")
+    screened = screen(source_rows.where(is_own).withColumn("checks", checks), sound)
+    lost = "size(array_remove(faults.fault, 'null_required')) AS lost_values"
+    return spec.with_fields(screened.where("faults IS NOT NULL")).selectExpr(
+        *keep, *spec.typed_columns(unless_in="faults.name"), lost
+    )
+
+
+def _with_reason(judged: DataFrame) -> DataFrame:
+    return judged.selectExpr(
+        "*",
+        """CASE WHEN checks IS NULL THEN 'unknown_table'
+                WHEN faults IS NULL THEN 'broken_payload'
+                ELSE get(faults, 0).fault END AS reason""",
+        "get(faults, 0).name AS column_name",
+        "get(faults, 0).value AS bad_value",
+        "coalesce(array_size(faults), 0) AS fault_count",
     )

@@ -6,8 +6,10 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from lakeferry.functions.names import quote
+from lakeferry.functions.names import quote, sql_text
 from lakeferry.functions.values import typed
 
 
@@ -65,12 +67,26 @@ class TableSpec:
         )
         return cls(schema, name, columns, tuple(partition_by))
 
-    def typed_columns(self) -> list[str]:
-        """Expressions that turn ``texts``, an array of faultless values, into target columns."""
-        return [
-            f"{typed(f'texts[{place}]', column.target_type)} AS {quote(column.target_name)}"
-            for place, column in enumerate(self.columns)
-        ]
+    def with_fields(self, rows: DataFrame) -> DataFrame:
+        """Add ``fields``: each unbroken ``payload`` as a struct of this table's source columns."""
+        schema = StructType([StructField(one.column_name, StringType()) for one in self.columns])
+        # By default the parser takes a column named _corrupt_record for its own.
+        options = {"columnNameOfCorruptRecord": "\x00"}
+        return rows.withColumn("fields", F.from_json("payload", schema, options))
+
+    def typed_columns(self, unless_in: str | None = None) -> list[str]:
+        """Expressions that turn faultless ``fields`` into the target columns.
+
+        ``unless_in`` is an array of the source names that are faulty in a row; these give null.
+        """
+        expressions = []
+        for column in self.columns:
+            text = f"fields.{quote(column.column_name)}"
+            if unless_in:
+                is_faulty = f"array_contains({unless_in}, {sql_text(column.column_name)})"
+                text = f"if({is_faulty}, NULL, {text})"
+            expressions.append(f"{typed(text, column.target_type)} AS {quote(column.target_name)}")
+        return expressions
 
     def in_order(self, rows: DataFrame) -> DataFrame:
         """The target columns of ``rows`` in source order; storage puts partition columns last."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,7 @@ class Plan:
 
     tables: DataFrame
     selection: Selection = EVERYTHING
+    rules: Rules = STANDARD_RULES
 
     def to_copy(self) -> DataFrame:
         """The rows of the tables that will be copied."""
@@ -47,7 +48,7 @@ class Plan:
 
     def narrowed(self, tables: DataFrame) -> Plan:
         """The plan for ``tables``, which are some of its own rows."""
-        return Plan(tables, self.selection)
+        return replace(self, tables=tables)
 
 
 def plan_tables(
@@ -89,7 +90,7 @@ def plan_tables(
                 ELSE 'blocked' END AS status""",
         "monotonically_increasing_id() AS table_no",
     )
-    return Plan(materialize(planned), selection)
+    return Plan(materialize(planned), selection, rules)
 
 
 def readiness(catalog: Catalog, rules: Rules = STANDARD_RULES) -> DataFrame:

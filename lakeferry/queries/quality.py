@@ -23,14 +23,16 @@ def conform_table(spark: SparkSession, folder: str) -> DataFrame:
     """The largest table, Ventas.Movimientos, with the names and types that the catalog gives."""
     export = Export(spark, folder)
     rows = export.spread_table("source_rows")
-    return validation.conform(export.catalog.columns, rows, "Ventas", "Movimientos", ["row_key"])
+    return validation.conform(
+        export.catalog.columns, rows, "Ventas", "Movimientos", ["row_key"], sound=export.sound()
+    )
 
 
 def contract_violations(spark: SparkSession, folder: str) -> DataFrame:
     """For every column, the values that its target type or not-null constraint would refuse."""
     export = Export(spark, folder)
     rows = export.spread_table("source_rows")
-    return validation.contract_violations(export.catalog.columns, rows)
+    return validation.contract_violations(export.catalog.columns, rows, sound=export.sound())
 
 
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from lakeferry.keys import TABLE
 from lakeferry.operators import counts
+from lakeferry.operators.templates import sound_rows, sound_rows_of
 from lakeferry.operators.validation import screen
+from lakeferry.plans.settings import STANDARD_RULES, Rules
+from lakeferry.plans.specs import TableSpec
 from lakeferry.plans.tables import Plan
 from lakeferry.runtime import files
 from lakeferry.runtime.fanout import to_frame
@@ -115,6 +118,10 @@ class Export:
         """What earlier runs published under ``mount``."""
         return ExportedLake(self.table("lake_rows"), self.listing(mount))
 
+    def sound(self, rules: Rules = STANDARD_RULES) -> str:
+        """The SQL condition under which a source row needs no full check."""
+        return sound_rows(self.catalog.columns, self.table("source_rows"), rules)
+
     def with_source_count(self, tables: DataFrame) -> DataFrame:
         """Add ``source_count``: each table's exported rows, repeats and broken ones included."""
         return counts.with_source_count(tables, self.table("source_rows"))
@@ -130,10 +137,11 @@ class Export:
         counted = self.with_source_count(plan.to_copy().select(*TABLE, "table_no", "checks"))
         planned = Lookup(counted, TABLE, rows=F.sum("source_count"))
         rows = plan.selection.of_tables(self.spread_table("source_rows"))
-        screened = screen(planned.join(rows), keep_texts=True).selectExpr(
+        sound = sound_rows_of(planned.facts, self.catalog.columns, plan.rules)
+        screened = screen(planned.join(rows), sound).selectExpr(
             "table_no",
             "source_count",
-            "if(reason IS NULL, texts, NULL) AS texts",
+            "if(reason IS NULL, payload, NULL) AS payload",
             f"if(reason IS NULL, NULL, struct({', '.join(REJECTED_COLUMNS)})) AS rejected",
         )
         arranged = gathered(screened, "table_no", "source_count", planned.totals["rows"] or 0)
@@ -149,8 +157,11 @@ class Export:
                     return self.spark.read.schema(schema).parquet(path)
                 return to_frame(self.spark, [], schema)
 
+            def typed_rows(table: TableSpec) -> DataFrame:
+                return table.with_fields(part(table.number)).selectExpr(*table.typed_columns())
+
             quarantine.add(part(_REJECTED).select("rejected.*"))
-            yield lambda table: part(table.number).selectExpr(*table.typed_columns())
+            yield typed_rows
 
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from lakeferry.functions.names import quote
 from lakeferry.keys import ROW, TABLE
+from lakeferry.operators.templates import sound_rows
 from lakeferry.operators.validation import screen, with_outcome
 from lakeferry.operators.versions import newest_versions
 from lakeferry.plans.columns import describe, table_checks
@@ -58,6 +59,8 @@ class RowRouter(StreamJob):
         self, spark: SparkSession, folder: str, columns: DataFrame, rules: Rules = STANDARD_RULES
     ):
         super().__init__(spark, folder)
+        self._columns = columns
+        self._rules = rules
         self._known = Lookup(table_checks(describe(columns, rules)), TABLE)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -66,7 +69,8 @@ class RowRouter(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Route one batch of exported rows."""
-        routed = with_outcome(screen(self._known.join(batch, "left"))).selectExpr(
+        sound = sound_rows(self._columns, batch, self._rules)
+        routed = with_outcome(screen(self._known.join(batch, "left"), sound)).selectExpr(
             *batch.columns, "outcome", "if(reason IS NULL, 'target', 'quarantine') AS route"
         )
         writer = routed.write.mode("overwrite").option("partitionOverwriteMode", "static")

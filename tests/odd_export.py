@@ -44,10 +44,10 @@ TABLES = {
     ("Ventas", "Cobros"): {"Id": BIG, "Año": SMALL, "ANO": INT},
     ("Contabilidad", "Asientos"): {"Id": BIG, "Lugar": GEOGRAPHY, "Grande": TOO_PRECISE},
     ("Contabilidad", "_oculta"): {"Id": BIG, "e\u0301": TEXT, "ÀB": TINY},
-    ("Contabilidad", ".punto"): {"Id": BIG, "table_no": INT, "texts": TEXT, "_metadata": BIT},
+    ("Contabilidad", ".punto"): {"Id": BIG, "table_no": INT, "fields": TEXT, "_metadata": BIT},
     ("almacen", "Pedidos"): SIMPLE,
     ("almacen", "PEDIDOS"): SIMPLE,
-    ("almacen", "2020"): {"Id": BIG, "2019": INT, "C_2019": XML},
+    ("almacen", "2020"): {"Id": BIG, "2019": INT, "C_2019": XML, "_corrupt_record": TEXT},
     ("RRHH", "Clientes"): {"Ficha": XML},
     ("RRHH", "SinColumnas"): {},
     ("dbo", "Bitacora"): {"Id": BIG, "Cuando": TIME, "Tasa": FLOAT, "Activo": BIT},

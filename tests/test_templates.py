@@ -1,0 +1,89 @@
+"""Templates only ever save work: they pass no faulty row, and most sound ones."""
+
+from __future__ import annotations
+
+import json
+import random
+from collections.abc import Iterator
+
+import pytest
+from pyspark.sql import DataFrame
+
+from lakeferry import LOSSLESS_TYPES, Export, Rules
+from lakeferry.keys import TABLE
+from lakeferry.operators.templates import LEAST_ROWS_SETTING, sound_rows
+from lakeferry.operators.validation import screen
+from lakeferry.plans.columns import describe, table_checks
+from lakeferry.runtime.fanout import to_frame
+from lakeferry.sources.export import SCHEMAS
+from tests.samples import VALUES
+from tests.support import assert_matches_sql, bag, configured
+from tests.test_queries_match_sql import QUERIES, STATED_RESULTS
+
+
+@pytest.fixture(autouse=True)
+def templates_for_small_tables(spark) -> Iterator[None]:
+    with configured(spark, {LEAST_ROWS_SETTING: 1}):
+        yield
+
+
+def assert_same_findings(columns: DataFrame, rows: DataFrame, rules: Rules) -> None:
+    sound = sound_rows(columns, rows, rules)
+    known = rows.join(table_checks(describe(columns, rules)), TABLE, "left")
+    assert not rows.where(sound).isEmpty()
+    assert bag(screen(known, sound).drop("checks")) == bag(screen(known).drop("checks"))
+
+
+def mutations(text: str, chance: random.Random) -> Iterator[str]:
+    """``text`` with one character added, replaced or lost; corrupted on purpose for the test."""
+    for _ in range(40):
+        place, letter = chance.randrange(len(text)), chance.choice(["", *'0239-.e"\\,:{} \n'])
+        yield text[:place] + letter + text[place + chance.randrange(2) :]
+
+
+@pytest.mark.parametrize("rules", [Rules(), Rules(type_map=LOSSLESS_TYPES)], ids=["usual", "wide"])
+def test_near_misses_are_judged_alike(spark, rules):
+    chance, columns, rows = random.Random(7), [], []
+    days = [f"2023-{month:02}-{day:02}" for month in range(14) for day in range(33)]
+    for kind, (good, bad) in VALUES.items():
+        for nullable in ("YES", "NO"):
+            table = f"{kind} {nullable}"
+            columns.append(("s", table, "v.", 1, kind[0], nullable, None, *kind[1:]))
+            payloads = ["{}", '{"vx":"1"}', '{"v.":"1",}', '{"v.":"1","v.":"1"}']
+            for text in [*good, *bad, None, *days, *map(str, range(300))]:
+                payloads.append(json.dumps({"v.": text}, separators=(",", ":")))
+                if text in good and len(text) < 99:
+                    payloads += mutations(payloads[-1], chance)
+            rows += [(0, "s", table, None, payload) for payload in payloads]
+    catalog = to_frame(spark, columns, SCHEMAS["info_columns"])
+    assert_same_findings(catalog, to_frame(spark, rows, SCHEMAS["source_rows"]), rules)
+
+
+def test_the_widest_table_with_long_values(spark):
+    names = [f"c{place}" for place in range(1_024)]
+    columns = [("s", "t", n, p, "nvarchar", "NO", -1, None, None) for p, n in enumerate(names)]
+    fields = dict.fromkeys(names, "x") | {"c9": 'é"\n' * 100_000}
+    row = (0, "s", "t", None, json.dumps(fields, separators=(",", ":")))
+    catalog = to_frame(spark, columns, SCHEMAS["info_columns"])
+    assert_same_findings(catalog, to_frame(spark, [row], SCHEMAS["source_rows"]), Rules())
+
+
+def test_most_rows_of_a_realistic_large_table_are_recognised(spark, sample_folder):
+    export = Export(spark, sample_folder)
+    rows = export.table("source_rows").where("table_name = 'Movimientos'")
+    assert rows.where(sound_rows(export.catalog.columns, rows)).count() > 0.85 * rows.count()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "replicate_database",
+        "migrate_database",
+        "conform_table",
+        "contract_violations",
+        "quarantine_rows",
+        "stream_validate_rows",
+    ],
+)
+def test_queries_give_the_same_with_templates(spark, odd_folder, name):
+    assert_matches_sql(QUERIES[name](spark, odd_folder), STATED_RESULTS[name], odd_folder)
