@@ -1,15 +1,43 @@
-"""Bring the rows of each table together for a write, without giving one task a whole large one."""
+"""Divide rows among tasks where Spark's own cuts, which go by bytes, leave most tasks idle."""
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.runtime import files
+
+LEAST_SPLIT_BYTES = 4 * 1024 * 1024
+ROWS_DEALT_AT_ONCE = 64
+
 ROWS_PER_TASK = 4_000_000
 SLICES_PER_TASK = 4
 LEAST_SLICE_ROWS = 8_000
 
 
+def spread(rows: DataFrame, path: str, least_bytes: int = 0) -> DataFrame:
+    """Deal out ``rows``, a scan of the Parquet table at ``path``, if few tasks can read it.
+
+    A task reads whole row groups, so a table with only a few can't keep the cores busy. One with
+    enough files or row groups, as any large table has, is never shuffled. Nor is one of less than
+    ``least_bytes``.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    file_count, size = files.footprint(spark, path)
+    if file_count >= cores or size < least_bytes:
+        return rows
+    if size >= cores * LEAST_SPLIT_BYTES:
+        first_file = unquote(spark.read.schema(rows.schema).parquet(path).inputFiles()[0])
+        # Splits are cut by bytes, so it takes a few row groups per core for them to fall evenly.
+        if file_count * files.row_groups(spark, first_file) >= 2 * cores:
+            return rows
+    hand = F.expr(f"int(_metadata.row_index div {ROWS_DEALT_AT_ONCE} % {cores})")
+    return rows.repartitionById(cores, hand)
+
+
 def gathered(rows: DataFrame, group: str, size: str, total_rows: int) -> DataFrame:
     """Shuffle ``rows`` so that each ``group`` lies in few tasks, and drop the column ``size``.
 

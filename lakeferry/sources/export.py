@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from lakeferry.runtime import files
 from lakeferry.runtime.fanout import to_frame
 from lakeferry.runtime.joins import Lookup
 from lakeferry.runtime.scratch import temporary_folder
-from lakeferry.runtime.slicing import gathered
+from lakeferry.runtime.slicing import gathered, spread
 from lakeferry.sinks.quarantine import REJECTED_COLUMNS, Quarantine
 from lakeferry.sources.base import TableReader
 from lakeferry.sources.catalog import VIEW_SCHEMAS, Catalog
@@ -48,7 +47,6 @@ SCHEMAS = {
 """The tables of an export. Any other Parquet table in the folder is read with its own schema."""
 
 DEFAULT_MOUNT = "/mnt/lake/"
-LEAST_SPLIT_BYTES = 4 * 1024 * 1024
 SCAN_TASK_BYTES = 128 * 1024 * 1024
 STAGED_ROW_GROUP_BYTES = 8 * 1024 * 1024
 _REJECTED = -1
@@ -89,12 +87,8 @@ class Export:
         return reader.parquet(self.path(name))
 
     def spread_table(self, name: str) -> DataFrame:
-        """Read a table for work that is costly per row, such as decoding payloads.
-
-        A table with too few row groups to keep most cores busy is dealt out by row position first.
-        A large one is never shuffled.
-        """
-        return self._spread(self.table(name), name)
+        """Read a table for work that is costly per row, such as decoding payloads."""
+        return spread(self.table(name), self.path(name))
 
     def stream(self, name: str) -> DataFrame:
         """Read a table as a stream of its files, in batches sized to keep all cores busy."""
@@ -107,8 +101,8 @@ class Export:
         return reader.parquet(files.join(self.folder, f"{{{name}}}.parquet"))
 
     def spread_stream(self, name: str) -> DataFrame:
-        """:meth:`stream` for work that is costly per row, dealt out like :meth:`spread_table`."""
-        return self._spread(self.stream(name), name)
+        """:meth:`stream` for work that is costly per row."""
+        return spread(self.stream(name), self.path(name))
 
     def listing(self, mount: str = DEFAULT_MOUNT) -> Listing:
         """The exported listing of the target directory ``mount``."""
@@ -162,15 +156,3 @@ class Export:
 
             quarantine.add(part(_REJECTED).select("rejected.*"))
             yield typed_rows
-
-    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
-        file_count, size = files.footprint(self.spark, self.path(name))
-        if file_count >= cores:
-            return rows
-        # Splits are cut by bytes, so it takes a few row groups per core for them to fall evenly.
-        if size >= cores * LEAST_SPLIT_BYTES:
-            first_file = unquote(self.table(name).inputFiles()[0])
-            if file_count * files.row_groups(self.spark, first_file) >= 2 * cores:
-                return rows
-        return rows.repartition(cores, "_metadata.row_index")
