@@ -77,7 +77,7 @@ class Migration:
     def run_new_schemas(self, listing: Listing | None = None) -> DataFrame:
         """Migrate only the selected schemas that have no folder in ``listing``, or on the mount."""
         plan = self.plan()
-        flagged = (listing or self.mount.listing()).flag(plan.tables, "schema_is_stored")
+        flagged = (listing or self.mount).flag(plan.tables, "schema_is_stored")
         new = materialize(flagged.where("NOT schema_is_stored"))
         logger.info("New schemas: %d", new.select("table_schema").distinct().count())
         return self._execute(plan.narrowed(new))
@@ -85,8 +85,7 @@ class Migration:
     def run_new_tables(self, listing: Listing | None = None) -> DataFrame:
         """Migrate only the selected tables that have no folder in a schema that has one."""
         plan = self.plan()
-        listing = listing or self.mount.listing()
-        flagged = listing.flag(plan.tables, "schema_is_stored", "is_listed")
+        flagged = (listing or self.mount).flag(plan.tables, "schema_is_stored", "is_listed")
         new = materialize(flagged.where("schema_is_stored AND NOT is_listed"))
         for schema, tables in new.groupBy("table_schema").count().toLocalIterator():
             logger.info("New tables in schema %s: %d", schema, tables)
@@ -103,7 +102,7 @@ class Migration:
         table that is finished on the mount is not written again.
         """
         plan = self.plan(replace(self.rules, skip_empty=False))
-        flagged = (listing or self.mount.listing()).flag(plan.tables, "is_listed", "is_marked")
+        flagged = (listing or self.mount).flag(plan.tables, "is_listed", "is_marked")
         judged = materialize(
             flagged.selectExpr(
                 "*",
@@ -114,7 +113,8 @@ class Migration:
             )
         )
         open_tables = judged.where("action IN ('redone', 'added')")
-        unfinished = open_tables.join(self.mount.finished(open_tables), TABLE, "left_anti")
+        rechecked = self.mount.flag(open_tables.drop("is_marked"), "is_marked")
+        unfinished = rechecked.where("NOT is_marked")
         self._copy(plan.narrowed(unfinished), Quarantine(self.spark, self.quarantine_root))
         kept = (published or self.mount).with_destination_count(judged.where("action = 'kept'"))
         counted = kept.unionByName(self.mount.with_destination_count(open_tables))

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from lakeferry.functions.names import folder_name, name_of_folder
-from lakeferry.keys import FOLDER, TABLE
+from lakeferry.keys import TABLE
 from lakeferry.plans.specs import TableSpec
 from lakeferry.runtime import files
-from lakeferry.runtime.fanout import per_table
+from lakeferry.runtime.fanout import gather, per_table
 from lakeferry.sinks.formats import DEFAULT_FORMAT, resolve_format
 from lakeferry.sources.listing import FINISHED_MARKER, Listing, list_directory
 
@@ -47,14 +47,18 @@ class Mount:
             if not files.exists(self.spark, files.join(folder, name)):
                 files.create_text(self.spark, files.join(folder, name), text)
 
-    def finished(self, tables: DataFrame) -> DataFrame:
-        """The names of those ``tables`` that were published completely."""
+    def flag(self, tables: DataFrame, *flags: str) -> DataFrame:
+        """As :meth:`Listing.flag`, but by asking for these tables' paths instead of listing all."""
 
-        def if_finished(schema: str, table: str) -> list[tuple]:
-            marker = files.join(self.folder(schema, table), FINISHED_MARKER)
-            return [()] if files.exists(self.spark, marker) else []
+        def look(schema: str, table: str) -> list[tuple]:
+            answers = {
+                "schema_is_stored": (files.is_folder, files.join(self.root, folder_name(schema))),
+                "is_listed": (files.is_folder, self.folder(schema, table)),
+                "is_marked": (files.exists, self._marker(schema, table)),
+            }
+            return [tuple(ask(self.spark, path) for ask, path in map(answers.get, flags))]
 
-        return per_table(tables, if_finished)
+        return tables.join(per_table(tables, look, *[f"{name} boolean" for name in flags]), TABLE)
 
     def read(self, schema: str, table: str) -> DataFrame:
         """A published table, from its folder alone."""
@@ -83,18 +87,25 @@ class Mount:
         return tables.join(per_table(tables, count, "destination_count bigint"), TABLE)
 
     def listing(self) -> Listing:
-        """What the directory holds now."""
+        """Every path that the directory holds now, listed by the executors."""
         return list_directory(self.spark, self.root)
 
     def contents(self) -> DataFrame:
         """Each finished ``folder`` of the mount, with the rows and columns read from it alone."""
 
-        def measure(*folders: str) -> list[tuple]:
-            schema, table = map(name_of_folder, folders)
-            rows = self.read(schema, table)
-            return [(f"{schema}/{table}", rows.count(), len(rows.columns))]
-
-        entries = list_directory(self.spark, self.root, as_stored=True).within_table_folders()
-        finished = entries.where(f"rest = '{FINISHED_MARKER}'").select(*FOLDER).toDF(*TABLE)
-        figures = ["folder string", "row_count bigint", "column_count int"]
-        return per_table(finished, measure, *figures).drop(*TABLE)
+        def measure(name: tuple[str, str]) -> list[tuple]:
+            if not files.exists(self.spark, self._marker(*name)):
+                return []
+            rows = self.read(*name)
+            return [("/".join(name), rows.count(), len(rows.columns))]
+
+        names = (
+            (name_of_folder(schema), name_of_folder(table))
+            for schema in files.child_names(self.spark, self.root)
+            for table in files.child_names(self.spark, files.join(self.root, schema))
+        )
+        figures = "folder string, row_count bigint, column_count int"
+        return gather(self.spark, measure, names, figures)
+
+    def _marker(self, schema: str, table: str) -> str:
+        return files.join(self.folder(schema, table), FINISHED_MARKER)

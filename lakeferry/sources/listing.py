@@ -73,11 +73,12 @@ class Listing:
         )
 
 
-def list_directory(spark: SparkSession, mount: str, as_stored: bool = False) -> Listing:
+def list_directory(spark: SparkSession, mount: str) -> Listing:
     """List a real directory on the executors: schemas first, then tables, then their files.
 
-    Each level is dealt out anew, so a schema with most of the tables is no bottleneck. Unless
-    ``as_stored``, names are as the source spells them, without the escapes that publishing adds.
+    Each level is dealt out anew, so a schema with most of the tables is no bottleneck. Names are
+    given as the source spells them, without the escapes that publishing adds. The executors list
+    with PyArrow, which needs its own access to the storage.
     """
     root = files.join(files.qualified(spark, mount), "")
     cores = spark.sparkContext.defaultParallelism
@@ -88,7 +89,7 @@ def list_directory(spark: SparkSession, mount: str, as_stored: bool = False) ->
         entries = level if entries is None else entries.unionByName(level)
         folders = level.where("endswith(below, '/')").select("below").repartition(cores, "below")
     encoded = f"replace(replace(below, '{NAMELESS_FOLDER}', ''), '+', '%2B')"
-    spelled = F.expr("below" if as_stored else f"coalesce(try_url_decode({encoded}), below)")
+    spelled = F.expr(f"coalesce(try_url_decode({encoded}), below)")
     listed = entries.select(
         F.concat(F.lit(root), spelled).alias("entry_path"),
         F.regexp_extract(spelled, r"[^/]*/?\z", 0).alias("entry_name"),

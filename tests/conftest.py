@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from lakeferry import Export, build_session
+from lakeferry import Export, build_session, scratch_scope
 from tests import odd_export
 
 
@@ -16,7 +16,8 @@ from tests import odd_export
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A task that fails gets a second attempt, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -24,7 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         }
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    with scratch_scope(session):
+        yield session
     session.stop()
 
 

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from lakeferry import LOSSLESS_TYPES, Export, Migration, Mount, NameFilter, Rules, Selection, verify
 from lakeferry.jobs.bulk import replicate_packed
@@ -159,6 +160,7 @@ def test_later_runs_add_only_what_the_mount_lacks(shop, tmp_path, caplog):
     assert {"New tables in schema Shop: 2", "New schemas: 1"} <= set(caplog.messages)
     assert first_files < data_files(tmp_path / "lake")
     assert job.run_new_tables().isEmpty()
+    assert job.run_new_tables(job.mount.listing()).isEmpty()
 
 
 def test_a_stopped_run_is_resumed(shop, tmp_path, monkeypatch):
@@ -184,6 +186,18 @@ def test_a_stopped_run_is_resumed(shop, tmp_path, monkeypatch):
     assert data_files(tmp_path / "lake") == all_files
 
 
+def test_tasks_that_die_and_run_again_neither_lose_nor_double_rows(shop, tmp_path, monkeypatch):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    undisturbed = bag(migration(shop, tmp_path).run())
+    rows = shop.table("source_rows")
+    monkeypatch.setattr(shop, "spread_table", lambda name: rows.mapInArrow(die_once, rows.schema))
+    assert bag(migration(shop, tmp_path).run()) == undisturbed
+
+
 def test_verification_reports_on_a_real_mount(shop, tmp_path):
     job = migration(shop, tmp_path, selection=Selection(NameFilter("=", "Shop")))
     job.run()

@@ -98,6 +98,24 @@ def test_a_real_directory_is_listed_like_an_exported_one(spark, rows, tmp_path):
     assert bag(found) == bag([("t+1", written.stat().st_size, True), ("half", 0, False)])
 
 
+def test_asking_for_paths_agrees_with_listing_them(spark, rows, tmp_path):
+    mount = Mount(spark, str(tmp_path))
+    mount.publish(TableSpec.like(rows, "a%b", ""), rows)
+    (tmp_path / "a%25b" / "begun").mkdir()
+    (tmp_path / "a%25b" / "file").touch()
+    expected = [
+        ("a%b", "", True, True, True),
+        ("a%b", "Begun", True, True, False),
+        ("a%b", "File", True, False, False),
+        ("other", "t", False, False, False),
+    ]
+    names = [row[:2] for row in expected]
+    tables = to_frame(spark, names, "table_schema string, table_name string")
+    for place in (mount, mount.listing()):
+        flagged = place.flag(tables, "schema_is_stored", "is_listed", "is_marked")
+        assert bag(flagged) == bag(expected)
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_text_formats_give_back_a_table_of_one_column(spark, tmp_path, file_format):
     texts = to_frame(spark, [(text,) for text in [*AWKWARD_TEXTS, "text"]], "text string")
