@@ -23,7 +23,7 @@ def replicate_packed(export: Export, plan: Plan, store: PackedStore) -> DataFram
     ``value_count`` and ``rejected_count`` as read back.
     """
     counted = export.with_source_count(plan.to_copy())
-    layouts = Lookup(store.lay_out(counted), TABLE, rows=F.sum("source_count"))
+    layouts = Lookup(store.lay_out(counted), TABLE, ["columns"], rows=F.sum("source_count"))
     rows = layouts.join(plan.selection.of_tables(export.spread_table("source_rows")))
     store.overwrite(layouts.facts, screen_with_texts(rows), layouts.totals["rows"] or 0)
     figures = store.figures()

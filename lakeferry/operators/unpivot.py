@@ -24,9 +24,8 @@ def numbered_values(
     one = F.struct(*details, F.monotonically_increasing_id().alias("column_no")).alias("one")
     numbered = columns.repartition(*table_keys).select(*table_keys, one)
     listed = numbered.groupBy(*table_keys).agg(F.expr("collect_list(one) AS held"))
-    wanted = Lookup(
-        listed.selectExpr("*", "held.key AS names", "held.column_no AS numbers"), table_keys
-    )
+    facts = listed.selectExpr("*", "held.key AS names", "held.column_no AS numbers")
+    wanted = Lookup(facts, table_keys, set_aside=["held"])
     values = (
         with_texts(wanted.join(rows))
         .selectExpr("numbers", "posexplode(texts) AS (place, value)")

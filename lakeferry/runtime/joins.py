@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.functions.names import quote
 from lakeferry.runtime.scratch import checkpoint_observed
 
 BROADCAST_LIMIT_SETTING = "spark.lakeferry.broadcastLimitBytes"
@@ -23,21 +24,26 @@ class Lookup:
 
     Even the catalog grows with the database, so the facts are measured as they are stored. They
     are broadcast if they fit the limit, which leaves the large side unshuffled, and are joined
-    with salted keys if they don't. Any ``totals`` over the facts are taken in the same pass.
+    with salted keys if they don't. The columns ``set_aside`` are only stored, to be read from
+    :attr:`facts`. Any ``totals`` over the facts are taken in the same pass.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str], **totals: Column):
-        size = F.sum(F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES)
+    def __init__(
+        self, facts: DataFrame, keys: Sequence[str], set_aside: Sequence[str] = (), **totals: Column
+    ):
+        attached = F.struct(*map(quote, facts.drop(*set_aside).columns))
+        size = F.sum(F.octet_length(F.to_json(attached)) + ROW_OVERHEAD_BYTES)
         limit = facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         self.keys = list(keys)
         self.facts, self.totals = checkpoint_observed(facts, bytes=size, **totals)
         self.fits_broadcast = (self.totals["bytes"] or 0) <= int(limit)
+        self._attached = self.facts.drop(*set_aside)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, as the left side, to the facts."""
         if self.fits_broadcast:
-            return rows.join(F.broadcast(self.facts), self.keys, how)
-        return salted_join(rows, self.facts, self.keys, how)
+            return rows.join(F.broadcast(self._attached), self.keys, how)
+        return salted_join(rows, self._attached, self.keys, how)
 
 
 def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -43,6 +43,15 @@ def test_facts_too_large_to_broadcast_give_the_same_join(spark, skewed, how):
         assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
 
 
+def test_columns_set_aside_are_neither_measured_nor_joined(spark):
+    facts = spark.range(3).selectExpr("id", "1 AS small", "repeat('x', 5000) AS large")
+    with configured(spark, {BROADCAST_LIMIT_SETTING: 1_000}):
+        lookup = Lookup(facts, ["id"], set_aside=["large"])
+        assert lookup.fits_broadcast and not Lookup(facts, ["id"]).fits_broadcast
+    assert lookup.join(spark.range(3)).columns == ["id", "small"]
+    assert lookup.facts.columns == facts.columns
+
+
 def test_a_hot_key_is_joined_by_many_tasks(spark, skewed):
     with configured(spark, {BROADCAST_LIMIT_SETTING: 0, **FIXED_TASKS}):
         joined = Lookup(spark.range(1_000).toDF("key"), ["key"]).join(skewed)
