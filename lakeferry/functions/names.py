@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +48,14 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(wanted: str, taken: Iterable[str]) -> str:
+    """A name for a helper column that differs from all of a table's, in any case."""
+    lowered = {name.lower() for name in taken}
+    while wanted.lower() in lowered:
+        wanted += "_"
+    return wanted
+
+
 def quoted(name: Column | str) -> Column:
     """:func:`quote` for a column of names."""
     return F.concat(F.lit("`"), F.replace(name, F.lit("`"), F.lit("``")), F.lit("`"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.names import quote
+from lakeferry.functions.names import quote, unused_name
 from lakeferry.runtime.scratch import checkpoint_observed
 
 BROADCAST_LIMIT_SETTING = "spark.lakeferry.broadcastLimitBytes"
@@ -60,9 +60,10 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str)
         return many.join(few, list(keys), how)
     slices = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(key_hash.isin(hot_hashes), slices).otherwise(1)
-    spread = many.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salt = unused_name("_salt", many.columns + few.columns)
+    spread = many.withColumn(salt, F.spark_partition_id() % salts)
+    repeated = few.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [*keys, salt], how).drop(salt)
 
 
 def _hot_values(values: DataFrame) -> list[int]:
