@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.llm.common.arrays import bounds_of, ranges
 from lakeferry.llm.common.documents import without
+from lakeferry.llm.common.spans import let
 from lakeferry.llm.common.tasks import per_text
 from lakeferry.llm.methods import prefix_filter
 from lakeferry.llm.shingles import ShingleOrder
@@ -129,52 +130,53 @@ def _copy_links(signed: DataFrame) -> DataFrame:
 
 
 def _plan_probes(signed: DataFrame) -> DataFrame:
-    """The sets that may have a partner: the matches that each has ``required``, and its ``hubs``."""
+    """The sets that may have a partner: the matches that each has ``required``, and its ``hubs``.
+
+    A token's ``level`` is the least number of required matches that puts it in the prefix.
+    """
+    one_set = ["doc_id", "size", "most_matches"]
     entries = (
         signed.groupBy("digest", "size", "slack", "most_matches")
         .agg(F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix"))
-        .select("doc_id", "size", "slack", "most_matches", F.posexplode("prefix"))
-        .selectExpr("doc_id", "size", "most_matches", "col AS token", "greatest(pos - slack + 1, 1) AS level")
+        .select(*one_set, "slack", F.posexplode("prefix"))
+        .selectExpr(*one_set, "col AS token", "greatest(pos - slack + 1, 1) AS level")
     )
     lists = entries.groupBy("token").agg(
         (F.count("*") - 1).alias("others"), F.min("doc_id").alias("hub")
     )
-    probes = (
+    return (
         entries.join(lists.where("others > 0"), "token")
-        .groupBy("doc_id", "size", "most_matches")
+        .groupBy(*one_set)
         .agg(
             F.collect_list(F.struct("level", "others")).alias("shared"),
             F.collect_set(F.when(F.col("level") == 1, F.col("hub"))).alias("hubs"),
         )
-        .withColumn("required", _cheapest_matches())
+        .select("doc_id", "size", _cheapest_matches().alias("required"), "hubs")
+        .where("size(hubs) > 0 AND required > 0")
     )
-    reachable = F.size(_within(F.col("required"))) >= F.col("required")
-    return probes.where(reachable & (F.size("hubs") > 0)).select("doc_id", "size", "required", "hubs")
-
-
-def _within(matches: Column) -> Column:
-    """The tokens that others have too, in the prefix for so many matches."""
-    return F.filter("shared", lambda token: token["level"] <= matches)
 
 
 def _cheapest_matches() -> Column:
     """Of 1, 2, 4 and so on up to the most allowed, the required matches that cost least.
 
-    Each list entry costs one step and each candidate the sizes of two sets. A candidate takes up
-    as many entries as are required, and there is none if the prefix has fewer shared tokens.
+    Each list entry costs one step and each candidate the sizes of two sets. A candidate takes up as
+    many entries as are required. If the prefix has fewer shared tokens than that, there can be no
+    candidate, and the answer is 0.
     """
 
-    def priced(matches: Column) -> Column:
-        none = F.lit(0).cast("long")
-        entries = F.aggregate(_within(matches), none, lambda total, token: total + token["others"])
-        per_entry = F.when(F.size(_within(matches)) >= matches, 2 * F.col("size") / matches)
-        return F.struct((entries * (1 + F.zeroifnull(per_entry))).alias("cost"), matches.alias("k"))
+    def priced(matches: Column, shared: Column) -> Column:
+        entries = F.aggregate(shared, F.lit(0.0), lambda total, token: total + token["others"])
+        is_reachable = (F.size(shared) >= matches).cast("int")
+        cost = entries + is_reachable * entries / matches * 2 * F.col("size")
+        return F.struct(cost.alias("cost"), (is_reachable * matches).alias("matches"))
 
-    choices = F.transform(
-        F.sequence(F.lit(0), F.ceil(F.log2("most_matches"))),
-        lambda power: F.least(F.pow(2, power).cast("int"), "most_matches"),
-    )
-    return F.array_min(F.transform(choices, priced))["k"]
+    def choice(power: Column) -> Column:
+        matches = F.least(F.call_function("shiftleft", F.lit(1), power), "most_matches")
+        in_prefix = F.filter("shared", lambda token: token["level"] <= matches)
+        return let(in_prefix, lambda shared: priced(matches, shared))
+
+    powers = F.sequence(F.lit(0), F.ceil(F.log2("most_matches")).cast("int"))
+    return F.array_min(F.transform(powers, choice))["matches"]
 
 
 def _with_sets(probes: DataFrame, texts: DataFrame, order: Broadcast) -> DataFrame:
