@@ -50,7 +50,7 @@ FEATURES = (
     *CHARACTER_CLASSES,
 )
 
-RUN_LINES = 8
+RUN_LINES = 4
 CHAIN_LINES = 32
 
 ASSESSMENT = pa.schema(
@@ -168,8 +168,10 @@ class _Lines:
             "ends_sentence": ends_sentence.to_numpy(zero_copy_only=False),
             "repeats_a_line": self.is_repeat,
             "echoed_words": list_counts(echoes, self.words.bounds) / counts,
-            **{name: found / self.word_chars for name, found in self.class_counts.items()},
         }
+        for name, found in self.class_counts.items():
+            # The root spreads out the small shares, where prose and clutter already differ.
+            columns[name] = np.sqrt(found / self.word_chars)
         return np.column_stack([columns[name] for name in FEATURES])
 
 
