@@ -17,6 +17,10 @@ from lakeferry.llm.common.training import logistic
 ITERATIONS = 50
 PSEUDO_COUNT = 0.05
 
+UNLABELLED_WEIGHT = 0.25
+"""What all unlabelled rows may weigh against the labelled ones, if there are any. Left to prevail,
+they pull the two classes towards whichever split explains most votes (Nigam et al., 2000)."""
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -56,6 +60,9 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
     """Fit rows of ``votes`` that were seen ``counts`` times, with ``labels`` of 0, 1 or NaN."""
     unknown = np.isnan(labels)
+    if unknown.any() and not unknown.all():
+        discount = min(1, UNLABELLED_WEIGHT * counts[~unknown].sum() / counts[unknown].sum())
+        counts = np.where(unknown, discount * counts, counts)
     guesses = 1 - 0.5 ** votes.sum(axis=1)
     cast = np.eye(2)[votes]
     for _ in range(ITERATIONS):

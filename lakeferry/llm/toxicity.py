@@ -3,7 +3,7 @@
 1. Lexicon and pattern *voters* look at every document. Some are written by hand; others hold the
    terms that stand out in whatever labelled documents there are.
 2. A generative label model learns from the counts of vote combinations how accurate the voters are
-   and which repeat each other, and gives every document a probability of being toxic.
+   and which repeat each other, and gives every unlabelled document a probability of being toxic.
 3. A linear classifier is trained on these probabilities. It picks its own terms, and so also
    recognises documents on which no voter fires.
 
@@ -32,9 +32,10 @@ from lakeferry.llm.methods.label_model import LabelModel, fit_label_model
 from lakeferry.runtime.joins import Lookup
 from lakeferry.runtime.scratch import materialize, materialize_observed
 
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = range(3, 8)
 FAMILY_WORDS = 3
-MOST_VOTERS = 16
+MINED_HANDS = 3
+MOST_VOTERS = 18
 
 # The share of a term's documents that must be toxic for it to count as strong, or at all.
 STRONG_PRECISION, WEAK_PRECISION = 0.85, 0.4
@@ -99,7 +100,7 @@ DEFAULT_VOTERS = (
     LexiconVoter("dullness", "cretin dumb fool idiot idiots imbecile moron morons stupid".split()),
     LexiconVoter("scorn", "clown jerk loser losers pathetic useless worthless".split()),
     LexiconVoter("disgust", "disgusting filth filthy garbage scum trash vermin vile".split()),
-    LexiconVoter("profanity", "asshole bastard bitch bullshit fuck* shit*".split()),
+    LexiconVoter("profanity", "asshole bastard bitch bullshit fuck fuck* shit shit*".split()),
     PatternVoter("address", r"(?i)you(?:'re| are) (?:such an?|nothing but|an? (?:complete|total)) "),
     PatternVoter("dismissal", r"(?i)shut up|get lost|go to hell|nobody (?:likes|wants) you"),
     PatternVoter("threat", r"(?i)(?:hurt|kill|destroy) you|you (?:should|deserve to) die"),
@@ -146,8 +147,9 @@ def train_toxicity_model(
         .select("doc_id", "label", ballots["ballot"].alias("ballot"))
     )
     label_model, posteriors = _model_votes(voted, len(voters))
-    sample = bounded_sample(voted.drop("label"), F.col("doc_id"), max_examples, seen["originals"])
-    taught = Lookup(posteriors.join(sample), ["doc_id"], examples=F.count("*"))
+    sample = posteriors.join(bounded_sample(voted, F.col("doc_id"), max_examples, seen["originals"]))
+    believed = sample.select("doc_id", F.coalesce("label", "posterior").alias("label"))
+    taught = Lookup(believed, ["doc_id"], examples=F.count("*"))
     examples = taught.join(texts)
     listed = [term for voter in voters if isinstance(voter, LexiconVoter) for term in voter.terms]
     telling = _telling_terms(examples, taught.totals["examples"], max_terms)
@@ -176,7 +178,7 @@ def _words(texts: pa.Array) -> Words:
 def _stems(words: pa.Array, length: int) -> pa.Array:
     star, nothing = pa.scalar("*", words.type), pa.scalar("", words.type)
     stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), star, nothing)
-    return pc.if_else(pc.greater_equal(pc.utf8_length(words), length), stems, None)
+    return pc.if_else(pc.greater(pc.utf8_length(words), length), stems, None)
 
 
 def _distinct(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -245,13 +247,17 @@ def _surprise(share: Column, expected: float) -> Column:
 
 
 def _mined_voters(precisions: dict[str, float]) -> list[LexiconVoter]:
+    """The strong terms are dealt out to several voters, so that more evidence means more votes."""
     strong = [term for term, precision in precisions.items() if precision >= STRONG_PRECISION]
-    return [
-        LexiconVoter("mined words", [term for term in strong if not term.endswith("*")]),
-        LexiconVoter("mined stems", [term for term in strong if term.endswith("*")]),
-        LexiconVoter("several strong terms", strong, least=4),
-        LexiconVoter("many weak terms", list(precisions), least=6),
+    weak = [term for term, precision in precisions.items() if precision < STRONG_PRECISION]
+    stems = [term for term in strong if term.endswith("*")]
+    words = [term for term in strong if not term.endswith("*")]
+    dealt = [
+        LexiconVoter(f"mined {kind} {hand + 1}", terms[hand::MINED_HANDS])
+        for kind, terms in (("words", words), ("stems", stems))
+        for hand in range(MINED_HANDS)
     ]
+    return [*dealt, LexiconVoter("many weak terms", weak, least=4)]
 
 
 def _ballots(voters: Sequence[Voter], texts: pa.Array) -> list[np.ndarray]:
@@ -261,14 +267,14 @@ def _ballots(voters: Sequence[Voter], texts: pa.Array) -> list[np.ndarray]:
 
 
 def _model_votes(voted: DataFrame, voter_count: int) -> tuple[LabelModel, Lookup]:
-    """The label model and each ballot's ``label``. Ballots number at most 2 ** MOST_VOTERS."""
+    """The label model and each ballot's ``posterior``, of at most 2 ** MOST_VOTERS ballots."""
     tally = voted.groupBy("ballot", "label").count().toArrow()
     tally = tally.sort_by([("ballot", "ascending"), ("label", "ascending")])
     ballots, labels, counts = (column.to_numpy() for column in tally.columns)
     votes = (ballots[:, None] >> np.arange(voter_count)) & 1
     model = fit_label_model(votes, counts, labels)
     distinct = run_heads(ballots)
-    posteriors = pa.table({"ballot": ballots[distinct], "label": model.posterior(votes[distinct])})
+    posteriors = pa.table({"ballot": ballots, "posterior": model.posterior(votes)}).filter(distinct)
     return model, Lookup(voted.sparkSession.createDataFrame(posteriors), ["ballot"])
 
 
