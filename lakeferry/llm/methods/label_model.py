@@ -14,7 +14,8 @@ import numpy as np
 
 from lakeferry.llm.common.training import logistic
 
-ITERATIONS = 50
+MOST_ITERATIONS = 1_000
+SETTLED_WITHIN = 1e-5
 PSEUDO_COUNT = 0.05
 
 UNLABELLED_WEIGHT = 0.25
@@ -47,10 +48,10 @@ class LabelModel:
         """The chance of label 1 for each row of zeros and ones."""
         voters, parent_votes = np.arange(len(self.parents)), votes[:, self.parents]
         with_parent = self.joint[:, voters, self.parents, votes, parent_votes]
-        parent_alone = self._alone()[:, self.parents, parent_votes]
-        # The root is not divided by anything, and so brings in the label's own probability.
-        parent_alone[:, :, self.parents == voters] = 1
-        evidence = np.log(with_parent / parent_alone).sum(axis=2)
+        priors = self.joint[:, 0, 0].sum(axis=(1, 2))[:, None]
+        given = self._alone()[:, self.parents, parent_votes]
+        given[:, :, self.parents == voters] = priors[:, :, None]
+        evidence = np.log(priors) + np.log(with_parent / given).sum(axis=2)
         return logistic(evidence[1] - evidence[0])
 
     def _alone(self) -> np.ndarray:
@@ -65,13 +66,15 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
         counts = np.where(unknown, discount * counts, counts)
     guesses = 1 - 0.5 ** votes.sum(axis=1)
     cast = np.eye(2)[votes]
-    for _ in range(ITERATIONS):
+    for _ in range(MOST_ITERATIONS):
         positive = np.where(unknown, guesses, labels)
         weights = counts * np.stack([1 - positive, positive])
         joint = np.einsum("yn,nia,njb->yijab", weights, cast, cast, optimize=True) + PSEUDO_COUNT
         joint /= joint[:, 0, 0].sum()
         model = LabelModel(joint, _strongest_tree(_information(joint)))
-        guesses = model.posterior(votes)
+        earlier, guesses = guesses, model.posterior(votes)
+        if np.allclose(guesses, earlier, rtol=0, atol=SETTLED_WITHIN):
+            break
     return model
 
 
