@@ -2,9 +2,11 @@
 
 from lakeferry.functions.filters import NameFilter
 from lakeferry.functions.types import LOSSLESS_TYPES, SPARK_TYPES, STANDARD_TYPES
+from lakeferry.jobs.bulk import BulkMigration
 from lakeferry.jobs.migration import Migration, publish, replicate
 from lakeferry.jobs.verification import reconcile, verify
 from lakeferry.plans.settings import Rules, Selection
+from lakeferry.runtime.fanout import TablesFailed
 from lakeferry.runtime.scratch import scratch_scope
 from lakeferry.session import build_session
 from lakeferry.sinks.mount import Mount
@@ -17,6 +19,7 @@ __all__ = [
     "LOSSLESS_TYPES",
     "SPARK_TYPES",
     "STANDARD_TYPES",
+    "BulkMigration",
     "Connection",
     "Export",
     "FileTables",
@@ -26,6 +29,7 @@ __all__ = [
     "NameFilter",
     "Rules",
     "Selection",
+    "TablesFailed",
     "Warehouse",
     "build_session",
     "publish",

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import logging
+import sys
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +16,12 @@ from lakeferry.jobs.verification import verify
 from lakeferry.keys import TABLE
 from lakeferry.plans import discovery
 from lakeferry.queries import TOPICS, queries_in
+from lakeferry.runtime import files
+from lakeferry.runtime.fanout import TablesFailed
 from lakeferry.runtime.scratch import scratch_scope
 from lakeferry.session import build_session
 
-SHOWN_ROWS = 50
+logger = logging.getLogger(__name__)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -31,13 +35,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("lakeferry").setLevel(logging.INFO)
     spark = build_session()
     with scratch_scope(spark):
-        return 0 if options.run(spark, options) else 1
+        try:
+            return 0 if options.run(spark, options) else 1
+        except TablesFailed as failure:
+            logger.error("%s", failure)
+            return 1
 
 
 def _plan(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Show what a migration would do to each table, without copying anything."""
     tables = load_migration(spark, options.job).plan().tables
-    _deliver(tables.select(*TABLE, "status", "obstacle", "partition_by"), options.output)
+    planned = tables.select(*TABLE, "status", "obstacle", "partition_by")
+    _deliver(planned.orderBy("status", *TABLE), options.output)
     return True
 
 
@@ -46,15 +55,13 @@ def _migrate(spark: SparkSession, options: argparse.Namespace) -> bool:
     migration = load_migration(spark, options.job)
     runs = {"new-schemas": migration.run_new_schemas, "new-tables": migration.run_new_tables}
     outcome = runs.get(options.only, migration.run)()
-    _deliver(outcome, options.output)
-    return outcome.where("status = 'blocked' OR NOT is_match").isEmpty()
+    return _report(migration, outcome, "status = 'blocked' OR NOT is_match", options.output)
 
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Finish a stopped migration, keeping the tables that it completed."""
-    outcome = load_migration(spark, options.job).resume()
-    _deliver(outcome, options.output)
-    return outcome.where("action = 'blocked'").isEmpty()
+    migration = load_migration(spark, options.job)
+    return _report(migration, migration.resume(), "NOT row_count <=> source_count", options.output)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -94,11 +101,30 @@ def _selected_schemas(migration: Migration) -> Iterator[str]:
     return (row.table_schema for row in schemas.toLocalIterator())
 
 
+def _report(
+    migration: Migration, outcome: DataFrame, is_incomplete: str, output: str | None
+) -> bool:
+    """Store a run's whole outcome, and print every table, the incomplete ones first."""
+    output = output or migration.mount.work_folder("outcomes", files.dated_name())
+    outcome.selectExpr("*", f"({is_incomplete}) <=> true AS is_incomplete").write.parquet(output)
+    stored = migration.spark.read.parquet(output)
+    _print(stored.orderBy(stored.is_incomplete.desc(), *TABLE))
+    logger.info("This outcome is stored in %s", output)
+    return stored.where("is_incomplete").isEmpty()
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
-        result.show(SHOWN_ROWS, truncate=60)
+        _print(result)
+
+
+def _print(result: DataFrame) -> None:
+    """Print all rows with tabs between their values, holding one partition at a time."""
+    writer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    writer.writerow(result.columns)
+    writer.writerows(result.toLocalIterator())
 
 
 def _parser() -> argparse.ArgumentParser:

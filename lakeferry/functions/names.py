@@ -20,7 +20,10 @@ NUMBER_PREFIX = "C_"
 NAMELESS_FOLDER = "%--"
 """The folder of an empty name. No other name gets it, since it is no valid percent-encoding."""
 
-_UNSAFE_IN_PATHS = re.compile(r"[\x00-\x1f%/\\:*?\[\]{}]|\A\.(?=\.?\Z)")
+WORK_FOLDER = "_lakeferry"
+"""The folder of a mount that holds no schema. A schema of this name is percent-encoded."""
+
+_UNSAFE_IN_PATHS = re.compile(rf"[\x00-\x1f%/\\:*?\[\]{{}}]|\A(?=(?:\.\.?|{WORK_FOLDER})\Z).")
 
 
 def target_name(name: Column | str, replacements: Mapping[str, str] | None = None) -> Column:
@@ -44,10 +47,15 @@ def target_name(name: Column | str, replacements: Mapping[str, str] | None = Non
 
 
 def quote(name: str) -> str:
-    """A name as a Spark SQL identifier, whatever characters it holds."""
+    """A name as a Spark identifier. In SQL text Spark still substitutes any ``${...}`` in it."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def column(name: str) -> Column:
+    """The column with just this name, whatever characters it holds."""
+    return F.col(quote(name))
+
+
 def unused_name(wanted: str, taken: Iterable[str]) -> str:
     """A name for a helper column that differs from all of a table's, in any case."""
     lowered = {name.lower() for name in taken}
@@ -62,8 +70,8 @@ def quoted(name: Column | str) -> Column:
 
 
 def sql_text(text: str) -> str:
-    """A text as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A text as a Spark SQL string literal, in which no variable is substituted."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def folder_name(name: str) -> str:

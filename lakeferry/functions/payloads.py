@@ -17,21 +17,18 @@ _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _MEMBER = rf"{_STRING}{_SPACE}:{_SPACE}(?:{_STRING}|null){_SPACE}"
 FLAT_OBJECT = rf"\A{_SPACE}\{{{_SPACE}(?:{_MEMBER}(?:,{_SPACE}{_MEMBER})*+)?+\}}{_SPACE}\z"
 
-NO_SHORTCUT = ("false", "NULL")
-
 
 def let(name: str, value: str, result: str) -> str:
     """The SQL expression ``result``, in which ``name`` stands for ``value``, computed once."""
     return f"transform(array({value}), {name} -> {result})[0]"
 
 
-def decoded(result: str = "fields", shortcut: tuple[str, str] = NO_SHORTCUT) -> Column:
+def decoded(result: str = "fields") -> Column:
     """A column with ``result``, an expression over ``fields``, the ``payload`` as a map.
 
-    It is null for a broken payload. ``shortcut`` is a condition, and what rows that meet it get
-    instead. ``from_json`` also takes numbers, nested values, repeated keys and trailing text, so
-    its map is checked. Most payloads pass by encoding back to the same text; only the others meet
-    the slower pattern.
+    It is null for a broken payload. ``from_json`` also takes numbers, nested values, repeated keys
+    and trailing text, so its map is checked. Most payloads pass by encoding back to the same text;
+    only the others meet the slower pattern.
 
     Exploding an array of one element keeps the decoding to once per row, since the optimizer never
     copies a generator into the filters that follow it.
@@ -40,7 +37,7 @@ def decoded(result: str = "fields", shortcut: tuple[str, str] = NO_SHORTCUT) ->
     is_whole = f"""(to_json(fields) = payload OR payload RLIKE r'{FLAT_OBJECT}')
         AND array_size(array_distinct(map_keys(fields))) = array_size(map_keys(fields))"""
     in_full = let("fields", parsed, f"if({is_whole}, {result}, NULL)")
-    return F.expr(f"explode(array(if({', '.join(shortcut)}, {in_full})))")
+    return F.expr(f"explode(array({in_full}))")
 
 
 def values_under(names: str) -> str:

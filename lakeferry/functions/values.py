@@ -7,6 +7,9 @@ text, so they fit into a projection and into a lambda over an array alike.
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # The text forms that an export writes.
 INTEGER_FORM = r"-?[0-9]++"
 DECIMAL_FORM = r"-?[0-9]++(?:\.[0-9]++)?"
@@ -29,13 +32,11 @@ def has_form(value: str, form: str) -> str:
     return rf"{value} RLIKE r'\A{form}\z'"
 
 
-def typed(value: str, target_type: str) -> str:
+def typed(text: Column, target_type: str) -> Column:
     """A faultless text value as ``target_type``. Times are UTC, whatever the session's zone."""
     if target_type == "binary":
-        return f"unhex({value})"
-    if target_type == "timestamp":
-        return f"CAST(concat({value}, 'Z') AS timestamp)"
-    return f"CAST({value} AS {target_type})"
+        return F.unhex(text)
+    return (F.concat(text, F.lit("Z")) if target_type == "timestamp" else text).cast(target_type)
 
 
 def _reads_as(form: str, spark_type: str, test: str = "IS NOT NULL") -> str:
@@ -67,18 +68,30 @@ _TESTS = {
     "family = 'varbinary'": has_form(_VALUE, HEX_FORM),
     "family = 'datetime'": _reads_as(OTHER_TIME_FORM, "date"),
 }
-_TINYINT_TEST = list(_TESTS).index("data_type = 'tinyint'")
+
+# The well-formed values that a narrow column's target can't hold, by the condition of its test.
+_OVERFLOWS = {
+    "data_type = 'tinyint'": f"int({_VALUE}) > 127",
+    "family = 'float'": f"""abs(float({_VALUE})) = float('inf')
+        OR (float({_VALUE}) = 0 AND double({_VALUE}) <> 0)""",
+    "family = 'datetime'": f"substring({_VALUE}, 27) > '0'",
+}
+_IS_NARROW = "target_type = 'tinyint' OR data_type IN ('real', 'datetime2', 'smalldatetime')"
+
+_EXCEEDS = " ".join(
+    f"WHEN {list(_TESTS).index(kind)} THEN {test}" for kind, test in _OVERFLOWS.items()
+)
 _TEST_OF_COLUMN = " ".join(f"WHEN {kind} THEN {number}" for number, kind in enumerate(_TESTS))
 _PASSES = " ".join(f"WHEN {number} THEN {test}" for number, test in enumerate(_TESTS.values()))
 
 CHECK = f"""struct(
     column_name AS name, CASE {_TEST_OF_COLUMN} END AS test, is_required AS required,
-    target_type = 'tinyint' AS narrow, target_precision - target_scale AS whole_digits,
+    {_IS_NARROW} AS narrow, target_precision - target_scale AS whole_digits,
     target_scale AS scale)"""
 """What a value of a described plain column is checked against."""
 
 VERDICTS = f"""transform(checks.test, (test, place) -> CASE
     WHEN {_VALUE} IS NULL THEN if({_CHECK}.required, 'null_required', NULL)
     WHEN NOT CASE test {_PASSES} END THEN 'malformed'
-    WHEN test = {_TINYINT_TEST} AND {_CHECK}.narrow AND int({_VALUE}) > 127 THEN 'overflow' END)"""
+    WHEN {_CHECK}.narrow AND CASE test {_EXCEEDS} END THEN 'overflow' END)"""
 """For a row's ``texts`` and its table's ``checks``: which of :data:`FAULTS` each has, or null."""

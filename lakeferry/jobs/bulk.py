@@ -2,20 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from lakeferry.jobs.migration import Migration
 from lakeferry.keys import TABLE
 from lakeferry.operators.validation import screen, screen_with_texts
 from lakeferry.plans.columns import describe, table_checks
 from lakeferry.plans.settings import STANDARD_RULES, Rules
 from lakeferry.plans.tables import Plan
+from lakeferry.runtime import workers
+from lakeferry.runtime.fanout import gather
 from lakeferry.runtime.joins import Lookup
-from lakeferry.sinks.packed import PackedStore
-from lakeferry.sinks.quarantine import Quarantine
+from lakeferry.runtime.scratch import materialize
+from lakeferry.sinks.packed import PLACES, PackedStore, packed_values
+from lakeferry.sinks.quarantine import Quarantine, rejected_row
+from lakeferry.sinks.small_tables import write_drafts
 from lakeferry.sources.export import Export
 
 
+class BulkMigration(Migration):
+    """A migration of an export with very many tables, which takes the same arguments.
+
+    Tables of up to ``small_rows`` rows skip the warehouse and are all written by one job, if the
+    mount is of Parquet. The others take a job each as usual. The published tables are the same.
+    """
+
+    source: Export
+
+    def __init__(self, source: Export, mount: str, small_rows: int = 50_000, **settings):
+        super().__init__(source, mount, **settings)
+        self.small_rows = small_rows
+
+    def _copy(self, plan: Plan) -> None:
+        if self.mount.format.name == "parquet" and workers.is_reachable(self.mount.work_folder()):
+            done = self._copy_small(plan)
+            plan = plan.narrowed(materialize(plan.to_copy().join(done, TABLE, "left_anti")))
+        if not plan.tables.isEmpty():
+            super()._copy(plan)
+
+    def _copy_small(self, plan: Plan) -> DataFrame:
+        """Give the tables that are now published. One that fails here is tried the usual way."""
+        counted = self.source.with_source_count(plan.to_copy())
+        small = counted.where(F.col("source_count") <= self.small_rows).selectExpr("*", PLACES)
+        layouts = Lookup(small, TABLE, set_aside=["columns", "partition_by", "obstacle", "status"])
+        rows = layouts.join(plan.selection.of_tables(self.source.spread_table("source_rows")))
+        screened = screen_with_texts(rows)
+        packed = materialize(screened.select("table_no", *packed_values(), rejected_row()))
+        accepted = packed.where("rejected IS NULL").drop("rejected")
+        drafts = write_drafts(layouts.facts, accepted, self.mount).toLocalIterator()
+
+        def install(table: Row) -> list[tuple]:
+            try:
+                self.mount.install(*table)
+            except (OSError, Py4JJavaError):
+                return []
+            return [table[:2]]
+
+        done = gather(self.spark, install, drafts, "table_schema string, table_name string")
+        rejected = packed.where("rejected IS NOT NULL").select("rejected.*")
+        self.quarantine.add(rejected.join(done, TABLE, "left_semi"))
+        return done
+
+
 def replicate_packed(export: Export, plan: Plan, store: PackedStore) -> DataFrame:
     """Replace the content of ``store`` with the planned tables.
 
@@ -39,5 +89,5 @@ def quarantine_rejects(
 ) -> None:
     """Check every exported row, of known tables or not, and set aside those that a load refuses."""
     known = Lookup(table_checks(describe(export.catalog.columns, rules)), TABLE)
-    screened = screen(known.join(export.spread_table("source_rows"), "left"), export.sound(rules))
+    screened = screen(known.join(export.spread_table("source_rows"), "left"))
     quarantine.add(screened.where("reason IS NOT NULL"))

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from contextlib import ExitStack
 from dataclasses import replace
+from itertools import chain, starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.names import quote
+from lakeferry.functions.names import column
 from lakeferry.keys import TABLE
 from lakeferry.plans.settings import EVERYTHING, STANDARD_RULES, Rules, Selection
 from lakeferry.plans.specs import TableSpec
 from lakeferry.plans.tables import Plan, plan_tables
-from lakeferry.runtime.fanout import gather, per_table, run_concurrently
+from lakeferry.runtime.fanout import per_table, run_for_all, to_frame
 from lakeferry.runtime.scratch import materialize, materialize_observed
-from lakeferry.sinks.formats import DEFAULT_FORMAT, fits_folders
+from lakeferry.sinks.formats import DEFAULT_FORMAT
 from lakeferry.sinks.mount import Mount
 from lakeferry.sinks.quarantine import Quarantine
 from lakeferry.sinks.warehouse import Warehouse
@@ -37,11 +39,13 @@ class Migration:
         rules: How names and types are mapped, and what happens to empty tables and opaque columns.
         file_format: The format of the published tables.
         partition_specs: Optional ``partition_columns`` per table; unusable ones are ignored.
-        warehouse: Where the typed tables are created. By default, a new private one.
-        quarantine_root: Where each run keeps its rejected rows. By default, in the scratch folder.
+        warehouse: Where the typed tables are created. By default, in one that lasts for a run.
+        quarantine_root: Where each run keeps its rejected rows. By default, on the mount, in
+            ``_lakeferry/quarantine``. :attr:`quarantine` is that of the last run.
 
     The ``run`` methods return one row per table with its ``status``, any ``obstacle`` to it,
-    ``source_count``, ``published_count``, ``rejected_count`` and ``is_match``.
+    ``source_count``, ``published_count``, ``rejected_count`` and ``is_match``. If a table can't be
+    written, all others still are, and then ``TablesFailed`` names it.
     """
 
     def __init__(
@@ -62,8 +66,9 @@ class Migration:
         self.selection = selection
         self.rules = rules
         self.partition_specs = partition_specs
-        self.warehouse = warehouse or Warehouse.private(self.spark, file_format)
-        self.quarantine_root = quarantine_root
+        self.warehouse = warehouse
+        self.quarantine_root = quarantine_root or self.mount.work_folder("quarantine")
+        self.quarantine = Quarantine(self.spark, self.quarantine_root)
 
     def plan(self, rules: Rules | None = None) -> Plan:
         """Scan the catalog and decide what a run would do, without copying anything."""
@@ -94,7 +99,7 @@ class Migration:
     def resume(
         self, listing: Listing | None = None, published: Destination | None = None
     ) -> DataFrame:
-        """Finish a stopped run, and return each table's ``action`` and ``row_count``.
+        """Finish a stopped run; give each table's ``action``, ``row_count`` and ``source_count``.
 
         Finished tables are ``'kept'``, half-written ones ``'redone'`` and the rest ``'added'``,
         empty ones included, unless they are ``'blocked'``. What the stopped run left is read from
@@ -115,28 +120,35 @@ class Migration:
         open_tables = judged.where("action IN ('redone', 'added')")
         rechecked = self.mount.flag(open_tables.drop("is_marked"), "is_marked")
         unfinished = rechecked.where("NOT is_marked")
-        self._copy(plan.narrowed(unfinished), Quarantine(self.spark, self.quarantine_root))
+        self._start(plan.narrowed(unfinished))
         kept = (published or self.mount).with_destination_count(judged.where("action = 'kept'"))
         counted = kept.unionByName(self.mount.with_destination_count(open_tables))
         counts = counted.selectExpr(*TABLE, "destination_count AS row_count")
-        return judged.select(*TABLE, "action").join(counts, TABLE, "left")
+        actions = judged.select(*TABLE, "action").join(counts, TABLE, "left")
+        return self.source.with_source_count(actions)
 
-    def _copy(self, plan: Plan, quarantine: Quarantine) -> None:
-        with self.source.extract(plan, quarantine) as rows_of:
+    def _start(self, plan: Plan) -> None:
+        self.quarantine = Quarantine(self.spark, self.quarantine_root)
+        plan.log()
+        self._copy(plan)
+
+    def _copy(self, plan: Plan) -> None:
+        with self.source.extract(plan, self.quarantine) as rows_of, ExitStack() as stack:
+            temporary = Warehouse.temporary(self.spark, self.mount.format.name)
+            warehouse = self.warehouse or stack.enter_context(temporary)
 
             def copy(table: TableSpec) -> TableSpec:
-                stored = _load(self.warehouse, table, rows_of(table))
-                self.mount.publish(stored, self.warehouse.read(*table.key))
+                warehouse.load(table, rows_of(table))
+                self.mount.publish_from(warehouse, table)
                 return table
 
-            for table in run_concurrently(self.spark, copy, plan.specs()):
-                logger.info("Published %s.%s", *table.key)
+            for table in run_for_all(self.spark, copy, plan.specs()):
+                logger.info("Published %s", table)
 
     def _execute(self, plan: Plan) -> DataFrame:
-        quarantine = Quarantine(self.spark, self.quarantine_root)
-        self._copy(plan, quarantine)
+        self._start(plan)
         published = self.mount.with_destination_count(plan.to_copy().select(*TABLE))
-        rejected = quarantine.read().groupBy(*TABLE).agg(F.expr("count(*) AS rejected"))
+        rejected = self.quarantine.read().groupBy(*TABLE).agg(F.expr("count(*) AS rejected"))
         outcome, totals = materialize_observed(
             self.source.with_source_count(plan.tables)
             .join(published, TABLE, "left")
@@ -158,8 +170,13 @@ class Migration:
         logger.info(
             "Copied %(copied)d tables; %(blocked)d are blocked and %(differing)d differ from the "
             "source; %(rejected)d rejected rows are in %(quarantine)s",
-            {**totals, "quarantine": quarantine.path},
+            {**totals, "quarantine": self.quarantine.path},
         )
+        if totals["differing"] and logger.isEnabledFor(logging.INFO):
+            counts = ["published_count", "source_count"]
+            differing = outcome.where("NOT is_match").select(*TABLE, *counts)
+            for figures in differing.toLocalIterator():
+                logger.info("%s.%s differs: %s of %s rows are published", *figures)
         return outcome
 
 
@@ -176,23 +193,24 @@ def replicate(
     with source.extract(plan, quarantine) as rows_of:
 
         def load(table: TableSpec) -> list[tuple]:
-            _load(warehouse, table, rows_of(table))
+            warehouse.load(table, rows_of(table))
             stored = warehouse.read(*table.key)
-            return [(*table.key, *column) for column in _filled_columns(stored)]
+            return [(*table.key, *figures) for figures in _filled_columns(stored)]
 
-        return gather(source.spark, load, plan.specs(), schema)
+        loaded = run_for_all(source.spark, load, plan.specs())
+        return to_frame(source.spark, chain.from_iterable(loaded), schema)
 
 
 def publish(warehouse: Warehouse, schemas: Iterable[str], mount: Mount) -> None:
     """Publish every table of the given warehouse schemas, keeping its partitions."""
 
-    def publish_table(name: tuple[str, str]) -> tuple[str, str]:
-        mount.publish(warehouse.spec(*name), warehouse.read(*name))
-        return name
+    def publish_table(table: TableSpec) -> TableSpec:
+        mount.publish_from(warehouse, table)
+        return table
 
     names = ((schema, table) for schema in schemas for table in warehouse.table_names(schema))
-    for name in run_concurrently(mount.spark, publish_table, names):
-        logger.info("Published %s.%s", *name)
+    for table in run_for_all(mount.spark, publish_table, starmap(warehouse.spec, names)):
+        logger.info("Published %s", table)
 
 
 def published_nulls(mount: Mount, tables: DataFrame) -> DataFrame:
@@ -200,27 +218,18 @@ def published_nulls(mount: Mount, tables: DataFrame) -> DataFrame:
 
     def count_nulls(schema: str, table: str) -> Iterable[tuple]:
         rows = mount.read(schema, table)
-        nulls = rows.selectExpr(*[f"count_if({quote(name)} IS NULL)" for name in rows.columns])
+        nulls = rows.select(*[F.count_if(column(name).isNull()) for name in rows.columns])
         return zip(rows.columns, nulls.first(), strict=True)
 
     return per_table(tables, count_nulls, "target_name string", "null_count bigint")
 
 
-def _load(warehouse: Warehouse, table: TableSpec, rows: DataFrame) -> TableSpec:
-    """Load a table, unpartitioned if its values can't name folders, and return it as stored."""
-    if not fits_folders(rows, table.partition_by):
-        logger.warning("%s.%s can't be partitioned by %s", *table.key, table.partition_by)
-        table = replace(table, partition_by=())
-    warehouse.load(table, rows)
-    return table
-
-
 def _filled_columns(rows: DataFrame) -> list[tuple[str, str, int, int]]:
     filled = [
-        f"count_if(octet_length({quote(name)}) > 0)"
+        F.count_if(F.octet_length(column(name)) > 0)
         if spark_type in ("string", "binary")
-        else f"count({quote(name)})"
+        else F.count(column(name))
         for name, spark_type in rows.dtypes
     ]
-    row_count, *counts = rows.selectExpr("count(*)", *filled).first()
-    return [(*column, row_count, count) for column, count in zip(rows.dtypes, counts, strict=True)]
+    row_count, *counts = rows.select(F.count("*"), *filled).first()
+    return [(*typed, row_count, count) for typed, count in zip(rows.dtypes, counts, strict=True)]

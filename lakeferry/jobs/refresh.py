@@ -7,18 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.names import quote, with_folder
-from lakeferry.functions.payloads import decoded, under_target_names
-from lakeferry.keys import FOLDER, TABLE
-from lakeferry.operators import counts
+from lakeferry.functions.names import quote
 from lakeferry.operators.diff import compare_groups, key_verdicts
 from lakeferry.plans.specs import TableSpec
-from lakeferry.plans.tables import SHARES_FOLDER
 from lakeferry.runtime.joins import Lookup
 from lakeferry.runtime.scratch import materialize
 from lakeferry.sinks.versioned import VersionedTable
 from lakeferry.sinks.warehouse import Warehouse
-from lakeferry.sources.export import Export
 
 # What a sync does about each verdict on a key.
 SYNC_ACTIONS = {
@@ -79,9 +74,6 @@ def repair_partitions(warehouse: Warehouse, table: TableSpec, source: DataFrame)
     Returns each partition's ``source_count``, ``count_before``, ``action`` and ``count_after``.
     """
     columns = [quote(name) for name in table.partition_by]
-    # A partition folder can't tell empty text from null.
-    texts = [name for name in table.partition_by if (name, "string") in source.dtypes]
-    source = source.withColumns({name: F.expr(f"nullif({quote(name)}, '')") for name in texts})
     # Structs are equal when their nulls are, which plain join keys aren't.
     partition = F.struct(*columns).alias("_partition")
     decisions = materialize(
@@ -96,8 +88,7 @@ def repair_partitions(warehouse: Warehouse, table: TableSpec, source: DataFrame)
     stale = Lookup(decisions.where("action IN ('added', 'rewritten')"), ["_partition"])
     rows = stale.join(source.select("*", partition), "left_semi").drop("_partition")
     warehouse.overwrite_partitions(table, rows)
-    for removed in decisions.where("action = 'removed'").select("_partition.*").toLocalIterator():
-        warehouse.drop_partition(table, removed)
+    warehouse.drop_partitions(table, decisions.where("action = 'removed'").select("_partition.*"))
     after = warehouse.read(*table.key).groupBy(*columns).count()
     return decisions.join(after.select(partition, "count"), "_partition", "left").selectExpr(
         "_partition.*",
@@ -106,33 +97,3 @@ def repair_partitions(warehouse: Warehouse, table: TableSpec, source: DataFrame)
         "action",
         "coalesce(count, 0) AS count_after",
     )
-
-
-def recopy_mismatched(target: VersionedTable, export: Export) -> DataFrame:
-    """Load again, as text, the listed tables whose row count in ``target`` differs from the source.
-
-    ``target`` has the columns of the export's lake rows. A folder that two tables map to is left
-    alone. Returns each checked table's counts, its ``action``, and its rows and keys as read back.
-    """
-    own_folder = export.catalog.tables.selectExpr(*TABLE, SHARES_FOLDER).where("NOT shares_folder")
-    listed = export.listing().flag(own_folder, "is_listed").where("is_listed").select(*TABLE)
-    decisions = materialize(
-        with_folder(counts.with_lake_count(export.with_source_count(listed), target.read()))
-        .withColumnRenamed("destination_count", "count_before")
-        .selectExpr("*", "if(source_count = count_before, 'kept', 'recopied') AS action")
-    )
-    mismatched = Lookup(decisions.where("action = 'recopied'").select(*TABLE, *FOLDER), TABLE)
-    exported = mismatched.join(export.spread_table("source_rows"))
-    fresh = exported.withColumn("fields", decoded()).select(
-        "row_key",
-        *FOLDER,
-        F.lit(f"recopy-{target.latest().number + 1}").alias("file_name"),
-        "modified_at",
-        F.expr("convert_timezone('UTC', localtimestamp()) AS loaded_at"),
-        F.coalesce(F.to_json(under_target_names(F.col("fields"))), "payload").alias("payload"),
-    )
-    target.merge(mismatched.facts.select(*FOLDER), lambda _: fresh)
-    after = target.read().groupBy(*FOLDER).agg(
-        F.expr("count(*) AS count_after"), F.expr("count(DISTINCT row_key) AS keys_after")
-    )
-    return decisions.join(after, FOLDER, "left").drop(*FOLDER).fillna(0)

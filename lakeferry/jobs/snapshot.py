@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,30 +18,32 @@ SNAPSHOT_SCHEMA = """
 
 
 def snapshot_as_of(
-    export: Export,
-    target: VersionedTable,
-    instant: datetime | None = None,
-    settling_time: timedelta = timedelta(0),
+    export: Export, target: VersionedTable, instant: datetime | None = None
 ) -> DataFrame:
     """Replace ``target`` with each key's newest version at or before one instant, for all tables.
 
     Copying table after table sees each at another moment, so a child row can arrive without its
-    parent. Here the export's files are listed once, one cut applies to every table, and all tables
-    appear in a single commit. ``instant`` is in UTC; by default it is the newest change less
-    ``settling_time``, which should cover the longest transaction. Rows without a time count as old.
+    parent. Here the export's files are listed once, and all tables appear in a single commit. The
+    instant is the newest change in those files, so no key is left out.
+
+    An earlier ``instant``, in UTC, can't be exact: a key whose only versions are later may be new,
+    or may have been changed since. Such keys are left out and counted in ``unknown_count``.
 
     Returns each table's ``snapshot_at``, its ``row_count`` as read back, and the exported rows left
     out: older versions and repeats (``superseded_count``), and later changes (``deferred_count``).
     """
     rows = export.table("source_rows")
-    if instant is None:
-        newest = rows.agg(F.max("modified_at")).first()[0]
-        instant = newest and newest - settling_time
+    instant = instant or rows.agg(F.max("modified_at")).first()[0]
     cut = F.lit(instant and instant.isoformat()).cast("timestamp_ntz")
     is_later = (F.col("modified_at") > cut).eqNullSafe(True)
     target.overwrite(newest_versions(rows.where(~is_later)))
-    seen = rows.groupBy(*TABLE).agg(
-        F.count_if(~is_later).alias("versions"), F.count_if(is_later).alias("deferred_count")
+    by_key = rows.groupBy("row_key", *TABLE).agg(
+        F.count_if(~is_later).alias("earlier"), F.count_if(is_later).alias("later")
+    )
+    seen = by_key.groupBy(*TABLE).agg(
+        F.expr("sum(earlier) AS versions"),
+        F.expr("sum(later) AS deferred_count"),
+        F.expr("count_if(earlier = 0) AS unknown_count"),
     )
     stored = target.read().groupBy(*TABLE).agg(F.expr("count(*) AS row_count"))
     return (
@@ -54,5 +56,6 @@ def snapshot_as_of(
             "row_count",
             F.expr("versions - row_count AS superseded_count"),
             "deferred_count",
+            "unknown_count",
         )
     )

@@ -53,8 +53,10 @@ def verify(
 
     The report and the JSON document are written below ``output``, which must not hold any yet.
     """
-    candidates = source.catalog.tables if tables is None else tables
-    sample = candidates if percent >= 100 else sample_tables(candidates, [percent], seed)
+    sample = source.catalog.tables if tables is None else tables
+    if percent < 100:
+        sample = materialize(sample_tables(sample, [percent], seed))
+        source, destination = source.only(sample), destination.only(sample)
     compared = materialize(reconcile(source, destination, sample))
     output = output or new_folder(source.spark, "verification")
     result = Verification(compared, files.join(output, "report"), files.join(output, "counts"))

@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.payloads import NO_SHORTCUT, decoded, let, values_under
+from lakeferry.functions.payloads import decoded, let, values_under
 from lakeferry.functions.values import FAULTS, VERDICTS
 from lakeferry.keys import COLUMN, TABLE
-from lakeferry.operators.templates import NO_TEMPLATES
 from lakeferry.plans.columns import plain, table_checks, table_spec
 from lakeferry.plans.settings import STANDARD_RULES, Rules
 from lakeferry.runtime.joins import Lookup
@@ -21,23 +20,20 @@ _FAULTY_CELLS = f"""if(array_max(verdicts) IS NULL, array(),
     filter(transform(verdicts, (fault, place) -> {_CELL}), one -> one.fault IS NOT NULL))"""
 
 
-def checked(result: str, shortcut: tuple[str, str] = NO_SHORTCUT) -> Column:
+def checked(result: str) -> Column:
     """:func:`decoded` for rows with ``checks``: ``result`` may use ``texts`` and ``verdicts``."""
     texts = values_under("checks.name")
-    return decoded(let("texts", texts, let("verdicts", VERDICTS, result)), shortcut)
+    return decoded(let("texts", texts, let("verdicts", VERDICTS, result)))
 
 
-def screen(rows: DataFrame, sound: str = NO_TEMPLATES) -> DataFrame:
+def screen(rows: DataFrame) -> DataFrame:
     """Judge exported rows that carry their table's ``checks``, which are null for unknown tables.
 
     Adds ``faults``, a ``(name, value, fault)`` for each faulty column in column order, and their
     ``fault_count``. ``reason`` is null for an accepted row; otherwise it is ``'unknown_table'``,
     ``'broken_payload'`` or the first fault, whose ``column_name`` and ``bad_value`` are added too.
-    Rows that meet ``sound``, a condition from ``templates.sound_rows``, pass without decoding.
     """
-    flagged = rows.selectExpr("*", f"{sound} AS is_sound")
-    judged = flagged.withColumn("faults", checked(_FAULTY_CELLS, ("is_sound", "array()")))
-    return _with_reason(judged.drop("is_sound"))
+    return _with_reason(rows.withColumn("faults", checked(_FAULTY_CELLS)))
 
 
 def screen_with_texts(rows: DataFrame) -> DataFrame:
@@ -57,20 +53,16 @@ def with_outcome(screened: DataFrame) -> DataFrame:
 
 
 def contract_violations(
-    columns: DataFrame,
-    source_rows: DataFrame,
-    rules: Rules = STANDARD_RULES,
-    sound: str = NO_TEMPLATES,
+    columns: DataFrame, source_rows: DataFrame, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """For each plain column, how many values its target type or not-null constraint would refuse.
 
-    Only faulty cells and one mark per row are aggregated, not every cell. ``sound`` is as for
-    :func:`screen`.
+    Only faulty cells and one mark per row are aggregated, not every cell.
     """
     known = Lookup(table_checks(plain(columns, rules)), TABLE)
     mark = "struct(string(NULL) AS name, string(NULL) AS value, string(NULL) AS fault)"
     figures = materialize(
-        screen(known.join(source_rows), sound)
+        screen(known.join(source_rows))
         .selectExpr(*TABLE, f"inline(faults || array({mark})) AS (column_name, value, fault)")
         .groupBy(*COLUMN)
         .agg(
@@ -120,21 +112,19 @@ def conform(
     table: str,
     keep: Sequence[str] = (),
     rules: Rules = STANDARD_RULES,
-    sound: str = NO_TEMPLATES,
 ) -> DataFrame:
     """One table's unbroken rows as typed columns under their target names, after ``keep``.
 
     No row is rejected: a value that doesn't fit becomes null and is counted in ``lost_values``. A
-    table whose columns collide is refused. ``sound`` is as for :func:`screen`.
+    table whose columns collide is refused.
     """
     is_own = (F.col("table_schema") == schema) & (F.col("table_name") == table)
     spec = table_spec(columns, schema, table, rules)
     checks = table_checks(plain(columns.where(is_own), rules)).select("checks").scalar()
-    screened = screen(source_rows.where(is_own).withColumn("checks", checks), sound)
-    lost = "size(array_remove(faults.fault, 'null_required')) AS lost_values"
-    return spec.with_fields(screened.where("faults IS NOT NULL")).selectExpr(
-        *keep, *spec.typed_columns(unless_in="faults.name"), lost
-    )
+    screened = screen_with_texts(source_rows.where(is_own).withColumn("checks", checks))
+    lost = F.expr("size(array_remove(faults.fault, 'null_required')) AS lost_values")
+    typed = spec.typed_columns(unless_in="faults.name")
+    return screened.where("faults IS NOT NULL").select(*keep, *typed, lost)
 
 
 def _with_reason(judged: DataFrame) -> DataFrame:

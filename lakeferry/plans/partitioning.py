@@ -14,7 +14,6 @@ from lakeferry.runtime.joins import Lookup
 from lakeferry.sources.catalog import Catalog
 
 PARTITION_FAMILIES = ["text", "bit", "integer", "date"]
-LONGEST_PARTITION_VALUE = 64
 
 _PIECES = "transform(split(partition_columns, ','), piece -> trim(piece)) AS pieces"
 
@@ -73,20 +72,30 @@ def preview_skew(
 
 
 def suggest_specs(
-    columns: DataFrame, source_rows: DataFrame, least_rows: int, rules: Rules = STANDARD_RULES
+    catalog: Catalog,
+    source_rows: DataFrame,
+    least_rows: int,
+    target_rows: int = 1_000_000,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """For each table that has one, the column that partitions it best, as ``partition_columns``.
 
-    A candidate gives at least two partitions of ``least_rows`` on average, and only values short
-    enough for a folder name. The one with the smallest ``largest_count`` wins, then the leftmost.
+    A candidate is a valid setting that gives at least two partitions, of ``least_rows`` on average.
+    It is judged by the factor between its mean partition and ``target_rows``, times that between
+    its largest and its mean. The least wins, then the leftmost.
     """
     sizes = source_rows.groupBy(*TABLE).count()
     candidates = (
-        plain(columns, rules)
+        plain(catalog.columns, rules)
         .where(F.col("family").isin(PARTITION_FAMILIES))
         .join(sizes.where(F.col("count") >= 2 * least_rows), TABLE, "left_semi")
-        .selectExpr(*TABLE, "column_name AS key", "ordinal_position", "target_name")
+        .join(catalog.tables, TABLE, "left_semi")
+        .withColumnsRenamed({"column_name": "key", "target_name": "partition_columns"})
+        .select(*TABLE, "key", "ordinal_position", "partition_columns")
     )
+    judged = _judged(_with_columns(candidates, catalog.columns, rules))
+    is_usable = "verdict = 'ok' AND pieces = array(partition_columns)"
+    candidates = judged.where(is_usable).select(*candidates.columns)
     numbered, values = numbered_values(candidates, TABLE, source_rows)
     figures = (
         values.groupBy("column_no", F.expr("coalesce(value, '') AS value"))
@@ -96,15 +105,17 @@ def suggest_specs(
             F.expr("sum(size) AS row_count"),
             F.expr("count(*) AS partition_count"),
             F.expr("max(size) AS largest_count"),
-            F.expr(f"max(octet_length(value)) <= {LONGEST_PARTITION_VALUE} AS is_short"),
         )
-        .where(f"is_short AND partition_count BETWEEN 2 AND row_count div {least_rows}")
+        .where(f"partition_count BETWEEN 2 AND row_count div {least_rows}")
+        .selectExpr("*", "row_count / partition_count AS mean")
     )
-    ranked = "largest_count, ordinal_position, key, target_name, row_count, partition_count"
+    misfit = f"largest_count / mean * greatest(mean / {target_rows}, {target_rows} / mean)"
+    ranked = f"""{misfit}, ordinal_position, key, partition_columns, row_count, partition_count,
+                 largest_count"""
     best = numbered.join(figures, "column_no").groupBy(*TABLE)
     return best.agg(F.expr(f"min(struct({ranked})) AS best")).selectExpr(
         *TABLE,
-        "best.target_name AS partition_columns",
+        "best.partition_columns",
         "best.row_count",
         "best.partition_count",
         "best.largest_count",

@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeferry.functions.names import quote, sql_text
 from lakeferry.functions.values import typed
@@ -43,7 +42,15 @@ class TableSpec:
 
     def __post_init__(self) -> None:
         pairs = [(column.column_name, column.target_name) for column in self.columns]
-        refuse_collisions(f"{self.schema}.{self.name}", pairs)
+        refuse_collisions(str(self), pairs)
+
+    def __str__(self) -> str:
+        return f"{self.schema}.{self.name}"
+
+    @property
+    def dtypes(self) -> dict[str, str]:
+        """Each target name with its type, in source order."""
+        return {column.target_name: column.target_type for column in self.columns}
 
     @property
     def key(self) -> tuple[str, str]:
@@ -67,30 +74,23 @@ class TableSpec:
         )
         return cls(schema, name, columns, tuple(partition_by))
 
-    def with_fields(self, rows: DataFrame) -> DataFrame:
-        """Add ``fields``: each unbroken ``payload`` as a struct of this table's source columns."""
-        schema = StructType([StructField(one.column_name, StringType()) for one in self.columns])
-        # By default the parser takes a column named _corrupt_record for its own.
-        options = {"columnNameOfCorruptRecord": "\x00"}
-        return rows.withColumn("fields", F.from_json("payload", schema, options))
-
-    def typed_columns(self, unless_in: str | None = None) -> list[str]:
-        """Expressions that turn faultless ``fields`` into the target columns.
+    def typed_columns(self, unless_in: str | None = None) -> list[Column]:
+        """The target columns, from the faultless values in ``texts``, which are in column order.
 
         ``unless_in`` is an array of the source names that are faulty in a row; these give null.
         """
-        expressions = []
-        for column in self.columns:
-            text = f"fields.{quote(column.column_name)}"
+        converted = []
+        for place, spec in enumerate(self.columns):
+            text = f"texts[{place}]"
             if unless_in:
-                is_faulty = f"array_contains({unless_in}, {sql_text(column.column_name)})"
+                is_faulty = f"array_contains({unless_in}, {sql_text(spec.column_name)})"
                 text = f"if({is_faulty}, NULL, {text})"
-            expressions.append(f"{typed(text, column.target_type)} AS {quote(column.target_name)}")
-        return expressions
+            converted.append(typed(F.expr(text), spec.target_type).alias(spec.target_name))
+        return converted
 
     def in_order(self, rows: DataFrame) -> DataFrame:
         """The target columns of ``rows`` in source order; storage puts partition columns last."""
-        return rows.selectExpr(*[quote(column.target_name) for column in self.columns])
+        return rows.select(*map(quote, self.dtypes))
 
 
 def refuse_collisions(table: str, renames: Iterable[tuple[str, str]]) -> None:

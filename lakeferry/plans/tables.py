@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,10 @@ from lakeferry.plans.specs import SPEC_FIELDS, TableSpec
 from lakeferry.runtime.scratch import materialize
 from lakeferry.sources.catalog import Catalog
 
+logger = logging.getLogger(__name__)
+
+_FATES = {"copied": "to copy", "blocked": "blocked", "empty": "skipped as empty"}
+
 SHARES_FOLDER = "count(*) OVER (PARTITION BY table_schema, lower(table_name)) > 1 AS shares_folder"
 _NAMES_COLLIDE = (
     "size(array_distinct(transform(columns.target_name, name -> lower(name)))) < size(columns)"
@@ -50,6 +56,19 @@ class Plan:
         """The plan for ``tables``, which are some of its own rows."""
         return replace(self, tables=tables)
 
+    def log(self) -> None:
+        """Log the number of schemas and tables, and schema by schema their names by status."""
+        if not logger.isEnabledFor(logging.INFO):
+            return
+        totals = "count(DISTINCT table_schema)", "count(*)", "count_if(status = 'empty')"
+        figures = self.tables.selectExpr(*totals).first()
+        logger.info("Found %d schemas and %d tables, %d empty", *figures)
+        listed = ["table_schema", "status", "table_name"]
+        ordered = self.tables.select(*listed).orderBy(*listed).toLocalIterator()
+        for (schema, status), group in groupby(ordered, lambda row: row[:2]):
+            names = [row.table_name for row in group]
+            logger.info("%s: %d %s: %s", schema, len(names), _FATES[status], ", ".join(names))
+
 
 def plan_tables(
     catalog: Catalog,

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeferry.jobs.refresh import recopy_mismatched
+from lakeferry.jobs import upkeep
 from lakeferry.jobs.verification import reconcile, verify
-from lakeferry.keys import TABLE
+from lakeferry.keys import FOLDER, TABLE
 from lakeferry.operators import counts, drift, forecast, inventory, reports, sketches
 from lakeferry.operators.reconcile import compare_content, differing_keys
 from lakeferry.operators.references import dangling_foreign_keys
+from lakeferry.plans.settings import Rules
+from lakeferry.plans.tables import plan_tables
 from lakeferry.runtime.scratch import new_folder
 from lakeferry.sinks.versioned import VersionedTable
 from lakeferry.sources.export import Export
@@ -91,7 +93,20 @@ def approx_missing_keys(spark: SparkSession, folder: str) -> DataFrame:
 def recopy_mismatched_tables(spark: SparkSession, folder: str) -> DataFrame:
     """In a copy of the lake, load again the tables whose row counts differ from the source."""
     export = Export(spark, folder)
-    return recopy_mismatched(VersionedTable.holding(export.table("lake_rows")), export)
+    return upkeep.recopy_mismatched(_published(export), export)
+
+
+def republish_all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
+    """Reload every published table whose source rows are all sound; the others keep their rows."""
+    export = Export(spark, folder)
+    plan = plan_tables(export.catalog, rules=Rules(skip_empty=False, drop_opaque=True))
+    return upkeep.republish(_published(export), export, plan, new_folder(spark, "report"))
+
+
+def backfill_added_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the published rows the columns that the source has gained since, with their values."""
+    export = Export(spark, folder)
+    return upkeep.backfill(_published(export), export)
 
 
 def mount_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,3 +154,7 @@ def _published(export: Export) -> DataFrame:
 
 def _payload_sides(export: Export) -> tuple[DataFrame, DataFrame]:
     return export.spread_table("source_rows"), export.spread_table("lake_rows")
+
+
+def _published(export: Export) -> VersionedTable:
+    return VersionedTable.holding(export.table("lake_rows"), together=FOLDER)

@@ -254,3 +254,49 @@ SELECT table_schema, table_name,
 FROM sizes
 """
 """The result of ``forecast_published_size`` without its predictions."""
+
+REPUBLISH_ALL_OR_NOTHING_SQL = f"""{TERMS},
+usable AS (
+    SELECT table_schema, table_name, count(DISTINCT lower(target_name)) = count(*) AS names_differ
+    FROM described WHERE is_plain GROUP BY table_schema, table_name
+),
+exported AS (
+    SELECT table_schema, table_name, count(*) FILTER (is_rejected) AS faulty,
+           max(modified_at) AS newest
+    FROM checked_rows GROUP BY ALL
+),
+published AS (SELECT schema_dir, table_dir, max(modified_at) AS former FROM lake_rows GROUP BY ALL)
+SELECT table_schema, table_name,
+       CASE WHEN names_differ IS NOT TRUE THEN 'blocked' WHEN faulty > 0 THEN 'failed'
+            ELSE 'replaced' END AS outcome,
+       source_count, coalesce(faulty, 0) AS faulty_count, lake_count AS count_before,
+       if(outcome = 'replaced', source_count, lake_count) AS count_after,
+       if(outcome = 'replaced', newest, former) AS last_modified
+FROM counted LEFT JOIN usable USING (table_schema, table_name)
+LEFT JOIN exported USING (table_schema, table_name)
+LEFT JOIN published USING (schema_dir, table_dir)
+WHERE is_listed AND NOT shares_folder
+"""
+
+BACKFILL_ADDED_COLUMNS_SQL = f"""{TERMS},
+published AS (FROM lake_decoded WHERE fields IS NOT NULL),
+present AS (SELECT schema_dir, table_dir, unnest(map_keys(fields)) AS target_name FROM published),
+added AS (
+    SELECT table_schema, table_name, schema_dir, table_dir, column_name, target_name
+    FROM (FROM described WHERE is_plain
+          QUALIFY count(*) OVER (PARTITION BY table_schema, table_name, lower(target_name)) = 1)
+    JOIN entries USING (table_schema, table_name)
+    ANTI JOIN present USING (schema_dir, table_dir, target_name)
+    WHERE NOT shares_folder
+),
+donors AS (
+    SELECT table_schema, table_name, row_key, fields AS given
+    FROM source_decoded WHERE fields IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY table_schema, table_name, row_key
+                               ORDER BY modified_at DESC NULLS LAST, payload DESC) = 1
+)
+SELECT table_schema, table_name, row_key, target_name, given[column_name] AS filled_value,
+       given IS NOT NULL AS has_donor
+FROM added JOIN published USING (schema_dir, table_dir)
+LEFT JOIN donors USING (table_schema, table_name, row_key)
+"""

@@ -33,7 +33,8 @@ def snapshot_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_copy_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the ledger into a table partitioned by year and branch, and read it back."""
-    warehouse, table = _warehouse_holding(Export(spark, folder).table("ledger_source"), PARTITIONS)
+    source, _ = map(_without_empty_branch, _sides(spark, folder))
+    warehouse, table = _warehouse_holding(source, PARTITIONS)
     return table.in_order(warehouse.read(*_NAME))
 
 
@@ -53,18 +54,19 @@ def snapshot_copy_formats(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Catch the old copy up with the entries changed since, and read it back."""
     source, copy = _sides(spark, folder)
-    return refresh.upsert_changes(VersionedTable.holding(copy), source, [KEY], "modified_at")
+    target = VersionedTable.holding(copy, ranged=KEY)
+    return refresh.upsert_changes(target, source, [KEY], "modified_at")
 
 
 def sync_copy(spark: SparkSession, folder: str) -> DataFrame:
     """Make the old copy equal to the ledger, and log what was done to each entry."""
     source, copy = _sides(spark, folder)
-    return refresh.sync(VersionedTable.holding(copy), source, [KEY])
+    return refresh.sync(VersionedTable.holding(copy, ranged=KEY), source, [KEY])
 
 
 def repair_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite only those years and branches of the old copy that differ from the ledger."""
-    source, copy = _sides(spark, folder)
+    source, copy = map(_without_empty_branch, _sides(spark, folder))
     return refresh.repair_partitions(*_warehouse_holding(copy, PARTITIONS), source)
 
 
@@ -112,6 +114,11 @@ def _sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return export.table("ledger_source"), export.table("ledger_copy")
 
 
+def _without_empty_branch(entries: DataFrame) -> DataFrame:
+    """An empty code and none mean the same here, and so share a partition."""
+    return entries.withColumn("branch_code", F.expr("nullif(branch_code, '')"))
+
+
 def _warehouse_holding(
     rows: DataFrame, partition_by: tuple[str, ...] = ()
 ) -> tuple[Warehouse, TableSpec]:

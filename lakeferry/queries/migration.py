@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.functions.filters import NameFilter
 from lakeferry.functions.types import LOSSLESS_TYPES, SPARK_TYPES
-from lakeferry.jobs.bulk import replicate_packed
+from lakeferry.jobs.bulk import BulkMigration, replicate_packed
 from lakeferry.jobs.migration import Migration, published_nulls, replicate
 from lakeferry.jobs.snapshot import SNAPSHOT_SCHEMA, snapshot_as_of
 from lakeferry.keys import COLUMN, TABLE
@@ -18,7 +16,7 @@ from lakeferry.plans.tables import plan_tables
 from lakeferry.runtime.scratch import new_folder
 from lakeferry.sinks.packed import PackedStore
 from lakeferry.sinks.quarantine import Quarantine
-from lakeferry.sinks.versioned import VersionedTable
+from lakeferry.sinks.versioned import VersionedTable, parts_by
 from lakeferry.sinks.warehouse import Warehouse
 from lakeferry.sources.export import Export
 from lakeferry.sources.typed import FileTables
@@ -43,6 +41,27 @@ def migrate_database(spark: SparkSession, folder: str) -> DataFrame:
     return _head_office_migration(Export(spark, folder)).run().drop("obstacle")
 
 
+def migrate_all_schemas(spark: SparkSession, folder: str) -> DataFrame:
+    """Migrate the plain columns of every table of every schema, each to an ordinary folder."""
+    export = Export(spark, folder)
+    migration = BulkMigration(
+        export,
+        new_folder(spark, "mount"),
+        rules=Rules(drop_opaque=True),
+        partition_specs=export.table("partition_specs"),
+    )
+    published_at = "if(status = 'copied', table_schema || '/' || lower(table_name), NULL) AS folder"
+    return migration.run().selectExpr(
+        *TABLE,
+        "status",
+        "source_count",
+        "rejected_count",
+        published_at,
+        "published_count",
+        "is_match",
+    )
+
+
 def migrate_lossless_database(spark: SparkSession, folder: str) -> DataFrame:
     """Migrate the head-office schemas whole: all columns, lossless types, and empty tables too."""
     export = Export(spark, folder)
@@ -70,7 +89,8 @@ def migrate_new_tables(spark: SparkSession, folder: str) -> DataFrame:
 def resume_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Finish the stopped head-office migration whose remains the export records."""
     export = Export(spark, folder)
-    return _head_office_migration(export).resume(export.listing(), export.lake())
+    outcome = _head_office_migration(export).resume(export.listing(), export.lake())
+    return outcome.drop("source_count")
 
 
 def replicate_database(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +98,8 @@ def replicate_database(spark: SparkSession, folder: str) -> DataFrame:
     export = Export(spark, folder)
     specs = export.table("partition_specs")
     plan = plan_tables(export.catalog, Selection(HEAD_OFFICE), ALL_THAT_FITS, specs)
-    return replicate(export, plan, Warehouse.private(spark), Quarantine(spark))
+    quarantine = Quarantine(spark, new_folder(spark, "quarantine"))
+    return replicate(export, plan, Warehouse.private(spark), quarantine)
 
 
 def replicate_all_schemas(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,9 +136,11 @@ def migrate_typed_database(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consistent_live_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Copy all tables as they were a day before the newest change, when writes had settled."""
-    target = VersionedTable(spark, new_folder(spark, "snapshot"), SNAPSHOT_SCHEMA)
-    return snapshot_as_of(Export(spark, folder), target, settling_time=timedelta(days=1))
+    """Copy all tables as of the newest change that the export holds, in one commit."""
+    export = Export(spark, folder)
+    by_key_range = parts_by(TABLE, "row_key", export.table("source_rows").count())
+    target = VersionedTable(spark, new_folder(spark, "snapshot"), SNAPSHOT_SCHEMA, by_key_range)
+    return snapshot_as_of(export, target)
 
 
 def _head_office_migration(export: Export) -> Migration:

@@ -32,6 +32,19 @@ SELECT table_schema, table_name, status, source_count, published_count, rejected
 FROM loads WHERE {HEAD_OFFICE}
 """
 
+MIGRATE_ALL_SCHEMAS_SQL = f"""{_LOADS},
+fates AS (
+    SELECT *, CASE WHEN stated_rows = 0 THEN 'empty' WHEN fits THEN 'copied' ELSE 'blocked' END fate
+    FROM loads
+)
+SELECT table_schema, table_name, fate AS status, source_count,
+       CASE WHEN fate = 'copied' THEN rejected END AS rejected_count,
+       CASE WHEN fate = 'copied' THEN schema_dir || '/' || table_dir END AS folder,
+       CASE WHEN fate = 'copied' THEN accepted END AS published_count,
+       CASE WHEN fate = 'copied' THEN rejected = 0 END AS is_match
+FROM fates
+"""
+
 MIGRATE_NEW_SCHEMAS_SQL = f"""{_LOADS}
 SELECT table_schema, table_name, status, published_count, rejected_count
 FROM loads WHERE {HEAD_OFFICE} AND NOT schema_is_stored
@@ -95,12 +108,9 @@ MIGRATE_TYPED_DATABASE_SQL = "UNION ALL".join(
 )
 
 CONSISTENT_LIVE_SNAPSHOT_SQL = """
-WITH cut AS (SELECT max(modified_at) - INTERVAL 1 DAY FROM source_rows),
-timed AS (SELECT *, coalesce(modified_at > (FROM cut), false) AS is_later FROM source_rows)
-SELECT table_schema, table_name, (FROM cut) AS snapshot_at,
-       count(DISTINCT row_key) FILTER (NOT is_later) AS row_count,
-       count(*) FILTER (NOT is_later) - row_count AS superseded_count,
-       count(*) FILTER (is_later) AS deferred_count
-FROM info_tables LEFT JOIN timed USING (table_schema, table_name)
+SELECT table_schema, table_name, (SELECT max(modified_at) FROM source_rows) AS snapshot_at,
+       count(DISTINCT row_key) AS row_count, count(row_key) - row_count AS superseded_count,
+       0::BIGINT AS deferred_count, 0::BIGINT AS unknown_count
+FROM info_tables LEFT JOIN source_rows USING (table_schema, table_name)
 GROUP BY table_schema, table_name
 """

@@ -15,6 +15,7 @@ from lakeferry.operators import (
     versions,
 )
 from lakeferry.plans import partitioning, workload
+from lakeferry.runtime.scratch import new_folder
 from lakeferry.sinks.quarantine import Quarantine
 from lakeferry.sources.export import Export
 
@@ -23,21 +24,19 @@ def conform_table(spark: SparkSession, folder: str) -> DataFrame:
     """The largest table, Ventas.Movimientos, with the names and types that the catalog gives."""
     export = Export(spark, folder)
     rows = export.spread_table("source_rows")
-    return validation.conform(
-        export.catalog.columns, rows, "Ventas", "Movimientos", ["row_key"], sound=export.sound()
-    )
+    return validation.conform(export.catalog.columns, rows, "Ventas", "Movimientos", ["row_key"])
 
 
 def contract_violations(spark: SparkSession, folder: str) -> DataFrame:
     """For every column, the values that its target type or not-null constraint would refuse."""
     export = Export(spark, folder)
     rows = export.spread_table("source_rows")
-    return validation.contract_violations(export.catalog.columns, rows, sound=export.sound())
+    return validation.contract_violations(export.catalog.columns, rows)
 
 
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside every row that can't be loaded, and list them with the reason and the value."""
-    quarantine = Quarantine(spark)
+    quarantine = Quarantine(spark, new_folder(spark, "quarantine"))
     quarantine_rejects(Export(spark, folder), quarantine)
     return quarantine.read().drop("modified_at", "payload")
 
@@ -86,10 +85,10 @@ def partition_skew_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def suggest_partition_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """The column that cuts each table most evenly into partitions of fifty rows or more."""
+    """The column that cuts each table most evenly, into partitions near a million rows."""
     export = Export(spark, folder)
     rows = export.spread_table("source_rows")
-    return partitioning.suggest_specs(export.catalog.columns, rows, least_rows=50)
+    return partitioning.suggest_specs(export.catalog, rows, least_rows=50)
 
 
 def read_range_plan(spark: SparkSession, folder: str) -> DataFrame:

@@ -177,10 +177,15 @@ parts AS (
 )
 SELECT table_schema, table_name, target_name AS partition_columns, sum(n)::BIGINT AS row_count,
        count(*) AS partition_count, max(n) AS largest_count
-FROM parts GROUP BY table_schema, table_name, ordinal_position, column_name, target_name
-HAVING count(*) >= 2 AND sum(n) >= 50 * count(*) AND max(strlen(part)) <= 64
+FROM parts SEMI JOIN info_tables USING (table_schema, table_name)
+SEMI JOIN (SELECT table_schema, table_name FROM described WHERE is_plain GROUP BY ALL
+           HAVING count(DISTINCT target_name) > 1) USING (table_schema, table_name)
+WHERE regexp_full_match(target_name, '[^, ]([^,]*[^, ])?')
+GROUP BY table_schema, table_name, ordinal_position, column_name, target_name
+HAVING count(*) >= 2 AND sum(n) >= 50 * count(*)
 QUALIFY row_number() OVER (PARTITION BY table_schema, table_name
-                           ORDER BY max(n), ordinal_position, column_name) = 1
+                           ORDER BY max(n) / avg(n) * greatest(avg(n) / 1e6, 1e6 / avg(n)),
+                                    ordinal_position, column_name) = 1
 """
 
 FREQUENT_VALUES = f"""{TERMS}

@@ -28,6 +28,15 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+class TablesFailed(RuntimeError):
+    """Some tables couldn't be written, though all others were. ``errors`` has each one's error."""
+
+    def __init__(self, errors: dict[str, Exception]):
+        reasons = (f"{name}: {str(error).strip()[:300]}" for name, error in sorted(errors.items()))
+        super().__init__("\n".join([f"{len(errors)} tables failed", *reasons]))
+        self.errors = errors
+
+
 def run_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> Iterator[Result]:
@@ -48,6 +57,24 @@ def run_concurrently(
         yield from (future.result() for future in as_completed(running))
 
 
+def run_for_all(
+    spark: SparkSession, work: Callable[[Item], Result], tables: Iterable[Item]
+) -> Iterator[Result]:
+    """Like :func:`run_concurrently`, but a failure stops no other table and is raised last."""
+    errors: dict[str, Exception] = {}
+
+    def attempt(table: Item) -> list[Result]:
+        try:
+            return [work(table)]
+        except Exception as error:
+            errors[str(table)] = error
+            return []
+
+    yield from chain.from_iterable(run_concurrently(spark, attempt, tables))
+    if errors:
+        raise TablesFailed(errors) from next(iter(errors.values()))
+
+
 def gather(
     spark: SparkSession, work: Callable[[Item], Iterable[tuple]], items: Iterable[Item], schema: str
 ) -> DataFrame:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
+from datetime import UTC, datetime
+from functools import cache
 
+from py4j.java_gateway import JVMView
 from pyspark.sql import SparkSession
 
 NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -55,6 +58,19 @@ def footprint(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def holds(spark: SparkSession, folder: str, ending: str) -> bool:
+    """Whether a file whose name has this ending lies anywhere below ``folder``."""
+    system, location = locate(spark, folder)
+    if not system.exists(location):
+        return False
+    return any(
+        holds(spark, status.getPath().toString(), ending)
+        if status.isDirectory()
+        else status.getPath().getName().endswith(ending)
+        for status in system.listStatus(location)
+    )
+
+
 def row_groups(spark: SparkSession, path: str) -> int:
     """The row groups of a Parquet file, which limit how many tasks can share in reading it."""
     _, location = locate(spark, path)
@@ -73,15 +89,39 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all; refuse to replace one."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file into a folder that nobody reads yet."""
     system, location = locate(spark, path)
-    _, draft = locate(spark, join(path.rpartition("/")[0], f".draft-{uuid.uuid4().hex}"))
-    with closing(system.create(draft, False)) as stream:
+    with closing(system.create(location)) as stream:
         stream.write(bytearray(text.encode()))
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that appears whole or not at all; refuse to replace one."""
+    draft = join(path.rpartition("/")[0], f".draft-{uuid.uuid4().hex}")
+    write_text(spark, draft, text)
+    move(spark, draft, path)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder to a ``target`` that doesn't exist yet."""
+    (system, old), (_, new) = locate(spark, path), locate(spark, target)
+    if system.exists(new):
+        raise FileExistsError(target)
+    system.mkdirs(new.getParent())
+    if not system.rename(old, new):
+        raise OSError(f"can't move {path} to {target}")
+
+
+def dated_name() -> str:
+    """A name that nothing else has, and that sorts by the time at which it was made."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
 def _java_class(spark: SparkSession, name: str):
-    return getattr(spark._jvm, name)
+    return _loaded_class(spark._jvm, name)
+
+
+@cache
+def _loaded_class(jvm: JVMView, name: str):
+    return getattr(jvm, name)

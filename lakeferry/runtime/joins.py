@@ -3,74 +3,133 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from lakeferry.functions.names import quote, unused_name
+from lakeferry.functions.names import column, unused_name
 from lakeferry.runtime.scratch import checkpoint_observed
 
 BROADCAST_LIMIT_SETTING = "spark.lakeferry.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-ROW_OVERHEAD_BYTES = 32
+ROW_OVERHEAD_BYTES = 48
+WORD_BYTES = 8
 
 HOT_KEY_ROWS = 20_000
 HOT_KEY_PROBE_SHARE = 0.002
-MOST_SALTED_KEYS = 1_000
+MOST_HOT_KEYS = 1_000
+MOST_LISTED_KEYS = 1_000
 
 
 class Lookup:
     """Facts per key, such as a table's columns, to attach to the rows of large tables.
 
     Even the catalog grows with the database, so the facts are measured as they are stored. They
-    are broadcast if they fit the limit, which leaves the large side unshuffled, and are joined
-    with salted keys if they don't. The columns ``set_aside`` are only stored, to be read from
+    are broadcast if they fit the limit, which leaves the large side unshuffled. If they don't, the
+    facts of the keys with most rows are broadcast and only the other rows are shuffled. If not even
+    those fit, these keys are salted. The columns ``set_aside`` are only stored, to be read from
     :attr:`facts`. Any ``totals`` over the facts are taken in the same pass.
     """
 
     def __init__(
         self, facts: DataFrame, keys: Sequence[str], set_aside: Sequence[str] = (), **totals: Column
     ):
-        attached = F.struct(*map(quote, facts.drop(*set_aside).columns))
-        size = F.sum(F.octet_length(F.to_json(attached)) + ROW_OVERHEAD_BYTES)
         limit = facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        self._limit = int(limit)
+        self._size = _total_bytes(facts.drop(*set_aside).schema)
         self.keys = list(keys)
-        self.facts, self.totals = checkpoint_observed(facts, bytes=size, **totals)
-        self.fits_broadcast = (self.totals["bytes"] or 0) <= int(limit)
+        self.facts, self.totals = checkpoint_observed(facts, bytes=self._size, **totals)
+        self.fits_broadcast = self.totals["bytes"] <= self._limit
         self._attached = self.facts.drop(*set_aside)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows``, as the left side, to the facts."""
+        """An inner, left, semi or anti join of ``rows`` to the facts.
+
+        Which keys count as hot only steers the plan; the result is always whole.
+        """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self._attached), self.keys, how)
-        return salted_join(rows, self._attached, self.keys, how)
+        is_hot = _has_hot_key(rows, self.keys)
+        if is_hot is None:
+            return rows.join(self._attached, self.keys, how)
+        hot_facts, seen = checkpoint_observed(self._attached.where(is_hot), bytes=self._size)
+        if seen["bytes"] > self._limit:
+            return _salted_join(rows, self._attached, self.keys, is_hot, how)
+        in_place = rows.where(is_hot).join(F.broadcast(hot_facts), self.keys, how)
+        return in_place.union(rows.where(~is_hot).join(self._attached, self.keys, how))
 
 
-def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join that spreads the hot keys of ``many`` over all tasks.
+def restricted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``keys``.
 
-    A hot key's rows are salted with the number of the partition they were read in. That separates
-    even exact copies and, unlike a random salt, is the same when a lost task runs again. Their
-    partners in ``few`` are repeated once per salt. Which keys count as hot only steers the plan:
-    all other keys are joined as usual, so the result is always whole.
+    Few keys also become lists that reach the scan, which then skips files and row groups.
     """
-    key_hash = F.xxhash64(*[F.col(key).cast(many.schema[key].dataType) for key in keys])
-    hot_hashes = _hot_values(many.select(key_hash.alias("value")))
-    if not hot_hashes:
+    wanted = Lookup(keys.distinct(), keys.columns, keys_count=F.count("*"))
+    if wanted.totals["keys_count"] <= MOST_LISTED_KEYS:
+        for name, values in wanted.facts.toArrow().to_pydict().items():
+            rows = rows.where(column(name).isin(set(values)))
+    return wanted.join(rows, "left_semi")
+
+
+def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An inner, left, semi or anti join that spreads the hot keys of ``many`` over all tasks."""
+    is_hot = _has_hot_key(many, keys)
+    if is_hot is None:
         return many.join(few, list(keys), how)
+    return _salted_join(many, few, keys, is_hot, how)
+
+
+def _salted_join(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], is_hot: Column, how: str
+) -> DataFrame:
+    """A hot key's rows are salted with the number of the partition they were read in.
+
+    That separates even exact copies and, unlike a random salt, is the same when a lost task runs
+    again. Their partners in ``few`` are repeated once per salt.
+    """
     slices = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(key_hash.isin(hot_hashes), slices).otherwise(1)
+    salts = F.when(is_hot, slices).otherwise(1)
     salt = unused_name("_salt", many.columns + few.columns)
     spread = many.withColumn(salt, F.spark_partition_id() % salts)
     repeated = few.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, salt], how).drop(salt)
 
 
-def _hot_values(values: DataFrame) -> list[int]:
+def _total_bytes(schema: StructType) -> Column:
+    """An aggregate: about what the rows take in a hash table, in Spark's own row format."""
+    per_row = sum((_bytes(column(one.name), one.dataType) for one in schema), ROW_OVERHEAD_BYTES)
+    return F.coalesce(F.sum(F.lit(per_row)), F.lit(0))
+
+
+def _bytes(value: Column, kind: DataType) -> Column | int:
+    """A word for the value or its place, and for one of varying length its content and a word."""
+    if isinstance(kind, StringType | BinaryType):
+        content = F.zeroifnull(F.octet_length(value))
+    elif isinstance(kind, StructType):
+        content = sum(_bytes(value[one.name], one.dataType) for one in kind)
+    elif isinstance(kind, ArrayType):
+        of_element = partial(_bytes, kind=kind.elementType)
+        summed = F.aggregate(value, F.lit(0), lambda total, one: total + of_element(one))
+        content = F.zeroifnull(summed) + WORD_BYTES
+    elif isinstance(kind, MapType):
+        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+        content = _bytes(F.map_keys(value), keys) + _bytes(F.map_values(value), values)
+    else:
+        return WORD_BYTES
+    return content + 2 * WORD_BYTES
+
+
+def _has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition on ``keys`` that holds for those with very many rows, if there are any."""
+    key_hash = F.xxhash64(*[column(key).cast(rows.schema[key].dataType) for key in keys])
     frequent = (
-        values.sample(HOT_KEY_PROBE_SHARE, seed=0)
+        rows.select(key_hash.alias("value"))
+        .sample(HOT_KEY_PROBE_SHARE, seed=0)
         .groupBy("value")
         .count()
         .where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_PROBE_SHARE)
     )
-    return [row.value for row in frequent.orderBy(F.desc("count")).take(MOST_SALTED_KEYS)]
+    hot = [row.value for row in frequent.orderBy(F.desc("count")).take(MOST_HOT_KEYS)]
+    return key_hash.isin(hot) if hot else None

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +19,8 @@ from lakeferry.runtime import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SCOPE = "spark.lakeferry.scratchScope"
 
+_cleanups: dict[str, ExitStack] = {}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may go without naming one."""
@@ -56,12 +58,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     DataFrames that the library returns may read from them, so use or save those inside the block.
     """
     outer = spark.conf.get(_SCOPE, "")
-    with temporary_folder(spark, "run") as folder:
+    with temporary_folder(spark, "run") as folder, ExitStack() as cleanups:
+        _cleanups[folder] = cleanups
         spark.conf.set(_SCOPE, folder)
         try:
             yield
         finally:
             spark.conf.set(_SCOPE, outer)
+            del _cleanups[folder]
+
+
+def at_scope_end(spark: SparkSession, cleanup: Callable[[], None]) -> None:
+    """Call ``cleanup`` when the current :func:`scratch_scope` ends, if there is one."""
+    if cleanups := _cleanups.get(spark.conf.get(_SCOPE, "")):
+        cleanups.callback(cleanup)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

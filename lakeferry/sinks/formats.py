@@ -5,11 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeferry.functions.names import quote
@@ -44,16 +41,18 @@ _REPLACE_ALL = {"partitionOverwriteMode": "static", "overwriteSchema": "true"}
 # The characters that Delta allows in a column name only if the table maps its columns.
 _UNMAPPED_DELTA_REFUSES = set(" ,;{}()\n\t=")
 
-LONGEST_FOLDER_NAME = 255
-
 
 @dataclass(frozen=True)
 class FileFormat:
-    """A Spark data source, its options, and the column types that it can't give back."""
+    """A Spark data source, its options, and the column types that it can't give back.
+
+    One that ``skips_days`` stores dates in a calendar without 5 to 14 October 1582.
+    """
 
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
     refused_types: tuple[str, ...] = ()
+    skips_days: bool = False
 
     def check(self, rows: DataFrame) -> None:
         """Refuse columns that this format would damage."""
@@ -82,13 +81,13 @@ class FileFormat:
         if schema is None:
             return reader.load(path)
         rows = (reader if self.name == "delta" else reader.schema(schema)).load(path)
-        return rows.selectExpr(*map(quote, schema.names))
+        return rows.select(*map(quote, schema.names))
 
 
 FORMATS = {
     "delta": FileFormat("delta"),
     "parquet": FileFormat("parquet", _UTC),
-    "orc": FileFormat("orc", _UTC),
+    "orc": FileFormat("orc", _UTC, skips_days=True),
     "json": FileFormat("json", _MICROSECONDS),
     "csv": FileFormat("csv", _CSV, refused_types=("binary",)),
 }
@@ -112,17 +111,6 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *map(quote, partition_by))
 
 
-def fits_folders(rows: DataFrame, partition_by: Sequence[str]) -> bool:
-    """Whether every partition of ``rows`` gets a visible folder whose name can hold its value."""
-    types = dict(rows.dtypes)
-    if any(name.startswith(".") or types[name] == "binary" for name in partition_by):
-        return False
-    texts = [name for name in partition_by if types[name] == "string"]
-    folders = [F.url_encode(F.concat(F.lit(f"{name}="), quote(name))) for name in texts]
-    unfit = [(F.length(name) > LONGEST_FOLDER_NAME) | name.contains("%00") for name in folders]
-    return not unfit or rows.where(reduce(or_, unfit)).isEmpty()
-
-
 def _has_delta(spark: SparkSession) -> bool:
     return (
         "DeltaSparkSessionExtension" in (spark.conf.get("spark.sql.extensions", None) or "")

@@ -3,23 +3,39 @@
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import islice
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakeferry.functions.names import folder_name, name_of_folder
+from lakeferry.functions.names import WORK_FOLDER, folder_name, name_of_folder
 from lakeferry.keys import TABLE
 from lakeferry.plans.specs import TableSpec
-from lakeferry.runtime import files
+from lakeferry.runtime import files, workers
 from lakeferry.runtime.fanout import gather, per_table
+from lakeferry.sinks import exact
 from lakeferry.sinks.formats import DEFAULT_FORMAT, resolve_format
+from lakeferry.sinks.warehouse import Warehouse
 from lakeferry.sources.listing import FINISHED_MARKER, Listing, list_directory
 
 SCHEMA_FILE = "_schema.json"
+FOLDERS_PER_SCAN = 5_000
+COPY_BYTES = 8 * 1024 * 1024
 
 
 class Mount:
-    """A directory with one folder ``<schema>/<lower-cased table>`` per published table."""
+    """A directory with one folder ``<schema>/<lower-cased table>`` per published table.
+
+    A table is written as a *draft* below ``_lakeferry`` and renamed into place when it is whole, so
+    a failed write leaves the published rows alone. The folder that it replaces is moved to
+    ``_lakeferry/replaced``, to go back to or to be cleared by the storage's own retention rules.
+    """
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = DEFAULT_FORMAT):
         if not root or not root.strip():
@@ -27,25 +43,47 @@ class Mount:
         self.spark = spark
         self.root = root
         self.format = resolve_format(spark, file_format)
+        self._work = files.qualified(spark, files.join(root, WORK_FOLDER))
 
     def folder(self, schema: str, table: str) -> str:
         """Where a table is published."""
-        return files.join(self.root, folder_name(schema), folder_name(table.lower()))
+        return files.join(self.root, _below(schema, table))
 
-    def publish(self, table: TableSpec, rows: DataFrame) -> None:
-        """Replace a table's folder with ``rows``, partitioned as the table is.
+    def work_folder(self, *parts: str) -> str:
+        """A lasting place on the mount for what isn't a table."""
+        return files.join(self._work, *parts)
 
-        The columns' order and types are stored next to the data, since folder names and text files
-        don't keep them. The completion marker comes last.
-        """
-        folder = self.folder(*table.key)
-        ordered = table.in_order(rows)
+    def publish(self, table: TableSpec, rows: DataFrame) -> None:
+        """Replace a table's folder with ``rows``, partitioned as the table is."""
         # A partitioned write of no rows leaves no file, and so nothing to tell the columns from.
         partition_by = () if table.partition_by and rows.isEmpty() else table.partition_by
-        self.format.writer(ordered, partition_by).options(**files.NO_MARKER).save(folder)
-        for name, text in ((SCHEMA_FILE, ordered.schema.json()), (FINISHED_MARKER, "")):
-            if not files.exists(self.spark, files.join(folder, name)):
-                files.create_text(self.spark, files.join(folder, name), text)
+        stored = exact.to_stored(table.in_order(rows), partition_by, self.format)
+        writer = self.format.writer(stored, exact.folder_columns(table.dtypes, partition_by))
+        self._publish(table, stored.schema, writer.options(**files.NO_MARKER).save)
+
+    def publish_from(self, warehouse: Warehouse, table: TableSpec) -> None:
+        """Publish a warehouse table; executors copy its files if they can stay as they are."""
+        source = warehouse.portable_folder(table) if warehouse.format == self.format else None
+        if not (source and workers.is_reachable(source) and workers.is_reachable(self._work)):
+            self.publish(table, warehouse.read(*table.key))
+            return
+        stored = warehouse.read_stored(*table.key).schema
+        ordered = StructType([stored[name] for name in table.dtypes | dict.fromkeys(stored.names)])
+        self._publish(table, ordered, partial(_copy_files, self.spark, source))
+
+    def install(self, schema: str, table: str, draft: str) -> None:
+        """Make a finished draft the table's folder."""
+        folder = self.folder(schema, table)
+        if not files.exists(self.spark, folder):
+            files.move(self.spark, draft, folder)
+            return
+        replaced = self.work_folder("replaced", _below(schema, table), files.dated_name())
+        files.move(self.spark, folder, replaced)
+        try:
+            files.move(self.spark, draft, folder)
+        except BaseException:
+            files.move(self.spark, replaced, folder)
+            raise
 
     def flag(self, tables: DataFrame, *flags: str) -> DataFrame:
         """As :meth:`Listing.flag`, but by asking for these tables' paths instead of listing all."""
@@ -62,32 +100,31 @@ class Mount:
 
     def read(self, schema: str, table: str) -> DataFrame:
         """A published table, from its folder alone."""
-        folder = self.folder(schema, table)
+        folder, stored = self.folder(schema, table), None
         described = files.join(folder, SCHEMA_FILE)
-        if not files.exists(self.spark, described):
-            return self.format.read(self.spark, folder)
-        stored = StructType.fromJson(json.loads(files.read_text(self.spark, described)))
-        return self.format.read(self.spark, folder, stored)
+        if files.exists(self.spark, described):
+            stored = StructType.fromJson(json.loads(files.read_text(self.spark, described)))
+        return exact.restored(self.format.read(self.spark, folder, stored))
 
     def count(self, schema: str, table: str) -> int | None:
         """The rows in a table's folder, finished or not; ``None`` if there is no such folder."""
-        folder = self.folder(schema, table)
-        if not files.is_folder(self.spark, folder):
-            return None
-        # Counting needs no real column, and a folder without data files has none to infer.
-        anything = None if self.format.name == "delta" else StructType().add("any", StringType())
-        return self.format.read(self.spark, folder, anything).count()
+        return self._counts([(schema, table)])[0][-1]
 
     def with_destination_count(self, tables: DataFrame) -> DataFrame:
-        """Add ``destination_count``, counting several folders at a time."""
-
-        def count(schema: str, table: str) -> list[tuple]:
-            return [(self.count(schema, table),)]
-
-        return tables.join(per_table(tables, count, "destination_count bigint"), TABLE)
+        """Add ``destination_count``. Thousands of folders are counted in one scan."""
+        names = tables.select(*TABLE).toLocalIterator()
+        # Only a Delta table's own log says which of its files count.
+        at_once = 1 if self.format.name == "delta" else FOLDERS_PER_SCAN
+        groups = iter(lambda: list(islice(names, at_once)), [])
+        figures = "table_schema string, table_name string, destination_count bigint"
+        return tables.join(gather(self.spark, self._counts, groups, figures), TABLE)
+
+    def only(self, tables: DataFrame) -> Mount:
+        """The mount itself, since it reads just the folders that it is asked for."""
+        return self
 
     def listing(self) -> Listing:
-        """Every path that the directory holds now, listed by the executors."""
+        """Every path of the schemas that the directory holds now, listed by the executors."""
         return list_directory(self.spark, self.root)
 
     def contents(self) -> DataFrame:
@@ -103,9 +140,65 @@ class Mount:
             (name_of_folder(schema), name_of_folder(table))
             for schema in files.child_names(self.spark, self.root)
             for table in files.child_names(self.spark, files.join(self.root, schema))
+            if schema != WORK_FOLDER
         )
         figures = "folder string, row_count bigint, column_count int"
         return gather(self.spark, measure, names, figures)
 
+    def _publish(self, table: TableSpec, stored: StructType, write: Callable[[str], None]) -> None:
+        """The columns' order and types go next to the data, since folders and texts lack them."""
+        draft = self.work_folder("drafts", uuid.uuid4().hex)
+        try:
+            write(draft)
+            for name, text in ((SCHEMA_FILE, stored.json()), (FINISHED_MARKER, "")):
+                files.write_text(self.spark, files.join(draft, name), text)
+            self.install(*table.key, draft)
+        except BaseException:
+            system, location = files.locate(self.spark, draft)
+            system.delete(location, True)
+            raise
+
+    def _counts(self, names: Sequence[tuple[str, str]]) -> list[tuple[str, str, int | None]]:
+        present = [name for name in names if files.is_folder(self.spark, self.folder(*name))]
+        counts = dict.fromkeys((_below(*name) for name in present), 0)
+        folders = [files.join(self.root, below) for below in counts]
+        if self.format.name == "delta":
+            counts = {_below(*name): self.read(*name).count() for name in present}
+        elif folders:
+            # Counting needs no real column, and a folder without data files has none to infer.
+            reader = self.spark.read.schema("any string").options(**self.format.options)
+            rows = reader.load(folders, self.format.name, recursiveFileLookup=True)
+            depth = files.locate(self.spark, self._work)[1].depth() - 1
+            two_levels = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/([^/]+/[^/]+)"
+            below = F.regexp_extract("file_path", two_levels, 1)
+            counted = rows.groupBy("_metadata.file_path").count().groupBy(below).sum("count")
+            counts |= {unquote(folder): total for folder, total in counted.collect()}
+        return [(*name, counts.get(_below(*name))) for name in names]
+
     def _marker(self, schema: str, table: str) -> str:
         return files.join(self.folder(schema, table), FINISHED_MARKER)
+
+
+def _below(schema: str, table: str) -> str:
+    return f"{folder_name(schema)}/{folder_name(table.lower())}"
+
+
+def _copy_files(spark: SparkSession, source: str, target: str) -> None:
+    """Copy the data files below ``source`` byte for byte, in tasks of about equal size."""
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (origin, old), (destination, new) = workers.reach(source), workers.reach(target)
+        for batch in batches:
+            for below in (path.removeprefix(source) for path in batch["path"].to_pylist()):
+                destination.create_dir((new + below).rpartition("/")[0])
+                with (
+                    origin.open_input_stream(old + below, compression=None) as read,
+                    destination.open_output_stream(new + below, compression=None) as written,
+                ):
+                    while chunk := read.read_buffer(COPY_BYTES):
+                        written.write(chunk)
+            yield batch
+
+    workers.ship_library(spark)
+    paths = spark.read.load(source, "binaryFile", recursiveFileLookup=True).select("path")
+    paths.mapInArrow(copy, "path string").write.format("noop").mode("append").save()

@@ -7,15 +7,14 @@ next to the rows says which element is which column. :meth:`PackedStore.read` un
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.names import quote
 from lakeferry.functions.values import typed
 from lakeferry.keys import TABLE
 from lakeferry.runtime import files
 from lakeferry.runtime.slicing import gathered
-from lakeferry.sinks.quarantine import REJECTED_COLUMNS
+from lakeferry.sinks.quarantine import REJECTED_COLUMNS, rejected_row
 
 # Each array, the type of its elements, and a pattern for the target types that it stores.
 ARRAYS = {
@@ -30,6 +29,15 @@ ARRAYS = {
     "binaries": ("binary", "binary"),
 }
 
+PLACES = "struct({}) AS places".format(
+    ", ".join(
+        f"""filter(sequence(0, size(columns) - 1),
+                   place -> columns[place].target_type LIKE '{pattern}') AS {name}"""
+        for name, (_, pattern) in ARRAYS.items()
+    )
+)
+"""For a planned table: the places of the columns that each array holds."""
+
 ROWS_PER_SHELF = 1_000_000
 LEAST_SHARED_SHELVES = 8
 _REJECTED_SHELF = -1
@@ -53,18 +61,13 @@ class PackedStore:
         is_small = f"source_count < {ROWS_PER_SHELF}"
         filled = f"sum(if({is_small}, source_count, 0)) div {ROWS_PER_SHELF}"
         shared = tables.selectExpr(f"greatest({filled}, {LEAST_SHARED_SHELVES})")
-        places = ", ".join(
-            f"""filter(sequence(0, size(columns) - 1),
-                       place -> columns[place].target_type LIKE '{pattern}') AS {name}"""
-            for name, (_, pattern) in ARRAYS.items()
-        )
         return tables.withColumn("shared", shared.scalar()).selectExpr(
             *TABLE,
             "columns",
             "checks",
             "source_count",
             f"if({is_small}, pmod(xxhash64(table_no), shared), shared + table_no) AS shelf",
-            f"struct({places}) AS places",
+            PLACES,
         )
 
     def overwrite(self, layouts: DataFrame, screened: DataFrame, total_rows: int) -> None:
@@ -72,17 +75,7 @@ class PackedStore:
 
         Rejected rows go to a shelf of their own in the same pass, with their payload and reason.
         """
-        arrays = [
-            f"nvl2(reason, NULL, transform(places.{name}, place -> {_packed(name)})) AS {name}"
-            for name in ARRAYS
-        ]
-        rows = screened.selectExpr(
-            "shelf",
-            "source_count",
-            *TABLE,
-            *arrays,
-            f"if(reason IS NULL, NULL, struct({', '.join(REJECTED_COLUMNS)})) AS rejected",
-        )
+        rows = screened.select("shelf", "source_count", *TABLE, *packed_values(), rejected_row())
         arranged = (
             gathered(rows, "shelf", "source_count", total_rows)
             .withColumn("shelf", F.expr(f"nvl2(rejected, {_REJECTED_SHELF}, shelf)"))
@@ -99,7 +92,7 @@ class PackedStore:
         if not columns:
             raise LookupError(f"the store has no table {schema}.{table}")
         rows = self._rows().where(is_own & (F.col("shelf") == columns[0].shelf))
-        return rows.selectExpr(*map(_unpacked, sorted(columns, key=lambda column: column.place)))
+        return rows.select(*map(_unpacked, sorted(columns, key=lambda column: column.place)))
 
     def rejected(self) -> DataFrame:
         """The quarantined rows."""
@@ -123,20 +116,31 @@ class PackedStore:
         ).parquet(self._rows_path)
 
 
-def _packed(array: str) -> str:
+def packed_values() -> list[Column]:
+    """The typed arrays of a screened row with its table's ``places``; null for a rejected one."""
+
+    def array(name: str) -> Column:
+        values = F.transform(f"places.{name}", lambda place: _packed(name, place))
+        return F.when(F.isnull("reason"), values).alias(name)
+
+    return list(map(array, ARRAYS))
+
+
+def _packed(array: str, place: Column) -> Column:
     """The text at ``place`` as an element of ``array``. Decimals are stored without their point."""
-    if array != "decimals":
-        return typed("texts[place]", ARRAYS[array][0])
-    whole = "substring_index(texts[place], '.', 1)"
-    fraction = f"substring(texts[place], octet_length({whole}) + 2)"
-    return f"CAST({whole} || rpad({fraction}, checks[place].scale, '0') AS decimal(38,0))"
+    text = F.col("texts")[place]
+    if array == "decimals":
+        whole = F.substring_index(text, ".", 1)
+        fraction = F.substr(text, F.octet_length(whole) + 2)
+        text = F.concat(whole, F.rpad(fraction, F.col("checks")[place]["scale"], "0"))
+    return typed(text, ARRAYS[array][0])
 
 
-def _unpacked(column: Row) -> str:
-    value = f"{column.array}[{column.element}]"
+def _unpacked(column: Row) -> Column:
+    value = F.col(column.array)[column.element]
     if column.array == "decimals":
-        value = f"concat({value}, 'E-{column.scale}')"
-    return f"CAST({value} AS {column.target_type}) AS {quote(column.target_name)}"
+        value = F.concat(value, F.lit(f"E-{column.scale}"))
+    return value.cast(column.target_type).alias(column.target_name)
 
 
 def _column_index(layouts: DataFrame) -> DataFrame:

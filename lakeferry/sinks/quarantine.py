@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeferry.runtime import files
 from lakeferry.runtime.fanout import to_frame
-from lakeferry.runtime.scratch import new_folder
 
 REJECTED_COLUMNS = {
     "table_schema": "string",
@@ -23,16 +23,20 @@ REJECTED_COLUMNS = {
 }
 
 
+def rejected_row() -> Column:
+    """``rejected``: the :data:`REJECTED_COLUMNS` of a screened row, or null if it is accepted."""
+    return F.expr(f"nvl2(reason, struct({', '.join(REJECTED_COLUMNS)}), NULL) AS rejected")
+
+
 class Quarantine:
-    """The rejected rows of one run, in a new folder below ``root`` or the shared scratch folder.
+    """The rejected rows of one run, in a new folder below ``root``.
 
     Since every run has its own, running again neither doubles nor erases what was set aside.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        own = f"run-{uuid.uuid4().hex}"
-        self.path = files.join(root, own) if root else new_folder(spark, "quarantine")
+        self.path = files.join(root, files.dated_name())
 
     def add(self, rejected: DataFrame) -> None:
         """Store rows that have the :data:`REJECTED_COLUMNS`. Several threads may add at once."""

@@ -1,10 +1,10 @@
 """A Parquet table that can be merged into safely where no table format is installed.
 
 Spark can't overwrite files that it is reading, and a job that stops while overwriting leaves
-neither the old rows nor the new. So data files are never changed: a merge writes new ones for just
-the files that hold a changed key, and then commits a new list of the table's files. Until that
-list appears, readers see the old version. One writer at a time is supported, and the files of old
-versions are never removed.
+neither the old rows nor the new. So the table is cut into *parts* by its key, and a part's folder
+is never changed: a merge reads just the parts of its keys, writes them anew, and then commits a
+list of each part's current folder. Until that list appears, readers see the old version. One writer
+at a time is supported, and the folders of old versions are never removed.
 """
 
 from __future__ import annotations
@@ -12,41 +12,79 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeferry.functions.names import quote
 from lakeferry.runtime import files
 from lakeferry.runtime.fanout import to_frame
 from lakeferry.runtime.joins import Lookup
 from lakeferry.runtime.scratch import new_folder
 
+ONE_PART = "0"
+ROWS_PER_PART = 1_000_000
+LEAST_PARTS = 32
+RANGES_PER_PART = 4
+
+_PART = "lakeferry_part"
+
+
+def parts_by(
+    together: Sequence[str] = (), ranged: str | None = None, expected_rows: int = 0
+) -> str:
+    """An SQL expression that deals a table of about ``expected_rows`` into parts of a good size.
+
+    Rows that agree in the columns ``together`` and are close in the integer column ``ranged`` share
+    a part. So changes to one table, or to the newest keys of a few, touch few parts.
+    """
+    parts = max(LEAST_PARTS, expected_rows // ROWS_PER_PART)
+    width = max(1, (expected_rows // parts or ROWS_PER_PART) // RANGES_PER_PART)
+    keys = [*map(quote, together), *([f"{quote(ranged)} div {width}"] if ranged else [])]
+    return f"pmod(xxhash64({', '.join(keys)}), {parts})"
+
 
 @dataclass(frozen=True)
 class Version:
-    """The files of one state of a table, and the last stream batch that it includes."""
+    """One state of a table: the write that holds each part, and the last stream batch included."""
 
+    part_by: str
     number: int = 0
-    paths: list[str] = field(default_factory=list)
+    writes: dict[str, str] = field(default_factory=dict)
     batch_id: int = -1
 
 
 class VersionedTable:
-    """The table at ``root``; it is empty until something is written."""
+    """The table at ``root``; it is empty until something is written.
+
+    ``part_by`` is an SQL expression that gives a whole number from the key, as :func:`parts_by`
+    makes. A table keeps the one that it was first written with.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType | str, part_by: str = ONE_PART
+    ):
         self.spark = spark
         self.root = root
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._part_by = part_by
 
     @classmethod
-    def holding(cls, rows: DataFrame, root: str | None = None) -> VersionedTable:
-        """A table filled with ``rows``, at ``root`` or in a new scratch folder."""
+    def holding(
+        cls,
+        rows: DataFrame,
+        root: str | None = None,
+        together: Sequence[str] = (),
+        ranged: str | None = None,
+    ) -> VersionedTable:
+        """A table of ``rows``, cut as by :func:`parts_by`, at ``root`` or in a scratch folder."""
         spark = rows.sparkSession
-        table = cls(spark, root or new_folder(spark, "table"), rows.schema)
+        part_by = parts_by(together, ranged, rows.count()) if together or ranged else ONE_PART
+        table = cls(spark, root or new_folder(spark, "table"), rows.schema, part_by)
         table.overwrite(rows)
         return table
 
@@ -60,17 +98,24 @@ class VersionedTable:
         free = next(2**power for power in count() if is_free(2**power))
         number = bisect_left(range(1, free), True, key=is_free)
         if not number:
-            return Version()
+            return Version(self._part_by)
         return Version(**json.loads(files.read_text(self.spark, self._version_path(number))))
 
     def read(self) -> DataFrame:
         """The rows of the newest version. Later merges don't change what this DataFrame gives."""
-        return self._read(self.latest().paths)
+        version = self.latest()
+        return self._read(version, version.writes)
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of ``keys``, read from their parts alone."""
+        version = self.latest()
+        wanted, parts = _locate(keys, version)
+        return wanted.join(self._read(version, parts), "left_semi")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
         version = self.latest()
-        self._commit(Version(version.number + 1, self._write(rows), version.batch_id))
+        self._commit(version, version.writes, rows, None)
 
     def merge(
         self,
@@ -81,44 +126,56 @@ class VersionedTable:
         """Replace the rows that match a row of ``keys`` by what ``replace`` makes of them.
 
         ``replace`` may also return rows for keys that the table lacks, or none for those to delete.
-        Keys hold no nulls. A ``batch_id`` that the table already includes changes nothing.
+        Keys hold no nulls, and all columns that decide the part. A ``batch_id`` that the table
+        already includes changes nothing.
         """
         version = self.latest()
         if batch_id is not None and batch_id <= version.batch_id:
             return
-        if not version.paths:
-            untouched, rows = [], replace(self._read([]))
-        else:
-            changed = Lookup(keys.distinct(), keys.columns)
-            located = self._read(version.paths).select(*keys.columns, "_metadata.file_name")
-            holders = changed.join(located, "left_semi").select("file_name").distinct()
-            touched = {row.file_name for row in holders.collect()}
-            untouched = [path for path in version.paths if _file_name(path) not in touched]
-            affected = self._read(path for path in version.paths if _file_name(path) in touched)
-            replacements = replace(changed.join(affected, "left_semi"))
-            rows = changed.join(affected, "left_anti").unionByName(replacements)
-        included = version.batch_id if batch_id is None else batch_id
-        self._commit(Version(version.number + 1, untouched + self._write(rows), included))
-
-    def _read(self, paths: Iterable[str]) -> DataFrame:
-        located = [files.join(self.root, path) for path in paths]
-        if not located:
+        if not version.writes:
+            self._commit(version, [], replace(self._read(version, [])), batch_id)
+            return
+        changed, parts = _locate(keys, version)
+        affected = self._read(version, parts)
+        replacements = replace(changed.join(affected, "left_semi"))
+        rows = changed.join(affected, "left_anti").unionByName(replacements)
+        self._commit(version, parts, rows, batch_id)
+
+    def _read(self, version: Version, parts: Iterable[str]) -> DataFrame:
+        folders = [self._folder(version.writes[part], f"{_PART}={part}") for part in parts]
+        if not folders:
             return to_frame(self.spark, [], self.schema.toDDL())
-        return self.spark.read.schema(self.schema).parquet(*located)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.to(self.schema.toNullable()).write.parquet(files.join(self.root, folder))
-        return [f"{folder}/{_file_name(path)}" for path in self._read([folder]).inputFiles()]
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _commit(self, version: Version) -> None:
-        path = self._version_path(version.number)
-        files.create_text(self.spark, path, json.dumps(asdict(version)))
+    def _commit(
+        self, version: Version, replaced: Iterable[str], rows: DataFrame, batch_id: int | None
+    ) -> None:
+        write = uuid.uuid4().hex
+        dealt = rows.to(self.schema.toNullable()).withColumn(_PART, F.expr(version.part_by))
+        writer = dealt.hint("rebalance", _PART).write.options(**files.NO_MARKER)
+        writer.partitionBy(_PART).parquet(self._folder(write))
+        folders = files.child_names(self.spark, self._folder(write))
+        written = [name.removeprefix(f"{_PART}=") for name in folders]
+        kept = {part: version.writes[part] for part in version.writes.keys() - set(replaced)}
+        if kept.keys() & written:
+            raise ValueError("a merge returned rows that belong to none of its keys")
+        following = Version(
+            version.part_by,
+            version.number + 1,
+            kept | dict.fromkeys(written, write),
+            version.batch_id if batch_id is None else batch_id,
+        )
+        path = self._version_path(following.number)
+        files.create_text(self.spark, path, json.dumps(asdict(following)))
+
+    def _folder(self, *names: str) -> str:
+        return files.join(self.root, "data", *names)
 
     def _version_path(self, number: int) -> str:
         return files.join(self.root, "versions", f"{number:012}.json")
 
 
-def _file_name(path: str) -> str:
-    """The last piece of a path. Spark puts a unique id into the name of every file it writes."""
-    return path.rpartition("/")[2]
+def _locate(keys: DataFrame, version: Version) -> tuple[Lookup, list[str]]:
+    """The distinct keys, and the stored parts that they fall into."""
+    distinct = Lookup(keys.distinct(), keys.columns, parts=F.collect_set(F.expr(version.part_by)))
+    return distinct, sorted(version.writes.keys() & map(str, distinct.totals["parts"]))

@@ -6,18 +6,23 @@ import hashlib
 import logging
 import re
 import threading
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.functions.names import folder_name, quote, sql_text
 from lakeferry.plans.specs import TableSpec
 from lakeferry.runtime import files
-from lakeferry.runtime.scratch import new_folder
+from lakeferry.runtime.scratch import at_scope_end, new_folder
+from lakeferry.sinks import exact
 from lakeferry.sinks.formats import DEFAULT_FORMAT, clustered, resolve_format
 
 logger = logging.getLogger(__name__)
 
+PARTITIONS_PER_STATEMENT = 200
+
 
 class Warehouse:
     """Managed tables whose files lie below ``root``. Schema names get ``prefix`` in the catalog.
@@ -39,9 +44,24 @@ class Warehouse:
 
     @classmethod
     def private(cls, spark: SparkSession, file_format: str = DEFAULT_FORMAT) -> Warehouse:
-        """A new warehouse in the shared scratch folder, whose names clash with no other."""
+        """A new warehouse among the intermediate results, whose names clash with no other.
+
+        Its schemas leave the catalog when the ``scratch_scope`` ends that it was made in.
+        """
         root = new_folder(spark, "warehouse")
-        return cls(spark, root, file_format, prefix=f"lakeferry_{_suffix(root)}_")
+        warehouse = cls(spark, root, file_format, prefix=f"lakeferry_{_suffix(root)}_")
+        at_scope_end(spark, warehouse._drop_own_schemas)
+        return warehouse
+
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, file_format: str) -> Iterator[Warehouse]:
+        """A private warehouse that is dropped when the block ends."""
+        warehouse = cls.private(spark, file_format)
+        try:
+            yield warehouse
+        finally:
+            warehouse._drop_own_schemas()
 
     def create_schema(self, schema: str) -> None:
         """Create a schema unless it exists."""
@@ -61,9 +81,13 @@ class Warehouse:
         table left behind is taken over.
         """
         self.create_schema(table.schema)
+        folders = exact.folder_columns(table.dtypes, table.partition_by)
+        # Spark never checks a folder's name against a constraint, but would rely on one.
+        required = {one.target_name for one in table.columns if one.is_required} - set(folders)
+        stored = table.dtypes | {name: "string" for name in folders if name not in table.dtypes}
         columns = ", ".join(
-            f"{quote(column.target_name)} {column.target_type}{' NOT NULL' * column.is_required}"
-            for column in table.columns
+            f"{quote(name)} {kind}{' NOT NULL' * (name in required)}"
+            for name, kind in stored.items()
         )
         clauses = [f"USING {self.format.name}", f"COMMENT {sql_text(table.name)}"]
         # The catalog reads partition values in the session's zone, whatever a table's options say.
@@ -74,12 +98,12 @@ class Warehouse:
                 listed = ", ".join(f"'{name}' = {sql_text(settings[name])}" for name in settings)
                 clauses.append(f"{keyword} ({listed})")
         if table.partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(map(quote, table.partition_by))})")
-        folder = files.join(self._schema_folder(table.schema), _catalog_name(table.name.lower()))
+            clauses.append(f"PARTITIONED BY ({', '.join(map(quote, folders))})")
+        folder = self._table_folder(table)
         if files.exists(self.spark, folder):
             clauses.append(f"LOCATION {sql_text(folder)}")
         name = self.identifier(*table.key)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) {' '.join(clauses)}")
+        self._run(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) {' '.join(clauses)}")
 
     def overwrite(self, table: TableSpec, rows: DataFrame) -> None:
         """Replace all of a table's content. Columns are matched by name, never by position."""
@@ -94,16 +118,21 @@ class Warehouse:
         self.create_table(table)
         self.overwrite(table, rows)
 
-    def drop_partition(self, table: TableSpec, values: Sequence) -> None:
-        """Drop the partition whose columns have ``values``, which may be null."""
+    def drop_partitions(self, table: TableSpec, values: DataFrame) -> None:
+        """Drop the partitions whose columns have the ``values`` of a row, which may be null."""
         name = self.identifier(*table.key)
-        columns = [quote(column) for column in table.partition_by]
-        if self.format.name == "delta":
-            statement = f"DELETE FROM {name} WHERE {' AND '.join(f'{c} <=> ?' for c in columns)}"
-        else:
-            partition = ", ".join(f"{column} = ?" for column in columns)
-            statement = f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({partition})"
-        self.spark.sql(statement, args=list(values))
+        columns = list(map(quote, exact.folder_columns(table.dtypes, table.partition_by)))
+        stored = exact.to_stored(values, table.partition_by, self.format).select(*columns)
+        remaining = stored.toLocalIterator()
+        while some := list(islice(remaining, PARTITIONS_PER_STATEMENT)):
+            if self.format.name == "delta":
+                each = [" AND ".join(f"{column} <=> ?" for column in columns)] * len(some)
+                statement = f"DELETE FROM {name} WHERE {' OR '.join(each)}"
+            else:
+                partition = ", ".join(f"{column} = ?" for column in columns)
+                each = [f"PARTITION ({partition})"] * len(some)
+                statement = f"ALTER TABLE {name} DROP IF EXISTS {', '.join(each)}"
+            self._run(statement, list(chain.from_iterable(some)))
 
     def has_table(self, schema: str, table: str) -> bool:
         """Whether a table exists."""
@@ -112,9 +141,25 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.identifier(schema, table))
 
     def read(self, schema: str, table: str) -> DataFrame:
-        """A table as it is stored, with its partition columns last."""
+        """A table's rows, with its partition columns last."""
+        return exact.restored(self.read_stored(schema, table))
+
+    def read_stored(self, schema: str, table: str) -> DataFrame:
+        """A table as other readers see it; see :mod:`lakeferry.sinks.exact`."""
         return self.spark.table(self.identifier(schema, table))
 
+    def portable_folder(self, table: TableSpec) -> str | None:
+        """The table's folder, if a copy of its files would be the same table anywhere.
+
+        That takes a format whose files describe themselves, at least one file, and no folders named
+        by times, which the catalog writes in the session's zone.
+        """
+        by_time = any(table.dtypes[name] == "timestamp" for name in table.partition_by)
+        if by_time or self.format.name not in ("parquet", "orc"):
+            return None
+        folder = self._table_folder(table)
+        return folder if files.holds(self.spark, folder, f".{self.format.name}") else None
+
     def table_names(self, schema: str) -> Iterator[str]:
         """The tables of a schema, under the names they were created with."""
         stored = quote(self._existing_schema(schema))
@@ -128,10 +173,12 @@ class Warehouse:
     def spec(self, schema: str, table: str) -> TableSpec:
         """A stored table's columns and partitioning."""
         lines = self.spark.sql(f"DESCRIBE TABLE {self.identifier(schema, table)}").collect()
-        rows = self.read(schema, table)
+        stored = self.read_stored(schema, table)
+        rows = exact.restored(stored)
+        named = dict(zip(exact.folder_columns(dict(rows.dtypes), rows.columns), rows.columns))
         # The description lists all columns, and then the partition columns once more.
-        again = [line.col_name for line in lines[len(rows.columns) :]]
-        return TableSpec.like(rows, schema, table, [name for name in again if name in rows.columns])
+        again = [line.col_name for line in lines[len(stored.columns) :]]
+        return TableSpec.like(rows, schema, table, [named[name] for name in again if name in named])
 
     def reset(self, schemas: Iterable[str], confirmed: bool = False) -> None:
         """Drop those ``schemas`` that exist, with all their tables, but only if ``confirmed``."""
@@ -151,15 +198,36 @@ class Warehouse:
     def _insert(self, table: TableSpec, rows: DataFrame, overwrite_mode: str) -> None:
         self.format.check(rows)
         name = self.identifier(*table.key)
-        stored, given = dict(self.spark.table(name).dtypes), dict(rows.dtypes)
-        if stored != given:
-            raise ValueError(f"{name} has the columns {stored}, not {given}; reset it first")
+        existing = self.spark.table(name)
+        expected, given = dict(exact.restored(existing).dtypes), dict(rows.dtypes)
+        if expected != given:
+            raise ValueError(f"{name} has the columns {expected}, not {given}; reset it first")
+        known = set(existing.columns)
+        stored = exact.to_stored(rows, table.partition_by, self.format, known)
+        added = [f"{quote(new)} {kind}" for new, kind in stored.dtypes if new not in known]
+        if added:
+            self._run(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
+            existing = self.spark.table(name)
+        folders = exact.folder_columns(given, table.partition_by)
         self.spark.sql(
             f"""INSERT OVERWRITE {name} WITH (partitionOverwriteMode = '{overwrite_mode}')
                 SELECT * FROM {{rows}}""",
-            rows=clustered(rows.selectExpr(*map(quote, stored)), table.partition_by),
+            rows=clustered(stored.select(*map(quote, existing.columns)), folders),
         )
 
+    def _run(self, statement: str, values: list | None = None) -> None:
+        """Run a statement that names columns, which may hold what looks like a variable."""
+        if "${" in statement and self.spark.conf.get("spark.sql.variable.substitute") == "true":
+            # Spark substitutes only once, and gives nothing for a variable that isn't set.
+            statement = statement.replace("${", "$${lakeferry.unset}{")
+        self.spark.sql(statement, values)
+
+    def _drop_own_schemas(self) -> None:
+        self.reset(list(self._known_schemas), confirmed=True)
+
+    def _table_folder(self, table: TableSpec) -> str:
+        return files.join(self._schema_folder(table.schema), _catalog_name(table.name.lower()))
+
     def _schema_folder(self, schema: str) -> str:
         return files.join(self.root, f"{folder_name(schema)}.db")
 

@@ -29,9 +29,15 @@ class Source(Protocol):
     def with_source_count(self, tables: DataFrame) -> DataFrame:
         """Add ``source_count``: the rows that each table really holds."""
 
+    def only(self, tables: DataFrame) -> Source:
+        """A source for which these few tables cost no more than their own rows."""
+
 
 class Destination(Protocol):
     """A place that tables were published to."""
 
     def with_destination_count(self, tables: DataFrame) -> DataFrame:
         """Add ``destination_count``: each table's published rows, or null if it has no folder."""
+
+    def only(self, tables: DataFrame) -> Destination:
+        """A destination for which these few tables cost no more than their own rows."""

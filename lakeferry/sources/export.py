@@ -4,24 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.keys import TABLE
+from lakeferry.functions.names import with_folder
+from lakeferry.keys import FOLDER, TABLE
 from lakeferry.operators import counts
-from lakeferry.operators.templates import sound_rows, sound_rows_of
-from lakeferry.operators.validation import screen
-from lakeferry.plans.settings import STANDARD_RULES, Rules
+from lakeferry.operators.validation import screen_with_texts
 from lakeferry.plans.specs import TableSpec
 from lakeferry.plans.tables import Plan
 from lakeferry.runtime import files
 from lakeferry.runtime.fanout import to_frame
-from lakeferry.runtime.joins import Lookup
+from lakeferry.runtime.joins import Lookup, restricted
 from lakeferry.runtime.scratch import temporary_folder
 from lakeferry.runtime.slicing import gathered, spread
-from lakeferry.sinks.quarantine import REJECTED_COLUMNS, Quarantine
+from lakeferry.sinks.quarantine import Quarantine, rejected_row
 from lakeferry.sources.base import TableReader
 from lakeferry.sources.catalog import VIEW_SCHEMAS, Catalog
 from lakeferry.sources.listing import LISTING_SCHEMA, Listing
@@ -43,12 +43,17 @@ SCHEMAS = {
     "mount_files": LISTING_SCHEMA,
     "ledger_source": LEDGER_SCHEMA,
     "ledger_copy": LEDGER_SCHEMA,
+    "source_transactions": "txn_id bigint, began_at timestamp_ntz, committed_at timestamp_ntz",
+    "source_changes": """
+        change_id bigint, txn_id bigint, table_schema string, table_name string, row_key bigint,
+        is_delete boolean, modified_at timestamp_ntz, payload string""",
 }
 """The tables of an export. Any other Parquet table in the folder is read with its own schema."""
 
 DEFAULT_MOUNT = "/mnt/lake/"
 SCAN_TASK_BYTES = 128 * 1024 * 1024
 STAGED_ROW_GROUP_BYTES = 8 * 1024 * 1024
+LARGE_TABLE_ROWS = 4_000_000
 _REJECTED = -1
 
 
@@ -68,6 +73,11 @@ class ExportedLake:
         flagged = self.listing.flag(counted, "is_listed")
         return flagged.withColumn("destination_count", if_listed).select(*counted.columns)
 
+    def only(self, tables: DataFrame) -> ExportedLake:
+        """The lake with the rows of just these tables."""
+        folders = with_folder(tables).select(*FOLDER)
+        return ExportedLake(restricted(self.rows, folders), self.listing)
+
 
 class Export:
     """The tables under ``folder``, each a file or folder named ``<table>.parquet``."""
@@ -76,6 +86,7 @@ class Export:
         self.spark = spark
         self.folder = folder
         self.catalog = Catalog(self.table)
+        self._tables: DataFrame | None = None
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -112,33 +123,38 @@ class Export:
         """What earlier runs published under ``mount``."""
         return ExportedLake(self.table("lake_rows"), self.listing(mount))
 
-    def sound(self, rules: Rules = STANDARD_RULES) -> str:
-        """The SQL condition under which a source row needs no full check."""
-        return sound_rows(self.catalog.columns, self.table("source_rows"), rules)
+    def only(self, tables: DataFrame) -> Export:
+        """An export that counts the source rows of just these tables."""
+        narrowed = copy(self)
+        narrowed._tables = tables.select(*TABLE)
+        return narrowed
 
     def with_source_count(self, tables: DataFrame) -> DataFrame:
         """Add ``source_count``: each table's exported rows, repeats and broken ones included."""
-        return counts.with_source_count(tables, self.table("source_rows"))
+        rows = self.table("source_rows")
+        own = rows if self._tables is None else restricted(rows, self._tables)
+        return counts.with_source_count(tables, own)
 
     @contextmanager
     def extract(self, plan: Plan, quarantine: Quarantine) -> Iterator[TableReader]:
-        """Check the rows of all planned tables in one pass and stage them table by table.
+        """Decode and check the rows of all planned tables once, and stage them table by table.
 
         The export interleaves all tables, so without staging every table's load would scan all of
-        it. A huge table is staged by many tasks and a small one by a single task, which also gives
-        the loads that follow files of a good size.
+        it. A large table's values are written by the tasks that read them. Only the small tables
+        are shuffled, so that each lies in a few files instead of one per task.
         """
         counted = self.with_source_count(plan.to_copy().select(*TABLE, "table_no", "checks"))
-        planned = Lookup(counted, TABLE, rows=F.sum("source_count"))
+        is_large = F.col("source_count") >= LARGE_TABLE_ROWS
+        small_rows = F.zeroifnull(F.sum(F.when(~is_large, F.col("source_count"))))
+        planned = Lookup(counted, TABLE, small_rows=small_rows, large=F.count_if(is_large))
         rows = plan.selection.of_tables(self.spread_table("source_rows"))
-        sound = sound_rows_of(planned.facts, self.catalog.columns, plan.rules)
-        screened = screen(planned.join(rows), sound).selectExpr(
-            "table_no",
-            "source_count",
-            "if(reason IS NULL, payload, NULL) AS payload",
-            f"if(reason IS NULL, NULL, struct({', '.join(REJECTED_COLUMNS)})) AS rejected",
+        screened = screen_with_texts(planned.join(rows)).select(
+            "table_no", "source_count", F.expr("nvl2(reason, NULL, texts) AS texts"), rejected_row()
         )
-        arranged = gathered(screened, "table_no", "source_count", planned.totals["rows"] or 0)
+        small = screened.where(~is_large)
+        arranged = gathered(small, "table_no", "source_count", planned.totals["small_rows"])
+        if planned.totals["large"]:
+            arranged = arranged.union(screened.where(is_large).drop("source_count"))
         staged = arranged.withColumn("table_no", F.expr(f"nvl2(rejected, {_REJECTED}, table_no)"))
         schema = staged.drop("table_no").schema.toDDL()
         with temporary_folder(self.spark, "extract") as folder:
@@ -152,7 +168,7 @@ class Export:
                 return to_frame(self.spark, [], schema)
 
             def typed_rows(table: TableSpec) -> DataFrame:
-                return table.with_fields(part(table.number)).selectExpr(*table.typed_columns())
+                return part(table.number).select(*table.typed_columns())
 
             quarantine.add(part(_REJECTED).select("rejected.*"))
             yield typed_rows

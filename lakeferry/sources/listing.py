@@ -9,7 +9,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.names import NAMELESS_FOLDER
+from lakeferry.functions.names import NAMELESS_FOLDER, WORK_FOLDER
 from lakeferry.runtime import files
 from lakeferry.runtime.scratch import checkpoint
 
@@ -85,7 +85,7 @@ def list_directory(spark: SparkSession, mount: str) -> Listing:
     folders = spark.range(0, 1, 1, 1).select(F.lit("").alias("below"))
     entries = None
     for recursive in (False, False, True):
-        level = checkpoint(_list_each(folders, root, recursive))
+        level = checkpoint(_list_each(folders, root, recursive).where(f"below <> '{WORK_FOLDER}/'"))
         entries = level if entries is None else entries.unionByName(level)
         folders = level.where("endswith(below, '/')").select("below").repartition(cores, "below")
     encoded = f"replace(replace(below, '{NAMELESS_FOLDER}', ''), '+', '%2B')"

@@ -11,13 +11,12 @@ from pyspark.sql.types import StructType
 
 from lakeferry.functions.names import quote
 from lakeferry.keys import ROW, TABLE
-from lakeferry.operators.templates import sound_rows
 from lakeferry.operators.validation import screen, with_outcome
 from lakeferry.operators.versions import newest_versions
 from lakeferry.plans.columns import describe, table_checks
 from lakeferry.plans.settings import STANDARD_RULES, Rules
 from lakeferry.runtime.joins import Lookup
-from lakeferry.sinks.versioned import VersionedTable
+from lakeferry.sinks.versioned import VersionedTable, parts_by
 from lakeferry.streaming.base import StreamJob
 
 _EXPORTED_ROW = """
@@ -59,8 +58,6 @@ class RowRouter(StreamJob):
         self, spark: SparkSession, folder: str, columns: DataFrame, rules: Rules = STANDARD_RULES
     ):
         super().__init__(spark, folder)
-        self._columns = columns
-        self._rules = rules
         self._known = Lookup(table_checks(describe(columns, rules)), TABLE)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -69,8 +66,7 @@ class RowRouter(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Route one batch of exported rows."""
-        sound = sound_rows(self._columns, batch, self._rules)
-        routed = with_outcome(screen(self._known.join(batch, "left"), sound)).selectExpr(
+        routed = with_outcome(screen(self._known.join(batch, "left"))).selectExpr(
             *batch.columns, "outcome", "if(reason IS NULL, 'target', 'quarantine') AS route"
         )
         writer = routed.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -99,13 +95,15 @@ class LatestVersions(StreamJob):
     """Keep one row per table and key: the version with the greatest time, then payload.
 
     The stored row competes with the arriving ones, so a late old version never wins. The table
-    itself is the only state, and records the last batch that it includes.
+    itself is the only state, and records the last batch that it includes. It is cut by table and
+    key range into parts that suit ``expected_rows``, and a batch rewrites only those of its keys.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, expected_rows: int = 0):
         super().__init__(spark, folder)
         schema = f"{_EXPORTED_ROW}, version_count bigint"
-        self._table = VersionedTable(spark, self.path("table"), schema)
+        by_key_range = parts_by(TABLE, "row_key", expected_rows)
+        self._table = VersionedTable(spark, self.path("table"), schema, by_key_range)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Merge each batch."""

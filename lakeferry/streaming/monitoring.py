@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lakeferry.functions.names import with_folder
 from lakeferry.keys import FOLDER, TABLE
 from lakeferry.runtime.scratch import materialize, materialize_observed
-from lakeferry.sinks.versioned import VersionedTable
+from lakeferry.sinks.versioned import VersionedTable, parts_by
 from lakeferry.sources.base import Destination, Source
 from lakeferry.sources.catalog import Catalog
 from lakeferry.sources.listing import Listing
@@ -24,7 +24,7 @@ class CopyProgress(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, catalog: Catalog):
         super().__init__(spark, folder)
         self._catalog = catalog
-        self._loaded = VersionedTable(spark, self.path("loaded"), self._LOADED)
+        self._loaded = VersionedTable(spark, self.path("loaded"), self._LOADED, parts_by(FOLDER))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Keep the running counts in stream state, and store those that a batch changed."""
@@ -63,18 +63,19 @@ class LoadThroughput(StreamJob):
 
     Distinct tables can't be added across batches, so the figures are stored per table as well, and
     those of each hour that a batch touches are derived anew from them. Being tables and not stream
-    state, they can grow for as long as the migration runs.
+    state, they can grow for as long as the migration runs; a batch touches only its own days.
     """
 
     _HOUR = ["schema_dir", "hour_start"]
+    _DAY = "unix_date(date(hour_start))"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         rows = "schema_dir string, hour_start timestamp_ntz, row_count bigint"
         by_table = f"{rows}, table_dir string, payload_bytes bigint"
         by_hour = f"{rows}, table_count bigint, payload_bytes bigint"
-        self._by_table = VersionedTable(spark, self.path("by_table"), by_table)
-        self._by_hour = VersionedTable(spark, self.path("by_hour"), by_hour)
+        self._by_table = VersionedTable(spark, self.path("by_table"), by_table, self._DAY)
+        self._by_hour = VersionedTable(spark, self.path("by_hour"), by_hour, self._DAY)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Add each batch to the figures."""
@@ -99,7 +100,7 @@ class LoadThroughput(StreamJob):
             batch_id,
         )
         hours = added.select(*self._HOUR)
-        touched = self._by_table.read().join(hours, self._HOUR, "left_semi")
+        touched = self._by_table.matching(hours)
         figures = touched.groupBy(*self._HOUR).agg(F.expr("count(*) AS table_count"), *sums)
         self._by_hour.merge(hours, lambda _: figures, batch_id)
 

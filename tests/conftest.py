@@ -33,13 +33,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """A realistic export with a few hundred tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_folder() -> str:
     """An export with enough tables to judge estimates and models by."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _given("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def patchy_folder() -> str:
+    """The realistic export with nulls, repeated rows and repeated keys."""
+    return _given("odd")
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +65,10 @@ def folder(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def odd(spark: SparkSession, odd_folder: str) -> Export:
     return Export(spark, odd_folder)
+
+
+def _given(name: str) -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root or not os.path.isdir(os.path.join(root, name)):
+        pytest.skip(f"TEST_DATA_DIR must name a folder that holds {name}")
+    return os.path.join(root, name)

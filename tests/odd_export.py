@@ -95,6 +95,7 @@ def write(folder: Path) -> None:
         mount_files=_listing(chance),
         ledger_source=ledger,
         ledger_copy=_damaged(chance, ledger),
+        **_change_log(chance, source_rows),
     )
     typed = [(1, text, Decimal("-0.10"), [1.0], {"a": 1}) for text in AWKWARD_TEXTS] * 2
     schema = "`Año` tinyint, `a.b c` string, `7` decimal(9,2), v array<float>, m map<string,int>"
@@ -188,6 +189,18 @@ def _lake_rows(chance: random.Random, source_rows: list[tuple]) -> list[tuple]:
     return rows
 
 
+def _change_log(chance: random.Random, source_rows: list[tuple]) -> dict[str, list[tuple]]:
+    """Few keys change often, in transactions that tie, never commit or are unknown."""
+    keys = [(schema, table, key) for key, schema, table, *_ in source_rows[:40]]
+    keys += [(schema, table, 9_999) for schema, table, _ in keys[:20]]
+    changes = [
+        (n, chance.randrange(50), *chance.choice(keys), n % 3 == 0, _time(chance), payload)
+        for n, payload in enumerate(chance.choices([None, "{", *"abcdefgh"], k=300))
+    ]
+    commits = [(n, _time(chance), _time(chance) if n % 5 else None) for n in range(45)]
+    return {"source_changes": changes + changes[::7], "source_transactions": commits}
+
+
 def _listing(chance: random.Random) -> list[tuple]:
     inside = ["", "", "_SUCCESS", "a.parquet", "b\n.parquet", ".a.parquet", "_b.parquet"]
     inside += ["c.parquet/", "c.parquet/d.parquet", "_temporary/_SUCCESS", "a.parquet.crc"]

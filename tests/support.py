@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lakeferry.functions.names import WORK_FOLDER
 from lakeferry.sources.export import SCHEMAS
 
 
@@ -71,8 +72,21 @@ def by_key(rows: DataFrame, key: str, value: str) -> dict:
 
 
 def data_files(folder: Path | str) -> set[Path]:
-    """The data files at any depth. Spark names every file anew, so a rewrite shows."""
-    return set(Path(folder).rglob("part-*"))
+    """The data files outside a mount's work folder. Each is named anew, so a rewrite shows."""
+    return {path for path in Path(folder).rglob("part-*") if WORK_FOLDER not in path.parts}
+
+
+@contextmanager
+def unreadable(paths: Iterable[Path]) -> Iterator[None]:
+    """Corrupt files on purpose for the length of a block, so that reading one fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
 
 
 @contextmanager

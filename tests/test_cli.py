@@ -75,6 +75,20 @@ def test_rejected_rows_fail_the_run_and_are_kept(spark, source, tmp_path):
     assert main(["migrate", job_file(tmp_path, source), "--output", outcome]) == 1
     assert [row.rejected_count for row in spark.read.parquet(outcome).collect()] == [1, 1, 1]
     assert data_files(tmp_path / "quarantine")
+    assert main(["resume", job_file(tmp_path, source)]) == 1
+
+
+def test_every_incomplete_table_is_printed_first_and_the_outcome_is_kept(spark, tmp_path, capsys):
+    names = ["a_sound_one", *[f"without_columns_{number:02}" for number in range(60)]]
+    folder = write_export(
+        tmp_path / "export",
+        info_tables=[("many", name, "BASE TABLE") for name in names],
+        info_columns=[("many", names[0], "Id", 1, "int", "NO", None, None, None)],
+    )
+    assert main(["migrate", job_file(tmp_path, f'export = "{folder}"')]) == 1
+    printed = [line.split("\t")[1] for line in capsys.readouterr().out.splitlines()[1:]]
+    assert printed == [*names[1:], names[0]]
+    assert spark.read.parquet(f"{tmp_path}/mount/_lakeferry/outcomes/*").count() == len(names)
 
 
 def test_a_job_over_typed_files(spark, tmp_path):

@@ -12,11 +12,25 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
-from lakeferry import LOSSLESS_TYPES, Export, Migration, Mount, NameFilter, Rules, Selection, verify
+from lakeferry import (
+    LOSSLESS_TYPES,
+    BulkMigration,
+    Export,
+    Migration,
+    Mount,
+    NameFilter,
+    Rules,
+    Selection,
+    TablesFailed,
+    Warehouse,
+    scratch_scope,
+    verify,
+)
 from lakeferry.jobs.bulk import replicate_packed
 from lakeferry.plans.specs import TableSpec
 from lakeferry.plans.tables import plan_tables
 from lakeferry.queries.migration import ALL_THAT_FITS, migrate_database, migrate_lossless_database
+from lakeferry.runtime.fanout import CONCURRENCY_SETTING
 from lakeferry.runtime.files import NO_MARKER
 from lakeferry.sinks.packed import PackedStore
 from lakeferry.sources.export import SCHEMAS
@@ -60,9 +74,9 @@ def shop(spark, tmp_path) -> Export:
     return Export(spark, folder)
 
 
-def migration(shop: Export, tmp_path, **settings) -> Migration:
+def migration(shop: Export, tmp_path, kind=Migration, **settings) -> Migration:
     specs = shop.table("partition_specs")
-    return Migration(shop, str(tmp_path / "lake"), partition_specs=specs, **settings)
+    return kind(shop, str(tmp_path / "lake"), partition_specs=specs, **settings)
 
 
 def assert_round_trip(table: TableSpec, stored, exported: list, rejected: list) -> None:
@@ -86,8 +100,9 @@ def assert_round_trip(table: TableSpec, stored, exported: list, rejected: list)
     assert not remaining
 
 
-def test_every_accepted_value_is_published_unchanged_in_any_time_zone(spark, odd, tmp_path):
-    job = Migration(
+@pytest.mark.parametrize("kind", [Migration, BulkMigration])
+def test_every_accepted_value_is_published_unchanged_in_any_time_zone(spark, odd, tmp_path, kind):
+    job = kind(
         odd,
         str(tmp_path / "lake"),
         selection=Selection(NameFilter("in", ["Ventas", "Contabilidad", "dbo"])),
@@ -114,8 +129,9 @@ def test_each_table_of_a_packed_store_reads_back_alone_and_unchanged(spark, odd,
         store.read("almacen", "Pedidos")
 
 
-def test_a_second_run_gives_the_same_partitioned_tables(shop, tmp_path):
-    job = migration(shop, tmp_path)
+@pytest.mark.parametrize("kind", [Migration, BulkMigration])
+def test_a_second_run_gives_the_same_partitioned_tables(spark, shop, tmp_path, kind):
+    job = migration(shop, tmp_path, kind)
     first, second = bag(job.run()), bag(job.run())
     orders = tmp_path / "lake" / "Shop" / "orders"
     assert first == second
@@ -123,6 +139,7 @@ def test_a_second_run_gives_the_same_partitioned_tables(shop, tmp_path):
     for name in ("Orders", "Año 1"):
         assert bag(job.mount.read("Shop", name)) == bag([("007", 1), ("7", 2), ("7", 2)])
     assert job.mount.read("Shop", "Void").dtypes == [("codigo", "string"), ("n", "tinyint")]
+    assert spark.read.parquet(job.mount.folder("Shop", "Void")).columns == ["codigo", "n"]
 
 
 @pytest.mark.parametrize("file_format", ["orc", "json", "csv"])
@@ -134,13 +151,86 @@ def test_other_formats(shop, tmp_path, file_format):
     assert bag(job.mount.read("Shop", "Orders")) == bag([("007", 1), ("7", 2), ("7", 2)])
 
 
-@pytest.mark.parametrize("code", ["x" * 300, "a\x00b"], ids=["too long", "zero byte"])
-def test_a_value_that_cannot_name_a_folder_costs_the_partitioning_not_the_row(shop, tmp_path, code):
-    row = (1, "Shop", "Orders", None, json.dumps({"Código": code, "N": "1"}))
-    write_table(Path(shop.path("source_rows")), [row], SCHEMAS["source_rows"])
-    job = migration(shop, tmp_path, selection=Selection(tables=NameFilter("=", "Orders")))
+@pytest.mark.parametrize("kind", [Migration, BulkMigration])
+def test_any_value_comes_back_from_a_table_that_stays_partitioned(spark, shop, tmp_path, kind):
+    codes = ["007", "", "ñ" * 43, "x" * 300, "/" * 99, "a\x00b", "__HIVE_DEFAULT_PARTITION__"]
+    rows = [(1, "Shop", "Orders", None, json.dumps({"Código": code, "N": "1"})) for code in codes]
+    job = migration(
+        shop,
+        tmp_path,
+        kind,
+        selection=Selection(tables=NameFilter("=", "Orders")),
+        warehouse=Warehouse(spark, str(tmp_path / "warehouse")),
+    )
     job.run()
-    assert job.mount.read("Shop", "Orders").collect() == [(code, 1)]
+    write_table(Path(shop.path("source_rows")), rows, SCHEMAS["source_rows"])
+    for _ in range(2):
+        assert job.run().first().published_count == len(codes)
+        assert bag(job.mount.read("Shop", "Orders")) == bag((code, 1) for code in codes)
+    folders = {path.name for path in (tmp_path / "lake" / "Shop" / "orders").glob("codigo=*")}
+    assert len(folders) == len(codes) and {"codigo=007", f"codigo={'ñ' * 43}"} < folders
+
+
+def test_a_column_may_be_named_like_a_variable(spark, tmp_path):
+    names = ["a${b}", "${env:c}"]
+    folder = write_export(
+        tmp_path / "export",
+        info_tables=[("${s}", "${t}", "BASE TABLE")],
+        info_columns=[("${s}", "${t}", name, 1, "int", "NO", None, None, None) for name in names],
+        partition_specs=[("${s}", "${t}", names[0])],
+        source_rows=[(1, "${s}", "${t}", None, json.dumps(dict.fromkeys(names, "7")))],
+    )
+    job = migration(Export(spark, folder), tmp_path)
+    assert job.run().first().is_match
+    assert job.mount.read("${s}", "${t}").first().asDict() == dict.fromkeys(names, 7)
+
+
+def test_rejected_rows_outlive_the_run_but_its_warehouse_does_not(spark, shop, tmp_path):
+    schemas = spark.sql("SHOW SCHEMAS").collect()
+    with scratch_scope(spark):
+        job = migration(shop, tmp_path, selection=Selection(NameFilter("=", "hr")))
+        job.run()
+        Warehouse.private(spark).create_schema("passing")
+    assert by_key(job.quarantine.read(), "table_name", "bad_value") == {"Staff": "200"}
+    assert spark.sql("SHOW SCHEMAS").collect() == schemas
+
+
+def test_a_failing_table_stops_no_other_and_is_named(spark, shop, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    for name in ("Orders", "Void"):
+        warehouse.create_table(TableSpec.like(spark.range(1), "Shop", name))
+    job = migration(shop, tmp_path, warehouse=warehouse)
+    with configured(spark, {CONCURRENCY_SETTING: 1}), pytest.raises(TablesFailed) as failure:
+        job.run()
+    assert set(failure.value.errors) == {"Shop.Orders", "Shop.Void"}
+    assert by_key(job.mount.contents(), "folder", "row_count") == {"Shop/año 1": 3, "hr/staff": 3}
+
+
+def test_a_run_names_the_tables_that_it_skips_as_empty(shop, tmp_path, caplog):
+    statistics = {
+        "sys_schemas": [(1, "Shop")],
+        "sys_tables": [(2, "Orders", 1, None, None), (3, "Void", 1, None, None)],
+        "sys_partitions": [(4, 2, 1, 1, 0), (5, 3, 0, 1, 0)],
+    }
+    for name, rows in statistics.items():
+        write_table(Path(shop.path(name)), rows, SCHEMAS[name])
+    with caplog.at_level(logging.INFO, "lakeferry"):
+        migration(shop, tmp_path, BulkMigration).run()
+    assert {
+        "Found 2 schemas and 4 tables, 2 empty",
+        "Shop: 2 skipped as empty: Orders, Void",
+        "hr: 1 to copy: Staff",
+        "hr.Staff differs: 3 of 4 rows are published",
+    } <= set(caplog.messages)
+
+
+def test_large_tables_take_another_way_to_the_same_result(shop, tmp_path, monkeypatch):
+    usual = migration(shop, tmp_path / "usual")
+    expected = bag(usual.run())
+    monkeypatch.setattr("lakeferry.sources.export.LARGE_TABLE_ROWS", 4)
+    job = migration(shop, tmp_path, BulkMigration, small_rows=3)
+    assert bag(job.run()) == expected
+    assert all(bag(job.mount.read(*name)) == bag(usual.mount.read(*name)) for name in SHOP_TABLES)
 
 
 @pytest.mark.parametrize("mount", ["", "  "])
@@ -164,20 +254,21 @@ def test_later_runs_add_only_what_the_mount_lacks(shop, tmp_path, caplog):
 
 
 def test_a_stopped_run_is_resumed(shop, tmp_path, monkeypatch):
-    publish = Mount.publish
+    publish = Mount.publish_from
 
-    def stop_midway(mount: Mount, table: TableSpec, rows) -> None:
+    def stop_midway(mount: Mount, warehouse: Warehouse, table: TableSpec) -> None:
+        rows = warehouse.read(*table.key)
         if table.name == "Año 1":
             rows.union(rows).write.options(**NO_MARKER).parquet(mount.folder(*table.key))
         if table.name != "Orders":
             raise RuntimeError("stopped")
-        publish(mount, table, rows)
+        publish(mount, warehouse, table)
 
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
-        patched.setattr(Mount, "publish", stop_midway)
+        patched.setattr(Mount, "publish_from", stop_midway)
         migration(shop, tmp_path).run()
     finished_files = data_files(tmp_path / "lake" / "Shop" / "orders")
-    assert bag(migration(shop, tmp_path).resume().drop("table_schema")) == bag(
+    assert bag(migration(shop, tmp_path).resume().drop("table_schema", "source_count")) == bag(
         [("Orders", "kept", 3), ("Año 1", "redone", 3), ("Void", "added", 0), ("Staff", "added", 3)]
     )
     all_files = data_files(tmp_path / "lake")

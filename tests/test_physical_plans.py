@@ -7,10 +7,11 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from lakeferry import Export
+from lakeferry import Export, reconcile
 from lakeferry.queries import integrity, ledger, quality
+from lakeferry.runtime.joins import BROADCAST_LIMIT_SETTING, Lookup
 from lakeferry.sources.export import SCHEMAS
-from tests.support import write_table
+from tests.support import configured, write_table
 
 
 @pytest.fixture
@@ -75,6 +76,26 @@ def test_payloads_are_decoded_once_in_the_jvm_and_never_shuffled(spark, many_fil
 def test_conforming_one_table_filters_in_the_scan(spark, many_files, plan_of):
     plan = plan_of(quality.conform_table(spark, many_files))
     assert re.search(r"source_rows.*\nPushedFilters: .*EqualTo\(table_name,Movimientos\)", plan)
+    assert plan.count("from_json(") == 1
+
+
+def test_a_sample_of_tables_filters_both_scans(spark, many_files, plan_of):
+    export = Export(spark, many_files)
+    sample = export.catalog.tables.where("table_name = 'Facturas'")
+    plan = plan_of(reconcile(export.only(sample), export.lake().only(sample), sample))
+    assert re.search(r"source_rows.*\nPushedFilters: .*EqualTo\(table_name,Facturas\)", plan)
+    assert re.search(r"lake_rows.*\nPushedFilters: .*EqualTo\(table_dir,facturas\)", plan)
+
+
+def test_large_tables_stay_unshuffled_when_the_catalog_is_too_large_to_broadcast(spark):
+    rows = spark.range(0, 200_000, 1, 4).selectExpr("if(id % 10 > 0, 0, id % 1000) AS key", "id")
+    settings = {BROADCAST_LIMIT_SETTING: 1_000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with configured(spark, settings):
+        facts = Lookup(spark.range(1_000).selectExpr("id AS key", "-id AS fact"), ["key"])
+        joined = facts.join(rows).selectExpr("*", "spark_partition_id() = id div 50000 AS stayed")
+        assert not facts.fits_broadcast
+        matched, stayed = joined.selectExpr("count_if(fact = -key)", "count_if(stayed)").first()
+        assert (matched, stayed) == (200_000, 180_200)
 
 
 @pytest.mark.parametrize("query", [ledger.locate_mismatch_ranges, ledger.sampled_row_audit])

@@ -32,6 +32,11 @@ OTHER_CLUSTER = {
 }
 
 
+def thorough_except(*always: str) -> list:
+    marks = dict.fromkeys(STATED_RESULTS, pytest.mark.thorough) | dict.fromkeys(always, ())
+    return [pytest.param(name, marks=mark) for name, mark in marks.items()]
+
+
 @pytest.fixture(scope="module")
 def empty_folder(spark, tmp_path_factory) -> str:
     return write_export(tmp_path_factory.mktemp("empty_export"))
@@ -42,8 +47,19 @@ def test_under_default_settings(spark, folder, name):
     assert_matches_sql(QUERIES[name](spark, folder), STATED_RESULTS[name], folder)
 
 
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", STATED_RESULTS)
+@pytest.mark.parametrize(
+    "name", thorough_except("migrate_database", "sync_copy", "reconcile_content", "row_diff")
+)
+def test_with_nulls_and_repeats(spark, patchy_folder, name):
+    assert_matches_sql(QUERIES[name](spark, patchy_folder), STATED_RESULTS[name], patchy_folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    thorough_except(
+        "migrate_database", "contract_violations", "incremental_upsert", "broken_references"
+    ),
+)
 def test_under_other_settings(spark, odd_folder, name):
     with configured(spark, OTHER_CLUSTER):
         assert_matches_sql(QUERIES[name](spark, odd_folder), STATED_RESULTS[name], odd_folder)

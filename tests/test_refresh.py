@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import pytest
 
 from lakeferry import Export, Warehouse
-from lakeferry.jobs import refresh
+from lakeferry.jobs import refresh, upkeep
 from lakeferry.jobs.snapshot import SNAPSHOT_SCHEMA, snapshot_as_of
+from lakeferry.keys import FOLDER
 from lakeferry.operators import diff
 from lakeferry.plans.specs import TableSpec
+from lakeferry.plans.tables import plan_tables
 from lakeferry.queries.ledger import table_fingerprint
 from lakeferry.queries.ledger_sql import CONTROL_TOTALS
 from lakeferry.runtime.fanout import to_frame
@@ -48,6 +50,7 @@ def test_an_upsert_without_a_mark_takes_all_rows(spark, tmp_path):
 def test_a_repair_leaves_the_files_of_equal_partitions_untouched(spark, tmp_path):
     old = [("same", 1), ("edited", 1), ("gone/x", 1), (None, 1), ("doubled", 1), ("doubled", 1)]
     new = [("same", 1), ("edited", 2), ("007", 1), ("doubled", 1)]
+    old, new = [*old, ("x" * 300, 1)], [*new, ("__HIVE_DEFAULT_PARTITION__", 1)]
     copy, source = (to_frame(spark, rows, "part string, n int") for rows in (old, new))
     warehouse, table = Warehouse(spark, str(tmp_path)), TableSpec.like(copy, "s", "t", ["part"])
     warehouse.load(table, copy)
@@ -59,6 +62,8 @@ def test_a_repair_leaves_the_files_of_equal_partitions_untouched(spark, tmp_path
         "007": "added",
         "gone/x": "removed",
         None: "removed",
+        "x" * 300: "removed",
+        "__HIVE_DEFAULT_PARTITION__": "added",
     }
     assert {path.parent.name for path in before & data_files(tmp_path)} == {"part=same"}
     assert bag(table.in_order(warehouse.read("s", "t"))) == bag(new)
@@ -80,13 +85,61 @@ def test_a_recopy_renames_keys_and_spares_other_folders(spark, tmp_path):
     )
     export = Export(spark, folder)
     target = VersionedTable.holding(export.table("lake_rows"))
-    refresh.recopy_mismatched(target, export)
+    upkeep.recopy_mismatched(target, export)
     expected = [("other", "old"), *[("t", payload) for payload in payloads.values()]]
     assert bag(target.read().select("table_dir", "payload")) == bag(expected)
 
 
-@pytest.mark.parametrize("cut", [{"instant": TUESDAY}, {"settling_time": timedelta(days=1)}])
-def test_a_snapshot_cuts_all_tables_at_one_instant(spark, tmp_path, cut):
+def lake_export(spark, folder, source_rows: list[tuple], lake_rows: list[tuple]) -> Export:
+    """Tables T and U with the integer columns A and Año, from rows of key, table and payload."""
+    written = write_export(
+        folder,
+        info_tables=[("s", name, "BASE TABLE") for name in "TU"],
+        info_columns=[
+            ("s", name, column, place, "int", "YES", None, None, None)
+            for name in "TU"
+            for place, column in enumerate(["A", "Año"])
+        ],
+        mount_files=[(f"/mnt/lake/s/{name}/", f"{name}/", 0, None) for name in "tu"],
+        source_rows=[(key, "s", name, None, payload) for key, name, payload in source_rows],
+        lake_rows=[(key, "s", name, "f", None, MONDAY, text) for key, name, text in lake_rows],
+    )
+    return Export(spark, written)
+
+
+def test_a_republish_replaces_sound_tables_and_reports_the_others(spark, tmp_path):
+    source = [(1, "T", '{"Año":"2","x":"y"}'), (1, "U", '{"A":"1"}'), (2, "U", '{"A":"one"}')]
+    export = lake_export(spark, tmp_path, source, [(9, "t", "old"), (9, "u", "old")])
+    target = VersionedTable.holding(export.table("lake_rows"), together=FOLDER)
+    upkeep.republish(target, export, plan_tables(export.catalog), f"{tmp_path}/report")
+    stored = target.read().select("row_key", "table_dir", "payload")
+    assert bag(stored) == bag([(1, "t", '{"a":null,"ano":"2"}'), (9, "u", "old")])
+    report = spark.read.parquet(f"{tmp_path}/report")
+    assert report.collect() == [("s", "U", "failed", "malformed in A")]
+
+
+def test_a_backfill_keeps_old_values_and_a_second_adds_nothing(spark, tmp_path):
+    # The payloads "{" are cut off on purpose.
+    source = [(1, "T", '{"A":"0","Año":"7"}'), (1, "T", "{")]
+    untouched = [(3, "t", "{"), (1, "u", '{"a":"1", "ano":null}')]
+    published = [(1, "t", '{"a":"1"}'), (2, "t", '{"gone":"x"}'), *untouched]
+    export = lake_export(spark, tmp_path, source, published)
+    target = VersionedTable.holding(export.table("lake_rows"), together=FOLDER)
+    assert [upkeep.backfill(target, export).count() for _ in range(2)] == [2, 0]
+    assert bag(target.read().select("row_key", "table_dir", "payload")) == bag(
+        [(1, "t", '{"a":"1","ano":"7"}'), (2, "t", '{"gone":"x","ano":null}'), *untouched]
+    )
+
+
+@pytest.mark.parametrize(
+    ("instant", "payloads", "figures"),
+    [
+        (None, "third changed child later", [(WEDNESDAY, 2, 2, 0, 0), (WEDNESDAY, 2, 0, 0, 0)]),
+        (TUESDAY, "second child", [(TUESDAY, 1, 1, 2, 1), (TUESDAY, 1, 0, 1, 1)]),
+    ],
+    ids=["by default no key is lost", "earlier, unknown keys are counted"],
+)
+def test_a_snapshot_cuts_all_tables_at_one_instant(spark, tmp_path, instant, payloads, figures):
     folder = write_export(
         tmp_path,
         info_tables=[("s", name, "BASE TABLE") for name in ("parent", "child", "void")],
@@ -94,17 +147,16 @@ def test_a_snapshot_cuts_all_tables_at_one_instant(spark, tmp_path, cut):
             (1, "s", "parent", None, "first"),
             (1, "s", "parent", TUESDAY, "second"),
             (1, "s", "parent", WEDNESDAY, "third"),
-            (2, "s", "parent", WEDNESDAY, "later parent"),
+            (2, "s", "parent", WEDNESDAY, "changed"),
             (1, "s", "child", MONDAY, "child"),
-            (2, "s", "child", WEDNESDAY, "later child"),
+            (2, "s", "child", WEDNESDAY, "later"),
         ],
     )
     target = VersionedTable(spark, str(tmp_path / "snapshot"), SNAPSHOT_SCHEMA)
-    report = snapshot_as_of(Export(spark, folder), target, **cut).drop("table_schema")
-    assert by_key(target.read(), "table_name", "payload") == {"parent": "second", "child": "child"}
-    assert bag(report) == bag(
-        [("parent", TUESDAY, 1, 1, 2), ("child", TUESDAY, 1, 0, 1), ("void", TUESDAY, 0, 0, 0)]
-    )
+    outcome = snapshot_as_of(Export(spark, folder), target, instant)
+    report = {row.table_name: row[2:] for row in outcome.collect()}
+    assert bag(target.read().select("payload")) == bag(zip(payloads.split()))
+    assert [report["parent"], report["child"], report["void"][1:]] == [*figures, (0, 0, 0, 0)]
 
 
 def test_a_digest_changes_with_the_content_and_with_nothing_else(spark):

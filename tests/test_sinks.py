@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from lakeferry.runtime.fanout import to_frame
 from lakeferry.sinks.formats import FORMATS
 from lakeferry.sinks.versioned import VersionedTable
 from tests.samples import AWKWARD_TEXTS
-from tests.support import bag, data_files
+from tests.support import bag, data_files, unreadable
 
 
 @pytest.fixture
@@ -72,7 +73,7 @@ def test_tables_outlive_a_catalog_that_forgets_them(spark, warehouse, rows):
     later = Warehouse(spark, warehouse.root, prefix="later_session_")
     later.load(table, rows.where("a = 3"))
     assert bag(table.in_order(later.read("kept", "t"))) == bag([(3, None, 4)])
-    later.drop_partition(table, [None])
+    later.drop_partitions(table, rows.select("p").where("p IS NULL"))
     later.overwrite_partitions(table, rows.where("a = 1"))
     assert bag(table.in_order(later.read("kept", "t"))) == bag([(1, 7, 2)] * 2)
 
@@ -139,16 +140,69 @@ def test_delta_tables_map_their_columns_only_when_a_name_needs_it():
     assert not FORMATS["parquet"].table_properties(["unit price"])
 
 
-def test_a_merge_rewrites_only_the_files_with_a_changed_key(spark, tmp_path):
-    numbers = spark.range(0, 40, 1, 4).selectExpr("id", "0 AS version")
-    table = VersionedTable.holding(numbers, str(tmp_path / "a table"))
-    before, earlier_reader = set(table.latest().paths), table.read()
-    table.merge(spark.range(3, 5), lambda stored: stored.selectExpr("id", "1 AS version"))
-    assert len(before & set(table.latest().paths)) == 3
-    assert bag(table.read()) == bag((number, int(number in (3, 4))) for number in range(40))
+def test_a_merge_neither_reads_nor_rewrites_the_parts_without_a_changed_key(spark, tmp_path):
+    numbers = spark.range(4_000).selectExpr("id", "0 AS version")
+    table = VersionedTable.holding(numbers, str(tmp_path / "a table"), ranged="id")
+    before, earlier_reader = data_files(tmp_path), table.read()
+    others = {path for path in before if 3 not in pq.ParquetFile(path).read()["id"].to_pylist()}
+    with unreadable(others):
+        reopened = VersionedTable(spark, table.root, table.schema)
+        reopened.merge(spark.range(3, 5), lambda stored: stored.selectExpr("id", "1 AS version"))
+    assert len(others) > 25 and len(data_files(tmp_path) - before) == 1
+    assert bag(table.read()) == bag((number, int(number in (3, 4))) for number in range(4_000))
     assert bag(earlier_reader) == bag(numbers)
 
 
+def test_a_failed_republish_leaves_the_published_rows(spark, tmp_path):
+    mount, table = Mount(spark, str(tmp_path)), TableSpec.like(spark.range(1), "s", "t")
+    mount.publish(table, spark.range(100))
+    before = data_files(tmp_path)
+    with pytest.raises(PySparkException, match="stopped"):
+        failing = "if(id = 8, raise_error('stopped'), id) AS id"
+        mount.publish(table, spark.range(9).selectExpr(failing))
+    assert (mount.count("s", "t"), data_files(tmp_path)) == (100, before)
+
+
+def test_files_are_copied_and_all_folders_counted_at_once(spark, warehouse, rows, tmp_path):
+    mount = Mount(spark, str(tmp_path / "a+b lake"))
+    names = [("_lakeferry", f"T+{n} %é") for n in range(6)]
+    for name in names:
+        warehouse.load(TableSpec.like(rows, *name, ["p"]), rows)
+    publish(warehouse, ["_lakeferry"], mount)
+    stored, published = (
+        {path.name: path.read_bytes() for path in sorted(data_files(tmp_path / place))}
+        for place in ("warehouse", "a+b lake")
+    )
+    assert stored == published
+    tables = to_frame(spark, [*names, ("s", "absent")], "table_schema string, table_name string")
+    spark.sparkContext.setJobGroup(mount.root, "count")
+    counted = mount.with_destination_count(tables.coalesce(1))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(mount.root)) < len(names)
+    assert bag(counted) == bag([*[(*name, 3) for name in names], ("s", "absent", None)])
+
+
+def test_orc_gives_back_the_days_that_its_calendar_lacks(spark, tmp_path):
+    days = to_frame(spark, zip(["1582-10-10", "1582-10-15", "2024-02-29", None]), "text string")
+    rows = days.selectExpr("text", "date(text) AS day", "timestamp(text) AS time")
+    mount = Mount(spark, str(tmp_path), "orc")
+    mount.publish(TableSpec.like(rows, "s", "t"), rows)
+    found = mount.read("s", "t").selectExpr("text", "string(day)", "string(date(time))")
+    assert bag(found) == bag(row * 3 for row in days.collect())
+
+
+@pytest.mark.parametrize("name", [".hidden", "bytes"])
+def test_a_column_that_cannot_name_folders_still_partitions(spark, warehouse, tmp_path, name):
+    values = [(1, b"\x00\xff", 1), (2, b"", 2), (None, None, 3), (4, b"x" * 999, 4)]
+    rows = to_frame(spark, values, "`.hidden` int, bytes binary, n int")
+    mount = Mount(spark, f"{tmp_path}/m")
+    warehouse.load(TableSpec.like(rows, "s", "t", [name]), rows)
+    publish(warehouse, ["s"], mount)
+    assert warehouse.spec("s", "t").partition_by == (name,)
+    assert len(list((tmp_path / "m" / "s" / "t").glob("*=*"))) == 4
+    assert bag(mount.read("s", "t")) == bag(rows)
+
+
 def test_a_merge_that_stops_midway_leaves_the_old_content(spark, tmp_path):
     table = VersionedTable.holding(spark.range(40), str(tmp_path))
     failing = "if(id = 39, raise_error('stopped'), -id) AS id"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,11 +11,14 @@ import pytest
 from pyspark.sql import DataFrame
 
 from lakeferry.queries import streams_sql
-from lakeferry.sources.export import DEFAULT_MOUNT, ExportedLake
+from lakeferry.runtime.fanout import to_frame
+from lakeferry.sinks.versioned import VersionedTable
+from lakeferry.sources.export import DEFAULT_MOUNT, SCHEMAS, ExportedLake
 from lakeferry.streaming.base import StreamJob
 from lakeferry.streaming.loading import AppendCopy, LatestVersions, RowRouter
 from lakeferry.streaming.monitoring import CopyProgress, FinishedTableChecks, LoadThroughput
-from tests.support import assert_matches_sql, bag
+from lakeferry.streaming.transactions import ApplyTransactions, change_log
+from tests.support import assert_matches_sql, bag, data_files, unreadable
 
 
 @pytest.fixture
@@ -89,3 +93,47 @@ def test_finished_table_checks(odd, run_with_a_crash):
         "mount_files", lambda folder: FinishedTableChecks(folder, odd, lake, DEFAULT_MOUNT)
     )
     assert_matches_sql(found, streams_sql.STREAM_VERIFY_FINISHED_TABLES_SQL, odd.folder)
+
+
+def test_changes_wait_for_their_commit_and_a_stop_loses_none(spark, tmp_path, monkeypatch):
+    def batch(changes: list[tuple], commits: dict[int, int]) -> DataFrame:
+        written = [(n, txn, "s", "t", key, not text, None, text) for n, txn, key, text in changes]
+        times = [(txn, None, datetime(2024, 7, day)) for txn, day in commits.items()]
+        return change_log(
+            to_frame(spark, written, SCHEMAS["source_changes"]),
+            to_frame(spark, times, SCHEMAS["source_transactions"]),
+        )
+
+    def stop_before_the_last_step(table: VersionedTable, *arguments) -> None:
+        if table.root.endswith("waiting"):
+            raise RuntimeError("stopped")
+        merge(table, *arguments)
+
+    tables = to_frame(spark, [("s", "t", "BASE TABLE")], SCHEMAS["info_tables"])
+    job, merge = ApplyTransactions(spark, str(tmp_path), tables), VersionedTable.merge
+    exported = [(key, "s", "t", None, "old") for key in (1, 1, 2, 2, 3)]
+    job.fill(to_frame(spark, exported, SCHEMAS["source_rows"]))
+    job.apply_batch(batch([(1, 10, 1, "waited"), (2, 11, 3, None), (3, 12, 2, "open")], {11: 3}), 0)
+    second = batch([(4, 13, 3, "too old"), (5, 11, 4, "late")], {10: 1, 13: 2})
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(VersionedTable, "merge", stop_before_the_last_step)
+        job.apply_batch(second, 1)
+    job.apply_batch(second, 1)
+    assert bag(job.result().select("row_key", "payload", "txn_id")) == bag(
+        [(1, "waited", 10), (2, "old", None), (2, "old", None), (4, "late", 11)]
+    )
+    assert [row.payload for row in job.waiting().collect()] == ["open"]
+
+
+def test_a_batch_of_one_hour_needs_no_other_day(spark, tmp_path):
+    def landed(*days: int) -> DataFrame:
+        rows = [(1, "s", "t", "f", None, datetime(2024, 5, day, 9), "{}") for day in days]
+        return to_frame(spark, rows, SCHEMAS["lake_rows"])
+
+    job = LoadThroughput(spark, str(tmp_path))
+    job.apply_batch(landed(1, 2), 0)
+    first_day = {path for path in data_files(tmp_path) if path.parent.name.endswith("=19844")}
+    with unreadable(first_day):
+        job.apply_batch(landed(2), 1)
+    assert (len(first_day), len(data_files(tmp_path))) == (2, 6)
+    assert {row.hour_start.day: row.row_count for row in job.result().collect()} == {1: 1, 2: 2}

@@ -59,13 +59,17 @@ def test_every_type_accepts_exactly_its_own_forms(spark, ansi):
     assert dict(zip(expected, [row.reason for row in found], strict=True)) == expected
 
 
-def test_the_lossless_map_accepts_more(spark):
+def test_the_lossless_map_accepts_more_but_nothing_that_it_would_change(spark):
     expected = {
         ("tinyint", "255"): None,
         ("tinyint", "256"): "malformed",
         ("money", "-1.2345"): None,
         ("smallmoney", "1234567.0"): "malformed",
-        ("datetime2", "2024-02-29 10:00:00.1234567"): None,
+        ("datetime2", "2024-02-29 10:00:00.1234560"): None,
+        ("datetime2", "2024-02-29 10:00:00.1234567"): "overflow",
+        ("real", "-3.4e38"): None,
+        ("real", "1e300"): "overflow",
+        ("real", "1e-300"): "overflow",
         ("smalldatetime", "2023-02-29 10:00:00"): "malformed",
         ("image", "0aFF"): None,
         ("xml", "<a/>"): None,
