@@ -55,7 +55,8 @@ def _source(spark: SparkSession, section: Section) -> Source:
     if "tables" in section:
         _expect(section, "[source]", "tables", "format")
         return FileTables(spark, section["tables"], section.get("format", "parquet"))
-    login, tuning = "host port database user password_variable", "rows_per_range max_ranges"
+    login = "host port database user password_variable"
+    tuning = "rows_per_range max_ranges split_by"
     _expect(section, "[source]", login, f"options {tuning}")
     settings = dict(section)
     limits = {name: settings.pop(name) for name in tuning.split() if name in settings}

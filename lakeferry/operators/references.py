@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions.names import target_name
-from lakeferry.functions.payloads import values_under, with_texts
+from lakeferry.functions.payloads import decoded
 from lakeferry.keys import TABLE
 from lakeferry.operators.sides import PLACE, on_both_sides, stack_sides
 from lakeferry.operators.validation import checked
@@ -24,13 +24,19 @@ from lakeferry.sources.catalog import Catalog
 # As long as a table has columns and foreign keys of its own, which the source database limits.
 _ROLES = "collect_list(struct(key, target_no, link_no)) AS roles"
 
+# A row's value in each role. That of several columns is a JSON array, and null if any of them is.
+_VALUES = """transform(roles.key, names -> CASE
+    WHEN size(names) = 1 THEN fields[names[0]]
+    WHEN forall(names, name -> fields[name] IS NOT NULL)
+    THEN to_json(transform(names, name -> fields[name])) END)"""
+
 
 def dangling_foreign_keys(
     catalog: Catalog, source_rows: DataFrame, lake_rows: DataFrame, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """For each foreign key, the values checked and those that point to no row, on both sides."""
     constraints = _numbered_constraints(catalog)
-    renamed = target_name("key", rules.replacements)
+    renamed = F.transform("key", lambda name: target_name(name, rules.replacements))
     roles = (
         on_both_sides(_roles(constraints))
         .withColumn("key", F.when(F.col("in_source"), F.col("key")).otherwise(renamed))
@@ -40,7 +46,7 @@ def dangling_foreign_keys(
     rows = Lookup(roles, PLACE).join(stack_sides(source_rows, lake_rows, "payload"))
     same_value = Window.partitionBy("value", "target_no", "in_source")
     figures = (
-        _counted_values(with_texts(rows, "roles.key"), "in_source")
+        _counted_values(rows.withColumn("texts", decoded(_VALUES)), "in_source")
         .withColumn("is_offered", F.expr("bool_or(link_no IS NULL)").over(same_value))
         .groupBy("link_no")
         .agg(
@@ -65,7 +71,7 @@ def orphaned_by_rejects(
     constraints = _numbered_constraints(catalog)
     roles = _roles(constraints).groupBy(*TABLE).agg(F.expr(_ROLES))
     known = Lookup(roles.join(table_checks(describe(catalog.columns, rules)), TABLE), TABLE)
-    findings = f"{values_under('roles.key')} AS texts, array_max(verdicts) IS NULL AS is_accepted"
+    findings = f"{_VALUES} AS texts, array_max(verdicts) IS NULL AS is_accepted"
     rows = known.join(source_rows).select("roles", checked(f"struct({findings})").alias("found"))
     same_value = Window.partitionBy("value", "target_no")
     parent_survives = F.expr("bool_or(if(link_no IS NULL, is_accepted, NULL))").over(same_value)
@@ -86,9 +92,12 @@ def orphaned_by_rejects(
 def _numbered_constraints(catalog: Catalog) -> DataFrame:
     """Foreign keys with their ``referring`` and ``referenced`` columns by name.
 
-    Those that point to one column share a ``target_no``, and those declared twice a ``link_no``.
+    Those with one target share a ``target_no``, and those declared twice a ``link_no``.
     """
-    named = keys = catalog.foreign_keys
+    pairs = "sort_array(collect_list(struct(referenced_column, referring_column)))"
+    named = keys = catalog.foreign_keys.groupBy(
+        "constraint_id", "referring_object_id", "referenced_object_id"
+    ).agg(*[F.expr(f"{pairs}.{end}_column AS {end}_column") for end in ("referring", "referenced")])
     target = ["referenced_object_id", "referenced_column"]
     link = ["referring_object_id", "referring_column", *target]
     numbers, ends = {"target_no": target, "link_no": link}, ("referring", "referenced")

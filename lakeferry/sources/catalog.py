@@ -53,7 +53,7 @@ class Catalog:
 
     @cached_property
     def foreign_keys(self) -> DataFrame:
-        """One row per one-column foreign key."""
+        """One row per column of a foreign key; those of one key share its ``constraint_id``."""
         return self._read_view("sys_foreign_keys")
 
     @cached_property
