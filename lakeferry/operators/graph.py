@@ -23,6 +23,9 @@ from lakeferry.runtime.scratch import materialize, materialize_observed
 
 TRIM_WHILE_KEEPING_BELOW = 0.75
 
+LONGEST_SHORTCUT = 2**31
+"""On a cycle a shortcut would go on doubling until its length overflows."""
+
 
 def simple(edges: DataFrame) -> DataFrame:
     """``edges`` without loops and repeats."""
@@ -120,22 +123,32 @@ def longest_paths(edges: DataFrame) -> DataFrame:
 
 
 def nearest_starts(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each reachable ``node``, its fewest ``hops``, and the least ``start`` that is so near."""
-    edges = materialize(edges)
-    reached = starts.selectExpr("node", "0 AS hops", "node AS start")
-    hops = 0
-    while True:
-        frontier = reached.where(F.col("hops") == hops).withColumnRenamed("node", "tail")
-        hops += 1
-        arrivals = (
-            edges.join(frontier, "tail")
-            .groupBy(F.col("head").alias("node"))
-            .agg(F.lit(hops).alias("hops"), F.expr("min(start) AS start"))
-            .join(reached, "node", "left_anti")
+    """Each reachable ``node``, its fewest ``hops``, and the least ``start`` that is so near.
+
+    A node asks those that lead to it, and also one ancestor that lies twice as far back with every
+    pass. So a chain takes a number of passes that grows with the logarithm of its length.
+    """
+    steps = materialize(edges).selectExpr("head AS node", "tail AS via", "1L AS span")
+    least = [F.min(name).alias(name) for name in ("best", "via", "span")]
+
+    def ask(state: DataFrame) -> DataFrame:
+        answers = state.selectExpr("node AS via", "best AS heard", "via AS further", "span AS more")
+        shortcuts = state.selectExpr(*steps.columns, f"span < {LONGEST_SHORTCUT} AS doubles")
+        offers = shortcuts.union(steps.selectExpr("*", "false")).join(answers, "via").selectExpr(
+            "node",
+            "nvl2(heard, struct(heard.hops + span AS hops, heard.start), NULL) AS best",
+            "if(doubles, further, NULL) AS via",
+            "if(doubles, span + more, NULL) AS span",
+            "NULL AS before",
         )
-        reached, seen = materialize_observed(reached.unionByName(arrivals), farthest=F.max("hops"))
-        if seen["farthest"] != hops:
-            return reached
+        own = state.selectExpr("node", "best", "NULL", "NULL", "best")
+        changed = F.expr("NOT min(best) <=> min(before) AS changed")
+        return offers.union(own).groupBy("node").agg(*least, changed)
+
+    begun = starts.selectExpr("node", "struct(0L AS hops, node AS start) AS best")
+    first = steps.unionByName(begun, allowMissingColumns=True).groupBy("node").agg(*least)
+    reached = _until_settled(first, ask).where("best IS NOT NULL")
+    return reached.selectExpr("node", "int(best.hops) AS hops", "best.start")
 
 
 def _stored(edges: DataFrame) -> tuple[DataFrame, int]:

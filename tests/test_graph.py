@@ -69,3 +69,17 @@ def test_nearest_starts(spark, starts):
     expected = {min(offer for offer in offers if offer[0] == node) for node, _, _ in offers}
     chosen = to_frame(spark, [(start,) for start in starts], "node bigint")
     assert sorted(graph.nearest_starts(frame(spark, EDGES), chosen).collect()) == sorted(expected)
+
+
+def test_a_long_chain_is_followed_in_few_passes(spark, monkeypatch):
+    passes, store = [], graph.materialize_observed
+
+    def counted(*arguments, **metrics):
+        passes.append(1)
+        return store(*arguments, **metrics)
+
+    monkeypatch.setattr(graph, "materialize_observed", counted)
+    chain = spark.range(60).selectExpr("id AS tail", "id + 1 AS head")
+    reached = graph.nearest_starts(chain, spark.range(1).toDF("node"))
+    assert by_key(reached, "node", "hops") == {node: node for node in range(61)}
+    assert len(passes) <= 7
