@@ -21,7 +21,6 @@ from lakeferry.sources.listing import Listing
 logger = logging.getLogger(__name__)
 
 HELD_OUT_EVERY = 5
-LEAST_TRAINING_TABLES = 5
 RIDGE_PENALTY = 0.01
 REWEIGHTED_FITS = 2
 ORDINARY_LOG_ERROR = 0.05
@@ -41,14 +40,12 @@ def forecast_sizes(catalog: Catalog, listing: Listing) -> DataFrame:
     examples, seen = materialize_observed(
         _examples(catalog, listing), training=F.expr("count_if(role = 'train')")
     )
-    if seen["training"] >= LEAST_TRAINING_TABLES:
-        training = examples.where("role = 'train'")
-        correction = _fitted_correction(training, F.lit(1.0))
-        for _ in range(REWEIGHTED_FITS):
-            miss = F.greatest(F.abs(F.col("label") - correction), F.lit(ORDINARY_LOG_ERROR))
-            correction = _fitted_correction(training, ORDINARY_LOG_ERROR / miss)
-    else:
-        correction = F.lit(0.0)
+    training, correction = examples.where("role = 'train'"), F.lit(0.0)
+    importance = F.lit(1.0)
+    for _ in range(1 + REWEIGHTED_FITS if seen["training"] else 0):
+        correction = _fitted_correction(training, importance, seen["training"])
+        miss = F.greatest(F.abs(F.col("label") - correction), F.lit(ORDINARY_LOG_ERROR))
+        importance = ORDINARY_LOG_ERROR / miss
     predicted = (F.col("guess") * F.exp(correction)).alias("predicted_bytes")
     forecast = examples.select(*TABLE, "role", "actual_bytes", predicted)
     logger.info("Size forecast: mean log error %s on %d held-out tables", *held_out_error(forecast))
@@ -94,12 +91,14 @@ def _examples(catalog: Catalog, listing: Listing) -> DataFrame:
     )
 
 
-def _fitted_correction(training: DataFrame, importance: Column) -> Column:
+def _fitted_correction(training: DataFrame, importance: Column, tables: int) -> Column:
     """The learned logarithm of ``actual_bytes / guess``, as an expression over ``features``."""
     labelled = training.select(
         array_to_vector("features").alias("features"), "label", importance.alias("importance")
     )
-    regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, weightCol="importance")
+    # The fewer tables there are, the more the fit keeps to the intercept.
+    penalty = RIDGE_PENALTY + 1 / tables
+    regression = LinearRegression(solver="normal", regParam=penalty, weightCol="importance")
     model = regression.fit(labelled)
     # Six decimals hide the last bits, which depend on the order in which tasks finish.
     weights = enumerate(model.coefficients)

@@ -95,27 +95,32 @@ def missing_keys(source_rows: DataFrame, lake_rows: DataFrame) -> DataFrame:
     """Source keys of published tables that the lake certainly lacks; very few such are overlooked.
 
     The lake's keys go into one split-block Bloom filter, kept as a table with a row per block, so
-    that it is built in parallel and may outgrow any one machine. Only keys that fail it are
-    grouped.
+    that it is built in parallel and may outgrow any one machine. A source key then travels to its
+    block as three numbers, without its names. Only keys that fail the filter are grouped.
     """
-    published = Lookup(lake_rows.groupBy(*FOLDER).count(), FOLDER)
-    blocks = (published.facts.selectExpr("sum(count)").first()[0] or 0) // FILTER_KEYS_PER_BLOCK + 1
+    folders = materialize(lake_rows.groupBy(*FOLDER).count())
+    blocks = (folders.selectExpr("sum(count)").first()[0] or 0) // FILTER_KEYS_PER_BLOCK + 1
     words = range(FILTER_WORDS_PER_BLOCK)
+    folder_hash = F.xxhash64(*FOLDER).alias("folder_hash")
+    tables = with_folder(source_rows.select(*TABLE).distinct()).join(folders, FOLDER, "left_semi")
+    table_no = F.monotonically_increasing_id().alias("table_no")
+    published = Lookup(materialize(tables.select(*TABLE, folder_hash, table_no)), TABLE)
 
-    def hashed(rows: DataFrame) -> DataFrame:
-        keyed = rows.withColumn("hash", F.xxhash64(*FOLDER, "row_key"))
-        return keyed.selectExpr("*", f"pmod(hash, {blocks}L) AS block", "xxhash64(hash) AS bits")
+    def hashed(rows: DataFrame, *kept: str) -> DataFrame:
+        keyed = rows.select(*kept, F.xxhash64("folder_hash", "row_key").alias("hash"))
+        return keyed.selectExpr("*", f"pmod(hash, {blocks}L) AS block")
 
     def bit(word: int) -> str:
-        return f"shiftleft(1L, int(shiftrightunsigned(bits, {6 * word}) & 63))"
+        return f"shiftleft(1L, int(shiftrightunsigned(xxhash64(hash), {6 * word}) & 63))"
 
-    summary = hashed(lake_rows).groupBy("block")
+    summary = hashed(lake_rows.select(folder_hash, "row_key")).groupBy("block")
     summary = summary.agg(*[F.expr(f"bit_or({bit(word)}) AS word{word}") for word in words])
-    keys = published.join(with_folder(source_rows.select(*ROW)), "left_semi")
-    return (
+    keys = hashed(published.join(source_rows.select(*ROW)), "table_no", "row_key")
+    missing = (
         Lookup(summary, ["block"])
-        .join(hashed(keys), "left")
+        .join(keys, "left")
         .where(" OR ".join(f"coalesce(word{word}, 0) & {bit(word)} = 0" for word in words))
-        .groupBy(*ROW)
+        .groupBy("table_no", "row_key")
         .agg(F.expr("count(*) AS source_count"))
     )
+    return Lookup(published.facts, ["table_no"]).join(missing).select(*ROW, "source_count")
