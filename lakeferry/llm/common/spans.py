@@ -63,7 +63,7 @@ def listing(spans: Column) -> Column:
 
 
 def redacted(text: Column, spans: Column, placeholder: str) -> Column:
-    """``text`` with one placeholder for each stretch of sorted, overlapping spans, if it has any."""
+    """``text`` with one placeholder for each stretch of overlapping spans, which are sorted."""
 
     def rebuilt(characters: Column, covered: Column) -> Column:
         def up_to(at: Column, n: Column) -> Column:
@@ -75,7 +75,8 @@ def redacted(text: Column, spans: Column, placeholder: str) -> Column:
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
     reach = _running(F.transform(spans, lambda at: at["end"]), F.greatest)
-    changed = let(F.split(text, ""), lambda letters: let(reach, lambda ends: rebuilt(letters, ends)))
+    letters = F.split(text, "")
+    changed = let(letters, lambda characters: let(reach, lambda ends: rebuilt(characters, ends)))
     return F.when(F.size(spans) > 0, changed).otherwise(text)
 
 

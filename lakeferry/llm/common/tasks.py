@@ -2,50 +2,22 @@
 
 from __future__ import annotations
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import closing
-from importlib import resources
-from importlib.resources.abc import Traversable
 from itertools import pairwise
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakeferry.llm.common.arrays import bounds_of, run_heads
-from lakeferry.runtime import files
-from lakeferry.runtime.scratch import shared_root
+from lakeferry.runtime.workers import ship_library
 
 BLOCK_BYTES = 2 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 64
 
-_equipped: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, whether or not it is installed there."""
-    if spark.sparkContext in _equipped:
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as zipped:
-        for name, source in _sources(resources.files("lakeferry"), "lakeferry"):
-            zipped.writestr(name, source)
-    path = files.join(shared_root(spark), f"lakeferry-{uuid.uuid4().hex}.zip")
-    system, location = files.locate(spark, path)
-    with closing(system.create(location, False)) as stream:
-        stream.write(archive.getvalue())
-    system.deleteOnExit(location)
-    spark.sparkContext.addPyFile(system.makeQualified(location).toUri().toString())
-    _equipped.add(spark.sparkContext)
-
 
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Cut rows into runs of at most ``block_bytes`` plus one text. No text is ever cut."""
@@ -86,11 +58,3 @@ def per_text(
 def whole_text() -> Column:
     """The column ``text``, with null as empty."""
     return F.coalesce("text", F.lit("")).alias("text")
-
-
-def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{prefix}/{entry.name}", entry.read_bytes()

@@ -74,7 +74,9 @@ class Encoder:
         missing = [place for place, ids in enumerate(encoded) if ids is None]
         for place, ids in zip(missing, self._tokenize([words[n] for n in missing]), strict=True):
             encoded[place] = ids
-        short = ((words[n], encoded[n]) for n in missing if len(words[n]) <= LONGEST_REMEMBERED_WORD)
+        short = (
+            (words[n], encoded[n]) for n in missing if len(words[n]) <= LONGEST_REMEMBERED_WORD
+        )
         self._known.update(islice(short, REMEMBERED_WORDS - len(self._known)))
         return encoded
 

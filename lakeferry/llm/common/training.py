@@ -37,7 +37,8 @@ def descend(
     for step in range(1, steps + 1):
         unbiased = (1 - SQUARE_DECAY**step) ** 0.5 / (1 - MEAN_DECAY**step)
         size = rate * unbiased * (1 - (step - 1) / steps)
-        for weight, gradient, mean, square in zip(weights, gradients(), means, squares, strict=True):
+        states = zip(weights, gradients(), means, squares, strict=True)
+        for weight, gradient, mean, square in states:
             mean += (1 - MEAN_DECAY) * (gradient - mean)
             square += (1 - SQUARE_DECAY) * (gradient**2 - square)
             weight -= size * mean / (np.sqrt(square) + 1e-8)

@@ -92,7 +92,9 @@ def _content() -> Column:
     return F.unhex(F.sha2("text", 256))
 
 
-def _searched(documents: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
+def _searched(
+    documents: DataFrame, benchmark: DataFrame, window: int, block_bytes: int
+) -> DataFrame:
     """A row for each document and block of items."""
     if window < 1:
         raise ValueError("a match must have at least one word")

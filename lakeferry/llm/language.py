@@ -94,10 +94,11 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _excerpts(documents: DataFrame, max_examples: int) -> pa.Table:
-    """Sorted by language. A text's ``turn`` is about its rank by hash among those of its language."""
+    """Sorted by language. A text's ``turn`` is about its rank by hash within its language."""
     usable = documents.select("lang", "text").dropna().where(F.col("text").rlike(LETTER))
     lot = F.pmod(F.xxhash64("text"), F.lit(LOTS))
-    sizes = Lookup(usable.groupBy("lang").agg(F.approx_count_distinct(lot).alias("texts")), ["lang"])
+    texts = F.approx_count_distinct(lot).alias("texts")
+    sizes = Lookup(usable.groupBy("lang").agg(texts), ["lang"])
     first = lot % F.greatest(F.octet_length("text") - EXCERPT_BYTES + 1, F.lit(1)) + 1
     excerpt = F.substring(F.col("text").cast("binary"), first.cast("int"), EXCERPT_BYTES)
     turn = lot / LOTS * F.col("texts")

@@ -39,9 +39,9 @@ def spanning_links(
 ) -> Iterator[tuple[int, int, float]]:
     """Pairs of similar sets, with their Jaccard similarity, that connect all that similar sets do.
 
-    The sorted sets lie end to end in ``tokens``. Each probes those before it with the prefix for its
-    ``required`` matches. Sets that are in one class, as given or through a link that was found, are
-    not compared. So a crowd of near copies costs about one verification each.
+    The sorted sets lie end to end in ``tokens``. Each probes those before it with the prefix for
+    its ``required`` matches. Sets that are in one class, as given or through a link that was found,
+    are not compared. So a crowd of near copies costs about one verification each.
     """
     codes = np.unique(tokens, return_inverse=True)[1]
     bounds, classes = bounds_of(sizes), classes.copy()

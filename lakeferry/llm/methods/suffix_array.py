@@ -59,7 +59,7 @@ class SuffixArray:
     def _narrow(
         self, low: np.ndarray, high: np.ndarray, depth: int, symbols: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The part of each range of equal ``depth``-symbol beginnings that goes on with a symbol."""
+        """The part of each range of suffixes that has a given symbol after ``depth`` equal ones."""
         lows, firsts = np.unique(low, return_index=True)
         sizes = high[firsts] - lows
         keys = np.repeat(lows << 32, sizes) | self.text[self.order[ranges(lows, sizes)] + depth]

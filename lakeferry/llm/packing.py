@@ -1,9 +1,9 @@
 """Pack documents into training sequences by best-fit decreasing (Ding et al., 2024).
 
 Only a document that is longer than a sequence is cut: into full windows and one remainder. Texts
-are dealt by hash into pools of a few thousand sequences, each a fair sample of the corpus's lengths.
-One task encodes and packs a pool, which wastes about half a sequence more than packing all at once
-would. Texts are shuffled once and token ids never.
+are dealt by hash into pools of a few thousand sequences, each a fair sample of the corpus's
+lengths. One task encodes and packs a pool, which wastes about half a sequence more than packing all
+at once would. Texts are shuffled once and token ids never.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.common.arrays import bounds_of, owners, ranges
-from lakeferry.llm.common.tasks import ROW_OVERHEAD_BYTES, in_blocks, ship_library, whole_text
+from lakeferry.llm.common.tasks import ROW_OVERHEAD_BYTES, in_blocks, whole_text
 from lakeferry.llm.common.tokenizing import as_binary, read_definition, shared_encoder
 from lakeferry.llm.methods.best_fit import best_fit_decreasing
+from lakeferry.runtime.workers import ship_library
 
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, ids binary, "
@@ -93,7 +94,9 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
     )
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _pieces(
+    doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int
+) -> pa.RecordBatch:
     doc_tokens = np.diff(bounds)
     piece_counts = -(-doc_tokens // capacity)
     document, starts = owners(piece_counts), capacity * ranges(0, piece_counts)

@@ -1,14 +1,15 @@
 """Find personal data by its form, and more of it by the words around it.
 
 Addresses and numbers of a known form are the *seeds*. The words before and after them make
-*patterns*, such as ``phone _`` or ``_ is my``. Patterns and identifier-like *instances* form a graph
-that is scored in turns, after Brin (1998) and Agichtein and Gravano (2000):
+*patterns*, such as ``phone _`` or ``_ is my``. Patterns and identifier-like *instances* form a
+graph that is scored in turns, after Brin (1998) and Agichtein and Gravano (2000):
 
 - A pattern's confidence is the share of all its occurrences in the corpus that stand next to a
   trusted instance. So ``the _`` earns none, however many seeds follow it.
 - An instance's confidence is the chance that at least one of its trusted patterns is right.
 
-Newly trusted instances vouch for further patterns in the next turn. No Python runs on the executors.
+Newly trusted instances vouch for further patterns in the next turn. No Python runs on the
+executors.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.llm.common import spans
 from lakeferry.runtime.joins import Lookup
-from lakeferry.runtime.scratch import materialize, materialize_observed
+from lakeferry.runtime.scratch import materialize
 
 CONTEXTUAL = "contextual"
 CONTEXT_CHARACTERS = 64

@@ -207,7 +207,8 @@ def _assess(labeller: ChainCrf, rules: QualityRules, texts: pa.Array) -> list:
     lines = _Lines(texts)
     words = Words(lines.words.values, lines.words.bounds[lines.bounds])
     n_words, n_repeated = words.counts, _repeated_words(words)
-    failed = (n_words < rules.least_words) | (100 * n_repeated > rules.most_repeated_percent * n_words)
+    is_repetitive = 100 * n_repeated > rules.most_repeated_percent * n_words
+    failed = (n_words < rules.least_words) | is_repetitive
     is_content = labeller.decode(lines.features(), lines.bounds)
     word_chars = list_sums(lines.word_chars, lines.bounds)
     share = list_sums(lines.word_chars * is_content, lines.bounds) / np.maximum(word_chars, 1)
@@ -231,5 +232,6 @@ def _repeated_words(words: Words) -> np.ndarray:
     ordered = np.sort(keys)
     repeated = pc.is_in(keys, pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
     is_covered = np.zeros(len(words.values), bool)
-    is_covered[starts[repeated.to_numpy(zero_copy_only=False), None] + np.arange(REPEAT_WORDS)] = True
+    firsts = starts[repeated.to_numpy(zero_copy_only=False)]
+    is_covered[firsts[:, None] + np.arange(REPEAT_WORDS)] = True
     return list_counts(is_covered, words.bounds)

@@ -105,7 +105,9 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and list where each piece lies."""
     pieces = pack_documents(read_table(spark, folder, "documents"), PACKING_TOKENIZER, END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:

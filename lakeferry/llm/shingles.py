@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.common.arrays import run_heads
-from lakeferry.llm.common.tasks import in_blocks, ship_library, whole_text
+from lakeferry.llm.common.tasks import in_blocks, whole_text
 from lakeferry.llm.common.words import NOT_SPACE, hash_windows, split_words, utf8_bytes
 from lakeferry.runtime.scratch import materialize_observed
+from lakeferry.runtime.workers import ship_library
 
 MOST_COMMON_SHINGLES = 1_000_000
 
@@ -60,7 +61,8 @@ class ShingleOrder:
         tokens, bounds = _tokens(texts, self.width)
         places = np.searchsorted(self.common, tokens)
         known = np.flatnonzero(np.append(self.common, -1)[places] == tokens)
-        tokens[known] |= self.classes[places[known]].astype(np.int64) << _HASH_BITS + _SHORTNESS_BITS
+        classes = self.classes[places[known]].astype(np.int64)
+        tokens[known] |= classes << (_HASH_BITS + _SHORTNESS_BITS)
         return _as_sets(tokens, bounds)
 
 

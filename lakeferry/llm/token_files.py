@@ -2,7 +2,8 @@
 
 A folder holds ``part-*.s8b`` files and a Parquet ``manifest`` with each file's name, counts and
 ``start``, the number of ids in the files before it. Every task attempt writes under a name of its
-own and only the manifest says which files count, so a lost or repeated task can't damage the result.
+own and only the manifest says which files count, so a lost or repeated task can't damage the
+result.
 
 A file is a series of frames of whole documents. All numbers are little-endian:
 
@@ -22,21 +23,20 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from itertools import chain
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.llm.common.tasks import in_blocks, ship_library, whole_text
+from lakeferry.llm.common.tasks import in_blocks, whole_text
 from lakeferry.llm.common.tokenizing import as_binary, read_definition, shared_encoder
 from lakeferry.llm.methods import simple8b
 from lakeferry.runtime import files
 from lakeferry.runtime.ordering import with_running_totals
 from lakeferry.runtime.scratch import materialize
+from lakeferry.runtime.workers import reach, ship_library
 
 MANIFEST = "manifest"
 MAGIC = b"S8B1"
@@ -70,7 +70,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
         name = f"part-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.s8b"
         entry = {"file": name, "n_documents": 0, "n_tokens": 0}
         encoder = shared_encoder(definition.value)
-        system, path = _reach(root)
+        system, path = reach(root)
         system.create_dir(path)
         with system.open_output_stream(files.join(path, name)) as stream:
             for block in chain([first], blocks):
@@ -101,7 +101,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     root = files.qualified(spark, folder)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = _reach(root)
+        system, path = reach(root)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             start = entry["start"]
             with system.open_input_stream(files.join(path, entry["file"])) as stream:
@@ -117,11 +117,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return dealt.mapInArrow(read_files, "doc_id long, start long, ids binary")
 
 
-def _reach(folder: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system and path for a folder as Hadoop spells it."""
-    return FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
 def _frame(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> bytes:
     _, *coded = simple8b.encode(ids)
     arrays = [doc_ids.drop_null().to_numpy(), bounds, *coded]

@@ -101,7 +101,7 @@ DEFAULT_VOTERS = (
     LexiconVoter("scorn", "clown jerk loser losers pathetic useless worthless".split()),
     LexiconVoter("disgust", "disgusting filth filthy garbage scum trash vermin vile".split()),
     LexiconVoter("profanity", "asshole bastard bitch bullshit fuck fuck* shit shit*".split()),
-    PatternVoter("address", r"(?i)you(?:'re| are) (?:such an?|nothing but|an? (?:complete|total)) "),
+    PatternVoter("address", r"(?i)you(?:'re| are) (?:such an?|nothing but|a complete|a total) "),
     PatternVoter("dismissal", r"(?i)shut up|get lost|go to hell|nobody (?:likes|wants) you"),
     PatternVoter("threat", r"(?i)(?:hurt|kill|destroy) you|you (?:should|deserve to) die"),
     PatternVoter("masking", r"[A-Za-z][*#$%]{2,4}[A-Za-z]"),
@@ -147,7 +147,8 @@ def train_toxicity_model(
         .select("doc_id", "label", ballots["ballot"].alias("ballot"))
     )
     label_model, posteriors = _model_votes(voted, len(voters))
-    sample = posteriors.join(bounded_sample(voted, F.col("doc_id"), max_examples, seen["originals"]))
+    chosen = bounded_sample(voted, F.col("doc_id"), max_examples, seen["originals"])
+    sample = posteriors.join(chosen)
     believed = sample.select("doc_id", F.coalesce("label", "posterior").alias("label"))
     taught = Lookup(believed, ["doc_id"], examples=F.count("*"))
     examples = taught.join(texts)
@@ -298,7 +299,8 @@ def _fit_classifier(examples: DataFrame, terms: list[str]) -> tuple[np.ndarray,
     weights, bias = np.zeros(len(terms)), np.array([UNTRAINED_LOG_ODDS])
 
     def gradients() -> list[np.ndarray]:
-        errors = documents * logistic(bias + np.bincount(rows, weights[columns], len(table))) - toxic
+        log_odds = bias + np.bincount(rows, weights[columns], len(table))
+        errors = documents * logistic(log_odds) - toxic
         return [
             np.bincount(columns, errors[rows], len(terms)) + weights / WEIGHT_VARIANCE,
             errors.sum() + (bias - UNTRAINED_LOG_ODDS) / WEIGHT_VARIANCE,

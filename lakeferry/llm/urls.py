@@ -64,7 +64,8 @@ class UrlModel:
         if self.trees is None:
             return parsed.withColumn("block_score", F.lit(0.0))
         scored = self.trees.transform(_with_features(parsed, self.suffix_counts, self.block_rate))
-        return scored.select(*parsed.columns, vector_to_array("probability")[1].alias("block_score"))
+        score = vector_to_array("probability")[1].alias("block_score")
+        return scored.select(*parsed.columns, score)
 
 
 def label_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_HOST_WORDS) -> DataFrame:
@@ -124,7 +125,12 @@ def judge_urls(
     learned = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
     decision = F.coalesce(*fitting, F.array(F.lit(None), learned))
     return model.score(_parsed(pages, "page_id")).select(
-        "page_id", host, path, decision[0].alias("rule"), decision[1].alias("verdict"), "block_score"
+        "page_id",
+        host,
+        path,
+        decision[0].alias("rule"),
+        decision[1].alias("verdict"),
+        "block_score",
     )
 
 
@@ -181,5 +187,6 @@ def _digit_ratio(text: Column) -> Column:
 def _entropy(text: Column) -> Column:
     """Shannon entropy in bits per character."""
     characters = F.array_remove(F.array_distinct(F.split(text, "")), "")
-    shares = F.transform(characters, lambda one: 1 - F.length(F.replace(text, one)) / F.length(text))
+    size = F.length(text)
+    shares = F.transform(characters, lambda one: 1 - F.length(F.replace(text, one)) / size)
     return F.aggregate(shares, F.lit(0.0), lambda bits, share: bits - share * F.log2(share))

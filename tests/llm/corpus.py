@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from lakeferry.runtime.fanout import to_frame
 
+SYLLABLES = "ba do ki lu me no ra si tu ve"
+
 ODD_TEXTS = [
     None,
     "",
@@ -29,11 +31,12 @@ CLASHING_NAMES = (
 )
 
 
-def prose(chance: random.Random, words: int, syllables: str = "ba do ki lu me no ra si tu ve") -> str:
+def prose(chance: random.Random, words: int, syllables: str = SYLLABLES) -> str:
     """Invented sentences in lines."""
     parts, pieces = [], syllables.split()
     for place in range(1, words + 1):
-        ending = "." if place == words else chance.choices([" ", ", ", ". ", ".\n"], [30, 2, 2, 2])[0]
+        endings = [" ", ", ", ". ", ".\n"]
+        ending = "." if place == words else chance.choices(endings, [30, 2, 2, 2])[0]
         parts.append("".join(chance.choices(pieces, k=chance.randint(1, 4))) + ending)
     return "".join(parts)
 

@@ -60,7 +60,8 @@ def test_longest_matches_are_located_on_both_sides_and_end_with_their_text(spark
 
 def test_rows_are_removed_by_their_own_text(spark):
     clean = [(1, "clean"), (1, "clean"), (2, None), (None, "")]
-    corpus, items = documents(spark, [*clean, (1, ITEM), (None, ITEM)]), benchmark(spark, [(1, ITEM)])
+    corpus = documents(spark, [*clean, (1, ITEM), (None, ITEM)])
+    items = benchmark(spark, [(1, ITEM)])
     kept = remove_contaminated(corpus, items)
     assert bag(kept.select("doc_id", "text")) == bag(clean)
     assert_other_columns_kept(kept)

@@ -41,7 +41,8 @@ def test_backpropagation_equals_differences_of_the_loss(network):
     def loss() -> float:
         return -np.log(network.label(symbols)[:, labels, [0, 1]][symbols != PAD]).mean()
 
-    for weights, gradient in zip(network.parameters, network.gradients(symbols, labels), strict=True):
+    gradients = network.gradients(symbols, labels)
+    for weights, gradient in zip(network.parameters, gradients, strict=True):
         assert gradient == pytest.approx(brute_force.slopes(loss, weights), abs=1e-5)
 
 

@@ -59,7 +59,8 @@ def test_every_id_lies_in_one_piece_and_little_is_wasted(spark, pool_bytes):
 
 def test_repeated_rows_that_overfill_a_pool_are_all_packed(spark):
     rows = [(None, "word " * 999)] * 900
-    pieces = pack_documents(documents(spark, rows), PACKING_TOKENIZER, 1, pool_bytes=9_999).collect()
+    corpus = documents(spark, rows)
+    pieces = pack_documents(corpus, PACKING_TOKENIZER, 1, pool_bytes=9_999).collect()
     assert len(pieces) == 900
     assert_gapless(pieces, 2048)
 
@@ -67,7 +68,8 @@ def test_repeated_rows_that_overfill_a_pool_are_all_packed(spark):
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     def assembled(*texts: str) -> list[tuple]:
         pieces = pack_documents(documents(spark, enumerate(texts)), PACKING_TOKENIZER, 1, 8)
-        return [(row.offsets, numbers(row.ids)) for row in assemble_sequences(pieces, 7, 8).collect()]
+        sequences = assemble_sequences(pieces, pad_id=7, capacity=8)
+        return [(row.offsets, numbers(row.ids)) for row in sequences.collect()]
 
     assert assembled("", "a") == [([0, 2], [64, 1, 1, 7, 7, 7, 7, 7])]
     assert assembled("a", "b") == [([0, 2], [64, 1, 65, 1])]

@@ -29,7 +29,9 @@ def letters() -> dict[int, str]:
 
 def discovered(found, texts) -> set[str]:
     spans = spans_by_id(found)
-    return {texts[n][start:end] for n in spans for kind, start, end in spans[n] if kind == CONTEXTUAL}
+    return {
+        texts[n][start:end] for n in spans for kind, start, end in spans[n] if kind == CONTEXTUAL
+    }
 
 
 def test_seed_spans_equal_those_of_plain_regular_expressions(spark):

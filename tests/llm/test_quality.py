@@ -68,7 +68,8 @@ def test_base_figures_equal_their_definitions(spark, labeller):
     jumbles = ["".join(chance.choices(pieces, k=chance.randrange(70))) for _ in range(300)]
     at_the_limit = "a b c d e " + " ".join(map(str, range(40))) + " a b c d e"
     texts = dict(enumerate([*ODD_TEXTS, *jumbles, *jumbles[:9], at_the_limit]))
-    found = {row[0]: row[1:7] for row in assess_quality(documents(spark, texts), labeller).collect()}
+    assessed = assess_quality(documents(spark, texts), labeller)
+    found = {row.doc_id: row[1:7] for row in assessed.collect()}
     assert found == {doc_id: brute_force.quality_figures(text) for doc_id, text in texts.items()}
 
 
@@ -83,7 +84,8 @@ def test_held_out_prose_stays_and_clutter_goes(spark, labeller):
 
 def test_lines_are_labelled_one_by_one_and_their_share_decides(spark, labeller):
     chance = random.Random(0)
-    page = [MENU, *[" ".join(prose(chance, 12).split()) for _ in range(3)], menu(chance), menu(chance)]
+    article = [" ".join(prose(chance, 12).split()) for _ in range(3)]
+    page = [MENU, *article, menu(chance), menu(chance)]
     texts = {1: f"{MENU}\n\n{SENTENCE}", 2: "\n".join(page)}
     first, second = sorted(assess_quality(documents(spark, texts), labeller).collect())
     assert (first.is_content, first.content_share, first.kept) == ([False, True], 60 / 82, True)
@@ -99,4 +101,5 @@ def test_labels_may_be_given_per_line(spark):
 def test_without_examples_only_the_base_rules_reject(spark):
     labeller = train_line_labeller(documents(spark, []), to_frame(spark, [], LABELS))
     assert assess_quality(documents(spark, []), labeller).isEmpty()
-    assert keep_content(documents(spark, {1: menu(random.Random(0)), 2: MENU}), labeller).count() == 1
+    kept = keep_content(documents(spark, {1: menu(random.Random(0)), 2: MENU}), labeller)
+    assert [row.doc_id for row in kept.collect()] == [1]

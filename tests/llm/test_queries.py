@@ -86,11 +86,13 @@ def test_toxicity_scores(spark, sample_folder):
 def test_quality_verdicts(spark, sample_folder):
     labels = dict(sql_rows(sample_folder, "SELECT doc_id, quality FROM labels"))
     judged = queries.quality_verdicts(spark, sample_folder).where("NOT base_failed").collect()
-    assert np.mean([row.kept == labels[row.doc_id] for row in judged if row.doc_id in labels]) > 0.99
+    agrees = [row.kept == labels[row.doc_id] for row in judged if row.doc_id in labels]
+    assert np.mean(agrees) > 0.99
 
 
 def test_language_predictions(spark, sample_folder):
     languages = dict(sql_rows(sample_folder, "SELECT doc_id, lang FROM documents"))
     tested = queries.language_predictions(spark, sample_folder).where("held_out").collect()
-    assert {row.doc_id for row in tested} == {n for n in languages if zlib.crc32(b"%d" % n) % 5 == 0}
+    held_out = {doc_id for doc_id in languages if zlib.crc32(b"%d" % doc_id) % 5 == 0}
+    assert {row.doc_id for row in tested} == held_out
     assert np.mean([row.lang_pred == languages[row.doc_id] for row in tested]) > 0.98

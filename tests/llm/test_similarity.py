@@ -67,7 +67,8 @@ def test_any_allowed_number_of_matches_loses_no_link(sets, percent, chance):
     for *pair, _ in list(prefix_filter.spanning_links(tokens, sizes, required, least, percent)):
         least[least == least[pair].max()] = least[pair].min()
     texts = {place: " ".join(map(str, members)) for place, members in enumerate(sets)}
-    assert least.tolist() == [root for _, root in brute_force.components(texts, 1, percent).values()]
+    expected = brute_force.components(texts, 1, percent)
+    assert least.tolist() == [root for _, root in expected.values()]
 
 
 def test_a_pair_exactly_at_the_threshold_links(spark):

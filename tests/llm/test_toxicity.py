@@ -22,7 +22,8 @@ def test_accuracies_and_correlations_are_estimated_without_labels():
     accuracies = [0.9, 0.85, 0.8, 0.75, 0.7]
     votes = [truth ^ (rng.random(len(truth)) > accuracy) for accuracy in accuracies]
     echo = votes[4] ^ (rng.random(len(truth)) > 0.98)
-    rows, counts = np.unique(np.column_stack([*votes, echo]).astype(int), axis=0, return_counts=True)
+    cast = np.column_stack([*votes, echo]).astype(int)
+    rows, counts = np.unique(cast, axis=0, return_counts=True)
     model = fit_label_model(rows, counts, np.full(len(rows), np.nan))
     assert model.accuracies[:5] == pytest.approx(accuracies, abs=0.02)
     assert model.dependencies[4, 5] > 0.4 > 100 * model.dependencies[0, 1]
@@ -34,12 +35,14 @@ def test_abuse_that_no_lexicon_has_is_learned_from_labels_despite_copies(spark):
     chance = random.Random(0)
     slurs = [f"zorg{ending}" for ending in "abcdefghijkl"]
     texts = {
-        n: " ".join([prose(chance, 60), *chance.sample(slurs, 3 * (n % 5 == 0))]) for n in range(600)
+        n: " ".join([prose(chance, 60), *chance.sample(slurs, 3 * (n % 5 == 0))])
+        for n in range(600)
     }
     copies = {1_000 + n: f"innocent bystander {texts[0]}" for n in range(100)}
     labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(n, 1) for n in copies]
     labels += [(0, 0), (None, 1), (301, None), (9_999, 1)]
-    corpus = documents(spark, [*texts.items(), *copies.items(), (None, "x"), (1, texts[1]), (2, None)])
+    odd_rows = [(None, "x"), (1, texts[1]), (2, None)]
+    corpus = documents(spark, [*texts.items(), *copies.items(), *odd_rows])
     model = train_toxicity_model(corpus, to_frame(spark, labels, LABELS), max_examples=500)
     probes = {-1: "innocent bystander", -2: f"{prose(chance, 30_000)} ZORGX zorgy zorga"}
     scores = by_key(score_toxicity(documents(spark, texts | probes), model), "doc_id", "score")
@@ -51,7 +54,8 @@ def test_without_labels_the_classifier_goes_beyond_its_voters(spark):
     chance = random.Random(0)
     abuse = ["idiot", "loser", "scum", "bastard", "numpty", "numpty"]
     texts = {
-        n: " ".join([prose(chance, 40), *chance.sample(abuse, 4 * (n % 4 == 0))]) for n in range(400)
+        n: " ".join([prose(chance, 40), *chance.sample(abuse, 4 * (n % 4 == 0))])
+        for n in range(400)
     }
     model = train_toxicity_model(documents(spark, texts), to_frame(spark, [], LABELS))
     rows = [(-1, "numpty"), (-1, "numpty"), *[(None, text) for text in ODD_TEXTS]]

@@ -21,7 +21,7 @@ def pages(spark, rows):
 
 
 def examples(seed: int) -> list[tuple[str, bool]]:
-    """Unwanted URLs have a random host, many parameters or a cheap suffix, but only one of these."""
+    """An unwanted URL has just one flaw: a random host, many parameters or a cheap suffix."""
     chance, rows = random.Random(seed), []
     for flaw in chance.choices(["host", "parameters", "suffix", None, None], k=400):
         host = f"{chance.getrandbits(64):x}" if flaw == "host" else chance.choice(["news", "shop"])
@@ -34,7 +34,8 @@ def examples(seed: int) -> list[tuple[str, bool]]:
 @pytest.fixture(scope="module")
 def model(spark) -> urls.UrlModel:
     rows = [*examples(1), *examples(1)[:9], (None, True), ("http://a.net/", None)]
-    return urls.train_url_model(with_clashing_columns(to_frame(spark, rows, LABELLED)), 300, trees=4)
+    labelled = with_clashing_columns(to_frame(spark, rows, LABELLED))
+    return urls.train_url_model(labelled, max_examples=300, trees=4)
 
 
 def test_the_trees_judge_held_out_urls(spark, model):
@@ -59,7 +60,7 @@ def test_the_longest_fitting_rule_decides(spark, model):
 
 
 def test_without_a_fitting_rule_the_score_decides(spark, model):
-    rows = [(1, None), (1, None), (None, ""), (2, "a.org/"), (3, "http://a.org?/"), (4, "s://org:8/")]
+    rows = [(1, None), (1, None), (None, ""), (2, "a.org/"), (3, "s://a.org?/"), (4, "s://org:8/")]
     judged = urls.judge_urls(pages(spark, rows), URL_RULES, model).collect()
     assert bag(row[:3] for row in judged) == bag(
         [(1, "", ""), (1, "", ""), (None, "", ""), (2, "", ""), (3, "a.org", ""), (4, "org:8", "/")]
@@ -71,7 +72,8 @@ def test_without_a_fitting_rule_the_score_decides(spark, model):
 @pytest.mark.parametrize("labelled", [[], [("http://a.net/", False)]])
 def test_a_model_that_saw_nothing_blocked_allows(spark, labelled):
     model = urls.train_url_model(to_frame(spark, labelled, LABELLED), trees=2)
-    assert urls.judge_urls(pages(spark, [(1, "http://b.xyz/")]), [], model).first().verdict == "allow"
+    judged = urls.judge_urls(pages(spark, [(1, "http://b.xyz/")]), [], model)
+    assert judged.first().verdict == "allow"
     assert urls.judge_urls(pages(spark, []), URL_RULES, model).isEmpty()
 
 
