@@ -55,6 +55,13 @@ def per_text(
     return once(whole_text())
 
 
+def value_per_text(
+    spark: SparkSession, compute: Callable[[pa.Array], np.ndarray | pa.Array], kind: pa.DataType
+) -> Column:
+    """:func:`per_text` for a single value."""
+    return per_text(spark, lambda texts: [compute(texts)], pa.schema([("value", kind)]))["value"]
+
+
 def whole_text() -> Column:
     """The column ``text``, with null as empty."""
     return F.coalesce("text", F.lit("")).alias("text")

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.common.arrays import bounds_of, owners, run_heads
-from lakeferry.llm.common.tasks import in_blocks, per_text, whole_text
+from lakeferry.llm.common.tasks import in_blocks, value_per_text, whole_text
 from lakeferry.llm.common.training import bounded_sample, descend, logistic
 from lakeferry.llm.common.words import NOT_PUNCTUATION, Words, hash_windows, split_words
 from lakeferry.llm.methods.label_model import LabelModel, fit_label_model
@@ -54,18 +54,18 @@ class TermBlock:
         coded = words.values.dictionary_encode()
         self._documents, self._words = _distinct(owners(words.counts), coded.indices.to_numpy())
         forms = [coded.dictionary, *(_stems(coded.dictionary, n) for n in STEM_LENGTHS)]
-        self._forms = pa.concat_arrays(forms)
-
-    def vocabulary(self) -> pa.Array:
-        """All terms that occur."""
-        return self._forms.drop_null().unique()
+        terms = pa.concat_arrays(forms).dictionary_encode()
+        self.vocabulary = terms.dictionary
+        self._terms_of_word = terms.indices.fill_null(-1).to_numpy().reshape(len(forms), -1)
 
     def find(self, terms: Sequence[str] | pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number with the number of each of ``terms`` that it holds, in that order."""
-        known = pc.index_in(self._forms, pa.array(terms, pa.large_string())).fill_null(-1)
-        by_word = known.to_numpy().reshape(1 + len(STEM_LENGTHS), -1)[:, self._words]
-        form, place = np.nonzero(by_word >= 0)
-        return _distinct(self._documents[place], by_word[form, place])
+        known = pc.index_in(self.vocabulary, pa.array(terms, pa.large_string())).fill_null(-1)
+        by_word = np.append(known, -1)[self._terms_of_word]
+        telling = np.flatnonzero((by_word >= 0).any(axis=0)[self._words])
+        held = by_word[:, self._words[telling]]
+        form, place = np.nonzero(held >= 0)
+        return _distinct(self._documents[telling[place]], held[form, place])
 
 
 @dataclass(frozen=True)
@@ -140,12 +140,8 @@ def train_toxicity_model(
     voters = [*voters, *_mined_voters(_telling_terms(labelled, seen["labelled"], max_terms))]
     if len(voters) > MOST_VOTERS:
         raise ValueError(f"the label model takes {MOST_VOTERS} voters, the mined ones included")
-    ballots = per_text(spark, partial(_ballots, voters), pa.schema([("ballot", pa.int64())]))
-    voted = materialize(
-        Lookup(originals, ["doc_id"])
-        .join(texts)
-        .select("doc_id", "label", ballots["ballot"].alias("ballot"))
-    )
+    ballot = value_per_text(spark, partial(_ballots, voters), pa.int64())
+    voted = materialize(texts.select("doc_id", ballot.alias("ballot")).join(originals, "doc_id"))
     label_model, posteriors = _model_votes(voted, len(voters))
     chosen = bounded_sample(voted, F.col("doc_id"), max_examples, seen["originals"])
     sample = posteriors.join(chosen)
@@ -164,12 +160,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text gets the low score of one that has none of the model's terms.
     """
 
-    def score(texts: pa.Array) -> list[np.ndarray]:
+    def score(texts: pa.Array) -> np.ndarray:
         rows, terms = TermBlock(texts).find(model.terms)
-        return [logistic(model.bias + np.bincount(rows, model.weights[terms], len(texts)))]
+        return logistic(model.bias + np.bincount(rows, model.weights[terms], len(texts)))
 
-    scored = per_text(documents.sparkSession, score, pa.schema([("score", pa.float64())]))
-    return documents.select("doc_id", scored["score"].alias("score"))
+    scores = value_per_text(documents.sparkSession, score, pa.float64())
+    return documents.select("doc_id", scores.alias("score"))
 
 
 def _words(texts: pa.Array) -> Words:
@@ -192,18 +188,18 @@ def _distinct(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.n
 def _originals(texts: DataFrame, labels: DataFrame) -> tuple[DataFrame, dict]:
     """One ``doc_id`` of each family of near copies, one with a ``label`` if there is any."""
 
-    def least_hash(block: pa.Array) -> list[np.ndarray]:
+    def least_hash(block: pa.Array) -> np.ndarray:
         hashes, _, bounds = hash_windows(_words(block), FAMILY_WORDS)
         least = np.full(len(block), np.iinfo(np.int64).max)
         np.minimum.at(least, owners(np.diff(bounds)), hashes.view(np.int64))
-        return [least]
+        return least
 
-    family = per_text(texts.sparkSession, least_hash, pa.schema([("family", pa.int64())]))
+    family = value_per_text(texts.sparkSession, least_hash, pa.int64())
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("double")).alias("label"))
     preferred = F.struct(F.isnull("label").alias("is_unlabelled"), "doc_id", "label")
     originals = (
         texts.dropna()
-        .select("doc_id", family["family"].alias("family"))
+        .select("doc_id", family.alias("family"))
         .join(marks, "doc_id", "left")
         .groupBy("family")
         .agg(F.min(preferred).alias("original"))
@@ -215,10 +211,9 @@ def _originals(texts: DataFrame, labels: DataFrame) -> tuple[DataFrame, dict]:
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_blocks(batches):
         block = TermBlock(batch["text"])
-        vocabulary = block.vocabulary()
-        rows, terms = block.find(vocabulary)
+        rows, terms = block.find(block.vocabulary)
         toxic = np.bincount(terms, batch["label"].to_numpy()[rows]).astype(np.float64)
-        columns = [vocabulary.cast(pa.string()), np.bincount(terms), toxic]
+        columns = [block.vocabulary.cast(pa.string()), np.bincount(terms), toxic]
         yield pa.record_batch(columns, ["term", "documents", "toxic"])
 
 
@@ -261,10 +256,10 @@ def _mined_voters(precisions: dict[str, float]) -> list[LexiconVoter]:
     return [*dealt, LexiconVoter("many weak terms", weak, least=4)]
 
 
-def _ballots(voters: Sequence[Voter], texts: pa.Array) -> list[np.ndarray]:
+def _ballots(voters: Sequence[Voter], texts: pa.Array) -> np.ndarray:
     """All votes on a text as one number, with a bit for each voter."""
     block = TermBlock(texts)
-    return [sum(voter.vote(block).astype(np.int64) << bit for bit, voter in enumerate(voters))]
+    return sum(voter.vote(block).astype(np.int64) << bit for bit, voter in enumerate(voters))
 
 
 def _model_votes(voted: DataFrame, voter_count: int) -> tuple[LabelModel, Lookup]:
@@ -282,13 +277,13 @@ def _model_votes(voted: DataFrame, voter_count: int) -> tuple[LabelModel, Lookup
 def _fit_classifier(examples: DataFrame, terms: list[str]) -> tuple[np.ndarray, float]:
     """Logistic regression on which terms a text holds, with probabilities for labels."""
 
-    def held_terms(texts: pa.Array) -> list[pa.Array]:
+    def held_terms(texts: pa.Array) -> pa.Array:
         rows, found = TermBlock(texts).find(terms)
-        return [pa.ListArray.from_arrays(bounds_of(np.bincount(rows, minlength=len(texts))), found)]
+        return pa.ListArray.from_arrays(bounds_of(np.bincount(rows, minlength=len(texts))), found)
 
-    held = per_text(examples.sparkSession, held_terms, pa.schema([("terms", pa.list_(pa.int32()))]))
+    held = value_per_text(examples.sparkSession, held_terms, pa.list_(pa.int32()))
     table = (
-        examples.select(held["terms"].alias("terms"), "label")
+        examples.select(held.alias("terms"), "label")
         .groupBy("terms")
         .agg(F.count("*").alias("documents"), F.sum("label").alias("toxic"))
         .toArrow()
