@@ -4,8 +4,8 @@
 2. The prefixes of all sets are indexed, which gives the exact length of every token's list.
 3. From these lengths each document estimates what a longer prefix costs and how many candidates it
    saves, and requires the cheapest number of matches. One that can't reach it has no partner.
-4. The first document in a token's list is the token's *hub*. Two similar documents share a token,
-   so they meet if each goes to the few hubs of its own. Only these documents' sets are shuffled.
+4. The first document in a token's list is the token's *hub*. Two similar documents share many
+   tokens, so they meet if each goes to its few main hubs. Only these documents' sets are shuffled.
 5. Those who meet are joined by the prefix filter and verified, in *tiles* of bounded size. A crowd
    too large for one tile first meets in overlapping tiles, which connects most of it. Then all that
    stayed outside its largest component are held against everyone, so that no link is lost.
@@ -49,6 +49,8 @@ SIGNATURE = pa.schema(
 )
 LINK_SCHEMA = "doc_id long, partner_id long, similarity double"
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -95,7 +97,7 @@ def find_near_duplicates(documents: DataFrame, rule: Similarity = Similarity())
     signature = per_text(spark, partial(_signatures, order, rule), SIGNATURE).alias("signature")
     signed = materialize(texts.select("doc_id", signature).select("doc_id", "signature.*"))
     linkable = signed.where("doc_id IS NOT NULL AND size > 0")
-    visitors = _with_sets(_plan_probes(linkable), texts, order)
+    visitors = _with_sets(_stored_alone(_plan_probes(linkable)), texts, order)
     links = _tile_links(visitors, rule).union(_copy_links(linkable))
     components = connected_components(_edges(links)).withColumnRenamed("node", "doc_id")
     members = signed.join(components, "doc_id", "left").selectExpr(
@@ -146,16 +148,34 @@ def _plan_probes(signed: DataFrame) -> DataFrame:
     )
     return (
         entries.join(lists.where("others > 0"), "token")
+        .groupBy(*one_set, "hub")
+        .agg(F.collect_list(F.struct("level", "others")).alias("shared"))
         .groupBy(*one_set)
         .agg(
-            F.collect_list(F.struct("level", "others")).alias("shared"),
-            F.collect_set(F.when(F.col("level") == 1, F.col("hub"))).alias("hubs"),
+            F.flatten(F.collect_list("shared")).alias("shared"),
+            F.expr("sort_array(collect_list(struct(size(shared) AS tokens, hub))) AS hubs"),
         )
-        .select("doc_id", "size", _cheapest_matches().alias("required"), "hubs")
-        .where("size(hubs) > 0 AND required > 0")
+        .withColumns({"required": _cheapest_matches(), "hubs": _needed_hubs()})
+        .select("doc_id", "size", "required", "hubs")
+        .where("required > 0 AND size(hubs) > 0")
     )
 
 
+def _needed_hubs() -> Column:
+    """A set's hubs without those that only a few stray tokens lead to.
+
+    Two similar sets share ``most_matches`` indexed tokens. If each ignores fewer than half as many
+    of its own, they still both go to the hub of at least one.
+    """
+
+    def skipping(so_far: Column, hub: Column) -> Column:
+        tokens = so_far[0] + hub["tokens"]
+        return F.array(tokens, so_far[1] + (2 * tokens < F.col("most_matches")).cast("int"))
+
+    skipped = F.aggregate("hubs", F.lit([0, 0]), skipping)[1]
+    return F.slice("hubs.hub", skipped + 1, F.size("hubs"))
+
+
 def _cheapest_matches() -> Column:
     """Of 1, 2, 4 and so on up to the most allowed, the required matches that cost least.
 
@@ -179,6 +199,17 @@ def _cheapest_matches() -> Column:
     return F.array_min(F.transform(powers, choice))["matches"]
 
 
+def _stored_alone(step: DataFrame) -> DataFrame:
+    """Materialize a step, and have Spark free its large shuffles now and not at some later time."""
+    settings = step.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, "true")
+    try:
+        return materialize(step)
+    finally:
+        settings.set(_FREE_SHUFFLES, before)
+
+
 def _with_sets(probes: DataFrame, texts: DataFrame, order: Broadcast) -> DataFrame:
     """Add ``tokens``. Making these few sets again is cheaper than having stored them all."""
 
@@ -196,8 +227,9 @@ def _tile_links(visitors: DataFrame, rule: Similarity) -> DataFrame:
     visits = visitors.select(
         "doc_id", "required", "tokens", F.explode("hubs").alias("hub"), weight.alias("weight")
     )
-    sizes = visits.groupBy("hub").agg(F.ceil(F.sum("weight")).alias("tiles"), F.count("*").alias("n"))
-    meetings = Lookup(sizes.where("n > 1").drop("n"), ["hub"], crowds=F.count_if(F.col("tiles") > 1))
+    sizes = visits.groupBy("hub").agg(F.expr("ceil(sum(weight)) AS tiles"), F.expr("count(*) AS n"))
+    crowds = F.count_if(F.col("tiles") > 1)
+    meetings = Lookup(sizes.where("n > 1").drop("n"), ["hub"], crowds=crowds)
     visits = meetings.join(visits)
     two_tiles = F.array_distinct(F.array(*[_dealt(F.col("tiles"), hand) for hand in range(2)]))
     first = _join_tiles(visits.withColumn("component", F.col("doc_id")), two_tiles, rule)
@@ -251,7 +283,8 @@ def _join_tiles(visits: DataFrame, tiles: Column, rule: Similarity) -> DataFrame
     seated = visits.select(
         "hub", F.explode(tiles).alias("tile"), "doc_id", "component", "required", "tokens"
     )
-    return materialize(seated.groupBy("hub", "tile").applyInArrow(join_tile, LINK_SCHEMA).distinct())
+    links = seated.groupBy("hub", "tile").applyInArrow(join_tile, LINK_SCHEMA)
+    return materialize(links.distinct())
 
 
 def _edges(links: DataFrame) -> DataFrame:
