@@ -34,14 +34,20 @@ def most_matches(sizes: np.ndarray, percent: int) -> np.ndarray:
     return np.minimum(overlap, indexed_matches(overlap))
 
 
-def spanning_links(
-    tokens: np.ndarray, sizes: np.ndarray, required: np.ndarray, classes: np.ndarray, percent: int
+def similar_pairs(
+    tokens: np.ndarray,
+    sizes: np.ndarray,
+    required: np.ndarray,
+    classes: np.ndarray,
+    percent: int,
+    every_link: bool = False,
 ) -> Iterator[tuple[int, int, float]]:
-    """Pairs of similar sets, with their Jaccard similarity, that connect all that similar sets do.
+    """Pairs of similar sets, with their Jaccard similarity.
 
     The sorted sets lie end to end in ``tokens``. Each probes those before it with the prefix for
-    its ``required`` matches. Sets that are in one class, as given or through a link that was found,
-    are not compared. So a crowd of near copies costs about one verification each.
+    its ``required`` matches. Sets of one class aren't compared, and unless ``every_link`` is
+    wanted, each link merges two classes. So a crowd of near copies costs about one verification
+    each, and the pairs still connect all that similar sets do.
     """
     codes = np.unique(tokens, return_inverse=True)[1]
     bounds, classes = bounds_of(sizes), classes.copy()
@@ -65,8 +71,9 @@ def spanning_links(
             unions = sizes[tried] + sizes[probe] - shared
             for place in np.flatnonzero(100 * shared >= percent * unions):
                 if classes[tried[place]] != classes[probe]:
-                    classes[classes == classes[probe]] = classes[tried[place]]
                     yield probe, tried[place], shared[place] / unions[place]
+                    if not every_link:
+                        classes[classes == classes[probe]] = classes[tried[place]]
             candidates, at_once = candidates[classes[candidates] != classes[probe]], 8 * at_once
         is_held[own] = False
 

@@ -10,8 +10,8 @@
    too large for one tile first meets in overlapping tiles, which connects most of it. Then all that
    stayed outside its largest component are held against everyone, so that no link is lost.
 
-Pairs exist only inside a tile, and a tile returns fewer links than it has documents. The work is
-quadratic only for a crowd that shares most of its text and yet falls into many components.
+Candidate pairs exist only inside a tile, which normally returns fewer links than it has documents.
+The work is quadratic only for a crowd that shares most of its text yet falls into many components.
 """
 
 from __future__ import annotations
@@ -56,12 +56,16 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 class Similarity:
     """Documents link if their sets of ``width``-word shingles agree to at least ``percent``.
 
+    By default a pair is verified only while it could still join two components. With ``every_link``
+    all similar pairs of different sets are found, at a cost that grows with their number.
+
     A tile holds about ``tile_tokens`` tokens a side, where no set counts as less than
     ``least_weight``. Neither changes the result.
     """
 
     width: int = 5
     percent: int = 80
+    every_link: bool = False
     tile_tokens: int = 2**19
     least_weight: int = 2**10
 
@@ -76,7 +80,9 @@ class NearDuplicates:
 
     ``members`` has each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id that
     links lead to. ``links`` has verified pairs of ``doc_id`` and ``partner_id`` with their
-    ``similarity``: not all similar pairs, but enough to connect every component.
+    ``similarity``. Copies of one set are linked only to the first of them, which stands for all in
+    its other links. Under ``every_link``, ``members`` also has ``n_links``: the number of other
+    documents that are similar, copies included.
     """
 
     members: DataFrame
@@ -98,11 +104,14 @@ def find_near_duplicates(documents: DataFrame, rule: Similarity = Similarity())
     signed = materialize(texts.select("doc_id", signature).select("doc_id", "signature.*"))
     linkable = signed.where("doc_id IS NOT NULL AND size > 0")
     visitors = _with_sets(_stored_alone(_plan_probes(linkable)), texts, order)
-    links = _tile_links(visitors, rule).union(_copy_links(linkable))
+    near, copies = _tile_links(visitors, rule), _copy_links(linkable)
+    links = near.union(copies)
     components = connected_components(_edges(links)).withColumnRenamed("node", "doc_id")
     members = signed.join(components, "doc_id", "left").selectExpr(
         "doc_id", "bigint(size) AS n_shingles", "coalesce(component, doc_id) AS component_id"
     )
+    if rule.every_link:
+        members = members.join(_link_counts(near, copies), "doc_id", "left").fillna(0, "n_links")
     return NearDuplicates(members, links)
 
 
@@ -131,6 +140,23 @@ def _copy_links(signed: DataFrame) -> DataFrame:
     return copies.select("doc_id", "partner_id", F.lit(1.0).alias("similarity"))
 
 
+def _link_counts(near: DataFrame, copies: DataFrame) -> DataFrame:
+    """Each linked document's ``n_links``, counted by set and never by pair of copies."""
+    copies = copies.distinct()
+    further = copies.groupBy("partner_id").agg(F.count("*").alias("copies"))
+    ends = near.select("doc_id", "partner_id").union(near.select("partner_id", "doc_id"))
+    of_firsts = materialize(
+        ends.join(further, "partner_id", "left")
+        .select("doc_id", (1 + F.zeroifnull("copies")).alias("n_links"))
+        .union(further)
+        .groupBy("doc_id")
+        .agg(F.sum("n_links").alias("n_links"))
+    )
+    by_first = Lookup(of_firsts.withColumnRenamed("doc_id", "partner_id"), ["partner_id"])
+    inherited = by_first.join(copies).select("doc_id", "n_links")
+    return of_firsts.union(inherited).groupBy("doc_id").agg(F.max("n_links").alias("n_links"))
+
+
 def _plan_probes(signed: DataFrame) -> DataFrame:
     """The sets that may have a partner: the matches that each has ``required``, and its ``hubs``.
 
@@ -230,15 +256,17 @@ def _tile_links(visitors: DataFrame, rule: Similarity) -> DataFrame:
     sizes = visits.groupBy("hub").agg(F.expr("ceil(sum(weight)) AS tiles"), F.expr("count(*) AS n"))
     crowds = F.count_if(F.col("tiles") > 1)
     meetings = Lookup(sizes.where("n > 1").drop("n"), ["hub"], crowds=crowds)
-    visits = meetings.join(visits)
+    visits = meetings.join(visits).withColumn("component", F.col("doc_id"))
     two_tiles = F.array_distinct(F.array(*[_dealt(F.col("tiles"), hand) for hand in range(2)]))
-    first = _join_tiles(visits.withColumn("component", F.col("doc_id")), two_tiles, rule)
+    first = _join_tiles(visits, two_tiles, rule)
     if not meetings.totals["crowds"]:
         return first
-    components = connected_components(_edges(first)).withColumnRenamed("node", "doc_id")
-    crowded = visits.where("tiles > 1").join(components, "doc_id", "left")
-    crowded = materialize(crowded.withColumn("component", F.coalesce("component", "doc_id")))
-    return first.union(_remaining_links(crowded, rule))
+    crowded = visits.where("tiles > 1")
+    if rule.every_link:
+        return first.union(_remaining_links(crowded, rule)).distinct()
+    found = connected_components(_edges(first)).toDF("doc_id", "least")
+    known = crowded.join(found, "doc_id", "left").withColumn("component", F.nvl("least", "doc_id"))
+    return first.union(_remaining_links(materialize(known), rule))
 
 
 def _remaining_links(crowded: DataFrame, rule: Similarity) -> DataFrame:
@@ -268,12 +296,13 @@ def _dealt(choices: Column, hand: int) -> Column:
 def _join_tiles(visits: DataFrame, tiles: Column, rule: Similarity) -> DataFrame:
     def join_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")
-        found = prefix_filter.spanning_links(
+        found = prefix_filter.similar_pairs(
             pc.list_flatten(tile["tokens"]).to_numpy(),
             pc.list_value_length(tile["tokens"]).to_numpy().astype(np.int64),
             tile["required"].to_numpy(),
             tile["component"].to_numpy(),
             rule.percent,
+            rule.every_link,
         )
         links = np.fromiter(found, [("probe", "i8"), ("partner", "i8"), ("similarity", "f8")])
         ids = tile["doc_id"].to_numpy()

@@ -14,7 +14,7 @@ from lakeferry.llm.similarity import Similarity, drop_near_duplicates, find_near
 from lakeferry.runtime.joins import BROADCAST_LIMIT_SETTING
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, assert_other_columns_kept, documents, prose
-from tests.support import bag, configured
+from tests.support import bag, by_key, configured
 
 
 def edited(chance: random.Random, text: str, edits: int) -> str:
@@ -55,6 +55,15 @@ def test_components_equal_those_of_all_pairs(spark, texts, rule, broadcast_limit
         assert similarity == len(one & other) / len(one | other) >= rule.percent / 100
 
 
+def test_every_link_can_be_listed_and_counted(spark, texts):
+    sets = [brute_force.shingles(text, 5) for text in texts.values()]
+    similar = [sum(5 * len(one & other) >= 4 * len(one | other) for other in sets) for one in sets]
+    expected = [count - 1 if own else 0 for own, count in zip(sets, similar, strict=True)]
+    rule = Similarity(every_link=True, tile_tokens=9_000)
+    found = by_key(find_near_duplicates(documents(spark, texts), rule).members, "doc_id", "n_links")
+    assert found == dict(zip(texts, expected, strict=True))
+
+
 @given(
     st.lists(st.sets(st.integers(0, 13), min_size=1), min_size=1, max_size=25),
     st.sampled_from([30, 50, 80, 100]),
@@ -64,7 +73,7 @@ def test_any_allowed_number_of_matches_loses_no_link(sets, percent, chance):
     tokens, sizes = np.concatenate(list(map(sorted, sets))), np.array(list(map(len, sets)))
     allowed = prefix_filter.most_matches(sizes, percent).tolist()
     required, least = np.array([chance.randint(1, most) for most in allowed]), np.arange(len(sets))
-    for *pair, _ in list(prefix_filter.spanning_links(tokens, sizes, required, least, percent)):
+    for *pair, _ in list(prefix_filter.similar_pairs(tokens, sizes, required, least, percent)):
         least[least == least[pair].max()] = least[pair].min()
     texts = {place: " ".join(map(str, members)) for place, members in enumerate(sets)}
     expected = brute_force.components(texts, 1, percent)
