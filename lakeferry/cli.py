@@ -79,7 +79,8 @@ def _verify(spark: SparkSession, options: argparse.Namespace) -> bool:
         migration.source, migration.mount, options.percent, options.seed, expected, options.output
     )
     if not options.output:
-        print(result.document() if options.json else result.report())
+        lines = (f"{line}\n" for line in result.report())
+        sys.stdout.writelines(result.document() if options.json else lines)
     return result.passed()
 
 

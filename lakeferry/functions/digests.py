@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeferry.functions.names import quote
+from lakeferry.functions.names import column
 
 DIGEST = ["digest_high", "digest_low"]
 """The two 64-bit halves of a digest."""
@@ -20,8 +20,8 @@ def row_digest(columns: Sequence[str]) -> list[Column]:
     to another column, or empty text that becomes null, therefore changes the digest. It detects
     accidents; it is no defence against forgery.
     """
-    values = ", ".join(f"isnull({quote(name)}), {quote(name)}" for name in columns)
-    return [F.expr(f"xxhash64({seed}, {values})").alias(half) for seed, half in enumerate(DIGEST)]
+    values = [part for name in columns for part in (column(name).isNull(), column(name))]
+    return [F.xxhash64(F.lit(seed), *values).alias(half) for seed, half in enumerate(DIGEST)]
 
 
 def digest_sums(sign: str = "1") -> list[Column]:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.functions.filters import NameFilter
 from lakeferry.functions.types import LOSSLESS_TYPES, SPARK_TYPES, STANDARD_TYPES
+from lakeferry.jobs.bulk import BulkMigration
 from lakeferry.jobs.migration import Migration
 from lakeferry.plans.settings import Rules, Selection
 from lakeferry.runtime.fanout import to_frame
@@ -34,9 +35,13 @@ class JobFileError(ValueError):
 def load_migration(spark: SparkSession, path: str | Path) -> Migration:
     """The migration that a job file describes. A misspelled setting is refused, not ignored."""
     job = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-    _expect(job, "the job", "source mount warehouse quarantine", "format select rules partitions")
+    optional = "format bulk select rules partitions"
+    _expect(job, "the job", "source mount warehouse quarantine", optional)
+    if job.get("bulk") and "export" not in job["source"]:
+        raise JobFileError("bulk needs an export as its source")
     file_format = job.get("format", DEFAULT_FORMAT)
-    return Migration(
+    kind = BulkMigration if job.get("bulk") else Migration
+    return kind(
         _source(spark, job["source"]),
         job["mount"],
         selection=_selection(job.get("select", {})),

@@ -41,13 +41,12 @@ def upsert_changes(
         source = source.where(F.col(changed_at) >= F.lit(mark).cast(time_type))
     taken = materialize(source)
     target.merge(taken.select(*key), lambda _: taken)
-    keys = Lookup(taken.selectExpr(*map(quote, key), "true AS _taken"), key)
+    keys = Lookup(taken.select(*map(quote, key), F.lit(True).alias("_taken")), key)
     known = keys.join(before.select(*key), "left_semi").distinct()
     origins = keys.facts.join(known.selectExpr("*", "true AS _known"), list(key), "left")
-    return Lookup(origins, key).join(target.read(), "left").selectExpr(
-        *map(quote, before.columns),
-        "CASE WHEN _known THEN 'updated' WHEN _taken THEN 'inserted' ELSE 'kept' END AS origin",
-    )
+    origin = "CASE WHEN _known THEN 'updated' WHEN _taken THEN 'inserted' ELSE 'kept' END AS origin"
+    after = Lookup(origins, key).join(target.read(), "left")
+    return after.select(*map(quote, before.columns), F.expr(origin))
 
 
 def sync(target: VersionedTable, source: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,13 +23,15 @@ class Verification:
     report_path: str
     document_path: str
 
-    def report(self) -> str:
-        """A line per table, a warning per mismatch and the totals."""
-        return reports.read_written(self.tables.sparkSession, self.report_path)
+    def report(self) -> Iterator[str]:
+        """The report's lines: one per table, a warning per mismatch and the totals."""
+        for part in reports.written_parts(self.tables.sparkSession, self.report_path):
+            yield from part.split("\n")[:-1]
 
-    def document(self) -> str:
-        """JSON with ``source_data`` and ``destination_data``, by schema and lower-cased table."""
-        return reports.read_written(self.tables.sparkSession, self.document_path).replace("\n", "")
+    def document(self) -> Iterator[str]:
+        """A JSON text in pieces: ``source_data`` and ``destination_data`` by schema and table."""
+        for part in reports.written_parts(self.tables.sparkSession, self.document_path):
+            yield part.replace("\n", "")
 
     def passed(self) -> bool:
         """Whether every checked table has as many rows on both sides."""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.digests import DIGEST, digest_sums, row_digest
-from lakeferry.functions.names import quote
+from lakeferry.functions.names import column, quote
 from lakeferry.runtime.joins import salted_join
 
 _ANY_LENGTH = ("string", "binary")
@@ -79,7 +79,7 @@ def audit_sample(
 def row_differences(source: DataFrame, copy: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each ``'missing'``, ``'extra'`` or ``'changed'`` row, naming its ``changed_columns``."""
     changed = [
-        F.when(~F.expr(f"original.{quote(name)} <=> copied.{quote(name)}"), name)
+        F.when(~F.col("original")[name].eqNullSafe(F.col("copied")[name]), name)
         for name in source.columns
         if name not in key
     ]
@@ -99,15 +99,16 @@ def row_differences(source: DataFrame, copy: DataFrame, key: Sequence[str]) -> D
 def column_mismatches(source: DataFrame, copy: DataFrame, key: str, by: str) -> DataFrame:
     """Per value of the source's column ``by`` and per column, how the paired rows differ in it."""
     names = [name for name in source.columns if name != key]
+
+    def digit(name: str) -> Column:
+        original, copied = F.col("original")[name], F.col("copied")[name]
+        unless_changed = F.when(original.eqNullSafe(copied), "0").when(copied.isNull(), "1")
+        return unless_changed.when(original.isNull(), "2").otherwise("3")
+
     # Each pair is reduced to one digit per column, so the wide rows are never unpivoted.
-    digits = [
-        f"""CASE WHEN original.{name} <=> copied.{name} THEN '0' WHEN copied.{name} IS NULL THEN '1'
-                 WHEN original.{name} IS NULL THEN '2' ELSE '3' END"""
-        for name in map(quote, names)
-    ]
     patterns = (
         _paired(source, copy, [key], "inner", by)
-        .groupBy(by, F.expr(f"concat({', '.join(digits)}) AS pattern"))
+        .groupBy(by, F.concat(*map(digit, names)).alias("pattern"))
         .agg(F.expr("count(*) AS pairs"), F.min(key).alias("first_key"))
     )
     return (
@@ -129,14 +130,14 @@ def fingerprint(rows: DataFrame, by: Sequence[str], totals: Mapping[str, Column]
 
     Two sites can each run this on their own table and compare just the results.
     """
-    nulls = " + ".join(f"int(isnull({quote(name)}))" for name in rows.columns)
+    nulls = sum(column(name).isNull().cast("int") for name in rows.columns)
     return (
         rows.select("*", *row_digest(rows.columns))
         .groupBy(*by)
         .agg(
             F.expr("count(*) AS row_count"),
             *[total.alias(name) for name, total in totals.items()],
-            F.expr(f"sum({nulls}) AS null_values"),
+            F.sum(nulls).alias("null_values"),
             *digest_sums(),
         )
         .withColumn("digest", F.sha2(F.concat_ws("/", "row_count", *DIGEST), 256))
@@ -153,13 +154,13 @@ def mismatch_ranges(
     read once rather than once per level.
     """
 
-    def start(value: str, bits: int) -> str:
-        return f"shiftleft(shiftright(bigint({value}), {bits}), {bits})"
+    def start(name: str, bits: int) -> Column:
+        return F.shiftleft(F.shiftright(column(name).cast("bigint"), bits), bits)
 
-    finest = compare_groups(source, copy, [F.expr(f"{start(quote(key), min(width_bits))} AS leaf")])
-    starts = ", ".join(start("leaf", bits) for bits in width_bits)
+    finest = compare_groups(source, copy, [start(key, min(width_bits)).alias("leaf")])
+    starts = F.array(*[start("leaf", bits) for bits in width_bits])
     return (
-        finest.selectExpr("*", f"posexplode(array({starts})) AS (level, range_start)")
+        finest.select("*", F.posexplode(starts).alias("level", "range_start"))
         .groupBy("level", "range_start")
         .agg(
             F.expr("sum(source_count) AS source_count"),
@@ -179,10 +180,11 @@ def _paired(
     Texts and bytes may be of any length, so the join shuffles their hashes instead. The source's
     columns ``keep`` come along as they are.
     """
-    compact = [
-        f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" if kind in _ANY_LENGTH else name
-        for name, kind in ((quote(name), kind) for name, kind in source.dtypes)
-    ]
-    whole = F.expr(f"struct({', '.join(compact)})")
+
+    def compact(name: str, kind: str) -> Column:
+        hashed = F.when(column(name).isNotNull(), F.xxhash64(column(name))).alias(name)
+        return hashed if kind in _ANY_LENGTH else column(name)
+
+    whole = F.struct(*[compact(name, kind) for name, kind in source.dtypes])
     copies = copy.select(*key, whole.alias("copied"))
     return salted_join(copies, source.select(*key, *keep, whole.alias("original")), key, how)

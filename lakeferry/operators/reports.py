@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,11 +104,11 @@ def write_document(counted: DataFrame, path: str) -> None:
     lines.select("line").write.text(path)
 
 
-def read_written(spark: SparkSession, path: str) -> str:
-    """A written report or document as one text, for a caller that wants it in hand."""
+def written_parts(spark: SparkSession, path: str) -> Iterator[str]:
+    """A written report or document in its order, a file at a time."""
     parts = [name for name in files.child_names(spark, path) if name.startswith("part-")]
     parts.sort(key=lambda name: int(name.split("-")[1]))
-    return "".join(files.read_text(spark, files.join(path, name)) for name in parts)
+    return (files.read_text(spark, files.join(path, name)) for name in parts)
 
 
 def _by_folder(counted: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.names import quote
+from lakeferry.functions.names import column
 from lakeferry.keys import ROW, TABLE
 from lakeferry.runtime.joins import Lookup
 from lakeferry.runtime.ordering import with_running_totals
@@ -56,12 +56,12 @@ def split_points(
 
     A bound is one of the column's values, and its rank is off by at most 1 / ``accuracy``.
     """
-    shares = ", ".join(f"{number / ranges}D" for number in range(1, ranges))
+    shares = [number / ranges for number in range(1, ranges)]
     sketched = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.expr(f"count({quote(name)}) AS value_count"),
-            F.expr(f"percentile_approx(bigint({quote(name)}), array({shares}), {accuracy}) cuts"),
+            F.count(column(name)).alias("value_count"),
+            F.percentile_approx(column(name).cast("bigint"), shares, accuracy).alias("cuts"),
         )
         for name in columns
     ]

@@ -51,6 +51,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def child_count(spark: SparkSession, path: str) -> int:
+    """The number of names directly inside a folder; 1 for a file."""
+    system, location = locate(spark, path)
+    return len(system.listStatus(location))
+
+
 def footprint(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of files at or below ``path``, and their total bytes."""
     system, location = locate(spark, path)

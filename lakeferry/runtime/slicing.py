@@ -26,6 +26,8 @@ def spread(rows: DataFrame, path: str, least_bytes: int = 0) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
+    if files.child_count(spark, path) > cores:
+        return rows
     file_count, size = files.footprint(spark, path)
     if file_count >= cores or size < least_bytes:
         return rows

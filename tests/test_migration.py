@@ -294,11 +294,11 @@ def test_verification_reports_on_a_real_mount(shop, tmp_path):
     job.run()
     result = verify(shop, job.mount, output=str(tmp_path / "check"))
     assert not result.passed()
-    assert json.loads(result.document()) == {
+    assert json.loads("".join(result.document())) == {
         "source_data": {"Shop": {"año 1": 4, "orders": 4, "void": 0}, "hr": {"staff": 4}},
         "destination_data": {"Shop": {"año 1": 3, "orders": 3, "void": 0}, "hr": {"staff": None}},
     }
-    assert result.report().splitlines()[2:] == [
+    assert list(result.report())[2:] == [
         "Shop.Orders: 4 rows in the source, 3 published",
         "WARNING: Shop.Orders has 1 rows too few",
         "Shop.Void: 0 rows in the source, 0 published",
@@ -316,7 +316,7 @@ def test_the_count_document_is_one_json_text_across_many_files(spark, odd):
         in_source = expected["source_data"].setdefault(schema, {})
         in_source[table.lower()] = in_source.get(table.lower(), 0) + source_count
         expected["destination_data"].setdefault(schema, {})[table.lower()] = destination_count
-    assert json.loads(result.document()) == expected
+    assert json.loads("".join(result.document())) == expected
 
 
 def test_the_lossless_migration_accounts_for_every_row_and_saves_more(spark, sample_folder):
