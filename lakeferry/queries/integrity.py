@@ -93,20 +93,20 @@ def approx_missing_keys(spark: SparkSession, folder: str) -> DataFrame:
 def recopy_mismatched_tables(spark: SparkSession, folder: str) -> DataFrame:
     """In a copy of the lake, load again the tables whose row counts differ from the source."""
     export = Export(spark, folder)
-    return upkeep.recopy_mismatched(_published(export), export)
+    return upkeep.recopy_mismatched(_lake_table(export), export)
 
 
 def republish_all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
     """Reload every published table whose source rows are all sound; the others keep their rows."""
     export = Export(spark, folder)
     plan = plan_tables(export.catalog, rules=Rules(skip_empty=False, drop_opaque=True))
-    return upkeep.republish(_published(export), export, plan, new_folder(spark, "report"))
+    return upkeep.republish(_lake_table(export), export, plan, new_folder(spark, "report"))
 
 
 def backfill_added_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Give the published rows the columns that the source has gained since, with their values."""
     export = Export(spark, folder)
-    return upkeep.backfill(_published(export), export)
+    return upkeep.backfill(_lake_table(export), export)
 
 
 def mount_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,5 +156,5 @@ def _payload_sides(export: Export) -> tuple[DataFrame, DataFrame]:
     return export.spread_table("source_rows"), export.spread_table("lake_rows")
 
 
-def _published(export: Export) -> VersionedTable:
+def _lake_table(export: Export) -> VersionedTable:
     return VersionedTable.holding(export.table("lake_rows"), together=FOLDER)
