@@ -47,7 +47,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Count and locate the credentials in every document, starting a new ledger."""
     ledger = BlobLedger(spark, new_folder(spark, "ledger"))
-    found = ledger.scan(read_table(spark, folder, "documents"))
+    found = ledger.scan(read_documents(spark, folder))
     return _span_report(found, [rule.kind for rule in BASE_RULES])
 
 

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeferry.functions.names import quote, unused_name
 from lakeferry.llm.common import spans
@@ -84,7 +85,7 @@ DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 
 
 class BlobLedger:
-    """The record of what was scanned, as a Parquet table at ``path`` that only grows.
+    """The record of what was scanned, as Parquet files below ``path``, in a folder per run.
 
     A null text is empty and has no findings. Rows with null or repeated keys are reported like any
     other. If two runs scan the same pair at once, or a run is repeated after a stop, the ledger has
@@ -99,8 +100,9 @@ class BlobLedger:
     def entries(self) -> DataFrame:
         """One row per scanned ``blob`` and ``rule_version``, with what was ``found``."""
         if files.exists(self.spark, self.path):
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
-        return self.spark.createDataFrame([], LEDGER_SCHEMA).limit(0)
+            reader = self.spark.read.schema(LEDGER_SCHEMA)
+            return reader.parquet(self.path, recursiveFileLookup=True)
+        return self.spark.range(0).to(StructType.fromDDL(LEDGER_SCHEMA)).limit(0)
 
     def scan(self, versions: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Bring the ledger up to date, and give each row's ``keys`` and sorted ``spans``.
@@ -142,7 +144,8 @@ class BlobLedger:
         # Stored, so that Spark knows its size and leaves the texts unshuffled when little is new.
         to_scan = addressed.join(materialize(unseen), ["place", "blob"])
         results = F.array_compact(F.array(*map(_result_if_due, self.rules)))
-        to_scan.select("blob", F.inline(results)).write.mode("append").parquet(self.path)
+        own_folder = files.join(self.path, files.dated_name())
+        to_scan.select("blob", F.inline(results)).write.parquet(own_folder)
         return addresses
 
     def _findings(self, blob: str, name: str) -> Lookup:
