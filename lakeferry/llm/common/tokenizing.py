@@ -3,26 +3,25 @@
 from __future__ import annotations
 
 import os
-from array import array
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lakeferry.llm.common.arrays import bounds_of, ranges
-from lakeferry.llm.common.words import in_class, strings, utf8_bytes
+from lakeferry.llm.common.words import hash_words, in_class, strings, utf8_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED_WORD = 32
-WORDS_PER_CALL = 4096
+WORDS_PER_CALL = 32
 
 # No white space starts with these bytes; Unicode's other spaces start with C2, E1, E2 or E3.
 _STARTS_NO_SPACE = rb"[^\x00-\x20\xC2\xE1-\xE3]"
+_ID_LISTS = pa.list_(pa.uint32())
 _PROBE = "One of the words, isn't it.  Two\n\n 12 345 (né)\t à.\nthe end,  "
 
 
@@ -51,43 +50,64 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known = _KnownWords()
         content, bounds = utf8_bytes(pa.array([_PROBE]))
-        words = strings(content, _word_cuts(content, bounds)).to_pylist()
-        self._may_cut = [b"".join(self._tokenize(words))] == self._tokenize([_PROBE])
+        by_words = self._tokenize(strings(content, _word_cuts(content, bounds)))
+        self._may_cut = by_words.values.equals(self._tokenize(pa.array([_PROBE])).values)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and their bounds. Null is empty."""
         content, bounds = utf8_bytes(texts)
         cuts = _word_cuts(content, bounds) if self._may_cut else np.unique(bounds)
         words = strings(content, cuts).dictionary_encode()
-        encoded = self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        which = words.indices.to_numpy()
-        places = ranges(bounds_of(sizes)[which], sizes[which])
-        ids = np.frombuffer(b"".join(encoded), np.uint32)[places]
-        id_bounds = bounds_of(sizes[which])[np.searchsorted(cuts, bounds)]
-        return np.insert(ids, id_bounds[1:], end_id), id_bounds + np.arange(len(id_bounds))
-
-    def _recall(self, words: list[str]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self._tokenize([words[n] for n in missing]), strict=True):
-            encoded[place] = ids
-        short = (
-            (words[n], encoded[n]) for n in missing if len(words[n]) <= LONGEST_REMEMBERED_WORD
-        )
-        self._known.update(islice(short, REMEMBERED_WORDS - len(self._known)))
-        return encoded
-
-    def _tokenize(self, texts: list[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for first in range(0, len(texts), WORDS_PER_CALL)
+        recalled, unseen = self._known.recall(words.dictionary)
+        new_words = words.dictionary.take(unseen)
+        new_ids = self._tokenize(new_words)
+        self._known.remember(new_words, new_ids)
+        rows = np.arange(len(recalled))
+        rows[unseen] = len(recalled) + np.arange(len(unseen))
+        by_word = pa.concat_arrays([recalled, new_ids]).take(rows[words.indices.to_numpy()])
+        ends = by_word.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        return np.insert(by_word.values.to_numpy(), ends[1:], end_id), ends + np.arange(len(ends))
+
+    def _tokenize(self, texts: pa.Array) -> pa.ListArray:
+        listed = texts.to_numpy(zero_copy_only=False).tolist()
+        ids = [
+            encoding.ids
+            for first in range(0, len(listed), WORDS_PER_CALL)
             for encoding in self._tokenizer.encode_batch_fast(
-                texts[first : first + WORDS_PER_CALL], add_special_tokens=False
+                listed[first : first + WORDS_PER_CALL], add_special_tokens=False
             )
         ]
+        return pa.array(ids, _ID_LISTS)
+
+
+class _KnownWords:
+    """Short words with their ids, in flat arrays. A word is found by its hash and then compared."""
+
+    def __init__(self):
+        # The empty word, which never occurs, is what a search beyond the last hash finds.
+        self._words, self._ids = pa.array([""], pa.large_string()), pa.array([[]], _ID_LISTS)
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def recall(self, words: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """Ids for all words, and the places of the unknown ones, whose ids mean nothing."""
+        rows = self._rows[np.searchsorted(self._hashes, hash_words(words))]
+        return self._ids.take(rows), np.flatnonzero(pc.not_equal(self._words.take(rows), words))
+
+    def remember(self, words: pa.Array, ids: pa.ListArray) -> None:
+        """Add as many of these new words as there is room for."""
+        is_short = pc.binary_length(words).to_numpy() <= LONGEST_REMEMBERED_WORD
+        kept = np.flatnonzero(is_short)[: REMEMBERED_WORDS - len(self._words)]
+        if not len(kept):
+            return
+        hashes = hash_words(words.take(kept))
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._rows = np.insert(self._rows, places, len(self._words) + order)
+        self._words = pa.concat_arrays([self._words, words.take(kept)])
+        self._ids = pa.concat_arrays([self._ids, ids.take(kept)])
 
 
 @lru_cache(maxsize=1)

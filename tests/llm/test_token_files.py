@@ -45,6 +45,13 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(file, texts):
     assert_same_ids(*both_encoders(file), texts)
 
 
+def test_words_that_find_no_room_in_memory_are_encoded_all_the_same(monkeypatch):
+    monkeypatch.setattr("lakeferry.llm.common.tokenizing.REMEMBERED_WORDS", 20)
+    encoder, chance = Encoder(read_definition(FILE_TOKENIZER)), random.Random(0)
+    for words in (5, 200, 200):
+        assert_same_ids(encoder, both_encoders(FILE_TOKENIZER)[1], [prose(chance, words)])
+
+
 def test_a_tokenizer_that_cuts_elsewhere_gets_whole_texts():
     tokenizer = Tokenizer.from_str(read_definition(PACKING_TOKENIZER))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
