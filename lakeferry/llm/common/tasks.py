@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +20,14 @@ ROW_OVERHEAD_BYTES = 64
 
 
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Cut rows into runs of at most ``block_bytes`` plus one text. No text is ever cut."""
+    """Cut rows into runs of at most ``block_bytes`` plus one text. No text is ever cut.
+
+    After the last run, the memory that Arrow would keep in reserve goes back to the system.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + ROW_OVERHEAD_BYTES
     firsts = np.flatnonzero(run_heads(bounds_of(sizes)[:-1] // block_bytes))
-    return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(texts)]))
+    yield from starmap(slice, pairwise([*firsts.tolist(), len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
