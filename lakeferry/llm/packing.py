@@ -73,7 +73,10 @@ def pack_documents(
     texts = documents.select(F.col("doc_id").cast("long"), whole_text())
     (total_bytes,) = texts.agg(F.sum(F.octet_length("text") + ROW_OVERHEAD_BYTES)).first()
     pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit((total_bytes or 0) // pool_bytes + 1))
-    return texts.withColumn("pool", pool).groupBy("pool").applyInArrow(pack_pool, PIECE_SCHEMA)
+    # Pools go to the tasks in turn; by their hashes, some tasks would get several times as many.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = texts.withColumn("pool", pool.cast("int")).repartitionById(tasks, "pool")
+    return dealt.groupBy("pool").applyInArrow(pack_pool, PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:

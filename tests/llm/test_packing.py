@@ -75,5 +75,10 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     assert assembled("a", "b") == [([0, 2], [64, 1, 65, 1])]
 
 
+def test_texts_are_shuffled_once_and_ids_never(spark, capsys):
+    pack_documents(documents(spark, {1: "a", 2: "b"}), PACKING_TOKENIZER, 1).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_no_documents(spark):
     assert not bag(pack_documents(documents(spark, []), PACKING_TOKENIZER, 1))
