@@ -62,15 +62,16 @@ class Lookup:
 
 
 def restricted(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with a row of ``keys``.
+    """All rows that agree with a row of ``keys``, and few others, for a later step to pick from.
 
-    Few keys also become lists that reach the scan, which then skips files and row groups.
+    Few keys become a list per column that reaches the scan, which then skips files and row groups.
     """
-    wanted = Lookup(keys.distinct(), keys.columns, keys_count=F.count("*"))
-    if wanted.totals["keys_count"] <= MOST_LISTED_KEYS:
-        for name, values in wanted.facts.toArrow().to_pydict().items():
-            rows = rows.where(column(name).isin(set(values)))
-    return wanted.join(rows, "left_semi")
+    listed = keys.take(MOST_LISTED_KEYS + 1)
+    if len(listed) > MOST_LISTED_KEYS:
+        return Lookup(keys, keys.columns).join(rows, "left_semi")
+    for name in keys.columns:
+        rows = rows.where(column(name).isin({key[name] for key in listed}))
+    return rows
 
 
 def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
