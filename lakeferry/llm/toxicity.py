@@ -5,7 +5,8 @@
 2. A generative label model learns from the counts of vote combinations how accurate the voters are
    and which repeat each other, and gives every unlabelled document a probability of being toxic.
 3. A linear classifier is trained on these probabilities. It picks its own terms, and so also
-   recognises documents on which no voter fires.
+   recognises documents on which no voter fires. It weighs each term by how many of a text's
+   different words have it and by the text's length, since a long text holds some terms by chance.
 
 A *term* is a lower-cased word, or a stem such as ``idio*``. Of each family of near copies only one
 document is learned from, or all words of a much copied toxic text would look toxic.
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.common.arrays import bounds_of, owners, run_heads
-from lakeferry.llm.common.tasks import in_blocks, value_per_text, whole_text
+from lakeferry.llm.common.tasks import in_blocks, per_text, value_per_text, whole_text
 from lakeferry.llm.common.training import bounded_sample, descend, logistic
 from lakeferry.llm.common.words import NOT_PUNCTUATION, Words, hash_windows, split_words
 from lakeferry.llm.methods.label_model import LabelModel, fit_label_model
@@ -41,44 +42,69 @@ MOST_VOTERS = 18
 STRONG_PRECISION, WEAK_PRECISION = 0.85, 0.4
 
 TRAINING_STEPS = 400
+USUAL_WORDS = 100
 WEIGHT_VARIANCE = 50.0
 UNTRAINED_LOG_ODDS = -3.0
 
+_HELD_TERMS = pa.schema(
+    [
+        ("terms", pa.list_(pa.int32())),
+        ("log_words", pa.list_(pa.float64())),
+        ("log_length", pa.list_(pa.float64())),
+    ]
+)
+
 
 class TermBlock:
-    """The terms of a block of texts. Stems are cut from the distinct words only."""
+    """The terms of a block of texts, and their ``sizes`` in different words."""
 
     def __init__(self, texts: pa.Array):
         self.texts = texts
         words = _words(texts)
         coded = words.values.dictionary_encode()
-        self._documents, self._words = _distinct(owners(words.counts), coded.indices.to_numpy())
+        self._documents, self._words, _ = _tally(owners(words.counts), coded.indices.to_numpy())
+        self.sizes = np.bincount(self._documents, minlength=len(texts))
         forms = [coded.dictionary, *(_stems(coded.dictionary, n) for n in STEM_LENGTHS)]
         terms = pa.concat_arrays(forms).dictionary_encode()
         self.vocabulary = terms.dictionary
         self._terms_of_word = terms.indices.fill_null(-1).to_numpy().reshape(len(forms), -1)
 
-    def find(self, terms: Sequence[str] | pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number with the number of each of ``terms`` that it holds, in that order."""
-        known = pc.index_in(self.vocabulary, pa.array(terms, pa.large_string())).fill_null(-1)
-        by_word = np.append(known, -1)[self._terms_of_word]
-        telling = np.flatnonzero((by_word >= 0).any(axis=0)[self._words])
+    def find(self, terms: Sequence[str] | pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted pairs of a text's number and a held term's, and the different words with it."""
+        by_word, telling = self._matched(terms)
         held = by_word[:, self._words[telling]]
         form, place = np.nonzero(held >= 0)
-        return _distinct(self._documents[telling[place]], held[form, place])
+        return _tally(self._documents[telling[place]], held[form, place])
+
+    def features(self, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same pairs with two logarithms each: of the term's different words, and of all."""
+        rows, found, words = self.find(terms)
+        return rows, found, np.log2(1 + np.column_stack([words, self.sizes[rows] / USUAL_WORDS]))
+
+    def words_with(self, terms: Sequence[str]) -> np.ndarray:
+        """For each text, its different words that have any of ``terms``."""
+        return np.bincount(self._documents[self._matched(terms)[1]], minlength=len(self.texts))
+
+    def _matched(self, terms: Sequence[str] | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The number among ``terms`` of each form of each word, and the places that have one."""
+        known = pc.index_in(self.vocabulary, pa.array(terms, pa.large_string())).fill_null(-1)
+        by_word = np.append(known, -1)[self._terms_of_word]
+        return by_word, np.flatnonzero((by_word >= 0).any(axis=0)[self._words])
 
 
 @dataclass(frozen=True)
 class LexiconVoter:
-    """Fires on a text that holds ``least`` different ones of its terms."""
+    """Fires if ``least`` different words of a text, and ``least_share`` of all, have a term."""
 
     name: str
     terms: Sequence[str]
     least: int = 1
+    least_share: float = 0.0
 
     def vote(self, block: TermBlock) -> np.ndarray:
         """Whether it fires on each text."""
-        return np.bincount(block.find(self.terms)[0], minlength=len(block.texts)) >= self.least
+        needed = np.maximum(self.least, self.least_share * block.sizes)
+        return block.words_with(self.terms) >= needed
 
 
 @dataclass(frozen=True)
@@ -111,7 +137,7 @@ DEFAULT_VOTERS = (
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each term, and the voters and label model that taught them."""
+    """A row of weights for each term, and the voters and label model that taught them."""
 
     terms: list[str]
     weights: np.ndarray
@@ -161,8 +187,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(texts: pa.Array) -> np.ndarray:
-        rows, terms = TermBlock(texts).find(model.terms)
-        return logistic(model.bias + np.bincount(rows, model.weights[terms], len(texts)))
+        rows, terms, values = TermBlock(texts).features(model.terms)
+        evidence = (model.weights[terms] * values).sum(axis=1)
+        return logistic(model.bias + np.bincount(rows, evidence, len(texts)))
 
     scores = value_per_text(documents.sparkSession, score, pa.float64())
     return documents.select("doc_id", scores.alias("score"))
@@ -178,11 +205,12 @@ def _stems(words: pa.Array, length: int) -> pa.Array:
     return pc.if_else(pc.greater(pc.utf8_length(words), length), stems, None)
 
 
-def _distinct(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different pairs of 32-bit numbers, sorted."""
+def _tally(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different pairs of 32-bit numbers, sorted, and how often each occurs."""
     pairs = np.sort((firsts << 32) | seconds)
-    pairs = pairs[run_heads(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    heads = np.flatnonzero(run_heads(pairs))
+    different = pairs[heads]
+    return different >> 32, different & 0xFFFFFFFF, np.diff(heads, append=len(pairs))
 
 
 def _originals(texts: DataFrame, labels: DataFrame) -> tuple[DataFrame, dict]:
@@ -211,7 +239,7 @@ def _originals(texts: DataFrame, labels: DataFrame) -> tuple[DataFrame, dict]:
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_blocks(batches):
         block = TermBlock(batch["text"])
-        rows, terms = block.find(block.vocabulary)
+        rows, terms, _ = block.find(block.vocabulary)
         toxic = np.bincount(terms, batch["label"].to_numpy()[rows]).astype(np.float64)
         columns = [block.vocabulary.cast(pa.string()), np.bincount(terms), toxic]
         yield pa.record_batch(columns, ["term", "documents", "toxic"])
@@ -243,9 +271,11 @@ def _surprise(share: Column, expected: float) -> Column:
 
 
 def _mined_voters(precisions: dict[str, float]) -> list[LexiconVoter]:
-    """The strong terms are dealt out to several voters, so that more evidence means more votes."""
+    """The strong terms are dealt out to several voters, so that more evidence means more votes.
+
+    The weak ones, which clean texts have too, only count where several words come together.
+    """
     strong = [term for term, precision in precisions.items() if precision >= STRONG_PRECISION]
-    weak = [term for term, precision in precisions.items() if precision < STRONG_PRECISION]
     stems = [term for term in strong if term.endswith("*")]
     words = [term for term in strong if not term.endswith("*")]
     dealt = [
@@ -253,7 +283,9 @@ def _mined_voters(precisions: dict[str, float]) -> list[LexiconVoter]:
         for kind, terms in (("words", words), ("stems", stems))
         for hand in range(MINED_HANDS)
     ]
-    return [*dealt, LexiconVoter("many weak terms", weak, least=4)]
+    several = LexiconVoter("several mined words", list(precisions), least=3)
+    dense = LexiconVoter("dense mined words", list(precisions), least=2, least_share=0.01)
+    return [*dealt, several, dense]
 
 
 def _ballots(voters: Sequence[Voter], texts: pa.Array) -> np.ndarray:
@@ -275,31 +307,42 @@ def _model_votes(voted: DataFrame, voter_count: int) -> tuple[LabelModel, Lookup
 
 
 def _fit_classifier(examples: DataFrame, terms: list[str]) -> tuple[np.ndarray, float]:
-    """Logistic regression on which terms a text holds, with probabilities for labels."""
+    """Logistic regression on the features of the terms held, with probabilities for labels.
 
-    def held_terms(texts: pa.Array) -> pa.Array:
-        rows, found = TermBlock(texts).find(terms)
-        return pa.ListArray.from_arrays(bounds_of(np.bincount(rows, minlength=len(texts))), found)
+    Length may only discount a term, so that abuse doesn't pass for being shorter than the examples.
+    """
+
+    def held_terms(texts: pa.Array) -> list[pa.Array]:
+        rows, found, values = TermBlock(texts).features(terms)
+        bounds = bounds_of(np.bincount(rows, minlength=len(texts)))
+        return [pa.ListArray.from_arrays(bounds, column) for column in (found, *values.T)]
 
-    held = value_per_text(examples.sparkSession, held_terms, pa.list_(pa.int32()))
+    held = per_text(examples.sparkSession, held_terms, _HELD_TERMS)
     table = (
-        examples.select(held.alias("terms"), "label")
-        .groupBy("terms")
+        examples.select(held.alias("held"), "label")
+        .select("held.*", "label")
+        .groupBy(*_HELD_TERMS.names)
         .agg(F.count("*").alias("documents"), F.sum("label").alias("toxic"))
         .toArrow()
     )
     rows = pc.list_parent_indices(table["terms"]).to_numpy()
-    columns = pc.list_flatten(table["terms"]).to_numpy()
+    columns, *values = (pc.list_flatten(table[name]).to_numpy() for name in _HELD_TERMS.names)
     documents, toxic = table["documents"].to_numpy(), table["toxic"].to_numpy()
-    weights, bias = np.zeros(len(terms)), np.array([UNTRAINED_LOG_ODDS])
+    weights, bias = np.zeros((len(values), len(terms))), np.array([UNTRAINED_LOG_ODDS])
+
+    def constrain() -> None:
+        np.minimum(weights[-1], 0, out=weights[-1])
 
     def gradients() -> list[np.ndarray]:
-        log_odds = bias + np.bincount(rows, weights[columns], len(table))
-        errors = documents * logistic(log_odds) - toxic
+        constrain()
+        evidence = sum(own[columns] * value for own, value in zip(weights, values, strict=True))
+        errors = documents * logistic(bias + np.bincount(rows, evidence, len(table))) - toxic
+        blame = [np.bincount(columns, errors[rows] * value, len(terms)) for value in values]
         return [
-            np.bincount(columns, errors[rows], len(terms)) + weights / WEIGHT_VARIANCE,
+            np.stack(blame) + weights / WEIGHT_VARIANCE,
             errors.sum() + (bias - UNTRAINED_LOG_ODDS) / WEIGHT_VARIANCE,
         ]
 
     descend([weights, bias], gradients, TRAINING_STEPS, rate=0.2)
-    return weights, float(bias[0])
+    constrain()
+    return weights.T, float(bias[0])

@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakeferry.llm.methods.label_model import fit_label_model
-from lakeferry.llm.toxicity import score_toxicity, train_toxicity_model
+from lakeferry.llm.toxicity import LexiconVoter, TermBlock, score_toxicity, train_toxicity_model
 from lakeferry.runtime.fanout import to_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import by_key
@@ -31,6 +32,13 @@ def test_accuracies_and_correlations_are_estimated_without_labels():
     assert echoed == pytest.approx(alone, abs=0.1)
 
 
+def test_a_lexicon_counts_different_words_and_not_the_stems_of_one():
+    padding = " ".join(f"w{number}" for number in range(30))
+    texts = ["zorgish zorgish", "zorgish zorgy", f"zorgish zorgy {padding}", ""]
+    voter = LexiconVoter("zorg", ["zor*", "zorg*", "zorgish"], least=2, least_share=0.1)
+    assert voter.vote(TermBlock(pa.array(texts))).tolist() == [False, True, False, False]
+
+
 def test_abuse_that_no_lexicon_has_is_learned_from_labels_despite_copies(spark):
     chance = random.Random(0)
     slurs = [f"zorg{ending}" for ending in "abcdefghijkl"]
@@ -64,6 +72,22 @@ def test_without_labels_the_classifier_goes_beyond_its_voters(spark):
     assert scores[0] == scores[1] >= 0.7 and all(0 < score < 0.1 for score in scores[2:])
 
 
+def test_a_stem_that_clean_texts_also_have_counts_by_its_words_and_the_length(spark):
+    chance = random.Random(0)
+
+    def text(words: int, hostile: int) -> str:
+        endings = chance.sample(range(10_000), hostile)
+        return " ".join([prose(chance, words), *[f"zorgish{ending}" for ending in endings]])
+
+    shapes = [(60, 4), (60, 3), (60, 1), (1_500, 4), *[(60, 0)] * 16]
+    texts = {n: text(*shapes[n % 20]) for n in range(1_000)}
+    labels = to_frame(spark, [(n, int(n % 20 < 2)) for n in range(900)], LABELS)
+    model = train_toxicity_model(documents(spark, texts).where("doc_id < 900"), labels)
+    scores = by_key(score_toxicity(documents(spark, texts), model), "doc_id", "score")
+    held_out = range(900, 1_000)
+    assert [n for n in held_out if scores[n] >= 0.7] == [n for n in held_out if n % 20 < 2]
+
+
 def test_no_documents(spark):
     model = train_toxicity_model(documents(spark, []), to_frame(spark, [], LABELS))
     assert score_toxicity(documents(spark, []), model).isEmpty()
