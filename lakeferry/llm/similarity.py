@@ -35,7 +35,7 @@ from lakeferry.llm.common.tasks import per_text
 from lakeferry.llm.methods import prefix_filter
 from lakeferry.llm.shingles import ShingleOrder
 from lakeferry.operators.graph import connected_components
-from lakeferry.runtime.joins import Lookup
+from lakeferry.runtime.joins import Lookup, salted_join
 from lakeferry.runtime.scratch import materialize
 
 SIGNATURE = pa.schema(
@@ -103,8 +103,9 @@ def find_near_duplicates(documents: DataFrame, rule: Similarity = Similarity())
     signature = per_text(spark, partial(_signatures, order, rule), SIGNATURE).alias("signature")
     signed = materialize(texts.select("doc_id", signature).select("doc_id", "signature.*"))
     linkable = signed.where("doc_id IS NOT NULL AND size > 0")
-    visitors = _with_sets(_stored_alone(_plan_probes(linkable)), texts, order)
-    near, copies = _tile_links(visitors, rule), _copy_links(linkable)
+    sets = _stored_alone(_different_sets(linkable))
+    visitors = _with_sets(_stored_alone(_plan_probes(sets)), texts, order)
+    near, copies = _tile_links(visitors, rule), _copy_links(linkable, sets)
     links = near.union(copies)
     components = connected_components(_edges(links)).withColumnRenamed("node", "doc_id")
     members = signed.join(components, "doc_id", "left").selectExpr(
@@ -131,13 +132,21 @@ def _signatures(order: Broadcast, rule: Similarity, texts: pa.Array) -> list:
     return [sizes, slack, prefix_filter.most_matches(sizes, rule.percent), digests, prefixes]
 
 
-def _copy_links(signed: DataFrame) -> DataFrame:
-    firsts = signed.groupBy("digest").agg(
-        F.min("doc_id").alias("partner_id"), F.max("doc_id").alias("last")
+def _different_sets(signed: DataFrame) -> DataFrame:
+    """Each signature once, with the least ``doc_id`` that has it and the ``last_id``."""
+    return signed.groupBy("digest", "size", "slack", "most_matches").agg(
+        F.min("doc_id").alias("doc_id"),
+        F.max("doc_id").alias("last_id"),
+        F.first("prefix").alias("prefix"),
+    )
+
+
+def _copy_links(signed: DataFrame, sets: DataFrame) -> DataFrame:
+    firsts = sets.where("doc_id < last_id").selectExpr("digest", "doc_id AS partner_id")
+    copies = Lookup(firsts, ["digest"]).join(signed.select("digest", "doc_id"))
+    return copies.where("doc_id <> partner_id").selectExpr(
+        "doc_id", "partner_id", "1D AS similarity"
     )
-    copied = Lookup(firsts.where("partner_id < last").drop("last"), ["digest"])
-    copies = copied.join(signed.select("digest", "doc_id")).where("doc_id <> partner_id")
-    return copies.select("doc_id", "partner_id", F.lit(1.0).alias("similarity"))
 
 
 def _link_counts(near: DataFrame, copies: DataFrame) -> DataFrame:
@@ -157,23 +166,21 @@ def _link_counts(near: DataFrame, copies: DataFrame) -> DataFrame:
     return of_firsts.union(inherited).groupBy("doc_id").agg(F.max("n_links").alias("n_links"))
 
 
-def _plan_probes(signed: DataFrame) -> DataFrame:
+def _plan_probes(sets: DataFrame) -> DataFrame:
     """The sets that may have a partner: the matches that each has ``required``, and its ``hubs``.
 
-    A token's ``level`` is the least number of required matches that puts it in the prefix.
+    A token's ``level`` is the least number of required matches that puts it in the prefix. A crowd
+    of near copies has the same tokens in all its prefixes, so the longest lists are salted.
     """
     one_set = ["doc_id", "size", "most_matches"]
-    entries = (
-        signed.groupBy("digest", "size", "slack", "most_matches")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix"))
-        .select(*one_set, "slack", F.posexplode("prefix"))
-        .selectExpr(*one_set, "col AS token", "greatest(pos - slack + 1, 1) AS level")
+    entries = sets.select(*one_set, "slack", F.posexplode("prefix")).selectExpr(
+        *one_set, "col AS token", "greatest(pos - slack + 1, 1) AS level"
     )
     lists = entries.groupBy("token").agg(
         (F.count("*") - 1).alias("others"), F.min("doc_id").alias("hub")
     )
     return (
-        entries.join(lists.where("others > 0"), "token")
+        salted_join(entries, _stored_alone(lists.where("others > 0")), ["token"], "inner")
         .groupBy(*one_set, "hub")
         .agg(F.collect_list(F.struct("level", "others")).alias("shared"))
         .groupBy(*one_set)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from lakeferry.llm.methods import prefix_filter
 from lakeferry.llm.similarity import Similarity, drop_near_duplicates, find_near_duplicates
-from lakeferry.runtime.joins import BROADCAST_LIMIT_SETTING
+from lakeferry.runtime import joins
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, assert_other_columns_kept, documents, prose
 from tests.support import bag, by_key, configured
@@ -46,7 +46,7 @@ def texts() -> dict[int, str | None]:
     ids=["one tile a crowd", "many tiles and no broadcasts"],
 )
 def test_components_equal_those_of_all_pairs(spark, texts, rule, broadcast_limit):
-    with configured(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
+    with configured(spark, {joins.BROADCAST_LIMIT_SETTING: broadcast_limit}):
         found = find_near_duplicates(documents(spark, texts), rule)
     expected = brute_force.components(texts, rule.width, rule.percent)
     assert {row[0]: row[1:] for row in found.members.collect()} == expected
@@ -55,6 +55,14 @@ def test_components_equal_those_of_all_pairs(spark, texts, rule, broadcast_limit
         assert similarity == len(one & other) / len(one | other) >= rule.percent / 100
 
 
+def test_salting_the_tokens_of_crowds_changes_no_component(spark, texts, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_PROBE_SHARE", 1.0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        members = find_near_duplicates(documents(spark, texts)).members.collect()
+    assert {row[0]: row[1:] for row in members} == brute_force.components(texts, 5, 80)
+
+
 def test_every_link_can_be_listed_and_counted(spark, texts):
     sets = [brute_force.shingles(text, 5) for text in texts.values()]
     similar = [sum(5 * len(one & other) >= 4 * len(one | other) for other in sets) for one in sets]
