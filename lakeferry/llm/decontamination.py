@@ -60,7 +60,7 @@ def find_contamination(
     A null text has no words, on either side. An item without an id matches but isn't named. Rows
     with the same id and text are one document. Against an empty benchmark all are clean.
     """
-    found = _searched(documents, benchmark, window, block_bytes)
+    found = _searched(documents, _searches(benchmark, window, block_bytes))
     merged = found.groupBy("doc_id", "content").agg(
         F.max("n_words").alias("n_words"),
         F.flatten(F.collect_set("item_ids")).alias("item_ids"),
@@ -81,31 +81,42 @@ def remove_contaminated(
     window: int = 10,
     block_bytes: int = BENCHMARK_BLOCK_BYTES,
 ) -> DataFrame:
-    """The documents without a match. Every row is judged by its own text, whatever its id."""
+    """The documents without a match, with all their columns. Null and empty texts stay.
+
+    Every row is judged by its own text, whatever its id. The first block of items filters the rows
+    where they lie. Further ones name the texts to remove, so that no task holds several blocks.
+    """
+    first, *further = _searches(benchmark, window, block_bytes)
+    clean = documents.where(F.size(first["matches"]) == 0)
+    if not further:
+        return clean
     content = unused_name("content", documents.columns)
-    hit = _searched(documents, benchmark, window, block_bytes).where(F.size("matches") > 0)
+    hit = _searched(documents, further).where(F.size("matches") > 0)
     unwanted = hit.select(F.col("content").alias(content)).distinct()
-    return without(documents.withColumn(content, _content()), unwanted).drop(content)
+    return without(clean.withColumn(content, _content()), unwanted).drop(content)
 
 
 def _content() -> Column:
     return F.unhex(F.sha2("text", 256))
 
 
-def _searched(
-    documents: DataFrame, benchmark: DataFrame, window: int, block_bytes: int
-) -> DataFrame:
-    """A row for each document and block of items."""
+def _searches(benchmark: DataFrame, window: int, block_bytes: int) -> list[Column]:
+    """For each block of items, the ``SHARD_RESULT`` of the column ``text``."""
     if window < 1:
         raise ValueError("a match must have at least one word")
-    spark = documents.sparkSession
+    spark = benchmark.sparkSession
 
-    def one_pass(items: _Items) -> DataFrame:
+    def search(items: _Items) -> Column:
         sent = spark.sparkContext.broadcast(items)
-        found = per_text(spark, lambda texts: _search(texts, sent.value), SHARD_RESULT, SHARD_BYTES)
-        return documents.select("doc_id", _content().alias("content"), found.alias("found"))
+        return per_text(spark, lambda texts: _search(texts, sent.value), SHARD_RESULT, SHARD_BYTES)
+
+    return list(map(search, _item_blocks(benchmark, window, block_bytes)))
+
 
-    passes = map(one_pass, _item_blocks(benchmark, window, block_bytes))
+def _searched(documents: DataFrame, searches: list[Column]) -> DataFrame:
+    """A row for each document and search."""
+    content = _content().alias("content")
+    passes = (documents.select("doc_id", content, found.alias("found")) for found in searches)
     return reduce(DataFrame.union, passes).select("doc_id", "content", "found.*")
 
 

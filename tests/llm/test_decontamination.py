@@ -68,6 +68,15 @@ def test_rows_are_removed_by_their_own_text(spark):
     assert find_contamination(corpus, items).count() == 5
 
 
+def test_every_block_of_items_removes_its_documents(spark):
+    items = [(number, ITEM.replace("w", letter)) for number, letter in enumerate("abc")]
+    clean = [(0, ITEM), (4, None), (4, None), (None, "")]
+    corpus = documents(spark, [*items, *clean])
+    kept = remove_contaminated(corpus, benchmark(spark, items), block_bytes=1)
+    assert bag(kept.select("doc_id", "text")) == bag(clean)
+    assert_other_columns_kept(kept)
+
+
 def test_no_documents_or_no_items(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, ITEM)])).isEmpty()
     found = find_contamination(documents(spark, {1: ITEM}), benchmark(spark, []))
