@@ -1,15 +1,18 @@
-"""Read the tables of a corpus, and remove documents from one."""
+"""Read the tables of a corpus, and remove documents or parts of them from one."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeferry.functions.names import quote
+from lakeferry.functions.names import quote, unused_name
+from lakeferry.llm.common.spans import redacted
 from lakeferry.runtime import files
 from lakeferry.runtime.joins import Lookup
 from lakeferry.runtime.slicing import spread
 
 LEAST_SPREAD_BYTES = 1024 * 1024
+PLACEHOLDER = "[REDACTED]"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,3 +30,24 @@ def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents that agree with no row of ``unwanted`` in its columns. Nulls never agree."""
     kept = Lookup(unwanted, unwanted.columns).join(documents, "left_anti")
     return kept.select(*map(quote, documents.columns))
+
+
+def address() -> Column:
+    """The SHA-256 of the column ``text``, with null as empty."""
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+
+
+def with_placeholders(documents: DataFrame, findings: DataFrame) -> DataFrame:
+    """The same rows, with a placeholder for the ``spans`` that ``findings`` has for their text.
+
+    ``findings`` has at most one row per ``blob``, the :func:`address` of a text. Where a text
+    changes, a column ``n_chars`` is set to its new length.
+    """
+    blob, found = (unused_name(name, documents.columns) for name in ("blob", "spans"))
+    by_blob = Lookup(findings.select("blob", "spans").toDF(blob, found), [blob])
+    joined = by_blob.join(documents.withColumn(blob, address()), "left")
+    clean = joined.withColumn("text", redacted(F.col("text"), F.col(found), PLACEHOLDER))
+    if "n_chars" in documents.columns:
+        length = F.when(F.isnull(found), F.col("n_chars")).otherwise(F.length("text"))
+        clean = clean.withColumn("n_chars", length)
+    return clean.select(*map(quote, documents.columns))

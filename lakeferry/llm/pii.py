@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.common import spans
+from lakeferry.llm.common.documents import address, with_placeholders
 from lakeferry.runtime.joins import Lookup
 from lakeferry.runtime.scratch import materialize
 
@@ -126,6 +127,19 @@ def find_personal_data(
     return scanned.join(added, "row", "left").select("doc_id", found.alias("spans"))
 
 
+def redact_personal_data(
+    documents: DataFrame, known: DataFrame | None = None, settings: Bootstrap = Bootstrap()
+) -> DataFrame:
+    """The same rows and columns, with a placeholder for all that :func:`find_personal_data` finds.
+
+    Every row is redacted by its own text, whatever its id, and a null text stays null. Where a text
+    changes, a column ``n_chars`` is set to its new length.
+    """
+    by_address = documents.select(address().alias("doc_id"), "text")
+    found = find_personal_data(by_address, known, settings).toDF("blob", "spans")
+    return with_placeholders(documents, found.where(F.size("spans") > 0).distinct())
+
+
 def seed_spans(text: Column) -> Column:
     """The spans of all kinds that are recognised by their form alone."""
 

@@ -19,14 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeferry.functions.names import quote, unused_name
+from lakeferry.functions.names import quote
 from lakeferry.llm.common import spans
+from lakeferry.llm.common.documents import address, with_placeholders
 from lakeferry.runtime import files
 from lakeferry.runtime.joins import Lookup
 from lakeferry.runtime.scratch import materialize
 
 LEDGER_SCHEMA = "blob binary, rule_version string, found array<struct<start: int, end: int>>"
-PLACEHOLDER = "[REDACTED]"
 
 
 @dataclass(frozen=True)
@@ -110,7 +110,7 @@ class BlobLedger:
         ``keys`` say where a ``text`` lies, such as a repository, a commit and a path.
         """
         addresses = self._record(versions, keys)
-        reported = self._findings("blob", "spans").join(addresses, "left")
+        reported = Lookup(self._findings(), ["blob"]).join(addresses, "left")
         return reported.select("place.*", F.coalesce("spans", F.array()).alias("spans"))
 
     def redact(self, versions: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -119,18 +119,12 @@ class BlobLedger:
         Where a text changes, a column ``n_chars`` is set to its new length.
         """
         self._record(versions, keys)
-        blob, found = (unused_name(name, versions.columns) for name in ("blob", "spans"))
-        joined = self._findings(blob, found).join(versions.withColumn(blob, _address()), "left")
-        clean = joined.withColumn("text", spans.redacted(F.col("text"), F.col(found), PLACEHOLDER))
-        if "n_chars" in versions.columns:
-            length = F.when(F.isnull(found), F.col("n_chars")).otherwise(F.length("text"))
-            clean = clean.withColumn("n_chars", length)
-        return clean.select(*map(quote, versions.columns))
+        return with_placeholders(versions, self._findings())
 
     def _record(self, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Scan the unseen pairs, each blob at the first of its places. Give all rows' addresses."""
         place = F.struct(*map(quote, keys)).alias("place")
-        addressed = versions.select(place, _address().alias("blob"), "text")
+        addressed = versions.select(place, address().alias("blob"), "text")
         addresses = materialize(addressed.drop("text"))
         seen = self.entries().groupBy("blob").agg(F.collect_set("rule_version").alias("seen"))
         due = F.array_except(self._versions(), F.coalesce("seen", F.array()))
@@ -148,27 +142,22 @@ class BlobLedger:
         to_scan.select("blob", F.inline(results)).write.parquet(own_folder)
         return addresses
 
-    def _findings(self, blob: str, name: str) -> Lookup:
+    def _findings(self) -> DataFrame:
         """The spans that the current rules found, for the blobs that have any."""
         rank = F.array_position(self._versions(), F.col("rule_version")).cast("int") - 1
         kind = F.lit([rule.kind for rule in self.rules])[rank]
         own = F.transform("found", lambda found: spans.span(found, kind, rank))
-        findings = (
+        return (
             self.entries()
             .where((rank >= 0) & (F.size("found") > 0))
-            .groupBy(F.col("blob").alias(blob))
-            .agg(F.sort_array(F.flatten(F.collect_set(own))).alias(name))
+            .groupBy("blob")
+            .agg(F.sort_array(F.flatten(F.collect_set(own))).alias("spans"))
         )
-        return Lookup(findings, [blob])
 
     def _versions(self) -> Column:
         return F.lit([rule.version for rule in self.rules])
 
 
-def _address() -> Column:
-    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
-
-
 def _result_if_due(rule: SecretRule) -> Column:
     found = rule.find(F.col("text")).alias("found")
     result = F.struct(F.lit(rule.version).alias("rule_version"), found)

@@ -6,10 +6,10 @@ import random
 
 import pytest
 
-from lakeferry.llm.pii import CONTEXTUAL, Bootstrap, find_personal_data
+from lakeferry.llm.pii import CONTEXTUAL, Bootstrap, find_personal_data, redact_personal_data
 from lakeferry.runtime.fanout import to_frame
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, spans_by_id
+from tests.llm.corpus import ODD_TEXTS, assert_other_columns_kept, documents, spans_by_id
 from tests.support import bag
 
 PHONES = [f"+1 555 010 {number:04}" for number in range(40)]
@@ -68,5 +68,14 @@ def test_every_row_gets_its_own_result(spark):
     assert bag(found) == bag([(1, ["email"]), (1, ["email"]), (1, []), (None, ["ip"])])
 
 
+def test_seeds_and_discovered_identifiers_are_redacted_in_every_copy(spark, letters):
+    rows = [(-1, "é a@b.cd or 555-0107!")] * 2 + [(-1, "plain"), (-2, None), (None, "1.1.1.1")]
+    clean = redact_personal_data(documents(spark, [*letters.items(), *rows]))
+    expected = [(-1, "é [REDACTED] or [REDACTED]!")] * 2 + [*rows[2:4], (None, "[REDACTED]")]
+    assert bag(clean.where("nvl(doc_id, -1) < 0").select("doc_id", "text")) == bag(expected)
+    assert clean.count() == len(letters) + len(rows)
+    assert_other_columns_kept(clean)
+
+
 def test_no_documents(spark):
     assert find_personal_data(documents(spark, [])).isEmpty()
