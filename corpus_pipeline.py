@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
-corpus folder with the labels and the benchmark. All but the last return the columns of ``docs``.
+corpus folder with the labels and the benchmark. All but the last return the columns of ``docs``,
+whatever their names. No documents give no rows, and texts of any length are read whole.
 """
 
 from __future__ import annotations
@@ -20,28 +21,43 @@ from lakeferry.runtime.scratch import materialize, new_folder
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is null, too short, repetitive or mostly boilerplate by the corpus's labels."""
+    """Drop what is null, too short, repetitive or mostly boilerplate by the corpus's labels.
+
+    Every row is judged by its own text, so repeated rows share a verdict and ids may be null.
+    """
     corpus, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return keep_content(docs, train_line_labeller(corpus, labels))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80 percent of their five-word shingles, keep the least id."""
+    """Of documents linked by 80 percent of their five-word shingles, keep the least id.
+
+    All rows with that id stay. So do those without an id or without a word, which link to nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with ten consecutive words of a benchmark item; a null text stays."""
+    """Drop the rows with ten consecutive words of a benchmark item, or with all of a shorter one.
+
+    Every row is judged by its own text, whatever its id. Null and empty texts stay.
+    """
     return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder and correct ``n_chars``. Other rows stay as they are."""
+    """Replace credentials by a placeholder and correct ``n_chars``. Other rows stay as they are.
+
+    No row is dropped, a null text stays null, and all copies of a text are redacted alike.
+    """
     return BlobLedger(spark, new_folder(spark, "ledger")).redact(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2048 tokens: a row per piece, with its ids and checksum."""
+    """Pack every row into sequences of 2048 tokens: a row per piece, with its ids and checksum.
+
+    A null or empty text is just the end id. Rows with a null or repeated id are packed as well.
+    """
     return pack_documents(docs, PACKING_TOKENIZER, END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
