@@ -244,7 +244,10 @@ def _stored_alone(step: DataFrame) -> DataFrame:
 
 
 def _with_sets(probes: DataFrame, texts: DataFrame, order: Broadcast) -> DataFrame:
-    """Add ``tokens``. Making these few sets again is cheaper than having stored them all."""
+    """Add ``tokens``. Making these few sets again is cheaper than having stored them all.
+
+    Repeats of a row are dropped, since tiles are dealt by id and one would get them all.
+    """
 
     def whole_sets(block: pa.Array) -> list[pa.Array]:
         tokens, bounds = order.value.sets(block)
@@ -252,7 +255,7 @@ def _with_sets(probes: DataFrame, texts: DataFrame, order: Broadcast) -> DataFra
 
     sets = per_text(texts.sparkSession, whole_sets, pa.schema([("tokens", pa.list_(pa.int64()))]))
     joined = Lookup(probes, ["doc_id"]).join(texts).withColumn("tokens", sets["tokens"])
-    return materialize(joined.where(F.size("tokens") == F.col("size")).drop("text"))
+    return materialize(joined.where(F.size("tokens") == F.col("size")).drop("text").distinct())
 
 
 def _tile_links(visitors: DataFrame, rule: Similarity) -> DataFrame:

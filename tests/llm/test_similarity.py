@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from lakeferry.llm import similarity
 from lakeferry.llm.methods import prefix_filter
 from lakeferry.llm.similarity import Similarity, drop_near_duplicates, find_near_duplicates
 from lakeferry.runtime import joins
@@ -50,9 +51,9 @@ def test_components_equal_those_of_all_pairs(spark, texts, rule, broadcast_limit
         found = find_near_duplicates(documents(spark, texts), rule)
     expected = brute_force.components(texts, rule.width, rule.percent)
     assert {row[0]: row[1:] for row in found.members.collect()} == expected
-    for *pair, similarity in found.links.collect():
+    for *pair, jaccard in found.links.collect():
         one, other = (brute_force.shingles(texts[doc_id], rule.width) for doc_id in pair)
-        assert similarity == len(one & other) / len(one | other) >= rule.percent / 100
+        assert jaccard == len(one & other) / len(one | other) >= rule.percent / 100
 
 
 def test_salting_the_tokens_of_crowds_changes_no_component(spark, texts, monkeypatch):
@@ -104,5 +105,19 @@ def test_the_least_id_stays_and_so_does_what_cannot_link(spark):
     assert_other_columns_kept(kept)
 
 
+def test_a_much_repeated_row_enters_a_tile_once(spark, monkeypatch):
+    seats, join_tiles = [], similarity._join_tiles
+
+    def counted(visits, *arguments):
+        seats.append(visits.count())
+        return join_tiles(visits, *arguments)
+
+    monkeypatch.setattr(similarity, "_join_tiles", counted)
+    text = prose(random.Random(0), 80)
+    found = find_near_duplicates(documents(spark, [(1, text)] * 500 + [(2, f"{text} more")]))
+    assert bag(found.members.select("doc_id", "component_id")) == bag([(1, 1)] * 500 + [(2, 1)])
+    assert seats == [2]
+
+
 def test_no_documents(spark):
     assert find_near_duplicates(documents(spark, [])).members.isEmpty()
