@@ -157,7 +157,8 @@ def train_toxicity_model(
 
     Lexicons are mined from all labelled documents and votes are counted over all documents. Only
     the classifier is fitted to a sample, of at most ``max_examples`` documents and ``max_terms``
-    terms. Null ids and null labels are ignored; of differing labels for one id, toxic wins.
+    terms. Null ids and null labels are ignored; of differing labels for one id, toxic wins. Rows
+    with the same id get one ballot, on which a voter fires if it does on any of their texts.
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", whole_text())
@@ -167,7 +168,9 @@ def train_toxicity_model(
     if len(voters) > MOST_VOTERS:
         raise ValueError(f"the label model takes {MOST_VOTERS} voters, the mined ones included")
     ballot = value_per_text(spark, partial(_ballots, voters), pa.int64())
-    voted = materialize(texts.select("doc_id", ballot.alias("ballot")).join(originals, "doc_id"))
+    by_document = texts.select("doc_id", ballot.alias("ballot")).groupBy("doc_id")
+    ballots = by_document.agg(F.bit_or("ballot").alias("ballot"))
+    voted = materialize(ballots.join(originals, "doc_id"))
     label_model, posteriors = _model_votes(voted, len(voters))
     chosen = bounded_sample(voted, F.col("doc_id"), max_examples, seen["originals"])
     sample = posteriors.join(chosen)

@@ -88,6 +88,16 @@ def test_a_stem_that_clean_texts_also_have_counts_by_its_words_and_the_length(sp
     assert [n for n in held_out if scores[n] >= 0.7] == [n for n in held_out if n % 20 < 2]
 
 
+def test_a_much_repeated_row_votes_once(spark):
+    chance = random.Random(0)
+    rows = [(n, f"{prose(chance, 30)} {'idiot scum' * (n % 4 == 0)}") for n in range(40)]
+    once, repeated = (
+        train_toxicity_model(documents(spark, corpus), to_frame(spark, [], LABELS)).label_model
+        for corpus in (rows, rows + rows[:1] * 200)
+    )
+    assert repeated.joint == pytest.approx(once.joint)
+
+
 def test_no_documents(spark):
     model = train_toxicity_model(documents(spark, []), to_frame(spark, [], LABELS))
     assert score_toxicity(documents(spark, []), model).isEmpty()
