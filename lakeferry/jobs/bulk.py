@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.jobs.migration import Migration
@@ -13,7 +12,6 @@ from lakeferry.plans.columns import describe, table_checks
 from lakeferry.plans.settings import STANDARD_RULES, Rules
 from lakeferry.plans.tables import Plan
 from lakeferry.runtime import workers
-from lakeferry.runtime.fanout import gather
 from lakeferry.runtime.joins import Lookup
 from lakeferry.runtime.scratch import materialize
 from lakeferry.sinks.packed import PLACES, PackedStore, packed_values
@@ -51,16 +49,7 @@ class BulkMigration(Migration):
         screened = screen_with_texts(rows)
         packed = materialize(screened.select("table_no", *packed_values(), rejected_row()))
         accepted = packed.where("rejected IS NULL").drop("rejected")
-        drafts = write_drafts(layouts.facts, accepted, self.mount).toLocalIterator()
-
-        def install(table: Row) -> list[tuple]:
-            try:
-                self.mount.install(*table)
-            except (OSError, Py4JJavaError):
-                return []
-            return [table[:2]]
-
-        done = gather(self.spark, install, drafts, "table_schema string, table_name string")
+        done = self.mount.install_all(write_drafts(layouts.facts, accepted, self.mount))
         rejected = packed.where("rejected IS NOT NULL").select("rejected.*")
         self.quarantine.add(rejected.join(done, TABLE, "left_semi"))
         return done

@@ -52,6 +52,12 @@ def plain_folder(name: str, text: str | None) -> str | None:
     return folder if fits and not is_unfit else None
 
 
+def stand_in_folder(name: str, text: str) -> str | None:
+    """The folder of a text that needs a stand-in, or ``None`` if its column can't name folders."""
+    stand_in = f"~{hashlib.sha256(text.encode()).hexdigest()}"[:STAND_IN_LENGTH]
+    return f"{_escaped(name)}={stand_in}" if _names_folders(name, "string") else None
+
+
 def to_stored(
     rows: DataFrame, partition_by: Sequence[str], file_format: FileFormat, has: Collection[str] = ()
 ) -> DataFrame:

@@ -10,7 +10,8 @@ from itertools import islice
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +20,7 @@ from lakeferry.keys import TABLE
 from lakeferry.plans.specs import TableSpec
 from lakeferry.runtime import files, workers
 from lakeferry.runtime.fanout import gather, per_table
-from lakeferry.sinks import exact
+from lakeferry.sinks import exact, folders
 from lakeferry.sinks.formats import DEFAULT_FORMAT, resolve_format
 from lakeferry.sinks.warehouse import Warehouse
 from lakeferry.sources.listing import FINISHED_MARKER, Listing, list_directory
@@ -44,10 +45,11 @@ class Mount:
         self.root = root
         self.format = resolve_format(spark, file_format)
         self._work = files.qualified(spark, files.join(root, WORK_FOLDER))
+        self._qualified = self._work.rpartition("/")[0]
 
     def folder(self, schema: str, table: str) -> str:
         """Where a table is published."""
-        return files.join(self.root, _below(schema, table))
+        return files.join(self.root, folders.table_path(schema, table))
 
     def work_folder(self, *parts: str) -> str:
         """A lasting place on the mount for what isn't a table."""
@@ -73,17 +75,26 @@ class Mount:
 
     def install(self, schema: str, table: str, draft: str) -> None:
         """Make a finished draft the table's folder."""
-        folder = self.folder(schema, table)
-        if not files.exists(self.spark, folder):
-            files.move(self.spark, draft, folder)
-            return
-        replaced = self.work_folder("replaced", _below(schema, table), files.dated_name())
-        files.move(self.spark, folder, replaced)
-        try:
-            files.move(self.spark, draft, folder)
-        except BaseException:
-            files.move(self.spark, replaced, folder)
-            raise
+        exists, move = partial(files.exists, self.spark), partial(files.move, self.spark)
+        folders.install(self.root, schema, table, draft, exists, move)
+
+    def install_all(self, drafts: DataFrame) -> DataFrame:
+        """Let the executors install each table's ``draft``; give the tables that are now in place.
+
+        PyArrow can't rename a folder on an object store, so what they leave is tried from here.
+        """
+
+        def install(table: Row) -> list[tuple]:
+            try:
+                self.install(*table)
+            except (OSError, Py4JJavaError):
+                return []
+            return [table[:2]]
+
+        tried = folders.install_drafts(self._qualified, drafts)
+        left = tried.where("draft IS NOT NULL").toLocalIterator()
+        late = gather(self.spark, install, left, "table_schema string, table_name string")
+        return tried.where("draft IS NULL").select(*TABLE).union(late)
 
     def flag(self, tables: DataFrame, *flags: str) -> DataFrame:
         """As :meth:`Listing.flag`, but by asking for these tables' paths instead of listing all."""
@@ -111,7 +122,13 @@ class Mount:
         return self._counts([(schema, table)])[0][-1]
 
     def with_destination_count(self, tables: DataFrame) -> DataFrame:
-        """Add ``destination_count``. Thousands of folders are counted in one scan."""
+        """Add ``destination_count``.
+
+        The executors list and count Parquet folders that they can reach. Other folders go through
+        Spark's reader, thousands in one scan.
+        """
+        if self.format.name == "parquet" and workers.is_reachable(self._qualified):
+            return tables.join(folders.parquet_counts(self._qualified, tables), TABLE, "left")
         names = tables.select(*TABLE).toLocalIterator()
         # Only a Delta table's own log says which of its files count.
         at_once = 1 if self.format.name == "delta" else FOLDERS_PER_SCAN
@@ -160,29 +177,25 @@ class Mount:
 
     def _counts(self, names: Sequence[tuple[str, str]]) -> list[tuple[str, str, int | None]]:
         present = [name for name in names if files.is_folder(self.spark, self.folder(*name))]
-        counts = dict.fromkeys((_below(*name) for name in present), 0)
-        folders = [files.join(self.root, below) for below in counts]
+        counts = dict.fromkeys((folders.table_path(*name) for name in present), 0)
+        paths = [files.join(self.root, below) for below in counts]
         if self.format.name == "delta":
-            counts = {_below(*name): self.read(*name).count() for name in present}
-        elif folders:
+            counts = {folders.table_path(*name): self.read(*name).count() for name in present}
+        elif paths:
             # Counting needs no real column, and a folder without data files has none to infer.
             reader = self.spark.read.schema("any string").options(**self.format.options)
-            rows = reader.load(folders, self.format.name, recursiveFileLookup=True)
+            rows = reader.load(paths, self.format.name, recursiveFileLookup=True)
             depth = files.locate(self.spark, self._work)[1].depth() - 1
             two_levels = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/([^/]+/[^/]+)"
             below = F.regexp_extract("file_path", two_levels, 1)
             counted = rows.groupBy("_metadata.file_path").count().groupBy(below).sum("count")
             counts |= {unquote(folder): total for folder, total in counted.collect()}
-        return [(*name, counts.get(_below(*name))) for name in names]
+        return [(*name, counts.get(folders.table_path(*name))) for name in names]
 
     def _marker(self, schema: str, table: str) -> str:
         return files.join(self.folder(schema, table), FINISHED_MARKER)
 
 
-def _below(schema: str, table: str) -> str:
-    return f"{folder_name(schema)}/{folder_name(table.lower())}"
-
-
 def _copy_files(spark: SparkSession, source: str, target: str) -> None:
     """Copy the data files below ``source`` byte for byte, in tasks of about equal size."""
 

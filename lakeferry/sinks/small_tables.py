@@ -38,8 +38,8 @@ _DRAFTS = pa.schema([(name, pa.string()) for name in [*TABLE, "draft"]])
 def write_drafts(tables: DataFrame, rows: DataFrame, mount: Mount) -> DataFrame:
     """Write planned tables with ``places`` from their packed ``rows``; give each table's ``draft``.
 
-    A table whose partition values can't plainly name their folders is left to Spark's own writer,
-    and isn't listed.
+    A table partitioned by floats, by bytes or by a column that can't name folders is left to
+    Spark's own writer, and isn't listed.
     """
     workers.ship_library(mount.spark)
     layouts = tables.select("table_no", *TABLE, "columns", "places", "partition_by")
@@ -50,7 +50,7 @@ def write_drafts(tables: DataFrame, rows: DataFrame, mount: Mount) -> DataFrame:
 
 def _write_table(drafts: str, layout: pa.Table, packed: pa.Table) -> pa.Table:
     [table] = layout.to_pylist()
-    rows = _unpacked(table, packed)
+    rows = _with_exact_texts(_unpacked(table, packed), table["partition_by"])
     partitions = _partitions(rows, table["partition_by"])
     if partitions is None:
         return _DRAFTS.empty_table()
@@ -87,6 +87,18 @@ def _unpacked(table: dict, packed: pa.Table) -> pa.Table:
     return pa.table(typed)
 
 
+def _with_exact_texts(rows: pa.Table, partition_by: list[str]) -> pa.Table:
+    """Keep the partition texts that get a stand-in, in the columns that ``exact`` reads back."""
+    for field in rows.select(partition_by).schema:
+        if field.type in (pa.string(), pa.large_string()):
+            texts = rows[field.name].to_pylist()
+            unfit = [None if exact.plain_folder(field.name, text) else text for text in texts]
+            if any(text is not None for text in unfit):
+                kept = pa.array(unfit, field.type)
+                rows = rows.append_column(exact.EXACT_PREFIX + field.name, kept)
+    return rows
+
+
 def _partitions(rows: pa.Table, partition_by: list[str]) -> list[tuple[tuple, pa.Table]] | None:
     """The folders and rows of each partition. A table without rows is one file with all columns."""
     if not partition_by or not len(rows):
@@ -104,6 +116,8 @@ def _folder(name: str, value: object) -> str | None:
     match value:
         case bytes() | float():
             return None
+        case str():
+            return exact.plain_folder(name, value) or exact.stand_in_folder(name, value)
         case bool():
             return exact.plain_folder(name, str(value).lower())
         case Decimal():

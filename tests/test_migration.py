@@ -30,6 +30,7 @@ from lakeferry.jobs.bulk import replicate_packed
 from lakeferry.plans.specs import TableSpec
 from lakeferry.plans.tables import plan_tables
 from lakeferry.queries.migration import ALL_THAT_FITS, migrate_database, migrate_lossless_database
+from lakeferry.runtime import files
 from lakeferry.runtime.fanout import CONCURRENCY_SETTING
 from lakeferry.runtime.files import NO_MARKER
 from lakeferry.sinks.packed import PackedStore
@@ -233,6 +234,21 @@ def test_large_tables_take_another_way_to_the_same_result(shop, tmp_path, monkey
     assert all(bag(job.mount.read(*name)) == bag(usual.mount.read(*name)) for name in SHOP_TABLES)
 
 
+def test_a_bulk_run_leaves_the_folders_of_small_tables_to_the_executors(
+    shop, tmp_path, monkeypatch
+):
+    asked, locate = set(), files.locate
+
+    def noted(spark, path):
+        asked.add(path)
+        return locate(spark, path)
+
+    monkeypatch.setattr(files, "locate", noted)
+    job = migration(shop, tmp_path, BulkMigration)
+    assert by_key(job.run(), "table_name", "published_count")["Orders"] == 3
+    assert asked and not asked & {job.mount.folder(*name) for name in SHOP_TABLES}
+
+
 @pytest.mark.parametrize("mount", ["", "  "])
 def test_an_empty_mount_is_refused(shop, mount):
     with pytest.raises(ValueError, match="mount is empty"):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -182,6 +185,64 @@ def test_files_are_copied_and_all_folders_counted_at_once(spark, warehouse, rows
     assert bag(counted) == bag([*[(*name, 3) for name in names], ("s", "absent", None)])
 
 
+def write_numbers(path: Path, count: int) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table({"n": pa.array(range(count), pa.int64())}), path)
+
+
+def test_counting_takes_no_task_per_folder(spark, tmp_path):
+    context = spark.sparkContext
+    expected = [("s", f"t{n}", n % 5) for n in range(40 + 10 * context.defaultParallelism)]
+    for schema, table, count in expected:
+        write_numbers(tmp_path / schema / table / "part-0.parquet", count)
+    tables = to_frame(spark, expected, "table_schema string, table_name string, stated int")
+    context.setJobGroup(str(tmp_path), "count")
+    counted = Mount(spark, str(tmp_path), "parquet").with_destination_count(tables.drop("stated"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert bag(counted) == bag(expected)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(tmp_path)))
+    stages = filter(None, map(tracker.getStageInfo, {n for job in jobs for n in job.stageIds}))
+    assert 0 < sum(stage.numCompletedTasks for stage in stages) < len(expected) / 2
+
+
+def test_folders_are_counted_as_spark_reads_them(spark, tmp_path):
+    read = ["part-0", "p=1/part-0", "_p=%2F/q=2/part-0"]
+    passed_over = ["_temporary/0/part-0", ".part-0.crc", "p=1/_metadata", "part-1._COPYING_"]
+    for below in read + passed_over:
+        write_numbers(tmp_path / "_s" / "_t" / below, 2)
+    (tmp_path / "_s" / "_t" / "part-2").touch()
+    (tmp_path / "_s" / "bare").mkdir()
+    (tmp_path / "_s" / "file").touch()
+    counts = [("_T", 6), ("_T", 6), ("_t", 6), ("bare", 0), ("file", None), ("é" * 128, None)]
+    names = [("_s", table) for table, _ in counts]
+    mount = Mount(spark, str(tmp_path), "parquet")
+    tables = to_frame(spark, names, "table_schema string, table_name string")
+    assert bag(mount.with_destination_count(tables).drop("table_schema")) == bag(counts)
+    assert [(table, mount.count(schema, table)) for schema, table in names] == counts
+
+
+@pytest.mark.parametrize("by_executors", [True, False])
+def test_drafts_are_installed_although_one_of_them_fails(
+    spark, tmp_path, monkeypatch, by_executors
+):
+    if not by_executors:
+        monkeypatch.setattr("lakeferry.sinks.folders.install_drafts", lambda _, drafts: drafts)
+    root = tmp_path / "a+b %20 lake"
+    mount, names = Mount(spark, f"{root}/", "parquet"), [("s", "Old"), ("s", "A/é"), ("file", "t")]
+    write_numbers(root / "s" / "old" / "part-old", 9)
+    (root / "file").touch()
+    for n in range(len(names)):
+        write_numbers(root / "_lakeferry" / "drafts" / str(n) / "part-0", n + 1)
+    listed = [(*name, mount.work_folder("drafts", str(n))) for n, name in enumerate(names)]
+    drafts = to_frame(spark, listed, "table_schema string, table_name string, draft string")
+    # The second turn is what a task does when it runs again.
+    for _ in range(1 + by_executors):
+        assert bag(mount.install_all(drafts)) == bag(names[:2])
+    assert [mount.count(*name) for name in names] == [1, 2, None]
+    assert [path.name for path in (root / "_lakeferry/replaced").rglob("part-*")] == ["part-old"]
+
+
 def test_orc_gives_back_the_days_that_its_calendar_lacks(spark, tmp_path):
     days = to_frame(spark, zip(["1582-10-10", "1582-10-15", "2024-02-29", None]), "text string")
     rows = days.selectExpr("text", "date(text) AS day", "timestamp(text) AS time")
