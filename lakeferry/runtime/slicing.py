@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from math import ceil
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,10 @@ from lakeferry.runtime import files
 LEAST_SPLIT_BYTES = 4 * 1024 * 1024
 ROWS_DEALT_AT_ONCE = 64
 
-ROWS_PER_TASK = 4_000_000
+# A writer sorts its task's rows in memory, at several hundred bytes each.
+ROWS_PER_TASK = 500_000
 SLICES_PER_TASK = 4
+MOST_SLICE_ROWS = ROWS_PER_TASK // SLICES_PER_TASK
 LEAST_SLICE_ROWS = 8_000
 
 
@@ -45,9 +48,14 @@ def gathered(rows: DataFrame, group: str, size: str, total_rows: int) -> DataFra
 
     ``size`` holds the rows of a row's table, which is cut into slices accordingly. Cutting by rows
     also splits a table of near-identical rows, which compresses too well for a cut by bytes to see.
+    More rows make more tasks, not larger ones, and a table's slices go to the tasks in turn.
+
+    A row's values and the partition it was read in choose its slice. That splits a table that one
+    task has read as well as exact copies, and is the same when a lost task runs again.
     """
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, total_rows // ROWS_PER_TASK)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(total_rows / ROWS_PER_TASK))
     slice_rows = max(LEAST_SLICE_ROWS, total_rows // (tasks * SLICES_PER_TASK))
-    own_slice = F.expr(f"spark_partition_id() % ({size} div {slice_rows} + 1)")
-    sliced = rows.withColumn("_slice", own_slice).drop(size)
-    return sliced.repartition(tasks, group, "_slice").drop("_slice")
+    slices = F.expr(f"{size} div {slice_rows} + 1")
+    own_slice = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), slices)
+    task = F.pmod(F.hash(group) + own_slice, F.lit(tasks)).cast("int")
+    return rows.withColumn("_task", task).drop(size).repartitionById(tasks, "_task").drop("_task")

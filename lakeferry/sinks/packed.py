@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.values import typed
 from lakeferry.keys import TABLE
 from lakeferry.runtime import files
-from lakeferry.runtime.slicing import gathered
+from lakeferry.runtime.slicing import MOST_SLICE_ROWS, gathered
 from lakeferry.sinks.quarantine import REJECTED_COLUMNS, rejected_row
 
 # Each array, the type of its elements, and a pattern for the target types that it stores.
@@ -74,10 +74,15 @@ class PackedStore:
         """Replace the store with screened rows that carry their table's ``shelf`` and ``places``.
 
         Rejected rows go to a shelf of their own in the same pass, with their payload and reason.
+        A shared shelf with too many rows for one task is written in *sections* of whole tables.
         """
+        shelf_rows = min(ROWS_PER_SHELF, total_rows // LEAST_SHARED_SHELVES)
+        section = F.pmod(F.xxhash64(*TABLE), F.lit(shelf_rows // MOST_SLICE_ROWS + 1))
         rows = screened.select("shelf", "source_count", *TABLE, *packed_values(), rejected_row())
+        placed = rows.withColumn("section", F.xxhash64("shelf", section))
         arranged = (
-            gathered(rows, "shelf", "source_count", total_rows)
+            gathered(placed, "section", "source_count", total_rows)
+            .drop("section")
             .withColumn("shelf", F.expr(f"nvl2(rejected, {_REJECTED_SHELF}, shelf)"))
             .sortWithinPartitions("shelf", *TABLE)
         )

@@ -9,6 +9,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
@@ -27,6 +28,8 @@ from lakeferry import (
     verify,
 )
 from lakeferry.jobs.bulk import replicate_packed
+from lakeferry.keys import TABLE
+from lakeferry.operators.validation import screen_with_texts
 from lakeferry.plans.specs import TableSpec
 from lakeferry.plans.tables import plan_tables
 from lakeferry.queries.migration import ALL_THAT_FITS, migrate_database, migrate_lossless_database
@@ -130,6 +133,26 @@ def test_each_table_of_a_packed_store_reads_back_alone_and_unchanged(spark, odd,
         store.read("almacen", "Pedidos")
 
 
+def test_several_tasks_write_a_full_shared_shelf_and_keep_its_tables_whole(spark, tmp_path):
+    names = [("s", f"t{n}") for n in range(40)]
+    folder = write_export(
+        tmp_path / "export",
+        info_tables=[(*name, "BASE TABLE") for name in names],
+        info_columns=[(*name, "n", 1, "int", "NO", None, None, None) for name in names],
+        source_rows=[(n, *name, None, f'{{"n":"{n}"}}') for name in names for n in range(3)],
+    )
+    export, store = Export(spark, folder), PackedStore(spark, str(tmp_path / "store"))
+    counted = export.with_source_count(plan_tables(export.catalog, rules=ALL_THAT_FITS).to_copy())
+    layouts = store.lay_out(counted).selectExpr("* EXCEPT (shelf)", "0L AS shelf")
+    screened = screen_with_texts(export.table("source_rows").join(layouts, TABLE))
+    store.overwrite(layouts, screened, total_rows=10_000_000)
+    written = data_files(tmp_path / "store" / "rows")
+    held = [set(pq.ParquetFile(path).read()["table_name"].to_pylist()) for path in written]
+    assert len(held) > 3 and sum(map(len, held)) == len(names)
+    assert bag(store.figures()) == bag([(*name, 3, 3, 0) for name in names])
+    assert bag(store.read("s", "t7")) == bag([(0,), (1,), (2,)])
+
+
 @pytest.mark.parametrize("kind", [Migration, BulkMigration])
 def test_a_second_run_gives_the_same_partitioned_tables(spark, shop, tmp_path, kind):
     job = migration(shop, tmp_path, kind)

@@ -67,6 +67,16 @@ def test_gathering_splits_a_large_table_and_keeps_small_ones_together(skewed):
     assert [key for key, count in tasks.collect() if count > 1] == [0]
 
 
+@pytest.mark.parametrize("readers", [1, 16])
+def test_gathering_more_rows_makes_more_tasks_and_not_larger_ones(spark, readers):
+    total = 1_000_000 * spark.sparkContext.defaultParallelism
+    rows = spark.range(0, total, 1, readers).selectExpr("*", "0 AS key", f"{total} AS size")
+    arranged = gathered(rows, "key", "size", total)
+    sizes = [size for _, size in arranged.groupBy(F.spark_partition_id()).count().collect()]
+    assert arranged.columns == ["id", "key"]
+    assert sum(sizes) == total and max(sizes) < 700_000
+
+
 def test_running_totals_carry_over_from_task_to_task(spark):
     rows = spark.range(500).selectExpr("(id * 37) % 500 AS place", "id % 7 AS amount")
     with configured(spark, FIXED_TASKS):
