@@ -58,6 +58,21 @@ class Version:
     batch_id: int = -1
 
 
+class SharedKeys:
+    """Keys for several reads and merges, gathered once for all tables that are cut alike."""
+
+    def __init__(self, keys: DataFrame):
+        self._keys = keys
+        self._lookups: dict[str, Lookup] = {}
+
+    def lookup(self, part_by: str) -> Lookup:
+        """The distinct keys, with the ``parts`` that they fall into among the totals."""
+        if part_by not in self._lookups:
+            parts = F.collect_set(F.expr(part_by))
+            self._lookups[part_by] = Lookup(self._keys.distinct(), self._keys.columns, parts=parts)
+        return self._lookups[part_by]
+
+
 class VersionedTable:
     """The table at ``root``; it is empty until something is written.
 
@@ -106,7 +121,7 @@ class VersionedTable:
         version = self.latest()
         return self._read(version, version.writes)
 
-    def matching(self, keys: DataFrame) -> DataFrame:
+    def matching(self, keys: DataFrame | SharedKeys) -> DataFrame:
         """The rows that match a row of ``keys``, read from their parts alone."""
         version = self.latest()
         wanted, parts = _locate(keys, version)
@@ -119,7 +134,7 @@ class VersionedTable:
 
     def merge(
         self,
-        keys: DataFrame,
+        keys: DataFrame | SharedKeys,
         replace: Callable[[DataFrame], DataFrame],
         batch_id: int | None = None,
     ) -> None:
@@ -175,7 +190,8 @@ class VersionedTable:
         return files.join(self.root, "versions", f"{number:012}.json")
 
 
-def _locate(keys: DataFrame, version: Version) -> tuple[Lookup, list[str]]:
+def _locate(keys: DataFrame | SharedKeys, version: Version) -> tuple[Lookup, list[str]]:
     """The distinct keys, and the stored parts that they fall into."""
-    distinct = Lookup(keys.distinct(), keys.columns, parts=F.collect_set(F.expr(version.part_by)))
+    shared = keys if isinstance(keys, SharedKeys) else SharedKeys(keys)
+    distinct = shared.lookup(version.part_by)
     return distinct, sorted(version.writes.keys() & map(str, distinct.totals["parts"]))

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lakeferry.keys import ROW, TABLE
 from lakeferry.runtime.joins import Lookup
-from lakeferry.runtime.scratch import materialize
-from lakeferry.sinks.versioned import VersionedTable, parts_by
+from lakeferry.runtime.scratch import checkpoint, materialize
+from lakeferry.sinks.versioned import SharedKeys, VersionedTable, parts_by
 from lakeferry.sources.export import SCHEMAS
 from lakeferry.streaming.base import StreamJob
 
@@ -61,10 +61,13 @@ class ApplyTransactions(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Note the commits, apply all changes that now have one, and hold the others back."""
-        commits = batch.where("change_id IS NULL").select("txn_id", "committed_at")
-        self._commits.merge(commits.select("txn_id"), lambda _: commits.distinct(), batch_id)
+        # Each use of a stream's batch reads all of its files and columns again, payloads included.
+        mentions = batch.selectExpr("txn_id", "committed_at", "change_id IS NULL AS is_commit")
+        transactions = checkpoint(mentions.distinct())
+        commits = transactions.where("is_commit").drop("is_commit")
+        self._commits.merge(commits.select("txn_id"), lambda _: commits, batch_id)
         arrived = self._tables.join(batch.where("change_id IS NOT NULL"), "left_semi")
-        concerned = batch.select("txn_id")
+        concerned = SharedKeys(transactions.select("txn_id"))
         changes = materialize(
             self._waiting.matching(concerned)
             .unionByName(arrived.drop("committed_at"))
@@ -73,7 +76,9 @@ class ApplyTransactions(StreamJob):
         ready = changes.where("committed_at IS NOT NULL")
 
         def last_change(stored: DataFrame) -> DataFrame:
-            keys = stored.unionByName(ready).groupBy("row_key", *TABLE)
+            # Exported rows lose to any change, so the scan may skip row groups that hold no others.
+            earlier = stored.where("change_id IS NOT NULL")
+            keys = earlier.unionByName(ready).groupBy("row_key", *TABLE)
             return keys.agg(F.expr(f"max({_VERSION}) AS version")).select(*ROW, "version.*")
 
         self._target.merge(ready.select("row_key", *TABLE), last_change, batch_id)

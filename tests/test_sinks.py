@@ -15,7 +15,7 @@ from lakeferry.operators.inventory import table_folders
 from lakeferry.plans.specs import TableSpec
 from lakeferry.runtime.fanout import to_frame
 from lakeferry.sinks.formats import FORMATS
-from lakeferry.sinks.versioned import VersionedTable
+from lakeferry.sinks.versioned import SharedKeys, VersionedTable
 from tests.samples import AWKWARD_TEXTS
 from tests.support import bag, data_files, unreadable
 
@@ -156,6 +156,13 @@ def test_a_merge_neither_reads_nor_rewrites_the_parts_without_a_changed_key(spar
     assert bag(earlier_reader) == bag(numbers)
 
 
+def test_shared_keys_find_their_rows_in_tables_that_are_cut_differently(spark):
+    keys = SharedKeys(spark.range(0, 400, 50))
+    for ranged in (None, "id"):
+        table = VersionedTable.holding(spark.range(400), ranged=ranged)
+        assert bag(table.matching(keys)) == bag(spark.range(0, 400, 50))
+
+
 def test_a_failed_republish_leaves_the_published_rows(spark, tmp_path):
     mount, table = Mount(spark, str(tmp_path)), TableSpec.like(spark.range(1), "s", "t")
     mount.publish(table, spark.range(100))

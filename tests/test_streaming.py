@@ -8,17 +8,18 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.queries import streams_sql
 from lakeferry.runtime.fanout import to_frame
+from lakeferry.runtime.joins import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
 from lakeferry.sinks.versioned import VersionedTable
 from lakeferry.sources.export import DEFAULT_MOUNT, SCHEMAS, ExportedLake
 from lakeferry.streaming.base import StreamJob
 from lakeferry.streaming.loading import AppendCopy, LatestVersions, RowRouter
 from lakeferry.streaming.monitoring import CopyProgress, FinishedTableChecks, LoadThroughput
 from lakeferry.streaming.transactions import ApplyTransactions, change_log
-from tests.support import assert_matches_sql, bag, data_files, unreadable
+from tests.support import assert_matches_sql, bag, configured, data_files, unreadable
 
 
 @pytest.fixture
@@ -125,6 +126,48 @@ def test_changes_wait_for_their_commit_and_a_stop_loses_none(spark, tmp_path, mo
     assert [row.payload for row in job.waiting().collect()] == ["open"]
 
 
+def filled_job(spark: SparkSession, folder: Path, keys: list[int | None]) -> ApplyTransactions:
+    tables = to_frame(spark, [("s", "t", "BASE TABLE")], SCHEMAS["info_tables"])
+    job = ApplyTransactions(spark, str(folder), tables)
+    job.fill(to_frame(spark, [(n, "s", "t", None, "old") for n in keys], SCHEMAS["source_rows"]))
+    return job
+
+
+def logged(spark: SparkSession, changes: list[tuple], commits: list[tuple]) -> DataFrame:
+    written = [(n, txn, "s", "t", key, False, None, text) for n, txn, key, text in changes]
+    times = [(txn, None, datetime(2024, 7, day)) for txn, day in commits]
+    return change_log(
+        to_frame(spark, written, SCHEMAS["source_changes"]),
+        to_frame(spark, times, SCHEMAS["source_transactions"]),
+    )
+
+
+def test_a_batch_is_read_once_for_its_transactions_and_once_for_its_changes(spark, tmp_path):
+    job, reads = filled_job(spark, tmp_path, [1, 2]), spark.sparkContext.accumulator(0)
+    job.apply_batch(logged(spark, [(1, 10, 1, "waited")], [(11, 1)]), 0)
+    batch = logged(spark, [(2, 11, 2, "late")], [(10, 2)])
+    counted = batch.rdd.map(lambda row: reads.add(1) or row)
+    job.apply_batch(spark.createDataFrame(counted, batch.schema), 1)
+    assert reads.value == 2 * batch.count()
+    assert bag(job.result().select("row_key", "payload")) == bag([(1, "waited"), (2, "late")])
+
+
+@pytest.mark.parametrize("limit", [DEFAULT_BROADCAST_LIMIT, 0])
+def test_a_change_log_with_nulls_repeats_and_an_empty_batch(spark, tmp_path, limit):
+    first = [(1, 10, 1, None), (1, 10, 1, None), (2, None, 2, "no transaction")]
+    second = [(3, 11, 1, "older"), (4, 11, None, "no key"), (None, 12, 2, "no number")]
+    batches = [(first, [(10, 5), (10, 5)]), ([], []), (second, [(11, 4), (11, 3)])]
+    with configured(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        job = filled_job(spark, tmp_path, [1, 1, 2, 2, None])
+        for batch_id, batch in enumerate(batches):
+            job.apply_batch(logged(spark, *batch), batch_id)
+    untouched = [(2, "old", None), (2, "old", None), (None, "old", None)]
+    assert bag(job.result().select("row_key", "payload", "txn_id")) == bag(
+        [(1, None, 10), (None, "no key", 11), *untouched]
+    )
+    assert [row.payload for row in job.waiting().collect()] == ["no transaction"]
+
+
 def test_a_batch_of_one_hour_needs_no_other_day(spark, tmp_path):
     def landed(*days: int) -> DataFrame:
         rows = [(1, "s", "t", "f", None, datetime(2024, 5, day, 9), "{}") for day in days]
