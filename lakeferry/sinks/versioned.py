Scan the stored rows of stream_upsert_latest once per batch

Symptom: Each batch of stream_upsert_latest scanned the stored parts once for the rows to replace and again for the rows to keep; keys too many to broadcast added two searches for hot keys and a second shuffle.
Evidence: On 990,000 exported rows it read 6,399,552 rows, among them the 481,790 stored ones twice, with two joins and 101 MB in the largest task.
Fix: A table with unique keys joins its parts once, copies the unmatched rows and sets the matched ones aside in the same pass; their replacements are added before the one commit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 600 -> 284 s, shuffle 3.27 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 3.08 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 2160 -> 1010 s, shuffle 19.75 -> 17.22 GB, spill 0.00 -> 0.00 GB, read 20.85 -> 18.60 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 517 -> 265 s, shuffle 2.83 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.92 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 268 -> 151 MB.

@@ -33,6 +33,9 @@ RANGES_PER_PART = 4
 
 _PART = "lakeferry_part"
 
+# Under this part number, which no version lists, a merge sets aside the rows that it replaces.
+_SET_ASIDE = str(-(2**63))
+
 
 def parts_by(
     together: Sequence[str] = (), ranged: str | None = None, expected_rows: int = 0
@@ -78,15 +81,24 @@ class VersionedTable:
 
     ``part_by`` is an SQL expression that gives a whole number from the key, as :func:`parts_by`
     makes. A table keeps the one that it was first written with.
+
+    With ``unique_keys``, a merge replaces no more rows than it has keys. So it sets these rows
+    aside while it copies the others, instead of scanning the parts a second time to find them.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType | str, part_by: str = ONE_PART
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        part_by: str = ONE_PART,
+        unique_keys: bool = False,
     ):
         self.spark = spark
         self.root = root
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._part_by = part_by
+        self._unique_keys = unique_keys
 
     @classmethod
     def holding(
@@ -151,10 +163,25 @@ class VersionedTable:
             self._commit(version, [], replace(self._read(version, [])), batch_id)
             return
         changed, parts = _locate(keys, version)
-        affected = self._read(version, parts)
-        replacements = replace(changed.join(affected, "left_semi"))
-        rows = changed.join(affected, "left_anti").unionByName(replacements)
-        self._commit(version, parts, rows, batch_id)
+        affected, write = self._read(version, parts), uuid.uuid4().hex
+        if self._unique_keys:
+            rows = replace(self._copy_unmatched(affected, changed, version.part_by, write))
+        else:
+            replacements = replace(changed.join(affected, "left_semi"))
+            rows = changed.join(affected, "left_anti").unionByName(replacements)
+        self._commit(version, parts, rows, batch_id, write)
+
+    def _copy_unmatched(self, rows: DataFrame, keys: Lookup, part_by: str, write: str) -> DataFrame:
+        """Add the rows that match none of ``keys`` to ``write``, and give the others."""
+        if keys.fits_broadcast:
+            joined = keys.join(rows, "left")
+        else:
+            # No unique key is hot, so the scan that looks for hot keys would find nothing.
+            joined = rows.join(keys.facts, keys.keys, "left")
+        is_matched = keys.facts[quote(keys.keys[0])].isNotNull()
+        part = F.when(is_matched, int(_SET_ASIDE)).otherwise(F.expr(part_by)).alias(_PART)
+        written = self._write(joined.select(*map(quote, rows.columns), part), write)
+        return self._read(Version(part_by, writes=written), written.keys() & {_SET_ASIDE})
 
     def _read(self, version: Version, parts: Iterable[str]) -> DataFrame:
         folders = [self._folder(version.writes[part], f"{_PART}={part}") for part in parts]
@@ -162,22 +189,31 @@ class VersionedTable:
             return to_frame(self.spark, [], self.schema.toDDL())
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def _write(self, dealt: DataFrame, write: str) -> dict[str, str]:
+        """Add rows to an uncommitted ``write``, and give its parts as a version lists them."""
+        writer = dealt.hint("rebalance", _PART).write.mode("append").options(**files.NO_MARKER)
+        writer.partitionBy(_PART).parquet(self._folder(write))
+        folders = files.child_names(self.spark, self._folder(write))
+        return {name.removeprefix(f"{_PART}="): write for name in folders}
+
     def _commit(
-        self, version: Version, replaced: Iterable[str], rows: DataFrame, batch_id: int | None
+        self,
+        version: Version,
+        replaced: Iterable[str],
+        rows: DataFrame,
+        batch_id: int | None,
+        write: str | None = None,
     ) -> None:
-        write = uuid.uuid4().hex
         dealt = rows.to(self.schema.toNullable()).withColumn(_PART, F.expr(version.part_by))
-        writer = dealt.hint("rebalance", _PART).write.options(**files.NO_MARKER)
-        writer.partitionBy(_PART).parquet(self._folder(write))
-        folders = files.child_names(self.spark, self._folder(write))
-        written = [name.removeprefix(f"{_PART}=") for name in folders]
+        written = self._write(dealt, write or uuid.uuid4().hex)
+        written.pop(_SET_ASIDE, None)
         kept = {part: version.writes[part] for part in version.writes.keys() - set(replaced)}
         if kept.keys() & written:
             raise ValueError("a merge returned rows that belong to none of its keys")
         following = Version(
             version.part_by,
             version.number + 1,
-            kept | dict.fromkeys(written, write),
+            kept | written,
             version.batch_id if batch_id is None else batch_id,
         )
         path = self._version_path(following.number)

@@ -103,7 +103,9 @@ class LatestVersions(StreamJob):
         super().__init__(spark, folder)
         schema = f"{_EXPORTED_ROW}, version_count bigint"
         by_key_range = parts_by(TABLE, "row_key", expected_rows)
-        self._table = VersionedTable(spark, self.path("table"), schema, by_key_range)
+        self._table = VersionedTable(
+            spark, self.path("table"), schema, by_key_range, unique_keys=True
+        )
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Merge each batch."""

@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -76,6 +77,12 @@ def data_files(folder: Path | str) -> set[Path]:
     return {path for path in Path(folder).rglob("part-*") if WORK_FOLDER not in path.parts}
 
 
+def tallied(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows; each adds one to ``reads`` whenever it is read."""
+    counting = rows.rdd.map(lambda row: reads.add(1) or row)
+    return rows.sparkSession.createDataFrame(counting, rows.schema)
+
+
 @contextmanager
 def unreadable(paths: Iterable[Path]) -> Iterator[None]:
     """Corrupt files on purpose for the length of a block, so that reading one fails."""

@@ -277,3 +277,14 @@ def test_a_merge_that_stops_midway_leaves_the_old_content(spark, tmp_path):
     with pytest.raises(PySparkException, match="stopped"):
         table.merge(spark.range(40), lambda stored: stored.selectExpr(failing))
     assert bag(table.read()) == bag(spark.range(40))
+
+
+def test_a_merge_by_unique_keys_shows_nothing_until_it_is_whole(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id bigint", "id div 10", unique_keys=True)
+    table.overwrite(spark.range(-20, 20))
+    failing = "if(id = 19, raise_error('stopped'), id) AS id"
+    with pytest.raises(PySparkException, match="stopped"):
+        table.merge(spark.range(5, 20), lambda stored: stored.selectExpr(failing))
+    assert bag(table.read()) == bag(spark.range(-20, 20))
+    table.merge(spark.range(5, 20), lambda stored: stored.where("id = 5"))
+    assert bag(table.read()) == bag(spark.range(-20, 6))

@@ -19,7 +19,7 @@ from lakeferry.streaming.base import StreamJob
 from lakeferry.streaming.loading import AppendCopy, LatestVersions, RowRouter
 from lakeferry.streaming.monitoring import CopyProgress, FinishedTableChecks, LoadThroughput
 from lakeferry.streaming.transactions import ApplyTransactions, change_log
-from tests.support import assert_matches_sql, bag, configured, data_files, unreadable
+from tests.support import assert_matches_sql, bag, configured, data_files, tallied, unreadable
 
 
 @pytest.fixture
@@ -78,6 +78,37 @@ def test_latest_versions(spark, odd, run_with_a_crash):
     assert bag(found) == bag(expected)
 
 
+@pytest.mark.parametrize("limit", [DEFAULT_BROADCAST_LIMIT, 0])
+def test_an_upsert_scans_the_stored_rows_once(spark, tmp_path, monkeypatch, limit):
+    def exported(keys: range, payload: str) -> DataFrame:
+        return to_frame(spark, [(n, "s", "t", None, payload) for n in keys], SCHEMAS["source_rows"])
+
+    job, stored, replaced = LatestVersions(spark, str(tmp_path)), 1_000, 10
+    job.apply_batch(exported(range(stored), "a"), 0)
+    read, reads = VersionedTable._read, spark.sparkContext.accumulator(0)
+    with configured(spark, {BROADCAST_LIMIT_SETTING: limit}), monkeypatch.context() as patched:
+        patched.setattr(VersionedTable, "_read", lambda *where: tallied(read(*where), reads))
+        job.apply_batch(exported(range(replaced), "b"), 1)
+    assert reads.value == stored + replaced
+    found = job.result().groupBy("payload", "version_count").count()
+    assert bag(found) == bag([("a", 1, stored - replaced), ("b", 2, replaced)])
+
+
+@pytest.mark.parametrize("limit", [DEFAULT_BROADCAST_LIMIT, 0])
+def test_upserts_with_nulls_repeats_and_an_empty_batch(spark, tmp_path, limit):
+    job, day = LatestVersions(spark, str(tmp_path)), datetime(2024, 7, 1)
+    first = [(1, day, None), (1, day, None), (2, None, None), (None, None, "a")]
+    last = [(1, None, "late"), (2, None, ""), (None, None, "b")]
+    with configured(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        for batch_id, batch in enumerate([first, [], [(3, None, "new")], last]):
+            rows = [(key, "s", "t", *version) for key, *version in batch]
+            job.apply_batch(to_frame(spark, rows, SCHEMAS["source_rows"]), batch_id)
+    without_key = [(None, None, "a", 1), (None, None, "b", 1)]
+    assert bag(job.result().drop("table_schema", "table_name")) == bag(
+        [(1, day, None, 3), (2, None, "", 2), (3, None, "new", 1), *without_key]
+    )
+
+
 def test_copy_progress(spark, odd, run_with_a_crash):
     found = run_with_a_crash("lake_rows", lambda folder: CopyProgress(spark, folder, odd.catalog))
     assert_matches_sql(found, streams_sql.STREAM_COPY_PROGRESS_SQL, odd.folder)
@@ -146,8 +177,7 @@ def test_a_batch_is_read_once_for_its_transactions_and_once_for_its_changes(spar
     job, reads = filled_job(spark, tmp_path, [1, 2]), spark.sparkContext.accumulator(0)
     job.apply_batch(logged(spark, [(1, 10, 1, "waited")], [(11, 1)]), 0)
     batch = logged(spark, [(2, 11, 2, "late")], [(10, 2)])
-    counted = batch.rdd.map(lambda row: reads.add(1) or row)
-    job.apply_batch(spark.createDataFrame(counted, batch.schema), 1)
+    job.apply_batch(tallied(batch, reads), 1)
     assert reads.value == 2 * batch.count()
     assert bag(job.result().select("row_key", "payload")) == bag([(1, "waited"), (2, "late")])
 
