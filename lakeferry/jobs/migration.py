@@ -139,6 +139,9 @@ class Migration:
 
             def copy(table: TableSpec) -> TableSpec:
                 warehouse.load(table, rows_of(table))
+                # Other loads may read ahead of a shuffle, where a task that is rerun counts twice.
+                if warehouse.format.name == "parquet" and not table.partition_by:
+                    self.source.note_loaded(table)
                 self.mount.publish_from(warehouse, table)
                 return table
 
